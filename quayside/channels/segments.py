@@ -55,7 +55,7 @@ def _assign(shares: DataFrame, segments: int, seed: int) -> DataFrame:
     if shares.isEmpty():
         return shares.select("userid", F.lit(0).alias("segment"))
     entries = F.sort_array(F.collect_list(F.struct("dimension", "share")))
-    profiles = (
+    profiles = checkpoint(
         shares.groupBy("userid", F.pmod(F.hash("channel"), F.lit(DIMENSIONS)).alias("dimension"))
         .agg(F.sum("share").alias("share"))
         .groupBy("userid")

@@ -15,6 +15,7 @@ from quayside.operators.lines import data_lines, field_count, first_bad_line, sp
 from quayside.operators.merge import latest_per_key
 from quayside.operators.sequences import following, in_slices, previous, with_windows
 from quayside.plans.writes import append_with_defaults, full_refresh, rejects_table, store
+from quayside.session import checkpoint
 from quayside.sources.tables import scan_table
 from quayside.sources.web import HTTP_OK, Client, fetch_text
 
@@ -102,7 +103,7 @@ def list_changes(files: DataFrame) -> DataFrame:
     ordered = in_slices(loadable(files).select("url", "fetched_at", "file_id"), ["url"], ["fetched_at", "file_id"])
     neighbours = with_windows(ordered, ["url"], before=previous("file_id"), after=following("file_id"))
     compared = neighbours.where(F.coalesce("before", "after").isNotNull())
-    lines = data_lines(compared.join(files.select("file_id", "body"), "file_id"))
+    lines = data_lines(files.select("file_id", "body").join(checkpoint(compared), "file_id"))
 
     def side(new_file: str, old_file: str, is_new: bool) -> Column:
         return F.struct(F.col(new_file).alias("new"), F.col(old_file).alias("old"), F.lit(is_new).alias("is_new"))

@@ -1,11 +1,11 @@
 """Connected components by randomised contraction.
 
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). In each pass
-every node merges into the member of its neighbourhood that has the lowest hash. The graph shrinks by a
-constant factor per pass, so a chain of any length takes a logarithmic number of passes, on ever less data.
+every node merges into a nearby node with a lower hash. The graph shrinks by a constant factor per pass, so
+a chain of any length takes a logarithmic number of passes, on ever less data.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import lookup_join
@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     edges = _simple_graph(edges)
     while not edges.isEmpty():
-        merges.append(checkpoint(_lowest_neighbours(edges, seed=len(merges))))
+        merges.append(checkpoint(_merge_targets(edges, seed=len(merges))))
         edges = _simple_graph(_relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1]))
 
     labels = merges.pop() if merges else edges.toDF("node", "component")
@@ -35,13 +35,19 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
     return checkpoint(edges.where(F.col("a") != F.col("b")).select(*ends).distinct())
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = F.when(F.xxhash64("a", F.lit(seed)) <= F.xxhash64("b", F.lit(seed)), F.col("a"))
-    return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.otherwise(F.col("b")).alias("end"))
-        .groupBy("node")
-        .agg(F.min_by("end", F.xxhash64("end", F.lit(seed))).alias("component"))
-    )
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, the lower of its lowest neighbour and that neighbour's lowest neighbour.
+
+    The second step makes a whole star, such as a shared account's, collapse in one pass.
+    """
+
+    def rank(node: str) -> Column:
+        return F.xxhash64(node, F.lit(seed))
+
+    arcs = edges.union(edges.select("b", "a")).toDF("node", "near")
+    lowest = arcs.groupBy("node").agg(F.min_by("near", rank("near")).alias("near"))
+    lower = F.when(rank("far") < rank("near"), F.col("far")).otherwise(F.col("near"))
+    return lookup_join(lowest, lowest.toDF("near", "far"), ["near"]).select("node", lower.alias("component"))
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

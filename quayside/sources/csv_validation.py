@@ -13,6 +13,7 @@ from quayside.functions.cells import first_invalid, parse_cell
 from quayside.operators.columns import with_column_once
 from quayside.operators.merge import delete_matching
 from quayside.plans.writes import rejects_table, replace_keys, store
+from quayside.session import cached, checkpoint
 from quayside.sources.tables import as_schema
 
 # All quantifiers are possessive, so matching takes linear time and constant stack on fields of any length.
@@ -57,27 +58,31 @@ def csv_records(files: DataFrame, schema: StructType | str) -> DataFrame:
 
 def first_errors(files: DataFrame, schema: StructType | str) -> DataFrame:
     """One row per file that cannot be loaded, with ``record_no`` and ``reason`` of its first bad record."""
-    return (
-        csv_records(files, schema)
-        .where(F.col("reason").isNotNull())
-        .groupBy(*files.drop("body", "has_header").columns)
-        .agg(F.min("record_no").alias("record_no"), F.min_by("reason", "record_no").alias("reason"))
-    )
+    return _first_errors(csv_records(files, schema), files.drop("body", "has_header").columns)
 
 
 def bulk_load(files: DataFrame, schema: StructType | str, target: str) -> DataFrame:
     """Load ``files`` (``file_id``, ``has_header``, ``body``), and store and return the refused ones.
 
     A file's records replace those that it gave before, so loading it again changes nothing. A refused
-    file keeps its old rows.
+    file keeps its old rows. Each file is read and parsed once.
     """
-    files = files.select("file_id", "has_header", "body")
-    refused = store(first_errors(files, schema), rejects_table(target))
-    accepted = delete_matching(files, refused, ["file_id"])
-    replace_keys(csv_records(accepted, schema).drop("record_no", "reason"), target, accepted.select("file_id"))
+    with cached(files.select("file_id", "has_header", "body")) as bodies:
+        records = checkpoint(csv_records(bodies, schema))
+        refused = store(_first_errors(records, ["file_id"]), rejects_table(target))
+        accepted = delete_matching(records, refused, ["file_id"]).drop("record_no", "reason")
+        replace_keys(accepted, target, delete_matching(bodies.select("file_id"), refused, ["file_id"]))
     return refused
 
 
+def _first_errors(records: DataFrame, file_columns: list[str]) -> DataFrame:
+    return (
+        records.where(F.col("reason").isNotNull())
+        .groupBy(*file_columns)
+        .agg(F.min("record_no").alias("record_no"), F.min_by("reason", "record_no").alias("reason"))
+    )
+
+
 def _split_fields(record: Column) -> Column:
     """The unquoted fields of a record; null if its quoting is broken."""
 

@@ -36,9 +36,9 @@ def write_documents(documents: DataFrame, folder: str) -> int:
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per non-empty file, with its ``name``, its ``body`` and any ``column=value`` in its path."""
-    files = spark.read.text(folder, wholetext=True)
-    return files.withColumn("name", F.col("_metadata.file_name")).withColumnRenamed("value", "body")
+    """One row per non-empty file in ``folder``, with its ``name`` and its UTF-8 text as ``body``."""
+    files = spark.read.format("binaryFile").load(folder)
+    return files.select(F.substring_index("path", "/", -1).alias("name"), F.col("content").cast("string").alias("body"))
 
 
 def _write_file(storage: FileSystem, root: str, name: str, content: pa.Buffer) -> None:
