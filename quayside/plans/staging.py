@@ -8,6 +8,7 @@ far a stopped run got. A target must have one writer at a time.
 
 import json
 import logging
+import re
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
@@ -100,7 +101,7 @@ def recover(spark: SparkSession, target: str) -> None:
             _settle_backup(spark, target)
         elif table == target + PENDING:
             _apply_pending(spark, target)
-        elif table.startswith(target + STAGE):
+        elif re.fullmatch(rf"{STAGE}[0-9a-f]{{8}}", table.removeprefix(target)):
             tables.drop_table(spark, table)
         else:
             continue

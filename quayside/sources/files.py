@@ -1,6 +1,5 @@
 """Documents as individual files, one per row, written and read by the executors."""
 
-import posixpath
 import sys
 from collections.abc import Iterator
 from uuid import uuid4
@@ -42,13 +41,9 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _write_file(storage: FileSystem, root: str, name: str, content: pa.Buffer) -> None:
-    if name.startswith("/") or ".." in name.split("/"):
-        raise ValueError(f"File name leads out of the folder: {name!r}")
-    path = posixpath.join(root, name)
-    parent = posixpath.dirname(path)
-    if "/" in name:
-        storage.create_dir(parent)
-    unfinished = posixpath.join(parent, f".{uuid4().hex}.part")
+    if "/" in name or name.startswith("."):
+        raise ValueError(f"Not a plain file name: {name!r}")
+    unfinished = f"{root}/.{uuid4().hex}.part"
     with storage.open_output_stream(unfinished) as stream:
         stream.write(content)
-    storage.move(unfinished, path)
+    storage.move(unfinished, f"{root}/{name}")

@@ -1,6 +1,6 @@
-"""DuckDB SQL for the queries beside this file."""
+"""What the streams' tables end up holding, stated plainly in DuckDB's SQL. The tests compare the two."""
 
-from quayside.channels.sql import SESSIONS_WITH_TIMES, TOUCHES
+from quayside.channels.sql import SESSIONS_WITH_TIMES
 from quayside.forecasts.sql import COMING_DAYS, FORECAST
 from quayside.nps.sql import nps
 
@@ -17,12 +17,3 @@ NEWEST_FORECASTS = f"""
                                    ORDER BY fetched_at DESC, response_id DESC, day_index DESC)"""
 
 MATCHED_SESSIONS = f"{SESSIONS_WITH_TIMES} WHERE ts IS NOT NULL"
-
-VISITS = f"""
-    WITH marked AS (
-        SELECT *, ts > lag(ts) OVER (PARTITION BY userid ORDER BY touch_no) + INTERVAL 30 MINUTE AS opens
-        FROM ({TOUCHES}))
-    SELECT userid, min(ts) AS visit_start, max(ts) AS visit_end, count(*) AS touch_count,
-           arg_min(channel, touch_no) AS first_channel, arg_max(channel, touch_no) AS last_channel
-    FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY userid ORDER BY touch_no) AS visit FROM marked)
-    GROUP BY userid, visit"""

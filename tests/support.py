@@ -2,14 +2,21 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
+from urllib.parse import unquote, urlsplit
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quayside.sources import tables
 from quayside.sources.datasets import SCHEMAS
+from quayside.workspace import Workspace
 
 _SQL_TYPES = {
     "BOOLEAN": "boolean",
@@ -33,6 +40,42 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
+def local_path(address: str) -> Path:
+    return Path(unquote(urlsplit(address).path))
+
+
+def table_names(spark: SparkSession, workspace: Workspace) -> list[str]:
+    return sorted(row.tableName for row in spark.sql(f"SHOW TABLES IN {workspace.database}").collect())
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The rows, and one more task that fails while it is being written."""
+    first = rows.schema[0]
+    bad = rows.sparkSession.range(1).select(F.raise_error("bad row").cast(first.dataType).alias(first.name))
+    return rows.unionByName(bad, allowMissingColumns=True)
+
+
+class Stopped(BaseException):
+    """Stands for the end of the process."""
+
+
+@contextmanager
+def stop_at(statement: int) -> Iterator[None]:
+    """Stop at this rename or drop, counted from 1. As in a dead process, no later one happens either."""
+    numbers = count(1)
+
+    def guarded(action):
+        def run(*arguments):
+            if next(numbers) >= statement:
+                raise Stopped
+            action(*arguments)
+
+        return run
+
+    with patch.multiple(tables, rename_table=guarded(tables.rename_table), drop_table=guarded(tables.drop_table)):
+        yield
+
+
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB, with the folder's tables as views."""
     connection = duckdb.connect()
