@@ -23,18 +23,18 @@ def new_users(spans: DataFrame) -> DataFrame:
 def monthly_users(sessions: DataFrame, times: DataFrame) -> DataFrame:
     """Exact sessions, active users and new users per month and channel; a null channel is the month's total."""
     spans = checkpoint(_monthly_spans(sessions, times).select("month_start", "userid", *FIRST_TOUCH))
-    levels = [["month_start", "channel"], ["month_start"]]
+    key = ["month_start", "channel"]
+    levels = [key, ["month_start"]]
     activity = (
         spans.withColumnRenamed("first_channel", "channel")
-        .groupingSets(levels, "month_start", "channel")
+        .groupingSets(levels, *key)
         .agg(
             F.count_distinct("first_sessionid").alias("session_count"),
             F.count_distinct("userid").alias("active_users"),
         )
     )
-    arrivals = new_users(spans).groupingSets(levels, "month_start", "channel").agg(F.sum("new_users").alias("new_users"))
-    report = lookup_join(activity, arrivals, ["month_start", "channel"], "left", null_safe=True)
-    return report.fillna({"new_users": 0})
+    arrivals = new_users(spans).groupingSets(levels, *key).agg(F.sum("new_users").alias("new_users"))
+    return lookup_join(activity, arrivals, key, "left", null_safe=True).fillna({"new_users": 0})
 
 
 def cohort_retention(sessions: DataFrame, times: DataFrame) -> DataFrame:

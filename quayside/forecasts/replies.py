@@ -1,4 +1,4 @@
-"""Parse and judge the replies of the weather service.
+"""Parse and validate the replies of the weather service.
 
 A good body is ``{"daily": [{"dt": <epoch seconds>, "temp": {"day": .., "min": .., "max": ..}}, ...]}``.
 Its first element describes the current day, is no forecast, and is dropped whatever it holds.

@@ -35,8 +35,8 @@ def refused(files: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """The other downloads, with the ``reason`` ``download_failed``, or ``field_count`` and a ``line_no``."""
     line_no = F.when(is_downloaded(), first_bad_line(F.col("body"), len(fields)).cast("int"))
     reason = F.when(F.col("line_no").isNull(), "download_failed").when(F.col("line_no") > 0, "field_count")
-    judged = with_column_once(files, "line_no", line_no).withColumn("reason", reason)
-    return judged.where(F.col("reason").isNotNull()).drop("body")
+    checked = with_column_once(files, "line_no", line_no).withColumn("reason", reason)
+    return checked.where(F.col("reason").isNotNull()).drop("body")
 
 
 def good_lines(files: DataFrame) -> DataFrame:

@@ -32,7 +32,8 @@ PRIOR_ANSWERS = (0.5, 20.0)
 def user_histories(sessions: DataFrame, times: DataFrame, responses: DataFrame, before: datetime) -> DataFrame:
     """Per user and channel, the ``share`` of the user's touches, with the user's totals, all before a moment."""
     touch_count = F.sum("touch_count").alias("touch_count")
-    used = counted_spans(sessions, times.where(F.col("ts") < moment(before))).groupBy("userid", "channel").agg(touch_count)
+    spans = counted_spans(sessions, times.where(F.col("ts") < moment(before)))
+    used = spans.groupBy("userid", "channel").agg(touch_count)
     earlier = _answer_counts(responses.where(F.col("created_at") < moment(before)))
     users = used.groupBy("userid").agg(touch_count).join(earlier, "userid", "left").fillna(0)
     matched = lookup_join(used.withColumnRenamed("touch_count", "share"), users, ["userid"])
@@ -81,13 +82,13 @@ def predict_risk(histories: DataFrame, model: DataFrame) -> DataFrame:
 def risk_quality(risks: DataFrame, later_responses: DataFrame) -> DataFrame:
     """The number of these users' later ``answers``, and the area under the ROC curve if both kinds occur."""
     detractions, answers = F.col("detractions"), F.col("answers")
-    judged = checkpoint(risks.join(_answer_counts(later_responses), "userid"))
-    total, detracting = judged.agg(F.zeroifnull(F.sum(answers)), F.zeroifnull(F.sum(detractions))).first()
+    tested = checkpoint(risks.join(_answer_counts(later_responses), "userid"))
+    total, detracting = tested.agg(F.zeroifnull(F.sum(answers)), F.zeroifnull(F.sum(detractions))).first()
     area = None
     if 0 < detracting < total:
         outcomes = F.stack(F.lit(2), F.lit(1.0), detractions, F.lit(0.0), answers - detractions)
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", weightCol="weight")
-        area = evaluator.evaluate(judged.select("risk", outcomes.alias("label", "weight")))
+        area = evaluator.evaluate(tested.select("risk", outcomes.alias("label", "weight")))
     return literal_rows(risks.sparkSession, [(total, area)], "answers BIGINT, area_under_roc DOUBLE")
 
 

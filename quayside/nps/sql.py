@@ -57,7 +57,9 @@ DAILY_NPS_BY_SUM = f"SELECT {DAY}, {VOTE_SUM} / count(*) AS nps FROM nps_respons
 
 UPSERTED_SUMMARY = upserted_summary(DAILY_NPS_BY_COUNTS)
 
-CHECKED_SUMMARY = upserted_summary(f"{DAILY_NPS_BY_SUM} QUALIFY count(*) OVER () >= 12 AND sum(count(*)) OVER () >= 1000")
+CHECKED_SUMMARY = upserted_summary(
+    f"{DAILY_NPS_BY_SUM} QUALIFY count(*) OVER () >= 12 AND sum(count(*)) OVER () >= 1000"
+)
 
 GATE_REPORT = f"""
     WITH profiles(profile, min_responses) AS (VALUES ('standard', 150000::BIGINT), ('small', 1000)),

@@ -27,8 +27,9 @@ def response_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def response_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each response's class with the scale's upper bound and without it."""
     score = F.col("score")
-    bounded, unbounded = scores.score_class(score), scores.score_class(score, bounded=False)
-    return read_responses(spark, data_dir).select("id", score, bounded.alias("bounded_class"), unbounded.alias("open_class"))
+    bounded = scores.score_class(score).alias("bounded_class")
+    unbounded = scores.score_class(score, bounded=False).alias("open_class")
+    return read_responses(spark, data_dir).select("id", score, bounded, unbounded)
 
 
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ COLUMN_PROFILE = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
            count(*) - count({column}) AS null_count, count(DISTINCT {column}) AS distinct_count,
-           coalesce((SELECT count({column}) AS n FROM {table} GROUP BY {column} ORDER BY n DESC LIMIT 1), 0) AS top_count
+           (SELECT coalesce(max(n), 0) FROM (SELECT count({column}) AS n FROM {table} GROUP BY {column})) AS top_count
     FROM {table}"""
     for table, columns in _PROFILED.items()
     for column in columns.split()

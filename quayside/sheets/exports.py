@@ -66,4 +66,5 @@ def export_tabs(loads: DataFrame, tabs: DataFrame, folder: str, failures_table:
 def _clean_cell(cell: Column) -> Column:
     text = F.when(F.col("remove_dollar_comma"), strip_currency(cell)).otherwise(cell)
     converted = F.col("rate_to_float").eqNullSafe(True) & is_percentage(text)
-    return F.struct(F.when(~converted, text).alias("text"), F.when(converted, percent_to_fraction(text)).alias("number"))
+    number = F.when(converted, percent_to_fraction(text))
+    return F.struct(F.when(~converted, text).alias("text"), number.alias("number"))

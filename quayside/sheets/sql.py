@@ -72,7 +72,8 @@ SPEND_TABLE = rf"""
     QUALIFY bool_and(
         (texts[1] = '' OR regexp_full_match(texts[1], '\d\d\d\d-\d\d-\d\d') AND spend_date IS NOT NULL)
         AND (texts[4] = '' OR regexp_full_match(texts[4], {_DECIMAL}))
-        AND (texts[5] = '' OR regexp_full_match(if(ends_with(texts[5], '%'), trim(texts[5], '%'), texts[5]), {_DECIMAL}))
+        AND (texts[5] = ''
+             OR regexp_full_match(if(ends_with(texts[5], '%'), trim(texts[5], '%'), texts[5]), {_DECIMAL}))
     ) OVER (PARTITION BY load_id)"""
 
 HEADER_DRIFT = f"""

@@ -32,4 +32,5 @@ def cells_as_fractions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _cells(rows: DataFrame) -> DataFrame:
     cells = rows.select("load_id", "row_no", F.posexplode(F.arrays_zip("header", "cells")))
-    return cells.select("load_id", "row_no", (F.col("pos") + 1).alias("col_no"), "col.header", F.col("col.cells").alias("cell"))
+    col_no = (F.col("pos") + 1).alias("col_no")
+    return cells.select("load_id", "row_no", col_no, "col.header", F.col("col.cells").alias("cell"))

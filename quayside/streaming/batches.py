@@ -31,7 +31,10 @@ class Schedule:
     checkpoint: str
     interval: str | None = None
 
-    def start(self, stream: DataFrame, process: Callable[[DataFrame, int], None], mode: str = "append") -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, process: Callable[[DataFrame, int], None], mode: str = "append"
+    ) -> StreamingQuery:
+        """Start calling ``process`` with each micro-batch of ``stream`` and its id."""
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
         writer = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
         return writer.foreachBatch(process).start()

@@ -179,14 +179,15 @@ def _reply(random: Random, number: int) -> tuple:
 
 def _name_file(random: Random, number: int) -> tuple:
     def line() -> str:
-        name = random.choice(["Ada", " ada ", "ADA", "O'Neil", "Zoé", "Zoé", "ÉVA", "", "a\rb", "\tBo", "Al"])
+        name = random.choice(["Ada", " ada ", "ADA", "O'Neil", "Zoé", "Zoe\u0301", "ÉVA", "", "a\rb", "\tBo", "Al"])
         good = f"{name}{random.choice('aeon ')},{random.choice(['F', 'F', 'M', ' m', 'f ', '', 'X'])}"
         return _mostly(random, good, ["", "", ",", "name,gender", " ", "Ada", '"Lee, Jo",F'], 0.08)
 
-    lines = [random.choice(["name,gender", "﻿name,gender", "", "no comma"])]
+    lines = [random.choice(["name,gender", "\ufeffname,gender", "", "no comma"])]
     body = random.choice(["\n", "\r\n"]).join(lines + [line() for _ in range(random.randrange(12))])
     body = _mostly(random, body + random.choice(["", "\n", "\r\n", "\r"]), [None, ""])
-    return number, f"https://lists.invalid/{_skewed(random, 30)}", _load_time(random), _mostly(random, 200, [None, 404]), body
+    url = f"https://lists.invalid/{_skewed(random, 30)}"
+    return number, url, _load_time(random), _mostly(random, 200, [None, 404]), body
 
 
 def _tabs(random: Random) -> list[tuple]:
@@ -194,13 +195,16 @@ def _tabs(random: Random) -> list[tuple]:
         cells = [random.choice(["1", " 42 ", "+7", "-2147483648", "", " ", None]) for _ in range(4)]
         return [_mostly(random, cell, ["1,000", "1.0", "2147483648", "\t1", "1\n", "٣"], 0.01) for cell in cells]
 
+    def cell(good: list, bad: list) -> str | None:
+        return _mostly(random, random.choice(good), bad, 0.03)
+
     def spend() -> list:
         return [
-            _mostly(random, random.choice(["2024-03-10", "2023-12-31", "$2024-06-01", ""]), ["2024-02-30", "Total"], 0.03),
+            cell(["2024-03-10", "2023-12-31", "$2024-06-01", ""], ["2024-02-30", "Total"]),
             random.choice(CHANNELS),
             random.choice(TEXTS),
-            _mostly(random, random.choice(["$1,200.50", "-$3", " 1e2 ", ".5", "5.", "$", None]), ["5%", "5d", " "], 0.03),
-            _mostly(random, random.choice(["12.5%", "%3%%", "1,250%", "7 %", "0.5", ""]), ["%", "n/a%", "5% "], 0.03),
+            cell(["$1,200.50", "-$3", " 1e2 ", ".5", "5.", "$", None], ["5%", "5d", " "]),
+            cell(["12.5%", "%3%%", "1,250%", "7 %", "0.5", ""], ["%", "n/a%", "5% "]),
         ]
 
     def grid(title: str) -> list:

@@ -19,7 +19,7 @@ from tests.hostile_tables import TEXTS
 from tests.support import at, bag, failing, local_path
 
 FILES = "file_id LONG, has_header BOOLEAN, body STRING"
-texts = st.text(st.sampled_from(',"\\\r\n \t#Na\0é﻿'), max_size=6)
+texts = st.text(st.sampled_from(',"\\\r\n \t#Na\0é\ufeff'), max_size=6)
 few_examples = settings(max_examples=6, deadline=None, database=None, derandomize=True)
 
 
@@ -30,7 +30,7 @@ def test_staged_text_comes_back_unchanged(hostile_spark, target, header):
     @few_examples
     @given(st.lists(st.none() | texts, min_size=20, max_size=60))
     @example([None, *TEXTS, "x" * 100_000])
-    @example(["﻿starts the file"])
+    @example(["\ufeffstarts the file"])
     def round_trip(values):
         rows = [(value, at("2024-03-10 02:30:00.000001"), value) for value in values]
         stage_csv(hostile_spark.createDataFrame(rows, schema), target, header, replace=True)
@@ -52,6 +52,11 @@ def test_an_export_is_replaced_only_when_asked_and_only_by_a_whole_one(spark, ta
     assert bag(load_staged_csv(spark, target, "id LONG")) == bag([(7,)])
 
 
+def test_a_row_that_csv_cannot_hold_is_not_lost_in_silence(spark, target):
+    with pytest.raises(SparkRuntimeException, match="cannot hold null"):
+        stage_csv(literal_rows(spark, [(1,), (None,)], "id INT"), target)
+
+
 def test_a_plain_export_never_overwrites_a_folder(spark, tmp_path):
     with pytest.raises(AnalysisException, match="already exists"):
         export_csv(spark.range(3), str(tmp_path))
@@ -65,7 +70,8 @@ def test_loading_binds_by_position_and_reads_plain_timestamps(spark, tmp_path):
 
 def test_replication_refuses_a_malformed_export_and_resumes_from_a_good_one(spark, workspace):
     schema, export = "id INT, version INT", workspace.table("export")
-    target, source = workspace.copy_of(literal_rows(spark, [(1, 1)], schema), "t"), literal_rows(spark, [(1, 2)], schema)
+    target = workspace.copy_of(literal_rows(spark, [(1, 1)], schema), "replica")
+    source = literal_rows(spark, [(1, 2)], schema)
     stage_csv(literal_rows(spark, [("1", "two")], "id STRING, version STRING"), export)
     with pytest.raises((PySparkException, Py4JJavaError), match="MALFORMED_RECORD"):
         replicate_table(source, target, ["id"], "version", export=export, resume=True)
@@ -111,7 +117,7 @@ def test_a_bulk_load_replaces_each_accepted_files_rows(spark, target):
 
 
 def test_documents_are_written_whole_and_read_back(spark, tmp_path):
-    documents = [("a.txt", "﻿line\r\n검색"), ("b c.txt", "\n")]
+    documents = [("a.txt", "\ufeffline\r\n검색"), ("b c.txt", "\n")]
     write_documents(spark.createDataFrame([("a.txt", "to be replaced")], "name STRING, body STRING"), str(tmp_path))
     assert write_documents(spark.createDataFrame(documents, "name STRING, body STRING"), str(tmp_path)) == 2
     assert bag(read_documents(spark, str(tmp_path))) == bag(documents)

@@ -196,8 +196,8 @@ def test_the_name_classifier_on_held_out_names(data, target):
     assert tuple(scan_table(data[0], f"{target}_quality").first()) == (len(guesses), pytest.approx(accuracy))
     if len(held_out) >= 500:
         endings = Counter((name[-1], label) for name, label in labels.items())
-        right = [(endings[name[-1], "F"] >= endings[name[-1], "M"]) == (label == "F") for name, label in held_out.items()]
-        assert accuracy >= np.mean(right)
+        by_last_letter = [max("FM", key=lambda label: endings[name[-1], label]) for name in held_out]
+        assert accuracy >= np.mean(np.array(by_last_letter) == list(held_out.values()))
 
 
 def area_under_roc(scored):

@@ -23,7 +23,7 @@ def responses(spark):
     # The cut-off and incomplete bodies are made up for the test.
     replies = [(1, 200, body(1, 2)), (1, 200, body(3)), (1, 200, body(4)[:-1]), (1, 500, body(5))]
     replies += [(2, 200, body(6)), (2, 200, body()), (3, 200, body(7, None))]
-    rows = [(n, location, at(f"2023-02-06 0{n}:00"), status, text) for n, (location, status, text) in enumerate(replies)]
+    rows = [(n, location, at(f"2023-02-06 0{n}:00"), *reply) for n, (location, *reply) in enumerate(replies)]
     return spark.createDataFrame(rows, SCHEMAS["forecast_responses"])
 
 
@@ -41,7 +41,8 @@ def test_refresh_takes_the_newest_usable_reply_and_reports_the_unusable(spark, r
 
 @pytest.mark.parametrize("layout", [None, "forecast_date"])
 def test_merge_keeps_the_past_and_newer_corrections(spark, workspace, responses, layout):
-    old = [(1, date(2023, 2, 1), -1.0, 0.0, 9.0, at("2023-01-31")), (2, date(2023, 2, 7), -2.0, 0.0, 9.0, at("2023-03-01"))]
+    old = [(1, date(2023, 2, 1), -1.0, 0.0, 9.0, at("2023-01-31"))]
+    old += [(2, date(2023, 2, 7), -2.0, 0.0, 9.0, at("2023-03-01"))]
     target = workspace.copy_of(spark.createDataFrame(old, SCHEMAS["forecast_versions"]), "history", layout)
     for _ in range(2):
         jobs.merge_forecasts(responses, target)

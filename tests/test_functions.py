@@ -73,6 +73,7 @@ def test_time_arithmetic_ignores_the_session_zone(hostile_spark):
 
 
 def test_only_one_whole_well_typed_object_parses(spark):
-    broken = ["", "null", "1", '[{"a":1}]', '{"a":1', '{"a":1}}', '{"a":1} x', '{"a":1},{"a":2}', "{'a':1}", '{"a":"1"}']
+    broken = ["", "null", "1", '[{"a":1}]', '{"a":1', '{"a":1}}', '{"a":1} x']
+    broken += ['{"a":1},{"a":2}', "{'a':1}", '{"a":"1"}']
     expected = {' {"b":[], "a":1}\n': (1,), "{}": (None,), **dict.fromkeys(broken)}
     assert evaluate(spark, lambda text: documents.parse_object(text, "a: INT"), expected) == expected

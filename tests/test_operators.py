@@ -14,6 +14,7 @@ from quayside.operators import sequences
 from quayside.operators.components import connected_components
 from quayside.operators.lines import data_lines, split_fields
 from quayside.operators.merge import merge_latest, upsert_by_key
+from quayside.sources.tables import literal_rows
 from tests.support import bag
 
 SCHEMA = "key INT, value STRING, version INT"
@@ -39,7 +40,7 @@ def test_merge_keeps_the_newest_and_prefers_incoming_rows(spark):
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
 @given(old=tables, new=tables)
 def test_merging_twice_equals_merging_once(spark, old, new):
-    target, batch = (spark.createDataFrame(rows, SCHEMA).coalesce(1) for rows in (old, new))
+    target, batch = literal_rows(spark, old, SCHEMA), literal_rows(spark, new, SCHEMA)
     merged, upserted = merge_latest(target, batch, ["key"], "version"), upsert_by_key(target, batch, ["key"], True)
     assert bag(merge_latest(merged, batch, ["key"], "version")) == bag(merged)
     assert bag(upsert_by_key(upserted, batch, ["key"], True)) == bag(upserted)

@@ -18,7 +18,7 @@ FILES = Client(schemes=("file",), retry_delay=0)
 
 
 def test_bodies_land_unchanged_and_failures_are_recorded(spark, target, tmp_path):
-    (tmp_path / "list").write_bytes("﻿a\r\n검색".encode())
+    (tmp_path / "list").write_bytes("\ufeffa\r\n검색".encode())
     (tmp_path / "empty").write_bytes(b"")
     (tmp_path / "binary").write_bytes(b"\xff")
     urls = [(tmp_path / name).as_uri() for name in ("list", "list", "empty", "binary", "missing")] + ["ftp://x", None]
@@ -26,8 +26,8 @@ def test_bodies_land_unchanged_and_failures_are_recorded(spark, target, tmp_path
 
     (tmp_path / "list").write_text("changed after the download")
     assert [tuple(row) for row in landed.orderBy("id").select("body", "attempts", "error").collect()] == [
-        ("﻿a\r\n검색", 1, None),
-        ("﻿a\r\n검색", 1, None),
+        ("\ufeffa\r\n검색", 1, None),
+        ("\ufeffa\r\n검색", 1, None),
         ("", 1, None),
         (None, 2, "UnicodeDecodeError"),
         (None, 2, "FileNotFoundError"),
