@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.channels.summary import first_last_channels
 from quayside.operators.columns import without_nulls
 from quayside.operators.components import connected_components
 from quayside.operators.joins import lookup_join
@@ -30,3 +31,9 @@ def linked_groups(sessions: DataFrame) -> DataFrame:
         F.coalesce("group_id", "userid").alias("group_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )
+
+
+def group_channels(sessions: DataFrame, times: DataFrame, groups: DataFrame) -> DataFrame:
+    """The first and last channel of each ``group_id``, with all its accounts' sessions taken as one user's."""
+    grouped = lookup_join(sessions, groups, ["userid"]).withColumn("userid", F.col("group_id"))
+    return first_last_channels(grouped, times).withColumnRenamed("userid", "group_id")

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.channels import attribution, audience, identity, segments, sketches, summary
+from quayside.channels import attribution, audience, identity, segments, sketches, summary, visits
+from quayside.channels.touches import touches
 from quayside.plans.writes import replace_table, store
 from quayside.sources.datasets import read_dataset
 from quayside.sources.tables import scan_table
@@ -69,6 +70,16 @@ def linked_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.linked_groups(read_channels(spark, data_dir))
 
 
+def linked_channel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The channel summary with linked accounts treated as one user."""
+    return identity.group_channels(*read_sessions(spark, data_dir), linked_user_groups(spark, data_dir))
+
+
+def user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All visits in one pass over the history: what the visit stream's table must add up to."""
+    return visits.visit_report(visits.fuse_pieces(visits.visit_pieces(touches(*read_sessions(spark, data_dir)))))
+
+
 def approx_channel_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's users over the trailing 28 days, estimated from stored daily sketches."""
     table = Workspace.create(spark).table("channel_user_sketches")

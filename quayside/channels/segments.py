@@ -33,6 +33,7 @@ def segment_users(sessions: DataFrame, centres_table: str, segments: int = 5, se
     assigned = checkpoint(_assign(shares, segments, seed))
     members = lookup_join(shares, assigned, ["userid"])
 
+    # The two broadcast tables have one row per segment.
     sizes = assigned.groupBy("segment").agg(F.count("*").alias("users"))
     sums = members.groupBy("segment", "channel").agg(F.sum("share").alias("total"))
     means = sums.join(F.broadcast(sizes), "segment").withColumn("mean_share", F.col("total") / F.col("users"))

@@ -94,3 +94,8 @@ LINKED_GROUPS = """
         UNION SELECT other, peer FROM reached JOIN links ON userid = one WHERE peer < other)
     SELECT userid, min(peer) AS group_id, count(*) OVER (PARTITION BY min(peer)) AS group_size
     FROM reached GROUP BY userid"""
+
+GROUP_CHANNELS = f"""
+    SELECT group_id, first(channel ORDER BY ts, sessionid, channel) AS first_channel,
+           last(channel ORDER BY ts, sessionid, channel) AS last_channel
+    FROM ({SESSIONS_WITH_TIMES}) JOIN ({LINKED_GROUPS}) USING (userid) GROUP BY group_id"""

@@ -27,10 +27,12 @@ def session_spans(sessions: DataFrame, times: DataFrame, *periods: Column) -> Da
     """Each session row with the first and last touch that it makes, overall or in each of ``periods``.
 
     A *span* has the columns ``FIRST_TOUCH`` and ``LAST_TOUCH``. Times are reduced before the join, so it
-    stays small even for a session id that very many users and times share.
+    emits one row per session row and period, even for a session id that very many users and times share.
     """
     extremes = without_nulls(times).groupBy("sessionid", *periods).agg(*_extreme_times())
-    return _as_spans(lookup_join(without_nulls(sessions), extremes, ["sessionid"]))
+    # Copies of a session row are worth a shuffle of their own only if the join would multiply them.
+    rows = without_nulls(sessions).distinct() if periods else without_nulls(sessions)
+    return _as_spans(lookup_join(rows, extremes, ["sessionid"]))
 
 
 def counted_spans(sessions: DataFrame, times: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.forecasts import history, jobs, replies
+from quayside.operators.merge import latest_per_key
 from quayside.plans.writes import store
 from quayside.sources.datasets import read_dataset
 from quayside.sources.tables import scan_table
@@ -72,3 +73,10 @@ def forecast_correction_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored linear correction for each lead time."""
     target = Workspace.create(spark).table("forecast_corrections")
     return store(history.fit_corrections(read_history(spark, data_dir)), target)
+
+
+def forecast_corrected_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest landed forecast for each location and date, corrected by the stored line for its lead time."""
+    incoming = replies.as_versions(replies.usable(replies.parse_replies(read_replies(spark, data_dir))))
+    newest = latest_per_key(incoming, replies.FORECAST_KEY, "created_date")
+    return history.apply_corrections(newest, forecast_correction_model(spark, data_dir))

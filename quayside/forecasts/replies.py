@@ -4,6 +4,7 @@ A good body is ``{"daily": [{"dt": <epoch seconds>, "temp": {"day": .., "min": .
 Its first element describes the current day, is no forecast, and is dropped whatever it holds.
 """
 
+from collections.abc import Sequence
 from zoneinfo import available_timezones
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -76,6 +77,12 @@ def flatten_forecast(replies: DataFrame, zone: Column | str = "UTC") -> DataFram
     ).drop("daily", "_index", "_day")
 
 
+def as_versions(replies: DataFrame, zone: str = "UTC", also: Sequence[str] = ()) -> DataFrame:
+    """The coming days as rows of the forecast history, created when their reply was fetched."""
+    created_date = F.col("fetched_at").alias("created_date")
+    return flatten_forecast(replies, zone).select(*FORECAST_KEY, *TEMPERATURES, created_date, *also)
+
+
 def local_dates(responses: DataFrame, locations: DataFrame) -> DataFrame:
     """Date each coming day in UTC and in its location's zone, or in UTC again if that is no IANA name."""
     known = F.col("time_zone").isin(zone_names(locations.sparkSession))

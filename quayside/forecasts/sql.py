@@ -118,3 +118,12 @@ CORRECTIONS = f"""
     SELECT lead_days, count(*) AS examples, intercept, slope, sqrt(avg((x - y) ^ 2)) AS rmse_before,
            sqrt(avg((intercept + slope * x - y) ^ 2)) AS rmse_after
     FROM examples JOIN lines USING (lead_days) GROUP BY lead_days, intercept, slope"""
+
+CORRECTED_FORECASTS = f"""
+    SELECT newest.*, coalesce(intercept + slope * day_temp, day_temp) AS corrected_temp
+    FROM (SELECT {FORECAST}, fetched_at AS created_date,
+                 CAST(forecast_date - CAST(fetched_at AS DATE) AS INT) AS lead_days
+          FROM ({COMING_DAYS})
+          QUALIFY 1 = row_number() OVER (PARTITION BY location_id, forecast_date
+                                         ORDER BY fetched_at DESC, {_WARMEST})) newest
+    LEFT JOIN ({CORRECTIONS}) USING (lead_days)"""

@@ -9,7 +9,6 @@ from quayside.channels.queries import read_sessions
 from quayside.nps import by_channel, daily, noise, replica, risk, trends
 from quayside.operators.merge import latest_per_key
 from quayside.plans.summaries import build_summaries, check_report
-from quayside.plans.writes import merge_newest, store
 from quayside.sources.datasets import read_dataset
 from quayside.sources.tables import scan_table
 from quayside.workspace import Workspace
@@ -69,10 +68,7 @@ def nps_changed_days_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     newest = (replica.ANSWER_KEY, replica.VERSION, replica.VERSION_TIES)
     answers = workspace.copy_of(latest_per_key(read_responses(spark, data_dir), *newest), "nps")
     summary = workspace.copy_of(daily.daily_nps(daily.dated(spark.table(answers))), "nps_summary")
-
-    days = store(replica.touched_days(spark.table(answers), source), workspace.table("touched_days"))
-    merge_newest(source, answers, *newest)
-    replica.refresh_days(spark.table(answers), days, summary)
+    days = replica.merge_and_refresh(source, answers, summary)
     marked = spark.table(summary).join(days.withColumn("touched", F.lit(True)), "summary_date", "left")
     return marked.fillna({"touched": False})
 

@@ -7,6 +7,12 @@ from pyspark.sql import functions as F
 
 from quayside.operators.joins import lookup_join
 from quayside.operators.sequences import in_slices, row_number, with_windows
+from quayside.session import checkpoint
+
+
+def keep_matching(target: DataFrame, stage: DataFrame, keys: Sequence[str], null_safe: bool = False) -> DataFrame:
+    """The target rows whose key occurs in ``stage``."""
+    return lookup_join(target, stage.select(*keys).distinct(), keys, "left_semi", null_safe)
 
 
 def delete_matching(
@@ -37,7 +43,7 @@ def rank_by_recency(
     """Add ``recency``, which numbers each key's rows from 1 in the order of :func:`newest_first`."""
     ties = _other_columns(rows, keys, order_by) if ties is None else ties
     # Copies of a row are interchangeable. Telling them apart lets very many of them spread over slices.
-    told_apart = rows.withColumn("_copy", F.monotonically_increasing_id())
+    told_apart = checkpoint(rows.withColumn("_copy", F.monotonically_increasing_id()))
     ordered = in_slices(told_apart, keys, [*newest_first(order_by, ties), "_copy"])
     return with_windows(ordered, keys, recency=row_number()).select(*rows.columns, "recency")
 

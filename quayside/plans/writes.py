@@ -98,10 +98,14 @@ def upsert(
 def replace_keys(rows: DataFrame, target: str, replaced: DataFrame) -> None:
     """Delete the target rows whose key is listed in ``replaced``, and add ``rows`` by column name.
 
-    Unlike an upsert, this also removes a key for which there are no new rows.
+    Unlike an upsert, this also removes a key for which there are no new rows. If there is nothing to
+    delete, as when all files of a load are new, the rows are appended and no old file is rewritten.
     """
-    kept = merge.delete_matching(open_target(rows, target), replaced, replaced.columns)
-    _rewrite_table(kept.unionByName(rows), target)
+    current = open_target(rows, target)
+    if not current.inputFiles() or merge.keep_matching(current, replaced, replaced.columns).isEmpty():
+        tables.insert_rows(rows.select(*current.columns), target)
+    else:
+        _rewrite_table(merge.delete_matching(current, replaced, replaced.columns).unionByName(rows), target)
 
 
 def merge_newest(

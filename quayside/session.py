@@ -40,7 +40,14 @@ def shared_folder(spark: SparkSession) -> str:
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="quayside-")
         spark.sparkContext.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return qualified(spark, folder)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as Spark resolves it, with scheme and authority: ``/x`` may well mean ``hdfs://host/x``."""
+    context = spark.sparkContext
+    hadoop_path = context._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(hadoop_path).toString()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

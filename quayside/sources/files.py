@@ -2,6 +2,7 @@
 
 import sys
 from collections.abc import Iterator
+from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
@@ -10,6 +11,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.session import qualified
+
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -17,18 +20,20 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def write_documents(documents: DataFrame, folder: str) -> int:
     """Write each row's ``body`` as UTF-8 to ``<folder>/<name>``, and return the number of files.
 
-    ``folder`` is an absolute path or URI on shared storage, and names must be distinct. A file appears
+    ``folder`` must be on shared storage, and names must be distinct. A file appears
     whole or not at all, and takes the place of an earlier one, so a repeated task does no harm.
     """
+    # Arrow knows the same stores as Hadoop, but wants an escaped address and calls the s3a scheme s3.
+    address = quote(qualified(documents.sparkSession, folder), safe=":/@").replace("s3a://", "s3://", 1)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = FileSystem.from_uri(folder)
+        storage, root = FileSystem.from_uri(address)
         for batch in batches:
             for name, body in zip(batch["name"].to_pylist(), batch["body"], strict=True):
                 _write_file(storage, root, name, body.as_buffer())
             yield pa.record_batch({"files": [batch.num_rows]})
 
-    storage, root = FileSystem.from_uri(folder)
+    storage, root = FileSystem.from_uri(address)
     storage.create_dir(root)
     written = documents.select("name", "body").mapInArrow(write, "files BIGINT")
     return written.agg(F.sum("files")).first()[0] or 0

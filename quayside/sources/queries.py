@@ -1,8 +1,11 @@
 """Check, export and store the tables of an input folder. Output goes to a fresh workspace."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quayside.sources.csv_files import export_csv, load_csv
+from quayside.sources.csv_files import ExportExists, export_csv, load_csv, load_staged_csv, stage_csv
 from quayside.sources.csv_validation import first_errors
 from quayside.sources.datasets import SURVEY_SCHEMA, read_dataset
 from quayside.sources.tables import scan_table
@@ -14,6 +17,25 @@ def csv_load_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_errors(read_dataset(spark, data_dir, "nps_csv_files"), SURVEY_SCHEMA)
 
 
+def csv_export_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The survey as it loads back from a ``plain`` export and from one with a ``header``.
+
+    Both are staged twice: the first replaces its earlier export, and the second is protected from that.
+    """
+    workspace, responses = Workspace.create(spark), read_dataset(spark, data_dir, "nps_responses")
+    stage_csv(responses, workspace.table("plain"))
+    stage_csv(responses, workspace.table("header"), header=True)
+    stage_csv(responses, workspace.table("plain"), replace=True)
+    with suppress(ExportExists):
+        stage_csv(responses, workspace.table("header"), header=True)
+
+    def loaded(layout: str) -> DataFrame:
+        rows = load_staged_csv(spark, workspace.table(layout), SURVEY_SCHEMA, header=layout == "header")
+        return rows.select(F.lit(layout).alias("layout"), "*")
+
+    return loaded("plain").unionByName(loaded("header"))
+
+
 def survey_in_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The survey, stored as a catalog table and read back by its qualified name."""
     return scan_table(spark, Workspace.create(spark).copy_of(read_dataset(spark, data_dir, "nps_responses"), "nps"))

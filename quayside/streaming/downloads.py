@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.forecasts.jobs import slim_replies
-from quayside.forecasts.replies import FORECAST_KEY, TEMPERATURES, flatten_forecast, unusable, usable
+from quayside.forecasts.replies import FORECAST_KEY, as_versions, unusable, usable
 from quayside.names.lists import FIELDS, bad_lines, good_lines, is_downloaded
 from quayside.session import cached
 from quayside.streaming.batches import Schedule, append_batch, keep_newest
@@ -21,8 +21,7 @@ def maintain_forecasts(responses: DataFrame, target: str, quarantine: str, sched
     def publish(batch: DataFrame, batch_id: int) -> None:
         with cached(slim_replies(batch)) as replies:
             append_batch(unusable(replies), quarantine, batch_id)
-            days = flatten_forecast(usable(replies)).withColumnRenamed("fetched_at", "created_date")
-            versions = days.select(*FORECAST_KEY, *TEMPERATURES, "created_date", *ties)
+            versions = as_versions(usable(replies), also=ties)
             keep_newest(versions, target, FORECAST_KEY, "created_date", ties, partition_by="forecast_date")
 
     return schedule.start(responses, publish)

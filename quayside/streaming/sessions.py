@@ -11,7 +11,7 @@ from quayside.channels.touches import touches
 from quayside.channels.visits import QUIET, fuse_pieces, visit_pieces
 from quayside.functions.times import period_of
 from quayside.operators.columns import without_nulls
-from quayside.operators.joins import lookup_join
+from quayside.operators.merge import keep_matching
 from quayside.plans.staging import partition_values
 from quayside.plans.writes import open_target, replace_partitions
 from quayside.session import cached
@@ -42,8 +42,7 @@ def match_sessions(sessions: DataFrame, times: DataFrame, target: str, schedule:
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         ledger = f"{target}_seen"
-        related = earlier_batches(batch, ledger, batch_id)
-        related = lookup_join(related, batch.select("sessionid").distinct(), ["sessionid"], "left_semi")
+        related = keep_matching(earlier_batches(batch, ledger, batch_id), batch, ["sessionid"])
         with cached(mark_new(batch, related)) as known:
             new, old = known.where(F.col("is_new")), known.where(~F.col("is_new"))
             append_batch(matches(new, known).unionByName(matches(old, new)), target, batch_id)
@@ -79,7 +78,7 @@ def maintain_visits(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         new = append_unseen(without_nulls(batch), f"{target}_seen", batch_id, "ts").drop("day")
-        pieces = visit_pieces(touches(sessions.join(new, "sessionid", "left_semi"), new), quiet)
+        pieces = visit_pieces(touches(keep_matching(sessions, new, ["sessionid"]), new), quiet)
         pieces = pieces.withColumns({BATCH_ID: F.lit(batch_id).cast("long"), "end_period": end_period})
         visits = open_target(pieces, target, "end_period")
         if holds_batch(visits, batch_id):

@@ -10,7 +10,7 @@ from quayside.functions.scores import pooled_nps, vote
 from quayside.functions.times import hour_of
 from quayside.nps.daily import SUMMARY_KEY, daily_nps, dated
 from quayside.nps.replica import ANSWER_KEY, VERSION, VERSION_TIES
-from quayside.operators.joins import lookup_join
+from quayside.operators.merge import keep_matching
 from quayside.plans.writes import merge_into, open_target, upsert
 from quayside.streaming.batches import BATCH_ID, Schedule, append_batch, append_unseen, holds_batch, keep_newest
 
@@ -60,8 +60,7 @@ def monitor_hourly_nps(
     def publish(batch: DataFrame, batch_id: int) -> None:
         new = append_unseen(batch.select(*DELIVERY), f"{target}_seen", batch_id, "received_at")
         odd = batch.withColumn("reason", reason).where(reason.isNotNull()).dropDuplicates(DELIVERY)
-        new_odd = new.where(reason.isNotNull()).select(*DELIVERY)
-        append_batch(lookup_join(odd, new_odd, DELIVERY, "left_semi", null_safe=True), set_aside, batch_id)
+        append_batch(keep_matching(odd, new.where(reason.isNotNull()), DELIVERY, null_safe=True), set_aside, batch_id)
 
         hours = _hourly_figures(dated(new).select(*_as_hourly(late), F.lit(batch_id).cast("long").alias(BATCH_ID)))
         if not holds_batch(open_target(hours, target), batch_id):
