@@ -1,18 +1,20 @@
-"""Cluster users by the mix of channels through which they arrive."""
+"""Cluster users by the mix of channels through which they arrive.
+
+This is k-means on rows of ``(profile, channel, share)``. It starts from the obvious grouping, by commonest
+channel, so it repeats from run to run and can only improve on that grouping. MLlib's takes no starting
+point, and needs a vocabulary of channels, which are free text, in memory.
+"""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from quayside.operators.columns import without_nulls
 from quayside.operators.joins import lookup_join
 from quayside.plans.writes import store
 from quayside.session import checkpoint
 
-# Channels are free text. Hashing them bounds the vectors that k-means holds, however many there are.
-DIMENSIONS = 1 << 14
+# A profile moves only for a gain above rounding error, so that the passes must come to an end.
+_ROUNDING = 1e-12
 
 
 def channel_shares(sessions: DataFrame) -> DataFrame:
@@ -23,55 +25,77 @@ def channel_shares(sessions: DataFrame) -> DataFrame:
     return lookup_join(counts, totals, ["userid"]).select("userid", "row_count", "channel", share.alias("share"))
 
 
-def segment_users(sessions: DataFrame, centres_table: str, segments: int = 5, seed: int = 1) -> DataFrame:
-    """Give each user a ``segment`` by k-means, and the ``distance`` of their profile from its centre.
+def segment_users(sessions: DataFrame, centres_table: str, segments: int = 5, unsettled: float = 0.01) -> DataFrame:
+    """Give each user a ``segment``, and the Euclidean ``distance`` of their profile from its centre.
 
-    The centres, stored as ``(segment, channel, mean_share)``, are the exact means of their users' profiles.
-    They and the distances are computed per channel, without the hashing.
+    The passes end when at most the share ``unsettled`` of users has a nearer centre. The centres, the exact
+    means of their users' profiles, are stored as ``(segment, channel, mean_share)``.
     """
     shares = checkpoint(channel_shares(sessions))
-    assigned = checkpoint(_assign(shares, segments, seed))
-    members = lookup_join(shares, assigned, ["userid"])
-
-    # The two broadcast tables have one row per segment.
-    sizes = assigned.groupBy("segment").agg(F.count("*").alias("users"))
-    sums = members.groupBy("segment", "channel").agg(F.sum("share").alias("total"))
-    means = sums.join(F.broadcast(sizes), "segment").withColumn("mean_share", F.col("total") / F.col("users"))
-    centres = store(means.select("segment", "channel", "mean_share"), centres_table)
-
-    # |p - c|^2 = |c|^2 + sum of p * (p - 2c), and that sum runs over the user's own channels only.
-    norms = centres.groupBy("segment").agg(F.sum(F.col("mean_share") ** 2).alias("norm"))
-    own_part = F.sum(F.col("share") * (F.col("share") - 2 * F.col("mean_share"))).alias("own_part")
-    distance = F.sqrt(F.greatest(F.col("norm") + F.col("own_part"), F.lit(0.0)))
-    return (
-        lookup_join(members, centres, ["segment", "channel"])
-        .groupBy("userid", "row_count", "segment")
-        .agg(own_part)
-        .join(F.broadcast(norms), "segment")
-        .select("userid", "row_count", "segment", distance.alias("distance"))
-    )
+    users = checkpoint(_users(shares))
+    # Most users have the same profile as many others, so the passes read each profile once, weighted.
+    examples = users.groupBy("profile", "commonest").agg(F.min("userid").alias("userid"), F.count("*").alias("users"))
+    members = lookup_join(shares, examples.withColumn("segment", _starting_segment(users, segments)), ["userid"])
+    members = points = checkpoint(members.select("profile", "users", "channel", "share", "segment"))
 
+    while True:
+        centres = checkpoint(_centres(members))
+        fit = checkpoint(_fit(members, centres, segments))
+        moving = F.sum(F.when(F.col("nearest") != F.col("segment"), F.col("users"))) / F.sum("users")
+        if (fit.agg(moving).first()[0] or 0) <= unsettled:
+            break
+        members = lookup_join(points.drop("segment"), fit.selectExpr("profile", "nearest AS segment"), ["profile"])
+
+    store(centres, centres_table)
+    return lookup_join(users, fit, ["profile"]).select("userid", "row_count", "segment", "distance")
+
+
+def _users(shares: DataFrame) -> DataFrame:
+    """Each user's ``commonest`` channel, and a 128-bit fingerprint of their ``profile``."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "channel", "share")).alias(half) for half in ("high", "low")]
+    commonest = F.min(F.struct(-F.col("share"), "channel"))["channel"]
+    return shares.groupBy("userid", "row_count").agg(F.struct(*halves).alias("profile"), commonest.alias("commonest"))
 
-def _assign(shares: DataFrame, segments: int, seed: int) -> DataFrame:
-    if shares.isEmpty():
-        return shares.select("userid", F.lit(0).alias("segment"))
-    entries = F.sort_array(F.collect_list(F.struct("dimension", "share")))
-    profiles = checkpoint(
-        shares.groupBy("userid", F.pmod(F.hash("channel"), F.lit(DIMENSIONS)).alias("dimension"))
-        .agg(F.sum("share").alias("share"))
-        .groupBy("userid")
-        .agg(entries.alias("entries"))
-    )
-    features = _sparse_vector(F.col("entries.dimension"), F.col("entries.share")).alias("features")
-    # Most users share their profile with many others, so the model learns from distinct, weighted ones.
-    distinct = profiles.groupBy("entries").count().select(features, "count")
-    kmeans = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, weightCol="count", predictionCol="segment")
-    return kmeans.fit(distinct).transform(profiles.select("userid", features)).drop("features")
 
+def _starting_segment(users: DataFrame, segments: int) -> Column:
+    """One segment for each of the channels that are commonest for the most users, and segment 0 for the rest."""
+    largest = users.groupBy("commonest").count().orderBy(F.desc("count"), "commonest").take(segments - 1)
+    channels = F.lit([row.commonest for row in largest]).cast("array<string>")
+    return F.array_position(channels, F.col("commonest")).cast("int")
 
-def _sparse_vector(indices: Column, values: Column) -> Column:
-    """An MLlib vector built on the JVM. Spark has no cast to that type, but parses its JSON form."""
-    parts = F.struct(
-        F.lit(0).alias("type"), F.lit(DIMENSIONS).alias("size"), indices.alias("indices"), values.alias("values")
+
+def _centres(members: DataFrame) -> DataFrame:
+    totals = members.groupBy("segment", "channel").agg(F.sum(F.col("users") * F.col("share")).alias("total"))
+    # Every profile sums to one, so a segment's totals sum to its number of users.
+    sizes = totals.groupBy("segment").agg(F.sum("total").alias("size"))
+    mean_share = (F.col("total") / F.col("size")).alias("mean_share")
+    return lookup_join(totals, sizes, ["segment"]).select("segment", "channel", mean_share)
+
+
+def _fit(members: DataFrame, centres: DataFrame, segments: int) -> DataFrame:
+    """Each profile's ``distance`` from its own centre, and its ``nearest`` one.
+
+    As ``|p - c|^2 = |c|^2 + sum(p * (p - 2c))``, only the channels that a profile has need a row.
+    """
+    in_segment = [F.when(F.col("segment") == segment, F.col("mean_share")) for segment in range(segments)]
+    norms = centres.agg(F.array(*[F.sum(mean * mean) for mean in in_segment])).scalar()
+    means = centres.groupBy("channel").agg(F.array(*[F.zeroifnull(F.sum(mean)) for mean in in_segment]).alias("means"))
+
+    share, squares = F.col("share"), F.col("squares")
+    own_parts = F.array(*[F.sum(share * (share - 2 * F.col("means")[segment])) for segment in range(segments)])
+    own, least = F.get(squares, "segment"), F.array_min(squares)
+    nearest = F.when(least < own - _ROUNDING, F.array_position(squares, least).cast("int") - 1)
+    return (
+        lookup_join(members, means, ["channel"])
+        .groupBy("profile", "users", "segment")
+        .agg(own_parts.alias("squares"))
+        .withColumn("norms", norms)
+        .withColumn("squares", F.zip_with(squares, "norms", lambda part, norm: part + norm))
+        .select(
+            "profile",
+            "users",
+            "segment",
+            F.sqrt(F.greatest(own, F.lit(0.0))).alias("distance"),
+            F.coalesce(nearest, "segment").alias("nearest"),
+        )
     )
-    return F.from_json(F.to_json(F.struct(parts.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]

@@ -7,21 +7,31 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 from pkgutil import resolve_name
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.channels.summary import rebuild_channel_summary
 from quayside.daily_loads import LOADS, run_daily_loads
+from quayside.forecasts.jobs import merge_forecasts, refresh_forecasts
+from quayside.forecasts.service import fetch_forecasts, fetch_outcomes
+from quayside.names.lists import FIELDS, download_lists, refresh_lists
 from quayside.nps.daily import MIN_RESPONSES, checked_nps_spec, publish_daily_nps
 from quayside.plans.checks import CheckFailed
+from quayside.plans.replication import replicate_table
 from quayside.plans.runs import SUCCEEDED
 from quayside.plans.summaries import SummarySpec, build_summaries, build_summary, check_report, rebuild_from_query
-from quayside.plans.writes import store
+from quayside.plans.writes import rejects_table, store
 from quayside.session import build_session
-from quayside.sources.tables import checked_name, scan_table
+from quayside.sheets.loads import SheetTable, load_sheets
+from quayside.sources.jdbc import Database, jdbc_extract
+from quayside.sources.tables import checked_name, literal_rows, scan_table
+from quayside.sources.web import Client
 
 log = logging.getLogger(__name__)
 
+Command = Callable[[SparkSession, argparse.Namespace], bool]
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command, and return 0 if it did all that it was asked to, else 1."""
@@ -47,6 +57,46 @@ def _daily_loads(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     return all(row.status == SUCCEEDED for row in report.collect())
 
 
+def _replicate(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    """Copy a table into the warehouse through staged CSV, keeping the newest row per key."""
+    if arguments.jdbc:
+        source = jdbc_extract(spark, Database(**_json(arguments.jdbc)), arguments.source, arguments.split_by)
+    else:
+        source = _read(spark, arguments.source)
+    replicate_table(source, arguments.target, arguments.keys, arguments.order_by, resume=arguments.resume)
+    return True
+
+
+def _fetch_forecasts(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    """Request every location's forecast and land the replies."""
+    locations, key = _read(spark, arguments.locations), arguments.key_file.read_text().strip()
+    landed = fetch_forecasts(locations, arguments.endpoint, key, arguments.target, _client([arguments.endpoint]))
+    outcomes = dict(fetch_outcomes(landed).groupBy("outcome").count().collect())
+    log.info("Locations by outcome: %s", outcomes)
+    return outcomes.keys() <= {"ok", "no_request"}
+
+
+def _load_forecasts(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    """Refresh the forecast table from landed replies, or merge them into the history."""
+    load = merge_forecasts if arguments.merge else refresh_forecasts
+    return _loaded(load(_read(spark, arguments.replies), arguments.target, arguments.zone), arguments.target)
+
+
+def _load_lists(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    """Download comma-separated lists, and refresh a table from the newest good download of each."""
+    addresses = literal_rows(spark, [(url,) for url in arguments.urls], "url STRING")
+    files = download_lists(addresses, f"{arguments.target}_downloads", _client(arguments.urls))
+    return _loaded(refresh_lists(files, arguments.target, arguments.fields), arguments.target)
+
+
+def _load_sheets(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    """Load the configured spreadsheet tabs into a typed table."""
+    table = SheetTable(arguments.schema, arguments.trim, arguments.strip_currency, tuple(arguments.percentages))
+    loads, tabs = _read(spark, arguments.loads), _read(spark, arguments.tabs)
+    own_loads = loads.where(loads.target_table == arguments.target.rpartition(".")[2])
+    return _loaded(load_sheets(own_loads, tabs, table, arguments.target), arguments.target)
+
+
 def _daily_nps(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Upsert every day's Net Promoter Score into a summary table."""
     responses = _read(spark, arguments.source)
@@ -65,7 +115,7 @@ def _channel_summary(spark: SparkSession, arguments: argparse.Namespace) -> bool
 
 def _summary(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Build the summaries that JSON spec files declare."""
-    specs = [SummarySpec.from_dict(json.loads(path.read_text(encoding="utf-8"))) for path in arguments.specs]
+    specs = [SummarySpec.from_dict(_json(path)) for path in arguments.specs]
     if not arguments.dry_run:
         return not build_summaries(spark, specs)
     reports = [check_report(spark, spec) for spec in specs]
@@ -94,43 +144,79 @@ def _read(spark: SparkSession, source: str) -> DataFrame:
     return spark.read.parquet(source) if "/" in source else scan_table(spark, source)
 
 
+def _json(path: Path) -> dict:
+    return json.loads(path.read_text(encoding="utf-8"))
+
+
+def _client(urls: Sequence[str]) -> Client:
+    """A client for addresses that the caller typed, and whose schemes are therefore wanted."""
+    return Client(schemes=tuple(urlsplit(url).scheme for url in urls))
+
+
+def _loaded(rejects: DataFrame, target: str) -> bool:
+    """Refused inputs are expected, and do not fail a load that published the rest."""
+    if count := rejects.count():
+        log.warning("%d inputs were refused; see %s", count, rejects_table(target))
+    return True
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quayside", description="Load, check and publish warehouse tables.")
-    commands = parser.add_subparsers(required=True)
-    table_or_path = "a catalog table, or a path to Parquet files"
+    commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Callable[[SparkSession, argparse.Namespace], bool]) -> argparse.ArgumentParser:
+    def command(name: str, run: Command, *inputs: str, target: bool = True) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(command=run)
+        for option in inputs:
+            subparser.add_argument(option, required=True, help="a table, or a path to Parquet files")
+        if target:
+            subparser.add_argument("--target", required=True, help="the table to write")
         return subparser
 
-    loads = command("daily-loads", _daily_loads)
+    loads = command("daily-loads", _daily_loads, target=False)
     loads.add_argument("--data-dir", required=True, help="folder of the input tables")
     loads.add_argument("--database", required=True, help="database of the targets and the log")
     loads.add_argument("--run-date", required=True, type=date.fromisoformat)
     loads.add_argument("--jobs", nargs="+", choices=list(LOADS), default=list(LOADS))
     loads.add_argument("--retry-delay", type=float, default=180, help="seconds before the one retry")
 
-    nps = command("daily-nps", _daily_nps)
-    nps.add_argument("--source", required=True, help=table_or_path)
-    nps.add_argument("--target", required=True)
+    replicate = command("replicate", _replicate, "--source")
+    replicate.add_argument("--keys", required=True, nargs="+")
+    replicate.add_argument("--order-by", required=True, help="the column whose greatest value wins")
+    replicate.add_argument("--jdbc", type=Path, help="JSON file with the url and properties of the source's database")
+    replicate.add_argument("--split-by", help="indexed integer column by which to read that database in parallel")
+    replicate.add_argument("--resume", action="store_true", help="load the last finished export again")
+
+    fetch = command("fetch-forecasts", _fetch_forecasts, "--locations")
+    fetch.add_argument("--endpoint", required=True, help="address of the weather service")
+    fetch.add_argument("--key-file", required=True, type=Path, help="file that holds the access key")
+
+    forecasts = command("load-forecasts", _load_forecasts, "--replies")
+    forecasts.add_argument("--merge", action="store_true", help="keep the dates that the replies do not cover")
+    forecasts.add_argument("--zone", default="UTC", help="time zone in which to date the days")
+
+    lists = command("load-lists", _load_lists)
+    lists.add_argument("urls", nargs="+")
+    lists.add_argument("--fields", nargs="+", default=FIELDS, help="names of the columns")
+
+    sheets = command("load-sheets", _load_sheets, "--loads", "--tabs")
+    sheets.add_argument("--schema", required=True, help="the columns that the cells fill, such as 'day DATE, n INT'")
+    sheets.add_argument("--trim", action="store_true", help="remove outer spaces")
+    sheets.add_argument("--strip-currency", action="store_true", help="remove dollar signs and commas")
+    sheets.add_argument("--percentages", nargs="+", default=(), help="columns that may hold percentages")
+
+    nps = command("daily-nps", _daily_nps, "--source")
     nps.add_argument("--checked", action="store_true", help="use signed votes, and check row counts first")
     nps.add_argument("--min-responses", type=int, default=MIN_RESPONSES)
 
-    channels = command("channel-summary", _channel_summary)
-    channels.add_argument("--sessions", required=True, help=table_or_path)
-    channels.add_argument("--times", required=True, help=table_or_path)
-    channels.add_argument("--target", required=True)
+    command("channel-summary", _channel_summary, "--sessions", "--times")
+    command("rebuild", _rebuild).add_argument("--query", required=True)
 
-    summary = command("summary", _summary)
+    summary = command("summary", _summary, target=False)
     summary.add_argument("specs", nargs="+", type=Path)
     summary.add_argument("--dry-run", action="store_true", help="only report how the checks would decide")
 
-    rebuild = command("rebuild", _rebuild)
-    rebuild.add_argument("--query", required=True)
-    rebuild.add_argument("--target", required=True)
-
-    report = command("report", _report)
+    report = command("report", _report, target=False)
     report.add_argument("name", help="such as nps.queries.nps_rolling_window")
     report.add_argument("--data-dir", required=True, help="folder of the input tables")
     report.add_argument("--target", help="table to store the report in")

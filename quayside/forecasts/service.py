@@ -30,10 +30,13 @@ def fetch_forecasts(
     """
     request = forecast_request(F.col("lat"), F.col("lon"))
     requests = locations.select(
-        "location_id", request.alias("request"), F.concat(F.lit(endpoint), F.lit("?"), request).alias("url")
+        F.col("location_id").alias("response_id"),
+        "location_id",
+        request.alias("request"),
+        F.concat(F.lit(endpoint), F.lit("?"), request).alias("url"),
     )
     client = replace(client, secret_params={**client.secret_params, KEY_PARAMETER: access_key})
-    return land_replies(requests, table, client).withColumn("response_id", F.col("location_id"))
+    return land_replies(requests, table, client)
 
 
 def fetch_outcomes(landed: DataFrame) -> DataFrame:

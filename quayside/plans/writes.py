@@ -20,6 +20,10 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 """Gives a table's next rows from its current rows and the incoming ones."""
 
 
+def no_gate(stage: DataFrame) -> None:
+    """Let any rows be published."""
+
+
 def open_target(rows: DataFrame, target: str, partition_by: str | None = None) -> DataFrame:
     """Recover ``target``, create it with the schema of ``rows`` if it is missing, and read it."""
     spark = rows.sparkSession
@@ -28,19 +32,18 @@ def open_target(rows: DataFrame, target: str, partition_by: str | None = None) -
     return tables.scan_table(spark, target)
 
 
-def replace_table(rows: DataFrame, target: str, allow_empty: bool = False) -> None:
-    """Replace the target, schema included. An empty result is refused unless ``allow_empty``."""
+def replace_table(rows: DataFrame, target: str, gate: Gate = require_non_empty) -> None:
+    """Replace the target, schema included. By default an empty result is refused."""
     spark = rows.sparkSession
     staging.recover(spark, target)
     with staging.staged(rows, target) as stage:
-        if not allow_empty:
-            require_non_empty(spark.table(stage))
+        gate(spark.table(stage))
         staging.swap_table(spark, stage, target)
 
 
 def store(rows: DataFrame, table: str) -> DataFrame:
     """Replace a report, model or landing table, and return its stored rows."""
-    replace_table(rows, table, allow_empty=True)
+    replace_table(rows, table, no_gate)
     return rows.sparkSession.table(table)
 
 
@@ -80,18 +83,18 @@ def append_with_defaults(rows: DataFrame, target: str, defaults: Mapping[str, Co
     rows.sparkSession.sql(f"INSERT INTO {target} BY NAME SELECT * FROM {{rows}}", rows=rows)
 
 
-def upsert(
-    rows: DataFrame, target: str, keys: Sequence[str], null_safe: bool = False, gate: Gate | None = None
-) -> None:
+def upsert(rows: DataFrame, target: str, keys: Sequence[str], null_safe: bool = False, gate: Gate = no_gate) -> None:
     """Stage ``rows`` by position, pass them through ``gate``, and replace the target rows of equal key.
 
     The stage is written before it is checked, so the checked rows are the published rows.
     """
     current = open_target(rows, target)
+    if not current.inputFiles():
+        _rewrite_table(rows, target, gate)
+        return
     with staging.staged_like_target(rows, target) as stage:
         incoming = rows.sparkSession.table(stage)
-        if gate:
-            gate(incoming)
+        gate(incoming)
         _merge(current, incoming, target, keys, lambda old, new: merge.upsert_by_key(old, new, keys, null_safe))
 
 
@@ -135,9 +138,10 @@ def _merge(current: DataFrame, incoming: DataFrame, target: str, keys: Sequence[
             _rewrite_table(combine(current, incoming).select(*current.columns), target)
 
 
-def _rewrite_table(rows: DataFrame, target: str) -> None:
+def _rewrite_table(rows: DataFrame, target: str, gate: Gate = no_gate) -> None:
     spark = rows.sparkSession
     with staging.staged(rows, target, lambda name: tables.create_table_like(spark, name, target)) as stage:
+        gate(spark.table(stage))
         staging.swap_table(spark, stage, target)
 
 

@@ -30,7 +30,18 @@ SCHEMAS = {
     ),
 }
 
+# Tables whose rows are few and small on disk, but each a whole document to parse.
+DOCUMENT_TABLES = ("forecast_responses", "nps_csv_files")
+
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read an input table with its declared schema.
+
+    Spark sizes scan tasks by bytes, which leaves a modest table of documents to one or two cores. Such a
+    table is spread over all cores. One that fills them by its size alone is not shuffled.
+    """
+    rows = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if name in DOCUMENT_TABLES and rows.rdd.getNumPartitions() < cores:
+        return rows.repartition(cores)
+    return rows

@@ -14,9 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from quayside.operators.merge import latest_per_key
-from quayside.plans.staging import in_partitions, partition_values
-from quayside.plans.writes import merge_into
-from quayside.sources.tables import create_table, scan_table
+from quayside.plans.staging import in_partitions, partition_values, recover
+from quayside.plans.writes import merge_into, open_target, replace_partitions
+from quayside.sources.tables import scan_table
 
 BATCH_ID = "batch_id"
 
@@ -51,18 +51,35 @@ def read_landing(
 def append_batch(rows: DataFrame, table: str, batch_id: int) -> DataFrame:
     """Store ``rows`` as the batch's partition of ``table``, in place of an earlier attempt's, and return them."""
     spark = rows.sparkSession
-    _create_ledger(rows, table)
+    _open_batches(rows, table)
+    stored = [int(row.partition.rpartition("=")[2]) for row in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+    if max(stored, default=batch_id) > batch_id:
+        raise RuntimeError(f"{table} is ahead of batch {batch_id}: it was filled under another checkpoint")
     partition = f"PARTITION ({BATCH_ID} = {batch_id})"
     spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partition}")
-    spark.sql(f"TRUNCATE TABLE {table} {partition}")
+    if batch_id in stored:
+        spark.sql(f"TRUNCATE TABLE {table} {partition}")
     spark.sql(f"INSERT INTO {table} {partition} SELECT * FROM {{rows}}", rows=rows)
     return spark.table(table).where(F.col(BATCH_ID) == batch_id).drop(BATCH_ID)
 
 
 def earlier_batches(rows: DataFrame, table: str, batch_id: int) -> DataFrame:
     """What the batches before this one appended to ``table``, which holds rows like ``rows``."""
-    _create_ledger(rows, table)
-    return scan_table(rows.sparkSession, table).where(F.col(BATCH_ID) < batch_id).drop(BATCH_ID)
+    return _open_batches(rows, table).where(F.col(BATCH_ID) < batch_id).drop(BATCH_ID)
+
+
+def compact_batches(spark: SparkSession, table: str, order_by: str) -> None:
+    """Fold the partitions of all batches but the last into one, so that they do not pile up for ever.
+
+    Run it while the stream is stopped. The last batch stays apart, because it may be delivered again. Rows
+    are laid out by ``order_by``, which should be ``day`` for a table of :func:`append_unseen`.
+    """
+    recover(spark, table)
+    rows = scan_table(spark, table)
+    settled = sorted(partition_values(rows, BATCH_ID))[:-1]
+    if len(settled) > 1:
+        folded = with_batch_id(rows.where(F.col(BATCH_ID) <= settled[-1]), settled[-1])
+        replace_partitions(folded.orderBy(order_by), table, BATCH_ID, clear=settled)
 
 
 def append_unseen(rows: DataFrame, table: str, batch_id: int, time_column: str) -> DataFrame:
@@ -98,6 +115,9 @@ def holds_batch(table: DataFrame, batch_id: int) -> bool:
     return not table.where(F.col(BATCH_ID) == batch_id).isEmpty()
 
 
-def _create_ledger(rows: DataFrame, table: str) -> None:
-    schema = StructType([*rows.schema]).add(BATCH_ID, "long")
-    create_table(rows.sparkSession, table, schema, partition_by=BATCH_ID)
+def with_batch_id(rows: DataFrame, batch_id: int | None) -> DataFrame:
+    return rows.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
+
+
+def _open_batches(rows: DataFrame, table: str) -> DataFrame:
+    return open_target(with_batch_id(rows, None), table, partition_by=BATCH_ID)

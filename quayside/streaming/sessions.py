@@ -23,6 +23,7 @@ from quayside.streaming.batches import (
     earlier_batches,
     holds_batch,
     mark_new,
+    with_batch_id,
 )
 
 
@@ -79,7 +80,7 @@ def maintain_visits(
     def publish(batch: DataFrame, batch_id: int) -> None:
         new = append_unseen(without_nulls(batch), f"{target}_seen", batch_id, "ts").drop("day")
         pieces = visit_pieces(touches(keep_matching(sessions, new, ["sessionid"]), new), quiet)
-        pieces = pieces.withColumns({BATCH_ID: F.lit(batch_id).cast("long"), "end_period": end_period})
+        pieces = with_batch_id(pieces, batch_id).withColumn("end_period", end_period)
         visits = open_target(pieces, target, "end_period")
         if holds_batch(visits, batch_id):
             return

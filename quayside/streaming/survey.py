@@ -12,7 +12,15 @@ from quayside.nps.daily import SUMMARY_KEY, daily_nps, dated
 from quayside.nps.replica import ANSWER_KEY, VERSION, VERSION_TIES
 from quayside.operators.merge import keep_matching
 from quayside.plans.writes import merge_into, open_target, upsert
-from quayside.streaming.batches import BATCH_ID, Schedule, append_batch, append_unseen, holds_batch, keep_newest
+from quayside.streaming.batches import (
+    BATCH_ID,
+    Schedule,
+    append_batch,
+    append_unseen,
+    holds_batch,
+    keep_newest,
+    with_batch_id,
+)
 
 # The replica is stored in blocks of neighbouring ids, so that a batch of recent answers rewrites few.
 IDS_PER_BLOCK = 50_000_000
@@ -62,9 +70,9 @@ def monitor_hourly_nps(
         odd = batch.withColumn("reason", reason).where(reason.isNotNull()).dropDuplicates(DELIVERY)
         append_batch(keep_matching(odd, new.where(reason.isNotNull()), DELIVERY, null_safe=True), set_aside, batch_id)
 
-        hours = _hourly_figures(dated(new).select(*_as_hourly(late), F.lit(batch_id).cast("long").alias(BATCH_ID)))
+        hours = _hourly_figures(with_batch_id(dated(new).select(*_as_hourly(late)), batch_id))
         if not holds_batch(open_target(hours, target), batch_id):
-            merge_into(hours, target, ["hour_start"], lambda old, new: _hourly_figures(old.unionByName(new)))
+            merge_into(hours, target, ["hour_start"], lambda old, more: _hourly_figures(old.unionByName(more)))
 
     return schedule.start(responses, publish)
 

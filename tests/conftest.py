@@ -1,10 +1,12 @@
 """One Spark session for all tests, and the folders of tables that they read."""
 
 import os
+from uuid import uuid4
 
 import pytest
 
 from quayside.session import build_session
+from quayside.sources.jdbc import Database
 from quayside.workspace import Workspace
 from tests.hostile_tables import hostile_tables, write_tables
 
@@ -56,3 +58,10 @@ def workspace(spark):
 @pytest.fixture
 def target(workspace):
     return workspace.table("target")
+
+
+@pytest.fixture
+def database(spark):
+    """An in-memory Derby database inside Spark's own JVM."""
+    spark.sparkContext.setSystemProperty("derby.stream.error.file", os.devnull)
+    return Database(f"jdbc:derby:memory:{uuid4().hex};create=true", connections=4)

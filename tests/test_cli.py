@@ -1,6 +1,7 @@
-"""The command line, run in the tests' own session."""
+"""The command line, run in the tests' own session. The access key is made up for the test."""
 
 import json
+from datetime import date
 
 import pytest
 
@@ -9,8 +10,10 @@ from quayside.cli import main
 from quayside.forecasts.sql import MERGED_HISTORY, REFRESHED_FORECASTS
 from quayside.names.sql import CURRENT_LINES
 from quayside.nps.sql import DAILY_NPS_BY_SUM, REPLICA, ROLLING_NPS
-from quayside.sheets.sql import INTEGER_TABLE
-from quayside.sources.tables import scan_table
+from quayside.sheets.loads import CHANNEL_SPEND
+from quayside.sheets.sql import INTEGER_TABLE, SPEND_TABLE
+from quayside.sources.jdbc import jdbc_create
+from quayside.sources.tables import literal_rows, scan_table
 from tests.support import assert_matches_sql, bag
 
 
@@ -45,6 +48,41 @@ def test_a_load_that_keeps_failing_fails_the_command(spark, run, workspace, tmp_
     assert bag(log.select("attempt", "status")) == bag([(1, "failed"), (2, "failed")])
 
 
+def test_replicating_from_a_database(spark, run, workspace, tmp_path, database):
+    jdbc_create(literal_rows(spark, [(1, 5), (2, 1), (3, 1)], "id INT, version INT"), database, "orders")
+    target = workspace.copy_of(literal_rows(spark, [(1, 1), (2, 5), (4, 1)], "id INT, version INT"), "orders")
+    (tmp_path / "jdbc.json").write_text(json.dumps({"url": database.url, "connections": 2}))
+    options = {"source": "orders", "jdbc": tmp_path / "jdbc.json", "split_by": "id"}
+    assert run("replicate", target=target, keys="id", order_by="version", **options) == 0
+    assert bag(scan_table(spark, target)) == bag([(1, 5), (2, 5), (3, 1), (4, 1)])
+
+
+def test_fetching_and_loading_forecasts(spark, run, workspace, target, tmp_path):
+    (tmp_path / "key").write_text("made-up-key\n")
+    place = literal_rows(spark, [(7, 1.0, 2.0)], "location_id LONG, lat DOUBLE, lon DOUBLE")
+    service, replies = tmp_path / "service", workspace.table("replies")
+    options = {"locations": workspace.copy_of(place, "places"), "key_file": tmp_path / "key", "target": replies}
+    assert run("fetch-forecasts", endpoint=service.as_uri(), **options) == 1
+
+    service.write_text('{"daily": [0, {"dt": 0, "temp": {"day": 2, "min": 1, "max": 3}}]}')
+    assert run("fetch-forecasts", endpoint=service.as_uri(), **options) == 0
+    assert run("load-forecasts", replies=replies, target=target, zone="America/Lima") == 0
+    assert bag(scan_table(spark, target)) == bag([(7, date(1969, 12, 31), 2.0, 1.0, 3.0)])
+
+
+def test_loading_a_list(spark, run, target, tmp_path):
+    (tmp_path / "list.csv").write_text("name,gender\nO'Neil,M\n")
+    assert run("load-lists", (tmp_path / "list.csv").as_uri(), target=target) == 0
+    assert bag(scan_table(spark, target).drop("url")) == bag([(2, "O'Neil", "M")])
+
+
+def test_loading_the_sheets_of_one_target(spark, run, workspace, hostile_dir):
+    inputs = {"loads": f"{hostile_dir}/sheet_loads.parquet", "tabs": f"{hostile_dir}/sheet_tabs.parquet"}
+    target, schema = workspace.table("channel_spend"), CHANNEL_SPEND.schema
+    assert run("load-sheets", "--strip-currency", percentages="rate", schema=schema, target=target, **inputs) == 0
+    assert_matches_sql(scan_table(spark, target), SPEND_TABLE, hostile_dir)
+
+
 def test_the_checked_score_needs_a_full_survey_by_default(spark, run, target, hostile_dir):
     source = f"{hostile_dir}/nps_responses.parquet"
     assert run("daily-nps", "--checked", source=source, target=target) == 1

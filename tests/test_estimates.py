@@ -153,7 +153,7 @@ def test_both_ways_of_solving_a_chain(spark, in_memory_states):
     assert_close_rows(success_without_each(chain, in_memory_states).collect(), expected)
 
 
-def test_segments_are_a_settled_clustering_that_rivals_the_commonest_channel(data, target):
+def test_segments_are_a_settled_clustering_no_worse_than_by_commonest_channel(data, target):
     counts = """
         SELECT userid, channel, count(DISTINCT sessionid) AS n FROM user_session_channel
         WHERE userid IS NOT NULL AND channel IS NOT NULL GROUP BY ALL HAVING n > 0"""
@@ -173,12 +173,12 @@ def test_segments_are_a_settled_clustering_that_rivals_the_commonest_channel(dat
     assert [tuple(row[:2]) for row in result] == list(zip(users, rows.sum(axis=1)))
     to_all, to_own = distances(np.array([row.segment for row in result]))
     assert [row.distance for row in result] == pytest.approx(to_own, abs=1e-6)
-    assert np.mean(to_own <= to_all.min(axis=1) + 1e-9) >= 0.98
+    assert np.mean(to_own <= to_all.min(axis=1) + 1e-9) >= 0.99
     assert {row.segment for row in scan_table(data[0], target).collect()} == set(range(5))
 
     commonest = profiles.argmax(axis=1)
-    largest = [channel for channel, _ in Counter(commonest).most_common(4)]
-    assert sum(to_own**2) <= 1.5 * sum(distances(np.where(np.isin(commonest, largest), commonest, -1))[1] ** 2)
+    largest = [channel for channel, _ in Counter(sorted(commonest)).most_common(4)]
+    assert sum(to_own**2) <= 1.000001 * sum(distances(np.where(np.isin(commonest, largest), commonest, -1))[1] ** 2)
 
 
 def test_the_name_classifier_on_held_out_names(data, target):

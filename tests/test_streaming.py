@@ -12,9 +12,9 @@ from quayside.forecasts import sql as forecasts_sql
 from quayside.names import sql as names_sql
 from quayside.nps import sql as nps_sql
 from quayside.sources.datasets import SCHEMAS, read_dataset
-from quayside.sources.tables import scan_table
+from quayside.sources.tables import literal_rows, scan_table
 from quayside.streaming import downloads, sessions, sql, survey
-from quayside.streaming.batches import BATCH_ID, Schedule, read_landing
+from quayside.streaming.batches import BATCH_ID, Schedule, append_batch, compact_batches, read_landing
 from tests.support import assert_matches_sql, at, bag
 
 
@@ -122,3 +122,34 @@ def test_a_late_touch_fuses_visits_across_the_end_of_a_month(spark, workspace, t
     assert len(deliver(("a", before), ("c", after))) == 2
     assert deliver(("b", between), ("a", before)) == bag([(1, before, after, 3, "a", "c")])
     assert deliver(("b", between)) == bag([(1, before, after, 3, "a", "c")])
+
+
+def test_compaction_keeps_all_rows_and_the_last_batch_repeatable(spark, target):
+    for batch_id in range(4):
+        append_batch(spark.range(batch_id + 1), target, batch_id)
+    before = bag(scan_table(spark, target).drop(BATCH_ID))
+    compact_batches(spark, target, "id")
+    append_batch(spark.range(4), target, 3)
+    assert bag(scan_table(spark, target).drop(BATCH_ID)) == before
+    assert bag(spark.sql(f"SHOW PARTITIONS {target}")) == bag([("batch_id=2",), ("batch_id=3",)])
+
+
+def test_a_fresh_checkpoint_does_not_overwrite_another_ones_batches(spark, target):
+    for batch_id in range(2):
+        append_batch(spark.range(2), target, batch_id)
+    with pytest.raises(RuntimeError, match="another checkpoint"):
+        append_batch(spark.range(0), target, 0)
+    assert scan_table(spark, target).count() == 4
+
+
+def test_a_running_stream_sees_its_own_earlier_batches(spark, workspace, target):
+    landing, schema = workspace.path("responses"), SCHEMAS["nps_responses"]
+    for number, score in [(1, 10), (1, 10), (2, 0), (3, 0)]:
+        answer = (number, "2024-01-01 09:30:00", score, None, "2024-01-01 09:31:00", None)
+        literal_rows(spark, [answer], schema).write.mode("append").parquet(landing)
+    responses = read_landing(spark, landing, schema, bytes_per_batch=1)
+    schedule = Schedule(workspace.path("progress"), interval="10 milliseconds")
+    query = survey.monitor_hourly_nps(responses, target, workspace.table("set_aside"), schedule)
+    query.processAllAvailable()
+    query.stop()
+    assert bag(scan_table(spark, target).select("on_time_rows", "nps", BATCH_ID)) == bag([(3, -1 / 3, 3)])
