@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.channels.touches import TOUCH_ORDER, counted_spans, merge_spans, touches
+from quayside.channels.touches import TOUCH_ORDER, merge_spans
 from quayside.functions.scores import is_promoter, ratio
 from quayside.functions.times import seconds_between
 from quayside.operators.joins import lookup_join
@@ -12,9 +12,9 @@ from quayside.operators.sequences import following, in_slices, previous, with_wi
 from quayside.session import checkpoint
 
 
-def transitions(sessions: DataFrame, times: DataFrame) -> DataFrame:
+def transitions(touches: DataFrame) -> DataFrame:
     """How often one channel follows another in a user's touches, and after how many seconds."""
-    ordered = in_slices(touches(sessions, times), ["userid"], TOUCH_ORDER)
+    ordered = in_slices(touches, ["userid"], TOUCH_ORDER)
     steps = with_windows(ordered, ["userid"], from_channel=previous("channel"), from_ts=previous("ts"))
     moves = (
         steps.where(F.col("from_channel").isNotNull())
@@ -28,11 +28,10 @@ def transitions(sessions: DataFrame, times: DataFrame) -> DataFrame:
     return moves.select("from_channel", "to_channel", "moves", share.alias("share"), "mean_gap_seconds")
 
 
-def attribution_credit(sessions: DataFrame, times: DataFrame) -> DataFrame:
+def attribution_credit(counted_spans: DataFrame) -> DataFrame:
     """Each user's one credit, given to the first channel, to the last, or shared evenly over the touches."""
     touch_count = F.sum("touch_count")
-    used = merge_spans(counted_spans(sessions, times), ["userid", "channel"], touch_count.alias("touch_count"))
-    used = checkpoint(used)
+    used = checkpoint(merge_spans(counted_spans, ["userid", "channel"], touch_count.alias("touch_count")))
     users = merge_spans(used, ["userid"], touch_count.alias("user_touches"))
     return (
         lookup_join(used.select("userid", "channel", "touch_count"), users, ["userid"])
@@ -45,13 +44,13 @@ def attribution_credit(sessions: DataFrame, times: DataFrame) -> DataFrame:
     )
 
 
-def removal_effect(sessions: DataFrame, times: DataFrame, responses: DataFrame) -> DataFrame:
+def removal_effect(touches: DataFrame, responses: DataFrame) -> DataFrame:
     """By how much the chance of gaining a promoter falls without each channel.
 
     A user's path leads through their touches to success, if they ever scored 9 or 10, or else to failure.
     The paths' steps, counted over all users, make a first-order Markov chain.
     """
-    ordered = in_slices(touches(sessions, times), ["userid"], TOUCH_ORDER)
+    ordered = in_slices(touches, ["userid"], TOUCH_ORDER)
     paths = with_windows(ordered, ["userid"], before=previous("channel"), next_state=following("channel"))
     promoters = responses.where(is_promoter(F.col("score"))).select("userid", F.lit(True).alias("won")).distinct()
 

@@ -1,10 +1,13 @@
-"""Who arrives through each channel, who comes back, and at what cost."""
+"""Who arrives through each channel, who comes back, and at what cost.
 
-from pyspark.sql import DataFrame, Window
+The monthly reports take spans (see :mod:`quayside.channels.touches`) that each lie within one month.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType
 
-from quayside.channels.touches import FIRST_TOUCH, merge_spans, session_spans
+from quayside.channels.touches import FIRST_TOUCH, merge_spans
 from quayside.functions.cells import parse_cell, strip_currency
 from quayside.functions.scores import ratio
 from quayside.functions.times import period_of
@@ -16,13 +19,13 @@ from quayside.session import checkpoint
 def new_users(spans: DataFrame) -> DataFrame:
     """``new_users`` per ``month_start`` and ``channel`` of their first touch ever."""
     firsts = spans.groupBy("userid").agg(F.min(F.struct(*FIRST_TOUCH)).alias("first")).select("first.*")
-    month = period_of(F.col("first_ts"), "month").alias("month_start")
-    return firsts.groupBy(month, F.col("first_channel").alias("channel")).agg(F.count("*").alias("new_users"))
+    channel = F.col("first_channel").alias("channel")
+    return firsts.groupBy(_month_start(), channel).agg(F.count("*").alias("new_users"))
 
 
-def monthly_users(sessions: DataFrame, times: DataFrame) -> DataFrame:
+def monthly_users(spans: DataFrame) -> DataFrame:
     """Exact sessions, active users and new users per month and channel; a null channel is the month's total."""
-    spans = checkpoint(_monthly_spans(sessions, times).select("month_start", "userid", *FIRST_TOUCH))
+    spans = checkpoint(spans.select(_month_start(), "userid", *FIRST_TOUCH))
     key = ["month_start", "channel"]
     levels = [key, ["month_start"]]
     activity = (
@@ -37,9 +40,9 @@ def monthly_users(sessions: DataFrame, times: DataFrame) -> DataFrame:
     return lookup_join(activity, arrivals, key, "left", null_safe=True).fillna({"new_users": 0})
 
 
-def cohort_retention(sessions: DataFrame, times: DataFrame) -> DataFrame:
+def cohort_retention(spans: DataFrame) -> DataFrame:
     """For the users who first came in a month through a channel, the share active in each later month."""
-    active_months = merge_spans(_monthly_spans(sessions, times), ["userid", "month_start"])
+    active_months = merge_spans(spans, ["userid", _month_start()])
     # Both windows hold one row per calendar month.
     first = F.min(F.struct(*FIRST_TOUCH)).over(Window.partitionBy("userid"))
     cohort = Window.partitionBy("cohort_month", "first_channel")
@@ -79,16 +82,16 @@ def spend_entries(tabs: DataFrame, title: str = "spend") -> DataFrame:
     return without_nulls(with_column_once(rows, "entry", entry).select("entry.*"))
 
 
-def cost_per_new_user(spend: DataFrame, sessions: DataFrame, times: DataFrame) -> DataFrame:
+def cost_per_new_user(spend: DataFrame, spans: DataFrame) -> DataFrame:
     """Each month's spend on a channel, the users that it first brought, and the cost of each."""
     costs = spend.select(period_of(F.col("spend_date"), "month").alias("month_start"), "channel", "cost")
     totals = (
-        costs.unionByName(new_users(session_spans(sessions, times)), allowMissingColumns=True)
+        costs.unionByName(new_users(spans), allowMissingColumns=True)
         .groupBy("month_start", "channel")
         .agg(F.zeroifnull(F.sum("cost")).alias("spend"), F.zeroifnull(F.sum("new_users")).alias("new_users"))
     )
     return totals.withColumn("cost_per_new_user", ratio(F.col("spend"), F.col("new_users")))
 
 
-def _monthly_spans(sessions: DataFrame, times: DataFrame) -> DataFrame:
-    return session_spans(sessions, times, period_of(F.col("ts"), "month").alias("month_start"))
+def _month_start() -> Column:
+    return period_of(F.col("first_ts"), "month").alias("month_start")

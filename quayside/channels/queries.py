@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.channels import attribution, audience, identity, segments, sketches, summary, visits
-from quayside.channels.touches import touches
+from quayside.channels.touches import counted_spans, daily_spans, monthly_spans, session_spans, touches
 from quayside.plans.writes import replace_table, store
 from quayside.sources.datasets import read_dataset
 from quayside.sources.tables import scan_table
@@ -35,34 +35,34 @@ def session_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_monthly_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions, active users and new users per month and channel, with monthly totals."""
-    return audience.monthly_users(*read_sessions(spark, data_dir))
+    return audience.monthly_users(monthly_spans(*read_sessions(spark, data_dir)))
 
 
 def channel_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each monthly cohort, by first channel, that returns in later months."""
-    return audience.cohort_retention(*read_sessions(spark, data_dir))
+    return audience.cohort_retention(monthly_spans(*read_sessions(spark, data_dir)))
 
 
 def channel_cost_per_new_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a new user cost each channel in each month, by the spend sheets."""
     spend = audience.spend_entries(read_dataset(spark, data_dir, "sheet_tabs"))
-    return audience.cost_per_new_user(spend, *read_sessions(spark, data_dir))
+    return audience.cost_per_new_user(spend, session_spans(*read_sessions(spark, data_dir)))
 
 
 def channel_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which channel follows which, and how soon."""
-    return attribution.transitions(*read_sessions(spark, data_dir))
+    return attribution.transitions(touches(*read_sessions(spark, data_dir)))
 
 
 def channel_attribution_credit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's first-touch, last-touch and evenly shared credit."""
-    return attribution.attribution_credit(*read_sessions(spark, data_dir))
+    return attribution.attribution_credit(counted_spans(*read_sessions(spark, data_dir)))
 
 
 def channel_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """By how much the chance of gaining a promoter falls without each channel."""
     responses = read_dataset(spark, data_dir, "nps_responses")
-    return attribution.removal_effect(*read_sessions(spark, data_dir), responses)
+    return attribution.removal_effect(touches(*read_sessions(spark, data_dir)), responses)
 
 
 def linked_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,8 @@ def user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_channel_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each channel's users over the trailing 28 days, estimated from stored daily sketches."""
     table = Workspace.create(spark).table("channel_user_sketches")
-    return sketches.trailing_users(store(sketches.daily_user_sketches(*read_sessions(spark, data_dir)), table))
+    daily = store(sketches.daily_user_sketches(daily_spans(*read_sessions(spark, data_dir))), table)
+    return sketches.trailing_users(daily)
 
 
 def approx_channel_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.channels.touches import session_spans
 from quayside.functions.times import day_of
 from quayside.operators.columns import without_nulls
 from quayside.operators.days import days_back
@@ -13,13 +12,10 @@ from quayside.operators.sequences import in_slices, row_number, with_windows
 SKETCH_BITS = 14
 
 
-def daily_user_sketches(sessions: DataFrame, times: DataFrame) -> DataFrame:
-    """One HyperLogLog ``sketch`` of the users per ``channel`` and ``activity_date``, to be stored."""
-    return (
-        session_spans(sessions, times, day_of(F.col("ts")).alias("activity_date"))
-        .groupBy("channel", "activity_date")
-        .agg(F.hll_sketch_agg("userid", SKETCH_BITS).alias("sketch"))
-    )
+def daily_user_sketches(spans: DataFrame) -> DataFrame:
+    """One HyperLogLog ``sketch`` of the users per ``channel`` and ``activity_date``, from spans within a day."""
+    days = spans.groupBy("channel", day_of(F.col("first_ts")).alias("activity_date"))
+    return days.agg(F.hll_sketch_agg("userid", SKETCH_BITS).alias("sketch"))
 
 
 def trailing_users(sketches: DataFrame, days: int = 28) -> DataFrame:

@@ -1,10 +1,16 @@
-"""Match sessions with their times without multiplying repeated rows."""
+"""Match sessions with their times without multiplying repeated rows.
+
+Most reports need only *spans*: rows that stand for several touches by the first and the last of them, in the
+columns ``FIRST_TOUCH`` and ``LAST_TOUCH``. For one report, make its spans straight from the two tables. For
+many, pay for the join once: store :func:`touches`, and give each report that table or its :func:`single_spans`.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.times import day_of, period_of
 from quayside.operators.columns import without_nulls
 from quayside.operators.joins import lookup_join
 
@@ -26,8 +32,8 @@ def timed_sessions(sessions: DataFrame, times: DataFrame) -> DataFrame:
 def session_spans(sessions: DataFrame, times: DataFrame, *periods: Column) -> DataFrame:
     """Each session row with the first and last touch that it makes, overall or in each of ``periods``.
 
-    A *span* has the columns ``FIRST_TOUCH`` and ``LAST_TOUCH``. Times are reduced before the join, so it
-    emits one row per session row and period, even for a session id that very many users and times share.
+    Times are reduced before the join, so it emits one row per session row and period, even for a session id
+    that very many users and times share.
     """
     extremes = without_nulls(times).groupBy("sessionid", *periods).agg(*_extreme_times())
     # Copies of a session row are worth a shuffle of their own only if the join would multiply them.
@@ -35,6 +41,14 @@ def session_spans(sessions: DataFrame, times: DataFrame, *periods: Column) -> Da
     return _as_spans(lookup_join(rows, extremes, ["sessionid"]))
 
 
+def monthly_spans(sessions: DataFrame, times: DataFrame) -> DataFrame:
+    return session_spans(sessions, times, period_of(F.col("ts"), "month").alias("month"))
+
+
+def daily_spans(sessions: DataFrame, times: DataFrame) -> DataFrame:
+    return session_spans(sessions, times, day_of(F.col("ts")).alias("day"))
+
+
 def counted_spans(sessions: DataFrame, times: DataFrame) -> DataFrame:
     """One span per distinct session row, with the ``touch_count`` that it stands for."""
     distinct_times = without_nulls(times).distinct()
@@ -54,7 +68,7 @@ def merge_spans(spans: DataFrame, keys: Sequence[Column | str], *aggregates: Col
 
 def single_spans(touched: DataFrame) -> DataFrame:
     """Each touch as a span of its own."""
-    return _as_spans(touched.withColumns({"first_ts": F.col("ts"), "last_ts": F.col("ts")}))
+    return _as_spans(touched.withColumns({"first_ts": F.col("ts"), "last_ts": F.col("ts"), "touch_count": F.lit(1)}))
 
 
 def _extreme_times() -> list[Column]:

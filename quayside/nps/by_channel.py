@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.channels.summary import first_last_channels
-from quayside.channels.touches import touches
 from quayside.functions.scores import pooled_nps, tally
 from quayside.functions.times import period_of
 from quayside.nps.daily import dated
@@ -12,11 +10,11 @@ from quayside.operators.columns import without_nulls
 from quayside.operators.sequences import in_slices, previous, with_windows
 
 
-def by_first_last_channel(sessions: DataFrame, times: DataFrame, responses: DataFrame) -> DataFrame:
+def by_first_last_channel(channel_summary: DataFrame, responses: DataFrame) -> DataFrame:
     """Known users and the score of all their answers, per pair of first and last channel."""
     answers = responses.groupBy("userid").agg(*tally(F.col("score")))
     return (
-        first_last_channels(without_nulls(sessions, "userid"), times)
+        without_nulls(channel_summary, "userid")
         .join(answers, "userid", "left")
         .groupBy("first_channel", "last_channel")
         .agg(
@@ -27,7 +25,7 @@ def by_first_last_channel(sessions: DataFrame, times: DataFrame, responses: Data
     )
 
 
-def by_preceding_channel(sessions: DataFrame, times: DataFrame, responses: DataFrame) -> DataFrame:
+def by_preceding_channel(touches: DataFrame, responses: DataFrame) -> DataFrame:
     """Monthly score per channel of the user's last touch at or before the answer; null if there is none.
 
     This as-of join pairs nothing: touches and answers are sorted into one sequence per user, and each
@@ -37,7 +35,7 @@ def by_preceding_channel(sessions: DataFrame, times: DataFrame, responses: DataF
     # An anonymous answer has no touches, so only its month matters.
     ts = F.when(F.col("userid").isNull(), period_of(created, "month").cast("timestamp_ntz")).otherwise(created)
     answers = dated(responses).groupBy("userid", ts.alias("ts")).agg(*tally(F.col("score")))
-    events = touches(sessions, times).unionByName(answers, allowMissingColumns=True)
+    events = touches.unionByName(answers, allowMissingColumns=True)
     ordered = in_slices(events, ["userid"], ["ts", F.col("sessionid").asc_nulls_last(), "channel"])
     return (
         with_windows(ordered, ["userid"], credited=previous("channel"))

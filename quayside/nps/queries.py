@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.channels.queries import read_sessions
+from quayside.channels.summary import first_last_channels
+from quayside.channels.touches import touches
 from quayside.nps import by_channel, daily, noise, replica, risk, trends
 from quayside.operators.merge import latest_per_key
 from quayside.plans.summaries import build_summaries, check_report
@@ -115,12 +117,13 @@ def nps_anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nps_by_first_last_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users and their score per pair of first and last channel."""
-    return by_channel.by_first_last_channel(*read_sessions(spark, data_dir), read_responses(spark, data_dir))
+    summary = first_last_channels(*read_sessions(spark, data_dir))
+    return by_channel.by_first_last_channel(summary, read_responses(spark, data_dir))
 
 
 def nps_by_preceding_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly score of each channel, crediting an answer to the session before it."""
-    return by_channel.by_preceding_channel(*read_sessions(spark, data_dir), read_responses(spark, data_dir))
+    return by_channel.by_preceding_channel(touches(*read_sessions(spark, data_dir)), read_responses(spark, data_dir))
 
 
 def detractor_risk_model(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 6, 1)) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quayside.functions.layout import id_block
 from quayside.functions.scores import pooled_nps, vote
 from quayside.functions.times import hour_of
 from quayside.nps.daily import SUMMARY_KEY, daily_nps, dated
@@ -22,10 +23,6 @@ from quayside.streaming.batches import (
     with_batch_id,
 )
 
-# The replica is stored in blocks of neighbouring ids, so that a batch of recent answers rewrites few.
-IDS_PER_BLOCK = 50_000_000
-MAX_BLOCKS = 4096
-
 # Rows equal in these columns are one delivery made twice.
 DELIVERY = ["id", "created_at", "score", "received_at"]
 
@@ -42,16 +39,16 @@ def maintain_daily_nps(responses: DataFrame, target: str, schedule: Schedule) ->
 def maintain_replica(copies: DataFrame, source: DataFrame, target: str, schedule: Schedule) -> StreamingQuery:
     """Keep the newest version of each answer from two streams; of equally new ones, that from ``source``.
 
-    The replica records ``from_source``, so that the order in which the versions arrive does not matter.
+    The replica records ``from_source``, so that the order in which the versions arrive does not matter. It is
+    stored by ``id_block``, so that a batch of recent answers rewrites little of it.
     """
-    block = F.pmod(F.floor(F.col("id") / IDS_PER_BLOCK), F.lit(MAX_BLOCKS)).cast("int")
     versions = copies.withColumn("from_source", F.lit(False)).unionByName(source.withColumn("from_source", F.lit(True)))
 
     def publish(batch: DataFrame, _: int) -> None:
         ties = ["from_source", *VERSION_TIES]
         keep_newest(batch, target, [*ANSWER_KEY, "id_block"], VERSION, ties, partition_by="id_block")
 
-    return schedule.start(versions.withColumn("id_block", block), publish)
+    return schedule.start(versions.withColumn("id_block", id_block(F.col("id"))), publish)
 
 
 def monitor_hourly_nps(

@@ -9,7 +9,9 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException, SparkRuntimeException
+from pyspark.sql import functions as F
 
+from quayside.functions.layout import id_block
 from quayside.plans.replication import replicate_table
 from quayside.sources.csv_files import ExportExists, export_csv, export_folder, load_csv, load_staged_csv, stage_csv
 from quayside.sources.csv_validation import bulk_load, csv_records, first_errors
@@ -82,6 +84,18 @@ def test_replication_refuses_a_malformed_export_and_resumes_from_a_good_one(spar
     assert bag(scan_table(spark, target)) == bag([(1, 2)])
 
 
+def test_replication_into_id_blocks_leaves_old_blocks_alone(spark, workspace):
+    def orders(first_id, version):
+        rows = spark.range(first_id, 30).withColumn("version", F.lit(version))
+        return rows.withColumn("block", id_block(F.col("id"), ids_per_block=10))
+
+    target = workspace.copy_of(orders(0, 1), "orders", partition_by="block")
+    old_blocks = {path for path in scan_table(spark, target).inputFiles() if "block=2" not in path}
+    replicate_table(orders(25, 2), target, ["id", "block"], "version")
+    assert bag(scan_table(spark, target)) == bag((n, 2 if n >= 25 else 1, n // 10) for n in range(30))
+    assert len(old_blocks) == 2 and old_blocks < set(scan_table(spark, target).inputFiles())
+
+
 @few_examples
 @given(records=st.lists(st.tuples(texts, texts), min_size=20, max_size=60))
 @example(records=[('"' * 50_000, "a,\n" * 50_000)])
