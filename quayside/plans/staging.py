@@ -53,6 +53,14 @@ def staged_like_target(rows: DataFrame, target: str) -> Iterator[str]:
         yield stage
 
 
+@contextmanager
+def scratch_table(rows: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``rows``, written once for the length of a block. Unlike a checkpoint, this leaves nothing behind."""
+    recover(rows.sparkSession, name)
+    with staged(rows, name) as stage:
+        yield rows.sparkSession.table(stage)
+
+
 def swap_table(spark: SparkSession, stage: str, target: str) -> None:
     """Rename ``stage`` to ``target``, which need not exist. On an error the old target is put back.
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from quayside.functions.times import day_of
 from quayside.operators.columns import without_nulls
 from quayside.operators.days import days_back, fill_days
+from quayside.operators.joins import lookup_join
+from quayside.session import checkpoint
 from quayside.sources.tables import literal_rows
 
 
@@ -90,27 +92,29 @@ def reconcile(source: DataFrame, copy: DataFrame, keys: Sequence[str], stored_at
 
 
 def broken_session_keys(sessions: DataFrame, times: DataFrame) -> DataFrame:
-    """The sessions that have not exactly one channel row and one time row with a time, with their counts."""
-    channel_side = (
-        without_nulls(sessions, "sessionid")
+    """The sessions that have not exactly one channel row and one time row with a time, with their counts.
+
+    Plain counts find those few sessions. The costly distinct counts then run on their rows alone.
+    """
+    is_time = F.col("is_time")
+    sides = sessions.withColumn("is_time", F.lit(False)), times.withColumn("is_time", F.lit(True))
+    rows = without_nulls(sides[0].unionByName(sides[1], allowMissingColumns=True), "sessionid")
+    row_counts = [F.count_if(~is_time).alias("channel_rows"), F.count_if(is_time).alias("time_rows")]
+    broken = (
+        rows.groupBy("sessionid")
+        .agg(*row_counts, F.count("ts").alias("timed_rows"))
+        .where("channel_rows <> 1 OR time_rows <> 1 OR timed_rows <> 1")
+    )
+    return (
+        lookup_join(rows, checkpoint(broken.select("sessionid")), ["sessionid"], "left_semi")
         .groupBy("sessionid")
         .agg(
-            F.count("*").alias("channel_rows"),
+            *row_counts,
             F.count_distinct("userid").alias("user_count"),
             F.count_distinct("channel").alias("channel_count"),
+            F.count_distinct("ts").alias("time_count"),
         )
     )
-    time_side = (
-        without_nulls(times, "sessionid")
-        .groupBy("sessionid")
-        .agg(F.count("*").alias("time_rows"), F.count_distinct("ts").alias("time_count"))
-    )
-    return (
-        channel_side.join(time_side, "sessionid", "full")
-        .fillna(0)
-        .where((F.col("channel_rows") != 1) | (F.col("time_rows") != 1) | (F.col("time_count") != 1))
-        .select("sessionid", "channel_rows", "time_rows", "user_count", "channel_count", "time_count")
-    )
 
 
 def coverage_gaps(history: DataFrame, locations: DataFrame) -> DataFrame:

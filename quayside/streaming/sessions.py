@@ -12,9 +12,8 @@ from quayside.channels.visits import QUIET, fuse_pieces, visit_pieces
 from quayside.functions.times import period_of
 from quayside.operators.columns import without_nulls
 from quayside.operators.merge import keep_matching
-from quayside.plans.staging import partition_values
+from quayside.plans.staging import partition_values, scratch_table
 from quayside.plans.writes import open_target, replace_partitions
-from quayside.session import cached
 from quayside.streaming.batches import (
     BATCH_ID,
     Schedule,
@@ -44,7 +43,7 @@ def match_sessions(sessions: DataFrame, times: DataFrame, target: str, schedule:
     def publish(batch: DataFrame, batch_id: int) -> None:
         ledger = f"{target}_seen"
         related = keep_matching(earlier_batches(batch, ledger, batch_id), batch, ["sessionid"])
-        with cached(mark_new(batch, related)) as known:
+        with scratch_table(mark_new(batch, related), f"{target}_batch") as known:
             new, old = known.where(F.col("is_new")), known.where(~F.col("is_new"))
             append_batch(matches(new, known).unionByName(matches(old, new)), target, batch_id)
             append_batch(new.drop("is_new"), ledger, batch_id)
