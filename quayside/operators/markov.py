@@ -4,8 +4,14 @@ Let ``N = (I - Q)^-1`` hold the expected visits from one state to another, ``v``
 and ``x`` the chance of success from each state. A path enters state ``c`` with probability
 ``v[c] / N[c, c]``, so taking ``c`` out loses ``v[c] * x[c] / N[c, c]`` of the successes. One inverse thus
 answers for all states at once.
+
+Only a bounded core of the busiest states is inverted in memory. A long tail of rarer ones is folded into the
+core by joins, exactly (a Schur complement). A matrix is a DataFrame ``(source, dest, weight)``, in which a
+null ``dest`` stands for success.
 """
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,30 +20,35 @@ from pyspark.sql import functions as F
 from quayside.operators.joins import lookup_join
 from quayside.session import checkpoint
 
-# Up to this many states, the matrix (8 MB) is inverted in memory; a larger chain is solved by joins.
-IN_MEMORY_STATES = 1000
+# The core's matrix takes 8 MB at this size.
+CORE_STATES = 1000
 _NEGLIGIBLE = 1e-13
 
 
-def success_without_each(steps: DataFrame, in_memory_states: int = IN_MEMORY_STATES) -> DataFrame:
+def success_without_each(steps: DataFrame, core_states: int = CORE_STATES) -> DataFrame:
     """Per ``state``: the ``base_rate`` of success, and the ``rate_without`` ever entering the state.
 
     ``steps`` counts the steps of observed paths, one row per ``state`` and ``next_state``, which is null
     where paths end. Of those ``steps``, ``starts`` were a path's first and ``successes`` ended one well.
     """
     steps = checkpoint(steps)
-    totals = steps.groupBy("state").agg(*[F.sum(name).alias(name) for name in ("steps", "starts", "successes")])
-    states = totals.select(
-        "state",
-        F.col("steps").alias("visits"),
-        (F.col("successes") / F.col("steps")).alias("exit_rate"),
-    )
-    moves = lookup_join(steps.where(F.col("next_state").isNotNull()), states, ["state"]).select(
-        "state", "next_state", (F.col("steps") / F.col("visits")).alias("chance")
+    states = steps.groupBy("state").agg(F.sum("steps").alias("visits"))
+    taken = F.when(F.col("next_state").isNull(), F.col("successes")).otherwise(F.col("steps"))
+    chances = lookup_join(steps, states, ["state"]).select("state", "next_state", taken / F.col("visits"))
+    chances = chances.toDF("source", "dest", "weight")
+
+    size, paths, successes = steps.agg(F.count_distinct("state"), F.sum("starts"), F.sum("successes")).first()
+    if size <= core_states:
+        inverse = _invert(chances)
+    else:
+        busiest = states.orderBy(F.desc("visits"), "state").take(core_states)
+        inverse = _invert_with_tail(checkpoint(chances), [row.state for row in busiest])
+
+    weight = F.col("weight")
+    solved = inverse.groupBy(F.col("source").alias("state")).agg(
+        F.zeroifnull(F.sum(F.when(F.col("dest").isNull(), weight))).alias("success"),
+        F.sum(F.when(F.col("dest") == F.col("source"), weight)).alias("returns"),
     )
-    size, paths, successes = totals.agg(F.count("*"), F.sum("starts"), F.sum("successes")).first()
-    solved = (_solve_in_memory if size <= in_memory_states else _solve_by_joins)(states, moves)
-
     # A chain fitted to observed paths reproduces their share of successes and their visits per path.
     base_rate = F.lit(successes).cast("double") / paths
     lost = F.col("visits") / paths * F.col("success") / F.col("returns")
@@ -46,44 +57,53 @@ def success_without_each(steps: DataFrame, in_memory_states: int = IN_MEMORY_STA
     )
 
 
-def _solve_in_memory(states: DataFrame, moves: DataFrame) -> DataFrame:
-    """Per state, ``x`` as ``success`` and the diagonal of ``N`` as ``returns``."""
-    nodes, edges = states.toArrow().to_pydict(), moves.toArrow().to_pydict()
-    index = {state: position for position, state in enumerate(nodes["state"])}
+def _invert(chances: DataFrame) -> DataFrame:
+    """``N``, with ``x`` as its success column, for a chain that fits in memory."""
+    moves = chances.toArrow().to_pydict()
+    states = sorted({*moves["source"], *moves["dest"]} - {None})
+    index = {state: position for position, state in enumerate([*states, None])}
     system = np.eye(len(index))
-    for state, next_state, chance in zip(edges["state"], edges["next_state"], edges["chance"], strict=True):
-        system[index[state], index[next_state]] -= chance
-    visits = np.linalg.inv(system)
-    solved = {
-        "state": pa.array(nodes["state"], pa.string()),
-        "success": visits @ np.array(nodes["exit_rate"]),
-        "returns": visits.diagonal().copy(),
+    system[[index[state] for state in moves["source"]], [index[state] for state in moves["dest"]]] -= moves["weight"]
+    inverse = {
+        "source": pa.array([state for state in states for _ in index], pa.string()),
+        "dest": pa.array([*index] * len(states), pa.string()),
+        "weight": np.linalg.inv(system)[:-1].ravel(),
     }
-    return states.sparkSession.createDataFrame(pa.table(solved))
-
-
-def _solve_by_joins(states: DataFrame, moves: DataFrame) -> DataFrame:
-    """As :func:`_solve_in_memory`, summing ``N = (I + Q)(I + Q^2)(I + Q^4)...`` until all paths have ended."""
-    visits = states.select("state", F.col("state").alias("next_state"), F.lit(1.0).alias("chance"))
-    power = checkpoint(moves)
-    while (power.agg(F.sum("chance")).first()[0] or 0) > _NEGLIGIBLE:
-        visits = checkpoint(_added_up(visits.unionByName(_products(visits, power))))
-        power = checkpoint(_added_up(_products(power, power)))
-    exits = states.select(F.col("state").alias("next_state"), "exit_rate")
-    return (
-        lookup_join(visits, exits, ["next_state"])
-        .groupBy("state")
-        .agg(
-            F.sum(F.col("chance") * F.col("exit_rate")).alias("success"),
-            F.sum(F.when(F.col("state") == F.col("next_state"), F.col("chance"))).alias("returns"),
-        )
-    )
+    return chances.sparkSession.createDataFrame(pa.table(inverse))
+
+
+def _invert_with_tail(chances: DataFrame, core: list[str]) -> DataFrame:
+    """Entries that add up to the diagonal and the success column of :func:`_invert`."""
+    from_tail, to_tail = (F.col(end).isNotNull() & ~F.col(end).isin(core) for end in ("source", "dest"))
+    itself = chances.select("source", F.col("source").alias("dest"), F.lit(1.0).alias("weight")).distinct()
+
+    within_tail = _all_powers(itself.where(from_tail), chances.where(from_tail & to_tail))
+    into_tail = chances.where(~from_tail & to_tail)
+    leaving = checkpoint(_product(within_tail, chances.where(from_tail & ~to_tail)))
+    # The zeros keep a core state in the matrix even if all its paths fail in the tail.
+    zeros = itself.where(~from_tail).withColumn("weight", F.lit(0.0))
+    in_core = _invert(_sum(chances.where(~from_tail & ~to_tail), _product(into_tail, leaving), zeros))
+
+    # A tail state is revisited by leaving for one core state, moving on to another and entering from there.
+    entering = _product(into_tail, within_tail).toDF("last", "source", "back")
+    tours = lookup_join(leaving.join(entering, "source"), in_core.toDF("dest", "last", "across"), ["dest", "last"])
+    returns = tours.selectExpr("source", "source AS dest", "weight * across * back AS weight")
+    successes = _product(leaving, in_core.where(F.col("dest").isNull()))
+    return _sum(in_core, within_tail, leaving, returns, successes)
+
+
+def _all_powers(identity: DataFrame, moves: DataFrame) -> DataFrame:
+    """``I + Q + Q^2 + ...`` as ``(I + Q)(I + Q^2)(I + Q^4)...``, until all paths have ended."""
+    total, power = identity, moves
+    while (power.agg(F.sum("weight")).first()[0] or 0) > _NEGLIGIBLE:
+        total, power = checkpoint(_sum(total, _product(total, power))), checkpoint(_product(power, power))
+    return total
 
 
-def _products(left: DataFrame, right: DataFrame) -> DataFrame:
-    pairs = left.toDF("state", "via", "first").join(right.toDF("via", "next_state", "second"), "via")
-    return pairs.select("state", "next_state", (F.col("first") * F.col("second")).alias("chance"))
+def _product(left: DataFrame, right: DataFrame) -> DataFrame:
+    walks = left.toDF("source", "via", "first").join(right.toDF("via", "dest", "second"), "via")
+    return _sum(walks.select("source", "dest", (F.col("first") * F.col("second")).alias("weight")))
 
 
-def _added_up(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("state", "next_state").agg(F.sum("chance").alias("chance"))
+def _sum(*matrices: DataFrame) -> DataFrame:
+    return reduce(DataFrame.unionByName, matrices).groupBy("source", "dest").agg(F.sum("weight").alias("weight"))

@@ -48,7 +48,7 @@ def staged(rows: DataFrame, target: str, create: Callable[[str], object] | None
 def staged_like_target(rows: DataFrame, target: str) -> Iterator[str]:
     """A stage with the target's column names and types, filled by position."""
     spark = rows.sparkSession
-    schema = spark.table(target).schema
+    rows, schema = tables.in_table_order(rows, target), spark.table(target).schema
     with staged(rows, target, lambda name: tables.create_table(spark, name, schema)) as stage:
         yield stage
 
@@ -130,6 +130,7 @@ def _apply_pending(spark: SparkSession, target: str) -> None:
     for setting, value in spark.conf.getAll.items():
         if writer.conf.isModifiable(setting):
             writer.conf.set(setting, value)
+    writer.catalog.setCurrentDatabase(spark.catalog.currentDatabase())
     writer.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     tables.insert_rows(writer.table(pending), target, overwrite=True)
 

@@ -61,6 +61,12 @@ def partition_columns(spark: SparkSession, table: str) -> list[str]:
     return lines[lines.index("# col_name") + 1 :] if "# Partition Information" in lines else []
 
 
+def in_table_order(rows: DataFrame, table: str) -> DataFrame:
+    """Move the columns that ``table`` is partitioned by to the end, where Spark has moved them in the table."""
+    layout = [name for name in partition_columns(rows.sparkSession, table) if name in rows.columns]
+    return rows.select(*rows.drop(*layout).columns, *layout) if layout else rows
+
+
 def insert_rows(rows: DataFrame, table: str, overwrite: bool = False) -> None:
     """Insert by position.
 
@@ -69,7 +75,7 @@ def insert_rows(rows: DataFrame, table: str, overwrite: bool = False) -> None:
     """
     spark = rows.sparkSession
     if layout := partition_columns(spark, table):
-        rows = rows.toDF(*spark.table(table).columns).hint("rebalance", *layout)
+        rows = in_table_order(rows, table).toDF(*spark.table(table).columns).hint("rebalance", *layout)
     rows.write.insertInto(table, overwrite)
 
 

@@ -35,5 +35,5 @@ class Workspace:
         """Store ``rows`` as a new table and return its qualified name."""
         table = self.table(name)
         create_table(rows.sparkSession, table, rows.schema, partition_by)
-        insert_rows(rows.select(*rows.sparkSession.table(table).columns), table)
+        insert_rows(rows, table)
         return table

@@ -3,14 +3,15 @@
 import zlib
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from functools import partial
 from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.channels import attribution, sketches
 from quayside.channels import queries as channels
-from quayside.channels import sketches
 from quayside.channels.segments import segment_users
 from quayside.channels.sql import TOUCHES
 from quayside.functions.times import moment
@@ -126,7 +127,9 @@ def test_only_a_real_departure_is_unusual(spark, odd_score, unusual):
     assert [row.summary_date.day for row in flagged.collect()] == unusual
 
 
-def test_removal_effect_equals_solving_the_chain_without_each_channel(data):
+@pytest.mark.parametrize("core_states", [4, 1000])
+def test_removal_effect_equals_solving_the_chain_without_each_channel(data, core_states, monkeypatch):
+    monkeypatch.setattr(attribution, "success_without_each", partial(success_without_each, core_states=core_states))
     paths = f"""
         SELECT list(channel ORDER BY touch_no), userid IN (SELECT userid FROM nps_responses WHERE score IN (9, 10))
         FROM ({TOUCHES}) GROUP BY userid"""
@@ -143,14 +146,14 @@ def test_removal_effect_equals_solving_the_chain_without_each_channel(data):
     assert_close_rows(channels.channel_removal_effect(*data).collect(), exact)
 
 
-@pytest.mark.parametrize("in_memory_states", [0, 10])
-def test_both_ways_of_solving_a_chain(spark, in_memory_states):
+@pytest.mark.parametrize("core_states", [0, 1, 2, 3])
+def test_a_chain_is_solved_alike_whatever_part_of_it_fits_in_memory(spark, core_states):
     """The paths are a-a-b-success, b-a-failure and c-success."""
     steps = [("a", "a", 1, 1, 0), ("a", "b", 1, 0, 0), ("b", None, 1, 0, 1), ("b", "a", 1, 1, 0)]
     steps += [("a", None, 1, 0, 0), ("c", None, 1, 1, 1)]
     chain = spark.createDataFrame(steps, "state STRING, next_state STRING, steps LONG, starts LONG, successes LONG")
     expected = [("a", 2 / 3, 1 / 2), ("b", 2 / 3, 1 / 3), ("c", 2 / 3, 1 / 3)]
-    assert_close_rows(success_without_each(chain, in_memory_states).collect(), expected)
+    assert_close_rows(success_without_each(chain, core_states).collect(), expected)
 
 
 def test_segments_are_a_settled_clustering_no_worse_than_by_commonest_channel(data, target):

@@ -147,6 +147,19 @@ def test_a_key_outside_the_partitioning_rewrites_the_table_in_its_layout(spark,
     assert tables.partition_columns(spark, by_day) == ["day"]
 
 
+@pytest.mark.parametrize("write", [writes.full_refresh, lambda rows, target: writes.upsert(rows, target, ["day"])])
+def test_the_partition_column_may_stand_anywhere(spark, by_day, write):
+    write(second_day(spark).select("day", F.col("value").alias("bound_by_position")), by_day)
+    assert bag(scan_table(spark, by_day).where("day = '2024-01-02'")) == bag(second_day(spark))
+
+
+def test_an_unqualified_name_means_the_current_database(spark, workspace, by_day):
+    session = spark.newSession()
+    session.catalog.setCurrentDatabase(workspace.database)
+    writes.upsert(second_day(session), "Target", ["day"])
+    assert values(spark, by_day) == ["new", "one", "three", "undated"]
+
+
 def test_a_stopped_partition_swap_is_finished_by_the_next_run(spark, workspace, by_day, monkeypatch):
     insert = tables.insert_rows
 
