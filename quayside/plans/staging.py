@@ -97,9 +97,9 @@ def partition_values(rows: DataFrame, column: str) -> list[object]:
 
 
 def in_partitions(rows: DataFrame, column: str, values: Collection[object]) -> DataFrame:
-    """The rows of some partitions, by a filter that prunes the scan."""
+    """The rows of some partitions, by a filter that prunes the scan. Spark files empty text under null."""
     named = F.col(column).isin([value for value in values if value is not None])
-    return rows.where(named | F.col(column).isNull() if None in values else named)
+    return rows.where(named | F.col(column).isNull() if None in values or "" in values else named)
 
 
 def recover(spark: SparkSession, target: str) -> None:

@@ -5,14 +5,18 @@ as it was if computing or writing the new rows fails.
 """
 
 from collections.abc import Callable, Collection, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql.types import DateType, IntegralType, StringType
 
 from quayside.operators import merge
 from quayside.plans import staging
 from quayside.plans.checks import require_non_empty
 from quayside.sources import tables
 
+_PLAIN_TYPES = (DateType, IntegralType, StringType)
+
 Gate = Callable[[DataFrame], None]
 """Inspects the staged rows, and raises to keep them from being published."""
 
@@ -95,7 +99,8 @@ def upsert(rows: DataFrame, target: str, keys: Sequence[str], null_safe: bool =
     with staging.staged_like_target(rows, target) as stage:
         incoming = rows.sparkSession.table(stage)
         gate(incoming)
-        _merge(current, incoming, target, keys, lambda old, new: merge.upsert_by_key(old, new, keys, null_safe))
+        combine = partial(merge.upsert_by_key, keys=keys, null_safe=null_safe)
+        _merge(current, incoming, target, _key_partition(current, target, keys), combine)
 
 
 def replace_keys(rows: DataFrame, target: str, replaced: DataFrame) -> None:
@@ -123,19 +128,32 @@ def merge_into(
 ) -> None:
     """Publish ``combine(current rows, rows)``, where ``combine`` treats each key on its own.
 
-    If the target is partitioned by one of the keys, only the partitions that ``rows`` touches are read and
-    rewritten; otherwise the whole table is. ``partition_by`` is the layout of a target that is new.
+    If the target is partitioned by one of the keys, a date, integer or text, only the partitions that ``rows``
+    touches are read and rewritten; otherwise the whole table is. ``partition_by`` is the layout of a new target.
     """
-    _merge(open_target(rows, target, partition_by), rows, target, keys, combine)
+    current = open_target(rows, target, partition_by)
+    if column := _key_partition(current, target, keys):
+        # The rows are read twice, and must not touch other partitions the second time.
+        with staging.staged(rows, target) as stage:
+            _merge(current, rows.sparkSession.table(stage), target, column, combine)
+    else:
+        _merge(current, rows, target, None, combine)
 
 
-def _merge(current: DataFrame, incoming: DataFrame, target: str, keys: Sequence[str], combine: Combine) -> None:
+def _key_partition(current: DataFrame, target: str, keys: Sequence[str]) -> str | None:
+    """The target's partition column, if every key lies in one partition that can be picked by its value."""
     match tables.partition_columns(current.sparkSession, target):
-        case [column] if column in keys:
-            touched = staging.in_partitions(current, column, staging.partition_values(incoming, column))
-            _rewrite_partitions(combine(touched, incoming).select(*current.columns), target)
-        case _:
-            _rewrite_table(combine(current, incoming).select(*current.columns), target)
+        case [column] if column in keys and isinstance(current.schema[column].dataType, _PLAIN_TYPES):
+            return column
+    return None
+
+
+def _merge(current: DataFrame, incoming: DataFrame, target: str, partition: str | None, combine: Combine) -> None:
+    if partition:
+        touched = staging.in_partitions(current, partition, staging.partition_values(incoming, partition))
+        _rewrite_partitions(combine(touched, incoming).select(*current.columns), target)
+    else:
+        _rewrite_table(combine(current, incoming).select(*current.columns), target)
 
 
 def _rewrite_table(rows: DataFrame, target: str, gate: Gate = no_gate) -> None:

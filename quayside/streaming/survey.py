@@ -13,6 +13,7 @@ from quayside.nps.daily import SUMMARY_KEY, daily_nps, dated
 from quayside.nps.replica import ANSWER_KEY, VERSION, VERSION_TIES
 from quayside.operators.merge import keep_matching
 from quayside.plans.writes import merge_into, open_target, upsert
+from quayside.session import setting
 from quayside.streaming.batches import (
     BATCH_ID,
     Schedule,
@@ -23,6 +24,8 @@ from quayside.streaming.batches import (
     with_batch_id,
 )
 
+DAILY_STATE_PARTITIONS = 4
+
 # Rows equal in these columns are one delivery made twice.
 DELIVERY = ["id", "created_at", "score", "received_at"]
 
@@ -33,7 +36,9 @@ def maintain_daily_nps(responses: DataFrame, target: str, schedule: Schedule) ->
     def publish(changed_days: DataFrame, _: int) -> None:
         upsert(changed_days, target, SUMMARY_KEY, null_safe=True)
 
-    return schedule.start(daily_nps(responses), publish, mode="update")
+    # A stream keeps the shuffle setting that it starts with, and commits one state store per partition.
+    with setting(responses.sparkSession, "spark.sql.shuffle.partitions", DAILY_STATE_PARTITIONS):
+        return schedule.start(daily_nps(responses), publish, mode="update")
 
 
 def maintain_replica(copies: DataFrame, source: DataFrame, target: str, schedule: Schedule) -> StreamingQuery:

@@ -153,6 +153,19 @@ def test_the_partition_column_may_stand_anywhere(spark, by_day, write):
     assert bag(scan_table(spark, by_day).where("day = '2024-01-02'")) == bag(second_day(spark))
 
 
+def test_empty_text_does_not_wipe_the_null_partition(spark, workspace):
+    target = workspace.copy_of(literal_rows(spark, [(1, None), (2, "b")], SCHEMA), "target", partition_by="value")
+    writes.upsert(literal_rows(spark, [(3, "")], SCHEMA), target, ["key", "value"])
+    assert sorted(row.key for row in scan_table(spark, target).collect()) == [1, 2, 3]
+
+
+def test_a_table_partitioned_by_the_hour_keeps_its_other_keys(hostile_spark, workspace):
+    schema, hour = "key INT, hour TIMESTAMP_NTZ", "2024-03-10 02:00:00"
+    target = workspace.copy_of(literal_rows(hostile_spark, [(1, hour)], schema), "target", partition_by="hour")
+    writes.upsert(literal_rows(hostile_spark, [(2, hour)], schema), target, ["key", "hour"])
+    assert sorted(row.key for row in scan_table(hostile_spark, target).collect()) == [1, 2]
+
+
 def test_an_unqualified_name_means_the_current_database(spark, workspace, by_day):
     session = spark.newSession()
     session.catalog.setCurrentDatabase(workspace.database)
