@@ -43,6 +43,9 @@ def create_table_like(spark: SparkSession, table: str, model: str) -> None:
 
 def rename_table(spark: SparkSession, table: str, new_name: str) -> None:
     spark.sql(f"ALTER TABLE {checked_name(table)} RENAME TO {checked_name(new_name)}")
+    # Spark's in-memory catalog loses track of a partition whose path needs escaping when it renames a table.
+    if partition_columns(spark, new_name):
+        spark.sql(f"MSCK REPAIR TABLE {new_name} SYNC PARTITIONS")
 
 
 def drop_table(spark: SparkSession, table: str) -> None:
