@@ -57,7 +57,7 @@ def as_of(history: DataFrame, at: datetime) -> DataFrame:
 
 def early_forecasts(history: DataFrame) -> DataFrame:
     """Every superseded finite ``day_temp``, with its ``lead_days`` and the ``final_temp`` of its date."""
-    finite = versions(history).where(F.abs("day_temp") < float("inf"))
+    finite = checkpoint(versions(history).where(F.abs("day_temp") < float("inf")).drop("min_temp", "max_temp"))
     finals = finite.groupBy(*FORECAST_KEY).agg(
         F.max("created_date").alias("final_created"), F.max_by("day_temp", "created_date").alias("final_temp")
     )

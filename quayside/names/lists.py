@@ -100,7 +100,8 @@ def list_changes(files: DataFrame) -> DataFrame:
     Only the files' ids are put in order. Each body is then split once, and its lines count as new for its
     own comparison and as old for the next one, so that lines are never joined to lines.
     """
-    ordered = in_slices(loadable(files).select("url", "fetched_at", "file_id"), ["url"], ["fetched_at", "file_id"])
+    downloads = checkpoint(loadable(files).select("url", "fetched_at", "file_id"))
+    ordered = in_slices(downloads, ["url"], ["fetched_at", "file_id"])
     neighbours = with_windows(ordered, ["url"], before=previous("file_id"), after=following("file_id"))
     compared = neighbours.where(F.coalesce("before", "after").isNotNull())
     lines = data_lines(files.select("file_id", "body").join(checkpoint(compared), "file_id"))

@@ -5,9 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from quayside.session import checkpoint
+
 
 def fill_days(daily: DataFrame, day: str, by: Sequence[str] = ()) -> DataFrame:
     """Add a row of nulls for each day that is missing between a series' first and last."""
+    daily = checkpoint(daily)
     spans = daily.groupBy(*by).agg(F.sequence(F.min(F.unix_date(day)), F.max(F.unix_date(day))).alias(day))
     calendar = spans.withColumn(day, F.explode(day)).withColumn(day, F.date_from_unix_date(day))
     return calendar.join(daily, [*by, day], "left")

@@ -22,6 +22,8 @@ def lookup_join(
     nothing unless ``null_safe``. The result has the columns of ``rows``, then the others of ``lookup``.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
-    lookup = lookup if null_safe else without_nulls(lookup, *keys)
+    if not null_safe:
+        lookup = without_nulls(lookup, *keys)
+        rows = without_nulls(rows, *keys) if how in ("inner", "left_semi") else rows
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(lookup.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())

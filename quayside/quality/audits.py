@@ -124,11 +124,11 @@ def coverage_gaps(history: DataFrame, locations: DataFrame) -> DataFrame:
     the span closes each location's last gap.
     """
     day = F.col("forecast_date")
-    span = history.agg(F.struct(F.min(day).alias("start"), F.max(day).alias("end"))).scalar()
+    start, end = (F.lit(bound).cast("date") for bound in history.agg(F.min(day), F.max(day)).first())
     known = locations.select("location_id")
     covered = without_nulls(history, "forecast_date", "day_temp").select("location_id", day).distinct()
-    markers = without_nulls(known.withColumn("forecast_date", span["end"] + 1))
-    gap_start = F.coalesce(F.lag(day).over(Window.partitionBy("location_id").orderBy(day)) + 1, span["start"])
+    markers = without_nulls(known.withColumn("forecast_date", end + 1))
+    gap_start = F.coalesce(F.lag(day).over(Window.partitionBy("location_id").orderBy(day)) + 1, start)
     return (
         covered.join(known, "location_id", "left_semi")
         .unionByName(markers)

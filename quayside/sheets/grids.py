@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.columns import with_column_once
 from quayside.operators.joins import lookup_join
+from quayside.session import checkpoint
 
 
 def with_titles(loads: DataFrame, tabs: DataFrame) -> DataFrame:
@@ -19,28 +20,27 @@ def with_titles(loads: DataFrame, tabs: DataFrame) -> DataFrame:
     return titled.withColumn("tab", F.coalesce("tab", "_first")).drop("_first")
 
 
-def with_grids(loads: DataFrame, tabs: DataFrame) -> DataFrame:
-    """Give each load the ``grid`` of its tab, found by exact title; null if there is no such tab."""
-    return with_titles(loads, tabs).join(tabs.select("sheet_id", "tab", "grid"), ["sheet_id", "tab"], "left")
+def with_shape(tabs: DataFrame) -> DataFrame:
+    """Add the grid's ``height``, and as ``width`` the number of cells in its widest row."""
+    width = F.coalesce(F.array_max(F.transform("grid", F.array_size)), F.lit(0))
+    return with_column_once(tabs, "width", width).withColumn("height", F.array_size("grid"))
 
 
-def with_width(tabs: DataFrame) -> DataFrame:
-    """Add ``width``, the number of cells in the grid's widest row."""
-    return with_column_once(tabs, "width", F.coalesce(F.array_max(F.transform("grid", F.array_size)), F.lit(0)))
-
-
-def promote_header(tabs: DataFrame, header_line: Column | int = 1) -> DataFrame:
-    """Add ``width``, ``header_line`` and that row as ``header``, which is null if the row does not exist."""
-    line = F.col("header_line")
-    header = F.when(line.between(1, F.array_size("grid")), _padded(F.get("grid", line - 1)))
-    placed = with_width(tabs).withColumn("header_line", F.coalesce(F.lit(header_line), F.lit(1)))
-    return placed.withColumn("header", header)
+def promote_header(shaped: DataFrame, header_line: Column | int = 1) -> DataFrame:
+    """Add ``header_line`` and that row as ``header``, which is null if the row does not exist."""
+    placed = shaped.withColumn("header_line", F.coalesce(F.lit(header_line), F.lit(1)))
+    return placed.withColumn("header", F.when(_has_header(), _padded(F.get("grid", F.col("header_line") - 1))))
 
 
 def headed_loads(loads: DataFrame, tabs: DataFrame) -> DataFrame:
-    """Each load with its grid and header, and as ``reason`` either ``no_tab``, ``no_header`` or null."""
-    reason = F.when(F.col("grid").isNull(), "no_tab").when(F.col("header").isNull(), "no_header")
-    return promote_header(with_grids(loads, tabs), F.col("header_line")).withColumn("reason", reason)
+    """Each load with the grid, shape and header of its tab, which is found by its exact title.
+
+    ``reason`` is ``no_tab``, ``no_header`` or null. It follows from the shape, which is measured before the
+    join, so listing the failed loads shuffles no grids.
+    """
+    joined = with_titles(loads, tabs).join(with_shape(tabs), ["sheet_id", "tab"], "left")
+    reason = F.when(F.col("height").isNull(), "no_tab").when(~_has_header(), "no_header")
+    return promote_header(joined, F.col("header_line")).withColumn("reason", reason)
 
 
 def grid_rows(tabs: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def grid_rows(tabs: DataFrame) -> DataFrame:
 
 def rows_below_header(headed: DataFrame) -> DataFrame:
     """The rows under the header of the tabs that have one."""
-    return grid_rows(headed.where(F.col("header").isNotNull())).where(F.col("row_no") > F.col("header_line"))
+    return grid_rows(headed.where(_has_header())).where(F.col("row_no") > F.col("header_line"))
 
 
 def data_grid() -> Column:
@@ -74,7 +74,7 @@ def header_drift(loads: DataFrame, tabs: DataFrame) -> DataFrame:
     Loads bind cells by position, so a ``reordered``, ``renamed`` or ``resized`` header is a warning that
     values would land in the wrong columns.
     """
-    headers = headed_loads(loads, tabs).select("load_id", "target_table", "header", "reason")
+    headers = checkpoint(headed_loads(loads, tabs).select("load_id", "target_table", "header", "reason"))
     usual = (
         headers.where(F.col("header").isNotNull())
         .groupBy("target_table", "header")
@@ -93,6 +93,10 @@ def header_drift(loads: DataFrame, tabs: DataFrame) -> DataFrame:
     )
 
 
+def _has_header() -> Column:
+    return F.col("header_line").between(1, F.col("height"))
+
+
 def _padded(row: Column) -> Column:
     blanks = F.array_repeat(F.lit(""), F.col("width"))
     return F.zip_with(F.coalesce(row, blanks), blanks, lambda cell, blank: F.coalesce(cell, blank))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quayside.functions.documents import parse_object
 from quayside.operators.columns import with_column_once
 from quayside.plans.writes import rejects_table, store
-from quayside.sheets.grids import grid_rows, with_titles, with_width
+from quayside.sheets.grids import grid_rows, with_shape, with_titles
 from quayside.sources.datasets import SCHEMAS
 from quayside.sources.web import Client, land_replies
 
@@ -34,7 +34,7 @@ def scan_sheet_tab(spark: SparkSession, folder: str, title: str | None = None) -
         tabs = tabs.withColumn("place", place).where(F.col("place") == 1)
     else:
         tabs = tabs.where(F.col("tab") == title)
-    return grid_rows(with_width(tabs)).select("sheet_id", "row_no", "tab", "cells")
+    return grid_rows(with_shape(tabs)).select("sheet_id", "row_no", "tab", "cells")
 
 
 @dataclass(frozen=True)
