@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.channels.touches import TOUCH_ORDER, merge_spans
-from quayside.functions.scores import is_promoter, ratio
+from quayside.functions.basics import ratio
+from quayside.functions.scores import is_promoter
 from quayside.functions.times import seconds_between
 from quayside.operators.joins import lookup_join
 from quayside.operators.markov import success_without_each

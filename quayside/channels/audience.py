@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType
 
 from quayside.channels.touches import FIRST_TOUCH, merge_spans
+from quayside.functions.basics import ratio
 from quayside.functions.cells import parse_cell, strip_currency
-from quayside.functions.scores import ratio
 from quayside.functions.times import period_of
 from quayside.operators.columns import with_column_once, without_nulls
 from quayside.operators.joins import lookup_join

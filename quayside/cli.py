@@ -6,7 +6,6 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
-from pkgutil import resolve_name
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,11 +21,13 @@ from quayside.plans.replication import replicate_table
 from quayside.plans.runs import SUCCEEDED
 from quayside.plans.summaries import SummarySpec, build_summaries, build_summary, check_report, rebuild_from_query
 from quayside.plans.writes import rejects_table, store
+from quayside.reports import all_reports, describe_reports
 from quayside.session import build_session
 from quayside.sheets.loads import SheetTable, load_sheets
 from quayside.sources.jdbc import Database, jdbc_extract
 from quayside.sources.tables import checked_name, literal_rows, scan_table
 from quayside.sources.web import Client
+from quayside.workspace import discarding_workspaces
 
 log = logging.getLogger(__name__)
 
@@ -132,11 +133,12 @@ def _rebuild(spark: SparkSession, arguments: argparse.Namespace) -> bool:
 
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Run a report on a folder of input tables, and store it or show its first rows."""
-    rows = resolve_name(f"quayside.{arguments.name}")(spark, arguments.data_dir)
-    if arguments.target:
-        store(rows, arguments.target)
-    else:
-        rows.show()
+    with discarding_workspaces(spark):
+        rows = all_reports()[arguments.name](spark, arguments.data_dir)
+        if arguments.target:
+            store(rows, arguments.target)
+        else:
+            rows.show()
     return True
 
 
@@ -217,7 +219,8 @@ def _parser() -> argparse.ArgumentParser:
     summary.add_argument("--dry-run", action="store_true", help="only report how the checks would decide")
 
     report = command("report", _report, target=False)
-    report.add_argument("name", help="such as nps.queries.nps_rolling_window")
+    report.epilog, report.formatter_class = f"reports:\n{describe_reports()}", argparse.RawDescriptionHelpFormatter
+    report.add_argument("name", choices=list(all_reports()), metavar="name", help="one of the reports below")
     report.add_argument("--data-dir", required=True, help="folder of the input tables")
     report.add_argument("--target", help="table to store the report in")
     return parser

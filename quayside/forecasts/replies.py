@@ -10,7 +10,8 @@ from zoneinfo import available_timezones
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.documents import json_integer, json_number, parse_object, with_value
+from quayside.functions.basics import with_value
+from quayside.functions.documents import json_integer, json_number, parse_object
 from quayside.functions.times import MAX_EPOCH_SECONDS, MIN_EPOCH_SECONDS, epoch_to_date
 from quayside.operators.columns import with_column_once
 from quayside.sources.web import HTTP_OK

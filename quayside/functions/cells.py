@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayside.functions.documents import with_value
+from quayside.functions.basics import with_value
 
 # Spellings that a load accepts. Spark's casts alone would also take "5d", "NaN" or "2024-1-2 junk".
 INTEGER = r"[+-]?[0-9]++"

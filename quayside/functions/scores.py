@@ -7,6 +7,8 @@ groups in which everybody is passive.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quayside.functions.basics import ratio
+
 # Bounds of the survey scale and of its classes.
 LOWEST_SCORE = 0
 HIGHEST_DETRACTOR = 6
@@ -47,11 +49,6 @@ def signed_vote(score: Column) -> Column:
     return F.when(is_promoter(score, bounded=False), 1).when(is_detractor(score), -1)
 
 
-def ratio(numerator: Column, denominator: Column) -> Column:
-    """Divide in double precision; null when the denominator is zero."""
-    return F.try_divide(numerator.cast("double"), denominator.cast("double"))
-
-
 def nps_by_counts(score: Column) -> Column:
     """Aggregate: (promoters - detractors) / rows with a score; null if no row has one."""
     return F.avg(vote(score))

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.scores import ratio
+from quayside.functions.basics import ratio
 from quayside.operators.columns import with_column_once
 from quayside.operators.lines import data_lines, field_count, first_bad_line, split_fields
 from quayside.operators.merge import latest_per_key

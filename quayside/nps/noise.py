@@ -5,7 +5,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quayside.functions.scores import is_detractor, is_promoter, nps_by_counts, ratio, vote
+from quayside.functions.basics import ratio
+from quayside.functions.scores import is_detractor, is_promoter, nps_by_counts, vote
 from quayside.functions.times import period_of
 from quayside.nps.daily import by_day
 from quayside.operators.columns import without_nulls

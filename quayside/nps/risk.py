@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.channels.touches import counted_spans
-from quayside.functions.scores import is_detractor, ratio
+from quayside.functions.basics import ratio
+from quayside.functions.scores import is_detractor
 from quayside.functions.times import moment
 from quayside.operators.columns import without_nulls
 from quayside.operators.joins import lookup_join

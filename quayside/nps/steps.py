@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions import scores
+from quayside.functions.basics import ratio
 from quayside.functions.times import day_of
 from quayside.nps.daily import by_day, daily_nps
 from quayside.nps.queries import read_responses
@@ -67,7 +68,7 @@ def daily_vote_sums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_scored_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each day's responses that have a score: the ratio of the two formulas' denominators."""
-    share = scores.ratio(F.count("score"), F.count("*"))
+    share = ratio(F.count("score"), F.count("*"))
     return by_day(read_responses(spark, data_dir)).agg(share.alias("scored_share"))
 
 

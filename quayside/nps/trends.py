@@ -5,7 +5,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.scores import nps_by_counts, on_scale, pooled_nps, ratio, score_class, tally
+from quayside.functions.basics import ratio
+from quayside.functions.scores import nps_by_counts, on_scale, pooled_nps, score_class, tally
 from quayside.functions.times import day_of, period_of, seconds_between
 from quayside.nps.daily import by_day, dated
 from quayside.operators.columns import without_nulls

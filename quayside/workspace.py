@@ -1,5 +1,7 @@
 """A place for the tables and files of a run that should not touch the published ones."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -8,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.session import shared_folder
 from quayside.sources.tables import create_table, insert_rows
 
+_created: list[str] = []
+
 
 @dataclass(frozen=True)
 class Workspace:
@@ -21,6 +25,7 @@ class Workspace:
         database = f"quayside_{uuid4().hex[:12]}"
         folder = f"{shared_folder(spark)}/{database}"
         spark.sql(f"CREATE DATABASE {database} LOCATION {{location}}", location=f"{folder}/tables")
+        _created.append(database)
         return cls(database, folder)
 
     def table(self, name: str) -> str:
@@ -37,3 +42,14 @@ class Workspace:
         create_table(rows.sparkSession, table, rows.schema, partition_by)
         insert_rows(rows, table)
         return table
+
+
+@contextmanager
+def discarding_workspaces(spark: SparkSession) -> Iterator[None]:
+    """Drop the databases of the workspaces that this process creates during a block, when the block ends."""
+    earlier = len(_created)
+    try:
+        yield
+    finally:
+        while len(_created) > earlier:
+            spark.sql(f"DROP DATABASE {_created.pop()} CASCADE")

@@ -1,6 +1,7 @@
 """The command line, run in the tests' own session. The access key is made up for the test."""
 
 import json
+import re
 from datetime import date
 
 import pytest
@@ -9,7 +10,7 @@ from quayside.channels.sql import FIRST_LAST_CHANNELS
 from quayside.cli import main
 from quayside.forecasts.sql import MERGED_HISTORY, REFRESHED_FORECASTS
 from quayside.names.sql import CURRENT_LINES
-from quayside.nps.sql import DAILY_NPS_BY_SUM, REPLICA, ROLLING_NPS
+from quayside.nps.sql import DAILY_NPS_BY_SUM, REPLICA
 from quayside.sheets.loads import CHANNEL_SPEND
 from quayside.sheets.sql import INTEGER_TABLE, SPEND_TABLE
 from quayside.sources.jdbc import jdbc_create
@@ -113,6 +114,14 @@ def test_rebuild_refuses_an_empty_result(spark, run, target):
     assert bag(scan_table(spark, target)) == bag([(1,)])
 
 
-def test_a_report_is_stored(spark, run, target, hostile_dir):
-    assert run("report", "nps.queries.nps_rolling_window", data_dir=hostile_dir, target=target) == 0
-    assert_matches_sql(scan_table(spark, target), ROLLING_NPS, hostile_dir)
+def test_a_report_is_stored_and_its_workspace_dropped(spark, run, target, hostile_dir):
+    databases = bag(spark.sql("SHOW DATABASES"))
+    assert run("report", "name_gender_refresh", data_dir=hostile_dir, target=target) == 0
+    assert_matches_sql(scan_table(spark, target), CURRENT_LINES, hostile_dir)
+    assert bag(spark.sql("SHOW DATABASES")) == databases
+
+
+def test_the_help_says_what_each_report_returns(run, capsys):
+    with pytest.raises(SystemExit):
+        run("report", "--help")
+    assert re.search("nps_rolling_window +The trailing 7-day", capsys.readouterr().out)

@@ -2,6 +2,7 @@
 
 import csv
 import io
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -106,6 +107,25 @@ def test_records_agree_with_pythons_csv_writer(spark, records):
     assert bag(parsed) == bag((1, a or None, b or None, number, None) for number, (a, b) in enumerate(records, 1))
 
 
+def test_every_short_text_is_cut_up_as_pythons_strict_reader_does(spark):
+    """Quotes, commas and line ends in all arrangements up to six long, most of them corrupt on purpose."""
+    bodies = ["".join(parts) for size in range(7) for parts in product(['"', ",", "a", "\n", "\r\n"], repeat=size)]
+    expected = []
+    for file_id, body in enumerate(bodies):
+        record_no, reason = 1, None
+        try:
+            for record in filter(None, csv.reader(io.StringIO(body, newline=""), strict=True)):
+                if len(record) != 2:
+                    reason = "field_count"
+                    break
+                record_no += 1
+        except csv.Error:
+            reason = "quoting"
+        expected += [(file_id, record_no, reason)] if reason else []
+    files = spark.createDataFrame([(file_id, False, body) for file_id, body in enumerate(bodies)], FILES)
+    assert bag(first_errors(files, "a STRING, b STRING")) == bag(expected)
+
+
 def test_the_first_error_of_each_file(spark):
     # Deliberately corrupted files, made up for the test.
     cases = {
