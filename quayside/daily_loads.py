@@ -67,9 +67,9 @@ def run_daily_loads(
 ) -> DataFrame:
     """Run the named loads from ``data_dir`` into ``database``, and report how each stands for ``run_date``.
 
-    The date only labels the run. A failed load is retried once and stops no other, and a load that has
-    succeeded for the date is not run again. The two loads that merge start a missing target from the
-    history in ``data_dir``.
+    The date only labels the run. The loads run side by side. A failed one is retried once and stops no other,
+    and one that has succeeded for the date is not run again. The two loads that merge start a missing target
+    from the history in ``data_dir``.
     """
     read, log_table = partial(read_dataset, spark, data_dir), f"{database}.{LOG_TABLE}"
     targets = {name: f"{database}.{LOADS[name].table}" for name in names}

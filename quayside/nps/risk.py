@@ -37,8 +37,8 @@ def user_histories(sessions: DataFrame, times: DataFrame, responses: DataFrame,
     used = spans.groupBy("userid", "channel").agg(touch_count)
     earlier = _answer_counts(responses.where(F.col("created_at") < moment(before)))
     users = used.groupBy("userid").agg(touch_count).join(earlier, "userid", "left").fillna(0)
-    matched = lookup_join(used.withColumnRenamed("touch_count", "share"), users, ["userid"])
-    return matched.withColumn("share", F.col("share") / F.col("touch_count"))
+    matched = lookup_join(used.withColumnRenamed("touch_count", "through_channel"), users, ["userid"])
+    return matched.withColumn("share", F.col("through_channel") / F.col("touch_count")).drop("through_channel")
 
 
 def fit_risk_model(histories: DataFrame) -> DataFrame:

@@ -3,8 +3,12 @@
 import logging
 import time
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, date, datetime
+from itertools import islice
+from threading import Lock
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,33 +31,35 @@ def run_jobs(
     retry_delay: float = 0,
     chained: bool = False,
 ) -> list[str]:
-    """Run, in order, the jobs that have not yet succeeded for ``run_date``; return those that failed.
+    """Run the jobs that have not yet succeeded for ``run_date``, and return the names of those that failed.
 
-    A failed job is tried ``retries`` more times, ``retry_delay`` seconds apart. It stops the later jobs
-    only if they are ``chained`` to its output. Jobs must be safe to repeat: one that is stopped before
-    its outcome is logged runs again.
+    A failed job is tried ``retries`` more times, ``retry_delay`` seconds apart. Independent jobs run side by
+    side and none stops another; ``chained`` ones run in order, up to the first failure. Jobs must be safe to
+    repeat: one that is stopped before its outcome is logged runs again.
     """
     create_table(spark, log_table, LOG_SCHEMA)
-    earlier = run_status(spark, run_date, log_table).collect()
-    finished = {row.job for row in earlier if row.status == SUCCEEDED}
-    attempts = {row.job: row.attempts for row in earlier}
+    earlier = {row.job: row for row in run_status(spark, run_date, log_table).collect()}
+    due = [name for name in jobs if name not in earlier or earlier[name].status != SUCCEEDED]
+    one_writer = Lock()
 
-    def attempt(name: str, retry: int) -> bool:
-        time.sleep(retry_delay if retry else 0)
-        error = _error_of(name, jobs[name])
-        number = attempts.get(name, 0) + retry + 1
-        ended_at = datetime.now(UTC).replace(tzinfo=None).isoformat()
-        entry = (run_date.isoformat(), name, number, FAILED if error else SUCCEEDED, error, ended_at)
-        literal_rows(spark, [entry], LOG_SCHEMA).write.insertInto(log_table)
-        return error is None
+    def fails(name: str) -> bool:
+        first = earlier[name].attempts + 1 if name in earlier else 1
+        for attempt in range(first, first + retries + 1):
+            time.sleep(retry_delay if attempt > first else 0)
+            error = _error_of(name, jobs[name])
+            ended_at = datetime.now(UTC).replace(tzinfo=None).isoformat()
+            entry = (run_date.isoformat(), name, attempt, FAILED if error else SUCCEEDED, error, ended_at)
+            with one_writer:
+                literal_rows(spark, [entry], LOG_SCHEMA).write.insertInto(log_table)
+            if not error:
+                return False
+        return True
 
-    failed = []
-    for name in jobs:
-        if name not in finished and not any(attempt(name, retry) for retry in range(retries + 1)):
-            failed.append(name)
-            if chained:
-                break
-    return failed
+    if chained:
+        return list(islice(filter(fails, due), 1))
+    with ThreadPoolExecutor() as pool:
+        runs = {name: pool.submit(inheritable_thread_target(spark)(fails), name) for name in due}
+    return [name for name, run in runs.items() if run.result()]
 
 
 def run_status(spark: SparkSession, run_date: date, log_table: str) -> DataFrame:
