@@ -2,14 +2,14 @@
 
 SESSIONS_WITH_TIMES = """
     SELECT DISTINCT userid, s.sessionid, channel, ts
-    FROM user_session_channel s LEFT JOIN session_timestamp t ON s.sessionid = t.sessionid"""
+    FROM (SELECT DISTINCT * FROM user_session_channel) s LEFT JOIN session_timestamp t ON s.sessionid = t.sessionid"""
 
 TOUCHES = """
     SELECT *, CAST(date_trunc('month', ts) AS DATE) AS month_start,
            row_number() OVER (PARTITION BY userid ORDER BY ts, sessionid, channel) AS touch_no,
            count(*) OVER (PARTITION BY userid) AS user_touches
     FROM (SELECT DISTINCT userid, sessionid, channel, ts
-          FROM user_session_channel JOIN session_timestamp USING (sessionid)
+          FROM (SELECT DISTINCT * FROM user_session_channel) JOIN session_timestamp USING (sessionid)
           WHERE userid IS NOT NULL AND channel IS NOT NULL AND ts IS NOT NULL)"""
 
 DISTINCT_SESSIONS = "SELECT DISTINCT * FROM user_session_channel"
@@ -86,9 +86,10 @@ COST_PER_NEW_USER = rf"""
     FROM entries GROUP BY 1, 2"""
 
 LINKED_GROUPS = """
-    WITH RECURSIVE links AS (
-        SELECT DISTINCT a.userid AS one, b.userid AS other
-        FROM user_session_channel a JOIN user_session_channel b USING (sessionid) WHERE a.userid <> b.userid),
+    WITH RECURSIVE members AS (
+        SELECT DISTINCT userid, min(userid) OVER (PARTITION BY sessionid) AS smallest
+        FROM user_session_channel WHERE sessionid IS NOT NULL),
+    links(one, other) AS (FROM members UNION SELECT smallest, userid FROM members),
     reached(userid, peer) AS (
         SELECT DISTINCT userid, userid FROM user_session_channel WHERE userid IS NOT NULL
         UNION SELECT other, peer FROM reached JOIN links ON userid = one WHERE peer < other)
