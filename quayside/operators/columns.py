@@ -1,5 +1,8 @@
 """Small helpers that keep projections and filters where they are cheapest."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +18,4 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 def without_nulls(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows with no null in ``columns``, or in any column. Unlike ``dropna``, this reaches the scan."""
-    for name in columns or rows.columns:
-        rows = rows.where(F.col(name).isNotNull())
-    return rows
+    return rows.where(reduce(and_, map(F.isnotnull, columns or rows.columns)))

@@ -15,7 +15,7 @@ class Check:
     """A query whose first cell must be at least ``minimum``.
 
     The query may name catalog tables directly, and DataFrames handed to the job as ``{name}``. An output
-    check finds the staged rows as ``{stage}``.
+    check finds the staged rows as ``{stage}``. Where a query has such names, any other brace is doubled.
     """
 
     query: str

@@ -70,7 +70,7 @@ def load_sheets(
     with cached(_typed_rows(texts, table)) as rows:
         misshapen = headed.where(F.col("reason").isNotNull()).select("load_id", "reason")
         failed = store(misshapen.unionByName(_invalid_loads(rows), allowMissingColumns=True), rejects_table(target))
-        good_rows = delete_matching(rows, failed, ["load_id"]).drop("column_name")
+        good_rows = delete_matching(rows, failed, ["load_id"]).drop("_invalid")
         replace_keys(good_rows, target, delete_matching(loads.select("load_id"), failed, ["load_id"]))
     return failed
 
@@ -87,24 +87,24 @@ def load_spend_sheets(loads: DataFrame, tabs: DataFrame, target: str) -> DataFra
 
 
 def _typed_rows(texts: DataFrame, table: SheetTable) -> DataFrame:
-    """Convert the text columns, and name each row's leftmost invalid one in ``column_name``."""
+    """Convert the text columns, and name each row's leftmost invalid one in ``_invalid``."""
     schema = as_schema(table.schema)
     cells = F.col("_cells")
     return (
         with_column_once(texts, "_cells", F.array(*[table.clean(F.col(name)) for name in schema.names]))
         .withColumns({column.name: table.value(cells[position], column) for position, column in enumerate(schema)})
-        .withColumn("column_name", first_invalid(cells, schema))
+        .withColumn("_invalid", first_invalid(cells, schema))
         .drop("_cells")
     )
 
 
 def _invalid_loads(rows: DataFrame) -> DataFrame:
     return (
-        rows.where(F.col("column_name").isNotNull())
+        rows.where(F.col("_invalid").isNotNull())
         .groupBy("load_id")
         .agg(
             F.lit("invalid_cell").alias("reason"),
             F.min("row_no").alias("row_no"),
-            F.min_by("column_name", "row_no").alias("column_name"),
+            F.min_by("_invalid", "row_no").alias("column_name"),
         )
     )

@@ -56,7 +56,8 @@ def tables_starting_with(spark: SparkSession, prefix: str) -> list[str]:
     """Names of the tables that start with ``prefix``, spelt and qualified as it is."""
     database, _, start = checked_name(prefix).rpartition(".")
     found = spark.sql(f"SHOW TABLES {'IN ' + database if database else ''} LIKE '{start}*'").collect()
-    return [prefix + row.tableName[len(start) :] for row in found if not row.isTemporary]
+    names = [row.tableName for row in found if not row.isTemporary]
+    return [prefix + name[len(start) :] for name in names if name.lower().startswith(start.lower())]
 
 
 def partition_columns(spark: SparkSession, table: str) -> list[str]:
