@@ -51,7 +51,8 @@ def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str
 def with_windows(sliced: DataFrame, keys: Sequence[str], **functions: SlicedFunction) -> DataFrame:
     """Add one column per function, computed over each key's whole history."""
     own_rows = Window.partitionBy(*keys, SLICE).orderBy(POSITION)
-    within = sliced.withColumns({name: function.within(own_rows) for name, function in functions.items()})
+    own_values = {name: function.within(own_rows) for name, function in functions.items()}
+    within = _one_slice_per_task(sliced).withColumns(own_values)
     borders = F.broadcast(_across_borders(sliced, keys, functions))
     results = {
         name: function.combine(F.col(name), F.col(f"_across_{name}")) for name, function in functions.items()
@@ -63,6 +64,12 @@ def with_windows(sliced: DataFrame, keys: Sequence[str], **functions: SlicedFunc
     )
 
 
+def _one_slice_per_task(sliced: DataFrame) -> DataFrame:
+    """Hashing would now and then send several of a hot key's slices to one task. Each slice is one file."""
+    tasks = max(len(sliced.inputFiles()), sliced.sparkSession.sparkContext.defaultParallelism)
+    return sliced.repartitionById(tasks, SLICE)
+
+
 def _across_borders(sliced: DataFrame, keys: Sequence[str], functions: dict[str, SlicedFunction]) -> DataFrame:
     """One row per slice of each key that spans several. Only a slice's first and last key can."""
     slices = Window.partitionBy(*keys).orderBy(SLICE)

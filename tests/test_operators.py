@@ -1,6 +1,6 @@
 """The generic operators against hand-worked cases and brute force."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from random import Random
 
 import pytest
@@ -83,9 +83,12 @@ def test_sliced_windows_equal_plain_ones(histories):
     assert bag(sliced.select(*plain.columns)) == bag(plain)
 
 
-def test_a_hot_key_is_spread_over_slices(histories):
-    sizes = sequences.in_slices(histories, ["key"], ["step"]).where("key = 3").groupBy(sequences.SLICE).count()
-    assert max(row["count"] for row in sizes.collect()) < 1500
+def test_no_task_gets_much_more_than_its_share_of_the_rows(histories):
+    sliced = sequences.in_slices(histories, ["key"], ["step"])
+    numbered = sequences.with_windows(sliced, ["key"], number=sequences.row_number())
+    tasks = Counter(row.task for row in numbered.withColumn("task", F.spark_partition_id()).collect())
+    assert len(tasks) == 7
+    assert max(tasks.values()) < 1.3 * 6000 / 7
 
 
 def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
