@@ -106,6 +106,10 @@ def recover(spark: SparkSession, target: str) -> None:
     """Undo or finish what a stopped run left of its work on ``target``. Every write starts with this."""
     for table in tables.tables_starting_with(spark, target + "__"):
         if table == target + BACKUP:
+            # A set-up script may have made an empty table in place of the missing one. That is no reason to
+            # give up the backup, and undoing an unfinished run is always safe.
+            if spark.catalog.tableExists(target) and tables.scan_table(spark, target).isEmpty():
+                tables.drop_table(spark, target)
             _settle_backup(spark, target)
         elif table == target + PENDING:
             _apply_pending(spark, target)

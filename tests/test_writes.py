@@ -85,6 +85,14 @@ def test_a_failed_swap_puts_the_old_table_back(spark, workspace, filled):
     assert table_names(spark, workspace) == ["target"]
 
 
+def test_an_empty_table_made_after_a_stop_does_not_displace_the_backup(spark, filled, new):
+    with pytest.raises(Stopped), stop_at(2):
+        writes.replace_table(new, filled)
+    tables.create_table(spark, filled, SCHEMA)
+    staging.recover(spark, filled)
+    assert bag(scan_table(spark, filled)) == bag(OLD)
+
+
 def test_recovery_leaves_other_tables_alone(spark, workspace, filled, new):
     neighbours = ["target__backup_of_mine", "target__notes", "target__stage_of_life"]
     for name in neighbours:
