@@ -21,6 +21,7 @@ from quayside.sources import tables
 log = logging.getLogger(__name__)
 
 STAGE, BACKUP, PENDING = "__stage_", "__backup", "__pending"
+_WORK_FOLDER = "mapreduce.job.application.attempt.id"
 _EMPTIED = "quayside.emptied_partitions"
 
 
@@ -104,6 +105,10 @@ def in_partitions(rows: DataFrame, column: str, values: Collection[object]) -> D
 
 def recover(spark: SparkSession, target: str) -> None:
     """Undo or finish what a stopped run left of its work on ``target``. Every write starts with this."""
+    # An append commits whatever lies in its work folder, a killed run's finished tasks included. The folder
+    # is named by this Hadoop setting, which is 0 for every run unless the session takes a number of its own.
+    if spark.conf.get(_WORK_FOLDER, None) is None:
+        spark.conf.set(_WORK_FOLDER, uuid4().int % 1_000_000_000 + 1)
     for table in tables.tables_starting_with(spark, target + "__"):
         if table == target + BACKUP:
             # A set-up script may have made an empty table in place of the missing one. That is no reason to

@@ -10,7 +10,8 @@ from quayside.plans import staging, writes
 from quayside.plans.checks import CheckFailed
 from quayside.sources import tables
 from quayside.sources.tables import literal_rows, scan_table
-from tests.support import Stopped, bag, failing, stop_at, table_names
+from quayside.streaming.batches import append_batch
+from tests.support import Stopped, bag, failing, local_path, stop_at, table_names
 
 SCHEMA = "key INT, value STRING"
 OLD = [(1, "a"), (1, "a"), (2, "b"), (None, "c")]
@@ -78,6 +79,25 @@ def test_a_run_stopped_at_any_statement_can_be_repeated(spark, workspace, filled
     assert table_names(spark, workspace) == ["target"]
 
 
+@pytest.mark.parametrize(
+    "append",
+    [
+        lambda rows, target: writes.append_with_defaults(rows, target, {}),
+        lambda rows, target: writes.replace_keys(rows, target, rows),
+        lambda rows, target: append_batch(rows, target, rows.first().id),
+    ],
+)
+def test_an_append_does_not_publish_the_finished_tasks_of_a_killed_one(spark, workspace, target, append):
+    append(spark.range(1, numPartitions=1), target)
+    folder, [written] = local_path(workspace.path("tables/target")), scan_table(spark, target).inputFiles()
+    orphan = folder / "_temporary/0/task_202401010000_0001_m_000000" / local_path(written).relative_to(folder)
+    orphan.parent.mkdir(parents=True)
+    orphan.with_name("part-killed.parquet").write_bytes(local_path(written).read_bytes())
+
+    append(spark.newSession().range(1, 2), target)
+    assert bag(scan_table(spark, target).select("id")) == bag([(0,), (1,)])
+
+
 def test_a_failed_swap_puts_the_old_table_back(spark, workspace, filled):
     with pytest.raises(AnalysisException):
         staging.swap_table(spark, workspace.table("vanished_stage"), filled)
