@@ -109,6 +109,8 @@ def recover(spark: SparkSession, target: str) -> None:
     # is named by this Hadoop setting, which is 0 for every run unless the session takes a number of its own.
     if spark.conf.get(_WORK_FOLDER, None) is None:
         spark.conf.set(_WORK_FOLDER, uuid4().int % 1_000_000_000 + 1)
+    if spark.conf.get("spark.sql.catalogImplementation") == "hive" and spark.catalog.tableExists(target):
+        _restore_moved_folder(spark, target)
     for table in tables.tables_starting_with(spark, target + "__"):
         if table == target + BACKUP:
             # A set-up script may have made an empty table in place of the missing one. That is no reason to
@@ -125,6 +127,20 @@ def recover(spark: SparkSession, target: str) -> None:
         log.warning("Recovered from %s, left by a stopped run", table)
 
 
+def _restore_moved_folder(spark: SparkSession, target: str) -> None:
+    """Put the target's files back if an embedded metastore was killed after moving them to the backup.
+
+    It then never recorded the rename, and the target would read as empty.
+    """
+    context, location = spark.sparkContext, tables.table_folder(spark, target)
+    folder, moved = (context._jvm.org.apache.hadoop.fs.Path(path) for path in (location, location + BACKUP))
+    storage = folder.getFileSystem(context._jsc.hadoopConfiguration())
+    if storage.exists(moved) and not storage.exists(folder) and not spark.catalog.tableExists(target + BACKUP):
+        if not storage.rename(moved, folder):
+            raise OSError(f"Could not move the files of {target} back from {location}{BACKUP}")
+        log.warning("Restored the files of %s, moved by a stopped run", target)
+
+
 def _settle_backup(spark: SparkSession, target: str) -> None:
     if spark.catalog.tableExists(target):
         tables.drop_table(spark, target + BACKUP)

@@ -1,5 +1,6 @@
 """Tables in Spark's catalog, named ``table`` or ``database.table``."""
 
+import json
 import re
 from collections.abc import Sequence
 
@@ -60,6 +61,12 @@ def tables_starting_with(spark: SparkSession, prefix: str) -> list[str]:
     return [prefix + name[len(start) :] for name in names if name.lower().startswith(start.lower())]
 
 
+def table_folder(spark: SparkSession, table: str) -> str:
+    """Address of the folder that holds a table's files."""
+    description = spark.sql(f"DESCRIBE TABLE EXTENDED {checked_name(table)} AS JSON").first()[0]
+    return json.loads(description)["location"]
+
+
 def partition_columns(spark: SparkSession, table: str) -> list[str]:
     lines = [row.col_name for row in spark.sql(f"DESCRIBE TABLE {checked_name(table)}").collect()]
     return lines[lines.index("# col_name") + 1 :] if "# Partition Information" in lines else []

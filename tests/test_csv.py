@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from quayside.functions.layout import id_block
 from quayside.plans.replication import replicate_table
-from quayside.sources.csv_files import ExportExists, export_csv, export_folder, load_csv, load_staged_csv, stage_csv
+from quayside.sources.csv_files import ExportExists, export_csv, load_csv, load_staged_csv, stage_csv
 from quayside.sources.csv_validation import bulk_load, csv_records, first_errors
 from quayside.sources.files import read_documents, write_documents
-from quayside.sources.tables import literal_rows, scan_table
+from quayside.sources.tables import literal_rows, scan_table, table_folder
 from tests.hostile_tables import TEXTS
 from tests.support import at, bag, failing, local_path
 
@@ -48,7 +48,7 @@ def test_an_export_is_replaced_only_when_asked_and_only_by_a_whole_one(spark, ta
         stage_csv(spark.range(9), target, header=True)
     with pytest.raises(SparkRuntimeException):
         stage_csv(failing(spark.range(9)), target, header=True, replace=True)
-    files = sorted(local_path(export_folder(spark, target)).glob("*.csv"))
+    files = sorted(local_path(table_folder(spark, target)).glob("*.csv"))
     assert [file.read_text() for file in files] == ["id\n0\n", "id\n1\n2\n"]
 
     stage_csv(spark.range(7, 8), target, replace=True)

@@ -5,9 +5,8 @@ import csv
 from quayside.sheets.exports import export_tabs
 from quayside.sheets.loads import SheetTable, load_sheets
 from quayside.sheets.workbooks import scan_sheet_tab, write_workbook_files
-from quayside.sources.csv_files import export_folder
 from quayside.sources.datasets import SCHEMAS
-from quayside.sources.tables import scan_table
+from quayside.sources.tables import scan_table, table_folder
 from tests.support import bag, local_path
 
 HEADER = ["item", "cost $", "rate"]
@@ -39,7 +38,7 @@ def test_each_load_replaces_its_own_rows_unless_it_fails(spark, workspace, targe
         (5, "no_header", None, None),
         (6, "no_tab", None, None),
     ]
-    staged = [file.read_text() for file in local_path(export_folder(spark, export)).glob("*.csv")]
+    staged = [file.read_text() for file in local_path(table_folder(spark, export)).glob("*.csv")]
     assert {text.partition("\n")[0] for text in staged} == {"load_id,row_no,number"}
 
 

@@ -113,6 +113,13 @@ def test_an_empty_table_made_after_a_stop_does_not_displace_the_backup(spark, fi
     assert bag(scan_table(spark, filled)) == bag(OLD)
 
 
+def test_files_moved_by_an_unrecorded_rename_are_put_back(spark, filled):
+    folder = local_path(tables.table_folder(spark, filled))
+    folder.rename(folder.with_name("target__backup"))
+    staging._restore_moved_folder(spark, filled)
+    assert bag(scan_table(spark, filled)) == bag(OLD)
+
+
 def test_recovery_leaves_other_tables_alone(spark, workspace, filled, new):
     neighbours = ["target__backup_of_mine", "target__notes", "target__stage_of_life"]
     for name in neighbours:
