@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from quayside.operators.columns import without_nulls
 
+# A sieve has at most this many 64-bit words, whatever the size of the table that it is made from.
+_SIEVE_WORDS = 1 << 20
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", null_safe: bool = False
@@ -27,3 +30,19 @@ def lookup_join(
         rows = without_nulls(rows, *keys) if how in ("inner", "left_semi") else rows
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(lookup.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+
+
+def sparse_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """:func:`lookup_join` for wide ``rows`` of which few have a match: the others are not shuffled.
+
+    A bitmap of the lookup's key hashes, of fixed size, is broadcast as a sieve. Only rows that it marks
+    take part in the exact join. Both inputs are read more than once.
+    """
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(_SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.xxhash64(key).bitwiseAND(63).cast("int"))
+    sieve = F.broadcast(lookup.groupBy(word.alias("_sieve_word")).agg(F.bit_or(bit).alias("_sieve_bits")))
+    marked = (word == F.col("_sieve_word")) & (F.col("_sieve_bits").bitwiseAND(bit) != 0)
+    joined = lookup_join(rows.join(sieve, marked, "left_semi"), lookup, [key], how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(rows.join(sieve, marked, "left_anti"), allowMissingColumns=True)

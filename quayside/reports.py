@@ -2,20 +2,20 @@
 
 from collections.abc import Callable
 from importlib import import_module
+from importlib.util import find_spec
 from inspect import getmembers, isfunction
-from pkgutil import walk_packages
 
 from pyspark.sql import DataFrame, SparkSession
 
-import quayside
-
 Report = Callable[[SparkSession, str], DataFrame]
 
+_PACKAGES = ("channels", "forecasts", "names", "nps", "plans", "quality", "sheets", "sources")
+
 
 def all_reports() -> dict[str, Report]:
-    """The functions of every package's ``queries`` and ``steps`` modules, by name, without the readers."""
-    names = [module.name for module in walk_packages(quayside.__path__, "quayside.")]
-    modules = [import_module(name) for name in names if name.endswith((".queries", ".steps"))]
+    """The functions of the warehouse packages' ``queries`` and ``steps`` modules, by name, without the readers."""
+    names = [f"quayside.{package}.{module}" for package in _PACKAGES for module in ("queries", "steps")]
+    modules = [import_module(name) for name in names if find_spec(name)]
     return {
         name: function
         for module in modules

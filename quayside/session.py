@@ -1,13 +1,16 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -22,6 +25,9 @@ DEFAULT_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 
+# The checkpoints that the innermost ``releasing_checkpoints`` block has written, by their folders.
+_held: ContextVar[dict[str, DataFrame]] = ContextVar("held_checkpoints")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's defaults, overridden by ``settings``.
@@ -46,11 +52,17 @@ def shared_folder(spark: SparkSession) -> str:
     return qualified(spark, folder)
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, and the path as that file system takes it."""
+    context = spark.sparkContext
+    parsed = context._jvm.org.apache.hadoop.fs.Path(path)
+    return parsed.getFileSystem(context._jsc.hadoopConfiguration()), parsed
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as Spark resolves it, with scheme and authority: ``/x`` may well mean ``hdfs://host/x``."""
-    context = spark.sparkContext
-    hadoop_path = context._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(hadoop_path).toString()
+    storage, parsed = hadoop_path(spark, path)
+    return storage.makeQualified(parsed).toString()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -58,11 +70,53 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
     Readers prune columns and plan with the real size. ``DataFrame.checkpoint`` would keep the plan's
     estimate instead, which multiplies with every join of a loop until planning itself takes minutes.
+    The files last until the enclosing :func:`releasing_checkpoints` block ends.
     """
     spark = rows.sparkSession
     path = f"{shared_folder(spark)}/quayside_checkpoints/{uuid4().hex}"
+    held = _held.get({})
+    held[path] = rows
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    held[path] = spark.read.schema(rows.schema).parquet(path)
+    return held[path]
+
+
+def release(*checkpoints: DataFrame) -> None:
+    """Delete checkpoints of the current block before it ends, as a loop does with those of its last pass."""
+    held = _held.get({})
+    for path in [path for path, rows in held.items() if any(rows is done for done in checkpoints)]:
+        storage, parsed = hadoop_path(held.pop(path).sparkSession, path)
+        storage.delete(parsed, True)
+
+
+@contextmanager
+def releasing_checkpoints() -> Iterator[None]:
+    """Delete the checkpoints that this thread writes during a block, when the block ends. Also a decorator."""
+    outer = _held.set({})
+    try:
+        yield
+    finally:
+        try:
+            release(*_held.get().values())
+        finally:
+            _held.reset(outer)
+
+
+def materialised(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator of many steps run at once, and leave nothing on disk but a checkpoint of its result."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        outer = _held.get({})
+        with releasing_checkpoints(), setting(rows.sparkSession, _SHUFFLE_CLEANUP_SETTING, "true"):
+            result, held = operator(rows, *arguments, **options), _held.get()
+            if not any(result is written for written in held.values()):
+                result = checkpoint(result)
+            path = next(path for path, written in held.items() if written is result)
+            outer[path] = held.pop(path)
+            return result
+
+    return run
 
 
 @contextmanager
