@@ -17,14 +17,18 @@ from quayside.session import qualified
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def arrow_address(spark: SparkSession, path: str) -> str:
+    """The path as Arrow takes it. Arrow knows Hadoop's stores, but wants escapes and calls the s3a scheme s3."""
+    return quote(qualified(spark, path), safe=":/@").replace("s3a://", "s3://", 1)
+
+
 def write_documents(documents: DataFrame, folder: str) -> int:
     """Write each row's ``body`` as UTF-8 to ``<folder>/<name>``, and return the number of files.
 
     ``folder`` must be on shared storage, and names must be distinct. A file appears
     whole or not at all, and takes the place of an earlier one, so a repeated task does no harm.
     """
-    # Arrow knows the same stores as Hadoop, but wants an escaped address and calls the s3a scheme s3.
-    address = quote(qualified(documents.sparkSession, folder), safe=":/@").replace("s3a://", "s3://", 1)
+    address = arrow_address(documents.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = FileSystem.from_uri(address)
