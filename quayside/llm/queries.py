@@ -6,8 +6,14 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.llm.domains import train_domain_model
 from quayside.llm.jaccard import jaccard_classes
+from quayside.llm.mixing import Mixture, fit_mixture, mixing_plan
+from quayside.llm.neighbours import nearest_neighbours
 from quayside.llm.packing import Limits, pack_examples
+from quayside.llm.pages.extraction import bootstrap_extractor, extract_main_text
+from quayside.llm.quality import QualityModel, score_quality, train_quality_model
+from quayside.llm.range_join import embedding_classes
 from quayside.llm.secret_scan import RULES, find_secrets
 from quayside.llm.sharding import assign_shards
 from quayside.llm.tokens import token_pieces
@@ -15,6 +21,8 @@ from quayside.llm.warc import read_records, write_warc
 from quayside.operators.joins import lookup_join
 from quayside.session import checkpoint, shared_folder
 
+QUALITY_THRESHOLD = 0.3
+LANGUAGE_TARGETS = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
 SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -27,11 +35,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, bootstrap_extractor(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, at 75% of five-word shingles."""
     return jaccard_classes(read_table(spark, data_dir, "documents"))
 
 
+def vector_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and class at a cosine of 0.9."""
+    return embedding_classes(read_table(spark, data_dir, "embeddings"), min_cosine=0.9)
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets: counts and a digest of those in plain sight, and the spans of all."""
 
@@ -72,6 +92,24 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return sharded.select("doc_id", "size", "text_crc32", "law", "shard", "slot", grown, "position")
 
 
+def language_mixture(docs: DataFrame, labels: DataFrame) -> Mixture:
+    """Rates that give the languages their target shares at the corpus's own volume.
+
+    The classifier learns from the documents that ``labels`` covers, whose ``lang`` is taken as reviewed. All
+    documents are then judged by their texts, so one that mixes languages counts towards each.
+    """
+    reviewed = docs.select("doc_id", "lang").distinct().join(labels.select("doc_id").distinct(), "doc_id")
+    return fit_mixture(docs, train_domain_model(docs, reviewed, label="lang"), LANGUAGE_TARGETS)
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language posteriors, sampling rate and number of copies in the target mixture."""
+    docs = read_table(spark, data_dir, "documents")
+    plan = mixing_plan(docs, language_mixture(docs, read_table(spark, data_dir, "labels")))
+    shares = (F.zeroifnull(F.col("posteriors")[language]).alias(f"p_{language}") for language in LANGUAGE_TARGETS)
+    return plan.select("doc_id", "source", "tokens", *shares, "rate", "copies")
+
+
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document goes, with a checksum in place of its token ids."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
@@ -85,6 +123,30 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_plan(read_table(spark, data_dir, "documents"))
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings, among all, of each one whose id is divisible by 100."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def is_held_out() -> Column:
+    """The fifth of the documents whose labels are kept for evaluation."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """The quality classifier, fitted without the held-out labels."""
+    return train_quality_model(docs, labels.where(~is_held_out()))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score and verdict."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_quality(docs, quality_model(docs, read_table(spark, data_dir, "labels")))
+    verdict = (F.col("score") >= QUALITY_THRESHOLD).cast("int")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", verdict.alias("predicted"))
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages in the shared folder, read them back, and measure the payload that each record leads to."""
     folder = f"{shared_folder(spark)}/quayside_archives/{uuid4().hex}"

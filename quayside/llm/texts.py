@@ -47,14 +47,16 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def split_words(texts: pa.Array) -> Words:
     """The runs of characters between ASCII white space. Hashes ignore the case of A to Z."""
     data, bounds = text_bytes(pc.ascii_lower(texts))
-    inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = (data != 32) & ((data < 9) | (data > 13))
-    joined = inside[:-1] & inside[1:]
-    joined[bounds] = False
-    starts, ends = np.flatnonzero(inside[1:] & ~joined), np.flatnonzero(inside[:-1] & ~joined)
+    starts, ends = _word_ranges(data, bounds)
     return Words(starts, ends, _hash_ranges(data, starts, ends), np.diff(np.searchsorted(starts, bounds)))
 
 
+def count_words(texts: pa.Array) -> np.ndarray:
+    """The number of words in each text."""
+    data, bounds = text_bytes(texts)
+    return np.diff(np.searchsorted(_word_ranges(data, bounds)[0], bounds))
+
+
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct hashes of each text's runs of ``width`` words, and how many each text has.
 
@@ -76,6 +78,14 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[firsts], np.diff(np.searchsorted(firsts, bounds_of(counts)))
 
 
+def _word_ranges(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    inside = np.zeros(len(data) + 2, bool)
+    inside[1:-1] = (data != 32) & ((data < 9) | (data > 13))
+    joined = inside[:-1] & inside[1:]
+    joined[bounds] = False
+    return np.flatnonzero(inside[1:] & ~joined), np.flatnonzero(inside[:-1] & ~joined)
+
+
 def _hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash non-empty byte ranges, eight bytes at a step."""
     eights = np.ndarray(len(data), "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
