@@ -19,6 +19,10 @@ from quayside.llm.frames import numbered, unwrapped, wrapped
 from quayside.llm.tokens import ID_TYPE
 from quayside.session import checkpoint, release
 
+# The dot product is divided by this power of an example's size. At 0, large examples go first whatever their
+# direction; at 1, only direction counts, and the small examples that could fill the last gaps are used up early.
+_SIZE_DAMPING = 0.8
+
 
 class Limits(NamedTuple):
     """What one sequence may hold."""
@@ -66,7 +70,8 @@ def fill_sequences(lengths: np.ndarray, loss_tokens: np.ndarray, limits: Limits)
     shares = demands / capacity[:, None]
     waiting = (shares <= 1).all(axis=0)
     # Each limit counts by how scarce it is in this pool.
-    weighted = shares * (shares[:, waiting].sum(axis=1) / capacity)[:, None]
+    scarcity = shares[:, waiting].sum(axis=1) + 1e-9
+    weighted = shares * (scarcity / capacity)[:, None] / np.sqrt(scarcity @ shares**2) ** _SIZE_DAMPING
 
     sequences, offsets = np.full(len(lengths), -1), np.full(len(lengths), -1)
     sequence, room = -1, np.zeros(3)
