@@ -157,4 +157,4 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     payloads = responses.select(F.col("page_id").alias("refers_to"), "digest", *measures).distinct()
     revisits = records.where("record_type = 'revisit'").drop(*measures)
     resolved = responses.unionByName(lookup_join(revisits, payloads, ["refers_to", "digest"], "left"))
-    return resolved.select("page_id", *measures, "record_type", "refers_to", "url")
+    return resolved.select("page_id", *measures, "record_type", "refers_to")
