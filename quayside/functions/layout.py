@@ -1,13 +1,33 @@
-"""Partition columns for large tables that have no date in their key."""
+"""Partitionings in which each key lies in one partition, so that a load rewrites only the partitions it touches."""
 
-from pyspark.sql import Column
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def id_block(identifier: Column, ids_per_block: int = 50_000_000, max_blocks: int = 4096) -> Column:
-    """The block of neighbouring ids that an id falls in. Blocks wrap around, so their number is bounded.
+class Layout(NamedTuple):
+    """The partition ``column``, and the SQL ``expression`` that derives it from the column ``key``."""
+
+    column: str
+    key: str
+    expression: str
+
+    def applied(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the partition column."""
+        return rows.withColumn(self.column, F.expr(self.expression))
+
+
+def by_value(key: str) -> Layout:
+    """One partition per value of a key that has few, such as a date."""
+    return Layout(key, key, f"`{key}`")
+
+
+def by_id_block(key: str, ids_per_block: int = 10_000_000, max_blocks: int = 4096) -> Layout:
+    """Blocks of neighbouring ids, in which new and recently changed rows lie together. Blocks wrap around."""
+    return Layout(f"{key}_block", key, f"CAST(pmod(`{key}` DIV {ids_per_block:d}, {max_blocks:d}) AS INT)")
+
 
-    New and recently changed rows have neighbouring ids. In a table that is partitioned by block, with the
-    block among the merge keys, a load therefore rewrites few partitions.
-    """
-    return F.pmod(F.floor(identifier / ids_per_block), F.lit(max_blocks)).cast("int")
+def by_hash(key: str, blocks: int = 16) -> Layout:
+    """Blocks of equal size, for a key without any order. Choose about one block per gigabyte."""
+    return Layout(f"{key}_block", key, f"CAST(pmod(xxhash64(`{key}`), {blocks:d}) AS INT)")

@@ -9,8 +9,8 @@ from quayside.channels.queries import read_sessions
 from quayside.channels.summary import first_last_channels
 from quayside.channels.touches import touches
 from quayside.nps import by_channel, daily, noise, replica, risk, trends
-from quayside.operators.merge import latest_per_key
 from quayside.plans.summaries import build_summaries, check_report
+from quayside.plans.writes import merge_newest
 from quayside.sources.datasets import read_dataset
 from quayside.sources.tables import scan_table
 from quayside.workspace import Workspace
@@ -53,7 +53,7 @@ def nps_table_replicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's copy of the survey after the source has been replicated into it."""
     target = Workspace.create(spark).copy_of(read_responses(spark, data_dir), "nps")
     replica.replicate_survey(read_dataset(spark, data_dir, "nps_source"), target)
-    return scan_table(spark, target)
+    return scan_table(spark, target).drop(replica.REPLICA_LAYOUT.column)
 
 
 def replace_loaded_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +67,8 @@ def replace_loaded_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def nps_changed_days_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary after a replication, refreshed only on the days marked as ``touched``."""
     workspace, source = Workspace.create(spark), read_dataset(spark, data_dir, "nps_source")
-    newest = (replica.ANSWER_KEY, replica.VERSION, replica.VERSION_TIES)
-    answers = workspace.copy_of(latest_per_key(read_responses(spark, data_dir), *newest), "nps")
+    answers, newest = workspace.table("nps"), (replica.ANSWER_KEY, replica.VERSION, replica.VERSION_TIES)
+    merge_newest(read_responses(spark, data_dir), answers, *newest, replica.REPLICA_LAYOUT)
     summary = workspace.copy_of(daily.daily_nps(daily.dated(spark.table(answers))), "nps_summary")
     days = replica.merge_and_refresh(source, answers, summary)
     marked = spark.table(summary).join(days.withColumn("touched", F.lit(True)), "summary_date", "left")

@@ -12,6 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.session import releasing_checkpoints
 from quayside.sources.tables import create_table, literal_rows, scan_table
 
 log = logging.getLogger(__name__)
@@ -72,6 +73,7 @@ def run_status(spark: SparkSession, run_date: date, log_table: str) -> DataFrame
     )
 
 
+@releasing_checkpoints()
 def _error_of(name: str, job: Job) -> str | None:
     try:
         job()

@@ -2,8 +2,8 @@
 
 Parquet tables have no transactions, and overwriting one in place destroys it if the write fails. New rows
 therefore go to a stage first, and the target changes only when they are complete. The helper tables of a
-target ``t`` are ``t__stage_<id>``, ``t__backup`` and ``t__pending``. Their names tell :func:`recover` how
-far a stopped run got. A target must have one writer at a time.
+target ``t`` are ``t__stage_<id>``, ``t__backup``, ``t__pending`` and ``t__arriving``. Their names tell
+:func:`recover` how far a stopped run got. A target must have one writer at a time.
 """
 
 import json
@@ -16,11 +16,12 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.session import hadoop_path
 from quayside.sources import tables
 
 log = logging.getLogger(__name__)
 
-STAGE, BACKUP, PENDING = "__stage_", "__backup", "__pending"
+STAGE, BACKUP, PENDING, ARRIVING = "__stage_", "__backup", "__pending", "__arriving"
 _WORK_FOLDER = "mapreduce.job.application.attempt.id"
 _EMPTIED = "quayside.emptied_partitions"
 
@@ -54,22 +55,17 @@ def staged_like_target(rows: DataFrame, target: str) -> Iterator[str]:
         yield stage
 
 
-@contextmanager
-def scratch_table(rows: DataFrame, name: str) -> Iterator[DataFrame]:
-    """``rows``, written once for the length of a block. Unlike a checkpoint, this leaves nothing behind."""
-    recover(rows.sparkSession, name)
-    with staged(rows, name) as stage:
-        yield rows.sparkSession.table(stage)
-
-
 def swap_table(spark: SparkSession, stage: str, target: str) -> None:
     """Rename ``stage`` to ``target``, which need not exist. On an error the old target is put back.
 
-    Readers can miss the table for the moment between the two renames.
+    Readers can miss the table for the moment between the two renames. An external table is refused, because
+    the new one would lie elsewhere, and whoever reads the old location would never see a change again.
     """
     if not spark.catalog.tableExists(target):
         tables.rename_table(spark, stage, target)
         return
+    if tables.describe(spark, target).is_external:
+        raise ValueError(f"{target} is external and cannot be replaced as a whole: give its database the location")
     tables.rename_table(spark, target, target + BACKUP)
     try:
         tables.rename_table(spark, stage, target)
@@ -87,11 +83,20 @@ def swap_partitions(spark: SparkSession, stage: str, target: str, clear: Collect
         [column] = tables.partition_columns(spark, target)
         filled = partition_values(spark.table(stage), column)
         emptied = json.dumps([str(value) for value in clear if value not in filled])
-        spark.sql(f"ALTER TABLE {stage} SET TBLPROPERTIES ('{_EMPTIED}' = {{emptied}})", emptied=emptied)
+        tables.set_properties(spark, stage, {_EMPTIED: emptied})
     tables.rename_table(spark, stage, target + PENDING)
     _apply_pending(spark, target)
 
 
+def add_files(spark: SparkSession, stage: str, target: str) -> None:
+    """Move the files of ``stage``, which is shaped like the target, into the target. No old file is touched.
+
+    The stage is first marked as arriving: after a stop, :func:`recover` moves the rest.
+    """
+    tables.rename_table(spark, stage, target + ARRIVING)
+    _move_arrivals(spark, target)
+
+
 def partition_values(rows: DataFrame, column: str) -> list[object]:
     """The distinct values of a partition column: as many as the catalog has to list anyway."""
     return [row[0] for row in rows.select(column).distinct().collect()]
@@ -120,6 +125,8 @@ def recover(spark: SparkSession, target: str) -> None:
             _settle_backup(spark, target)
         elif table == target + PENDING:
             _apply_pending(spark, target)
+        elif table == target + ARRIVING:
+            _move_arrivals(spark, target)
         elif re.fullmatch(rf"{STAGE}[0-9a-f]{{8}}", table.removeprefix(target)):
             tables.drop_table(spark, table)
         else:
@@ -132,9 +139,8 @@ def _restore_moved_folder(spark: SparkSession, target: str) -> None:
 
     It then never recorded the rename, and the target would read as empty.
     """
-    context, location = spark.sparkContext, tables.table_folder(spark, target)
-    folder, moved = (context._jvm.org.apache.hadoop.fs.Path(path) for path in (location, location + BACKUP))
-    storage = folder.getFileSystem(context._jsc.hadoopConfiguration())
+    location = tables.table_folder(spark, target)
+    (storage, folder), (_, moved) = hadoop_path(spark, location), hadoop_path(spark, location + BACKUP)
     if storage.exists(moved) and not storage.exists(folder) and not spark.catalog.tableExists(target + BACKUP):
         if not storage.rename(moved, folder):
             raise OSError(f"Could not move the files of {target} back from {location}{BACKUP}")
@@ -148,6 +154,26 @@ def _settle_backup(spark: SparkSession, target: str) -> None:
         tables.rename_table(spark, target + BACKUP, target)
 
 
+def _move_arrivals(spark: SparkSession, target: str) -> None:
+    described = tables.describe(spark, target)
+    storage, root = hadoop_path(spark, described.folder)
+
+    def move(source, destination) -> None:
+        storage.mkdirs(destination)
+        for entry in storage.listStatus(source):
+            name = entry.getPath().getName()
+            if entry.isDirectory() and "=" in name:
+                move(entry.getPath(), destination.suffix(f"/{name}"))
+            elif name.startswith("part-") and not storage.rename(entry.getPath(), destination.suffix(f"/{name}")):
+                raise OSError(f"Could not move {name} into {target}")
+
+    move(hadoop_path(spark, tables.table_folder(spark, target + ARRIVING))[1], root)
+    if described.partition_columns:
+        spark.sql(f"MSCK REPAIR TABLE {target} ADD PARTITIONS")
+    tables.drop_table(spark, target + ARRIVING)
+    spark.catalog.refreshTable(target)
+
+
 def _apply_pending(spark: SparkSession, target: str) -> None:
     pending = target + PENDING
     # A session of its own keeps the overwrite mode from reaching, or being reset by, other work.
@@ -159,8 +185,7 @@ def _apply_pending(spark: SparkSession, target: str) -> None:
     writer.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     tables.insert_rows(writer.table(pending), target, overwrite=True)
 
-    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {pending}").collect())
-    for value in json.loads(properties.get(_EMPTIED, "[]")):
+    for value in json.loads(tables.describe(spark, pending).properties.get(_EMPTIED, "[]")):
         [column] = tables.partition_columns(spark, target)
         spark.sql(f"ALTER TABLE {target} DROP IF EXISTS PARTITION (`{column}` = {{value}})", value=value)
     tables.drop_table(spark, pending)

@@ -2,14 +2,22 @@
 
 Every mode first recovers from a stopped run, creates the target if it is missing, and leaves the target
 as it was if computing or writing the new rows fails.
+
+A keyed write can be given a :class:`~quayside.functions.layout.Layout`. The target is rewritten in it once and
+remembers it. From then on every write derives the partition column by itself, and keyed writes read and
+rewrite only the partitions that they touch.
 """
 
+import json
 from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.types import DateType, IntegralType, StringType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, StringType, StructType
 
+from quayside.functions.layout import Layout
 from quayside.operators import merge
 from quayside.plans import staging
 from quayside.plans.checks import require_non_empty
@@ -17,6 +25,9 @@ from quayside.sources import tables
 
 _PLAIN_TYPES = (DateType, IntegralType, StringType)
 
+# Table properties: the layout, and the keys by which all rows have been merged, if nothing was added since.
+_LAYOUT, _MERGED_BY = "quayside.layout", "quayside.merged_by"
+
 Gate = Callable[[DataFrame], None]
 """Inspects the staged rows, and raises to keep them from being published."""
 
@@ -36,6 +47,19 @@ def open_target(rows: DataFrame, target: str, partition_by: str | None = None) -
     return tables.scan_table(spark, target)
 
 
+def own_schema(rows: DataFrame, target: str) -> StructType:
+    """Open the target, and return the columns that a write supplies: all but one that its layout derives."""
+    opened = _Target.open(rows, target)
+    derived = [opened.layout.column] if opened.layout and opened.layout.column != opened.layout.key else []
+    return opened.rows.drop(*derived).schema
+
+
+def touched_rows(rows: DataFrame, target: str, keys: Sequence[str]) -> DataFrame:
+    """Open the target, and read the partitions in which the keys of ``rows`` would lie."""
+    opened = _Target.open(rows, target)
+    return opened.touched_by(opened.laid_out(rows), keys)
+
+
 def replace_table(rows: DataFrame, target: str, gate: Gate = require_non_empty) -> None:
     """Replace the target, schema included. By default an empty result is refused."""
     spark = rows.sparkSession
@@ -65,8 +89,8 @@ def rejects_table(target: str) -> str:
 
 def full_refresh(rows: DataFrame, target: str) -> None:
     """Replace all rows, by position, and keep the target's schema and layout. No rows empty the target."""
-    open_target(rows, target)
-    _rewrite_table(rows, target)
+    opened = _Target.open(rows, target)
+    opened.rewrite(opened.laid_out(rows))
 
 
 def replace_partitions(rows: DataFrame, target: str, partition_by: str, clear: Collection[object] = ()) -> None:
@@ -74,33 +98,54 @@ def replace_partitions(rows: DataFrame, target: str, partition_by: str, clear: C
 
     Partitions listed in ``clear`` are replaced even if ``rows`` has nothing for them.
     """
-    current = open_target(rows, target, partition_by)
-    if tables.partition_columns(rows.sparkSession, target) != [partition_by]:
+    opened = _Target.open(rows, target, partition_by=partition_by)
+    if opened.described.partition_columns != [partition_by]:
         raise ValueError(f"{target} is not partitioned by {partition_by}")
-    _rewrite_partitions(rows.select(*current.columns), target, clear)
+    opened.allow_repeats()
+    opened.rewrite_partitions(opened.laid_out(rows).select(*opened.rows.columns), clear)
 
 
-def append_with_defaults(rows: DataFrame, target: str, defaults: Mapping[str, Column]) -> None:
-    """Append by column name. An omitted column takes its value from ``defaults``, else from the table."""
-    rows = rows.withColumns({name: value for name, value in defaults.items() if name not in rows.columns})
-    open_target(rows, target)
-    rows.sparkSession.sql(f"INSERT INTO {target} BY NAME SELECT * FROM {{rows}}", rows=rows)
-
+def append_with_defaults(
+    rows: DataFrame, target: str, defaults: Mapping[str, Column], layout: Layout | None = None
+) -> None:
+    """Append by column name. An omitted column takes its value from ``defaults``, else from the table.
 
-def upsert(rows: DataFrame, target: str, keys: Sequence[str], null_safe: bool = False, gate: Gate = no_gate) -> None:
+    The rows are staged first, so a failed append adds none, whatever the output committer. ``layout`` is that
+    of a new target.
+    """
+    rows = rows.withColumns({name: value for name, value in defaults.items() if name not in rows.columns})
+    if layout:
+        _Target.open(rows, target, layout)
+    _Target.open(rows, target).append(rows)
+
+
+def upsert(
+    rows: DataFrame,
+    target: str,
+    keys: Sequence[str],
+    null_safe: bool = False,
+    gate: Gate = no_gate,
+    layout: Layout | None = None,
+) -> None:
     """Stage ``rows`` by position, pass them through ``gate``, and replace the target rows of equal key.
 
     The stage is written before it is checked, so the checked rows are the published rows.
     """
-    current = open_target(rows, target)
-    if not current.inputFiles():
-        _rewrite_table(rows, target, gate)
+    opened = _Target.open(rows, target, layout)
+    rows = opened.laid_out(rows)
+    if not opened.rows.inputFiles():
+        opened.rewrite(rows, gate)
         return
-    with staging.staged_like_target(rows, target) as stage:
+    create = partial(tables.create_table, rows.sparkSession, schema=opened.rows.schema)
+    with staging.staged(tables.in_table_order(rows, target), target, create) as stage:
         incoming = rows.sparkSession.table(stage)
         gate(incoming)
-        combine = partial(merge.upsert_by_key, keys=keys, null_safe=null_safe)
-        _merge(current, incoming, target, _key_partition(current, target, keys), combine)
+        upserted = merge.upsert_by_key(opened.touched_by(incoming, keys), incoming, keys, null_safe)
+        if opened.key_partition(keys):
+            opened.allow_repeats()
+            opened.rewrite_partitions(upserted)
+        else:
+            opened.rewrite(upserted)
 
 
 def replace_keys(rows: DataFrame, target: str, replaced: DataFrame) -> None:
@@ -109,60 +154,122 @@ def replace_keys(rows: DataFrame, target: str, replaced: DataFrame) -> None:
     Unlike an upsert, this also removes a key for which there are no new rows. If there is nothing to
     delete, as when all files of a load are new, the rows are appended and no old file is rewritten.
     """
-    current = open_target(rows, target)
-    if not current.inputFiles() or merge.keep_matching(current, replaced, replaced.columns).isEmpty():
-        tables.insert_rows(rows.select(*current.columns), target)
+    opened = _Target.open(rows, target)
+    if not opened.rows.inputFiles() or merge.keep_matching(opened.rows, replaced, replaced.columns).isEmpty():
+        opened.append(rows.select(*(name for name in opened.rows.columns if name in rows.columns)))
     else:
-        _rewrite_table(merge.delete_matching(current, replaced, replaced.columns).unionByName(rows), target)
+        kept = merge.delete_matching(opened.rows, replaced, replaced.columns)
+        opened.rewrite(kept.unionByName(opened.laid_out(rows)))
 
 
 def merge_newest(
-    rows: DataFrame, target: str, keys: Sequence[str], order_by: str, ties: Sequence[str] | None = None
+    rows: DataFrame,
+    target: str,
+    keys: Sequence[str],
+    order_by: str,
+    ties: Sequence[str] | None = None,
+    layout: Layout | None = None,
 ) -> None:
     """Merge ``rows`` into the target by :func:`quayside.operators.merge.merge_latest`."""
-    merge_into(rows, target, keys, lambda old, new: merge.merge_latest(old, new, keys, order_by, ties))
+    merge_into(rows, target, keys, lambda old, new: merge.merge_latest(old, new, keys, order_by, ties), layout)
 
 
 def merge_into(
-    rows: DataFrame, target: str, keys: Sequence[str], combine: Combine, partition_by: str | None = None
+    rows: DataFrame, target: str, keys: Sequence[str], combine: Combine, layout: Layout | None = None
 ) -> None:
-    """Publish ``combine(current rows, rows)``, where ``combine`` treats each key on its own.
+    """Publish ``combine(current rows, rows)``, where ``combine`` reduces each key's rows on their own.
 
-    If the target is partitioned by one of the keys, a date, integer or text, only the partitions that ``rows``
-    touches are read and rewritten; otherwise the whole table is. ``partition_by`` is the layout of a new target.
+    The result does not depend on the layout. The first merge reads the whole target, so that its old repeats
+    collapse, and so does the first after another write mode has added rows. Later merges into a target that is
+    partitioned by a key read and rewrite only the partitions that ``rows`` touches.
     """
-    current = open_target(rows, target, partition_by)
-    if column := _key_partition(current, target, keys):
-        # The rows are read twice, and must not touch other partitions the second time.
-        with staging.staged(rows, target) as stage:
-            _merge(current, rows.sparkSession.table(stage), target, column, combine)
-    else:
-        _merge(current, rows, target, None, combine)
+    opened, merged_by = _Target.open(rows, target, layout), json.dumps(sorted(keys))
+    rows = opened.laid_out(rows)
 
+    def combined(old: DataFrame, new: DataFrame) -> DataFrame:
+        return opened.laid_out(combine(old, new)).select(*opened.rows.columns)
 
-def _key_partition(current: DataFrame, target: str, keys: Sequence[str]) -> str | None:
-    """The target's partition column, if every key lies in one partition that can be picked by its value."""
-    match tables.partition_columns(current.sparkSession, target):
-        case [column] if column in keys and isinstance(current.schema[column].dataType, _PLAIN_TYPES):
-            return column
-    return None
-
-
-def _merge(current: DataFrame, incoming: DataFrame, target: str, partition: str | None, combine: Combine) -> None:
-    if partition:
-        touched = staging.in_partitions(current, partition, staging.partition_values(incoming, partition))
-        _rewrite_partitions(combine(touched, incoming).select(*current.columns), target)
-    else:
-        _rewrite_table(combine(current, incoming).select(*current.columns), target)
-
-
-def _rewrite_table(rows: DataFrame, target: str, gate: Gate = no_gate) -> None:
-    spark = rows.sparkSession
-    with staging.staged(rows, target, lambda name: tables.create_table_like(spark, name, target)) as stage:
-        gate(spark.table(stage))
-        staging.swap_table(spark, stage, target)
-
-
-def _rewrite_partitions(rows: DataFrame, target: str, clear: Collection[object] = ()) -> None:
-    with staging.staged_like_target(rows, target) as stage:
-        staging.swap_partitions(rows.sparkSession, stage, target, clear)
+    if not opened.key_partition(keys) or opened.described.properties.get(_MERGED_BY) != merged_by:
+        opened.rewrite(combined(opened.rows, rows), merged_by=merged_by)
+        return
+    # The rows are read twice, and must not touch other partitions the second time.
+    with staging.staged(rows, target) as stage:
+        incoming = rows.sparkSession.table(stage)
+        opened.rewrite_partitions(combined(opened.touched_by(incoming, keys), incoming))
+
+
+class _Target(NamedTuple):
+    """An opened target: its ``rows`` in the ``layout`` that it has, or that its next rewrite will give it."""
+
+    name: str
+    rows: DataFrame
+    described: tables.Description
+    layout: Layout | None
+
+    @classmethod
+    def open(
+        cls, rows: DataFrame, name: str, layout: Layout | None = None, partition_by: str | None = None
+    ) -> "_Target":
+        spark = rows.sparkSession
+        current = open_target(layout.applied(rows) if layout else rows, name, layout.column if layout else partition_by)
+        described = tables.describe(spark, name)
+        if layout and described.partition_columns == [layout.column] and _LAYOUT not in described.properties:
+            if not current.inputFiles():
+                described.properties[_LAYOUT] = json.dumps(layout)
+                tables.set_properties(spark, name, {_LAYOUT: json.dumps(layout)})
+        if not layout and _LAYOUT in described.properties:
+            layout = Layout(*json.loads(described.properties[_LAYOUT]))
+        opened = cls(name, current, described, layout)
+        return opened._replace(rows=layout.applied(current)) if opened.awaits_layout() else opened
+
+    def awaits_layout(self) -> bool:
+        return self.layout is not None and self.described.properties.get(_LAYOUT) != json.dumps(self.layout)
+
+    def laid_out(self, rows: DataFrame) -> DataFrame:
+        return self.layout.applied(rows) if self.layout else rows
+
+    def key_partition(self, keys: Sequence[str]) -> str | None:
+        """The partition column, if every key lies in one partition that can be picked by its value."""
+        match self.described.partition_columns:
+            case [column] if not self.awaits_layout() and isinstance(self.rows.schema[column].dataType, _PLAIN_TYPES):
+                return column if (self.layout.key if self.layout else column) in keys else None
+        return None
+
+    def touched_by(self, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+        if column := self.key_partition(keys):
+            return staging.in_partitions(self.rows, column, staging.partition_values(incoming, column))
+        return self.rows
+
+    def allow_repeats(self) -> None:
+        if self.described.properties.get(_MERGED_BY):
+            tables.set_properties(self.rows.sparkSession, self.name, {_MERGED_BY: ""})
+
+    def append(self, rows: DataFrame) -> None:
+        spark, rows = rows.sparkSession, self.laid_out(rows)
+        if unknown := rows.drop(*self.rows.columns).columns:
+            raise ValueError(f"{self.name} has no columns {unknown}")
+        omitted = self.rows.drop(*rows.columns).schema
+        defaults = {field.name: F.expr(field.metadata.get("CURRENT_DEFAULT", "NULL")) for field in omitted}
+        create = partial(tables.create_table_like, spark, model=self.name)
+        with staging.staged(rows.withColumns(defaults).select(*self.rows.columns), self.name, create) as stage:
+            self.allow_repeats()
+            staging.add_files(spark, stage, self.name)
+
+    def rewrite(self, rows: DataFrame, gate: Gate = no_gate, merged_by: str = "") -> None:
+        spark = rows.sparkSession
+        properties = {_LAYOUT: self.layout and json.dumps(self.layout), _MERGED_BY: merged_by}
+
+        def create(stage: str) -> None:
+            if self.awaits_layout():
+                tables.create_table(spark, stage, self.rows.schema, self.layout.column)
+            else:
+                tables.create_table_like(spark, stage, self.name)
+            tables.set_properties(spark, stage, {name: value for name, value in properties.items() if value})
+
+        with staging.staged(rows, self.name, create) as stage:
+            gate(spark.table(stage))
+            staging.swap_table(spark, stage, self.name)
+
+    def rewrite_partitions(self, rows: DataFrame, clear: Collection[object] = ()) -> None:
+        with staging.staged_like_target(rows, self.name) as stage:
+            staging.swap_partitions(rows.sparkSession, stage, self.name, clear)

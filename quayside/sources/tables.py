@@ -2,15 +2,25 @@
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructField, StructType, VarcharType
 
 _PLAIN_NAME = re.compile(r"\w+(\.\w+){0,2}", re.ASCII)
 
 
+class Description(NamedTuple):
+    """What the catalog knows about a table, besides its columns."""
+
+    folder: str | None
+    is_external: bool
+    partition_columns: list[str]
+    properties: dict[str, str]
+
+
 def checked_name(table: str) -> str:
     """Return ``table`` if it is safe to put into a statement."""
     if not _PLAIN_NAME.fullmatch(table):
@@ -61,21 +71,41 @@ def tables_starting_with(spark: SparkSession, prefix: str) -> list[str]:
     return [prefix + name[len(start) :] for name in names if name.lower().startswith(start.lower())]
 
 
+def describe(spark: SparkSession, table: str) -> Description:
+    [[entry]] = spark.sql(f"DESCRIBE TABLE EXTENDED {checked_name(table)} AS JSON").collect()
+    facts = json.loads(entry)
+    layout, properties = facts.get("partition_columns", []), facts.get("table_properties", {})
+    return Description(facts.get("location"), facts.get("type") == "EXTERNAL", layout, properties)
+
+
+def declared_schema(spark: SparkSession, table: str) -> StructType:
+    """The table's columns with the bounds of its texts, which a DataFrame's schema leaves out."""
+    types = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE {checked_name(table)}").collect()}
+
+    def declared(field: StructField) -> DataType:
+        bounded = re.fullmatch(r"(?:var)?char\((\d+)\)", types[field.name])
+        return VarcharType(int(bounded[1])) if bounded else field.dataType
+
+    return StructType([StructField(field.name, declared(field)) for field in spark.table(table).schema])
+
+
 def table_folder(spark: SparkSession, table: str) -> str:
     """Address of the folder that holds a table's files."""
-    description = spark.sql(f"DESCRIBE TABLE EXTENDED {checked_name(table)} AS JSON").first()[0]
-    return json.loads(description)["location"]
+    return describe(spark, table).folder
 
 
 def partition_columns(spark: SparkSession, table: str) -> list[str]:
-    lines = [row.col_name for row in spark.sql(f"DESCRIBE TABLE {checked_name(table)}").collect()]
-    return lines[lines.index("# col_name") + 1 :] if "# Partition Information" in lines else []
+    return describe(spark, table).partition_columns
+
+
+def set_properties(spark: SparkSession, table: str, properties: Mapping[str, str]) -> None:
+    for name, value in properties.items():
+        spark.sql(f"ALTER TABLE {checked_name(table)} SET TBLPROPERTIES ({{name}} = {{value}})", name=name, value=value)
 
 
 def in_table_order(rows: DataFrame, table: str) -> DataFrame:
     """Move the columns that ``table`` is partitioned by to the end, where Spark has moved them in the table."""
-    layout = [name for name in partition_columns(rows.sparkSession, table) if name in rows.columns]
-    return rows.select(*rows.drop(*layout).columns, *layout) if layout else rows
+    return _last(rows, partition_columns(rows.sparkSession, table))
 
 
 def insert_rows(rows: DataFrame, table: str, overwrite: bool = False) -> None:
@@ -86,7 +116,7 @@ def insert_rows(rows: DataFrame, table: str, overwrite: bool = False) -> None:
     """
     spark = rows.sparkSession
     if layout := partition_columns(spark, table):
-        rows = in_table_order(rows, table).toDF(*spark.table(table).columns).hint("rebalance", *layout)
+        rows = _last(rows, layout).toDF(*spark.table(table).columns).hint("rebalance", *layout)
     rows.write.insertInto(table, overwrite)
 
 
@@ -99,3 +129,8 @@ def literal_rows(spark: SparkSession, rows: Sequence[Sequence[object]], schema:
     ]
     table = F.array(*records).cast(f"array<{fields.simpleString()}>")
     return spark.range(1, numPartitions=1).select(F.inline(table))
+
+
+def _last(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    present = [name for name in names if name in rows.columns]
+    return rows.select(*rows.drop(*present).columns, *present) if present else rows

@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from quayside.functions.layout import by_id_block
 from quayside.nps import replica
 from quayside.nps.daily import daily_nps, publish_daily_nps
 from quayside.sources.datasets import SURVEY_SCHEMA
@@ -49,3 +50,12 @@ def test_a_restart_does_not_read_the_source_again(spark, workspace, target, monk
         replica.replicate_and_summarise(source, *rest)
     assert replica.replicate_and_summarise(failing(source), *rest) == []
     assert scan_table(spark, target).count() == 12
+
+
+def test_one_changed_answer_rewrites_one_block_and_one_day(spark, workspace, target):
+    copy, layout = workspace.table("replica"), by_id_block("id", 10)
+    replica.merge_and_refresh(answers(spark, *[(n, n + 1, 10) for n in range(30)]), copy, target, layout)
+    before = set(scan_table(spark, copy).inputFiles())
+    days = replica.merge_and_refresh(answers(spark, (15, 16, 0)), copy, target, layout)
+    assert (len(before), len(before - set(scan_table(spark, copy).inputFiles()))) == (3, 1)
+    assert bag(days) == bag(scan_table(spark, target).where("nps < 1").select("summary_date")) == bag([(date(2024, 1, 16),)])

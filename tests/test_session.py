@@ -4,7 +4,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from quayside.session import checkpoint, shared_folder
+from quayside.session import checkpoint, materialised, release, releasing_checkpoints, shared_folder
 from tests.support import local_path
 
 
@@ -21,3 +21,18 @@ def test_a_cluster_gets_no_machine_local_folder(master):
     spark.sparkContext.master = master
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(spark)
+
+
+def test_checkpoints_last_as_long_as_their_block(spark):
+    folders = []
+
+    def written(rows):
+        folders.append(local_path((stored := checkpoint(rows)).inputFiles()[0]).parent)
+        return stored
+
+    outside = written(spark.range(1))
+    with releasing_checkpoints():
+        result = materialised(lambda rows: written(written(rows)))(outside)
+        release(outside)
+        assert [folder.exists() for folder in folders] == [True, False, True] and result.count() == 1
+    assert [folder.exists() for folder in folders] == [True, False, False]

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
+from quayside.functions.layout import by_hash, by_id_block, by_value
 from quayside.plans import staging, writes
 from quayside.plans.checks import CheckFailed
 from quayside.sources import tables
@@ -233,3 +234,62 @@ def test_replacing_partitions_needs_that_layout(filled, new):
 def test_table_names_cannot_carry_sql(new):
     with pytest.raises(ValueError, match="plain table name"):
         writes.full_refresh(new, "t; DROP TABLE other")
+
+
+@pytest.mark.parametrize("layout", [None, by_value("key"), by_id_block("key", 2), by_hash("key")], ids=str)
+def test_old_and_appended_repeats_collapse_in_every_layout(spark, filled, new, layout):
+    expected = bag([OLD[0], OLD[3], *NEW])
+    writes.merge_newest(new, filled, ["key"], "value", layout=layout)
+    assert bag(scan_table(spark, filled).select("key", "value")) == expected
+    writes.append_with_defaults(literal_rows(spark, OLD[:1], SCHEMA), filled, {})
+    assert scan_table(spark, filled).count() == 5
+    writes.merge_newest(new, filled, ["key"], "value")
+    assert bag(scan_table(spark, filled).select("key", "value")) == expected
+
+
+def test_repeats_collapse_in_untouched_partitions_of_a_table_made_elsewhere(spark, workspace, new):
+    target = workspace.copy_of(literal_rows(spark, OLD, SCHEMA), "target", partition_by="key")
+    writes.merge_newest(new, target, ["key"], "value")
+    assert values(spark, target) == ["a", "c", "x", "y"]
+
+
+@pytest.mark.parametrize(
+    "write", [writes.upsert, lambda rows, target, keys, **layout: writes.merge_newest(rows, target, keys, "value", **layout)]
+)
+def test_a_table_keeps_its_layout_and_one_row_rewrites_one_file(spark, filled, new, write):
+    write(new, filled, ["key"], layout=by_id_block("key", 2))
+    before = set(scan_table(spark, filled).inputFiles())
+    write(literal_rows(spark, [(3, "z")], SCHEMA), filled, ["key"])
+    [replaced] = before - set(scan_table(spark, filled).inputFiles())
+    assert len(before) == 3 and "key_block=1" in replaced
+    assert values(spark, filled)[-3:] == ["c", "x", "z"]
+
+    writes.full_refresh(new, filled)
+    assert bag(scan_table(spark, filled)) == bag([(2, "x", 1), (3, "y", 1)])
+
+
+@pytest.mark.parametrize(
+    "append", [MODES["append"][0], lambda rows, target: writes.replace_keys(rows, target, rows.select("key").limit(0))]
+)
+def test_a_failed_append_adds_nothing_where_tasks_commit_by_themselves(spark, filled, append):
+    session = spark.newSession()
+    session.conf.set("mapreduce.fileoutputcommitter.algorithm.version", 2)
+    with pytest.raises(SparkRuntimeException):
+        append(failing(session.range(32, numPartitions=32).selectExpr("int(id) AS key", "'new' AS value")), filled)
+    assert bag(scan_table(spark, filled)) == bag(OLD)
+
+
+def test_an_append_stopped_while_its_files_move_is_finished_once(spark, workspace, filled, new):
+    with pytest.raises(Stopped), stop_at(2):
+        writes.append_with_defaults(new, filled, {})
+    staging.recover(spark, filled)
+    assert bag(scan_table(spark, filled)) == bag(OLD + NEW)
+    assert table_names(spark, workspace) == ["target"]
+
+
+def test_an_external_table_is_appended_to_but_never_moved(spark, workspace, target, new):
+    new.write.saveAsTable(target, path=workspace.path("outside"))
+    with pytest.raises(ValueError, match="external"):
+        writes.upsert(new, target, ["key"])
+    writes.append_with_defaults(new, target, {})
+    assert bag(spark.read.parquet(workspace.path("outside"))) == bag(scan_table(spark, target)) == bag(NEW * 2)
