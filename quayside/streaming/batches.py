@@ -5,6 +5,7 @@ itself, overwrites that batch's own partition, or is skipped when the table alre
 from the start of a checkpoint, so a job's tables and its checkpoint belong together.
 """
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -13,13 +14,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from quayside.functions.layout import Layout
 from quayside.operators.merge import latest_per_key
 from quayside.plans.staging import in_partitions, partition_values, recover
-from quayside.plans.writes import merge_into, open_target, replace_partitions
+from quayside.plans.writes import append_with_defaults, merge_into, open_target, replace_partitions
+from quayside.session import releasing_checkpoints
 from quayside.sources.tables import scan_table
 
 BATCH_ID = "batch_id"
 
+# So many partitions of batches, or small files of a ledger's block, are folded into one.
+FOLD_EVERY = 64
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -37,7 +43,7 @@ class Schedule:
         """Start calling ``process`` with each micro-batch of ``stream`` and its id."""
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
         writer = writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
-        return writer.foreachBatch(process).start()
+        return writer.foreachBatch(releasing_checkpoints()(process)).start()
 
 
 def read_landing(
@@ -49,7 +55,10 @@ def read_landing(
 
 
 def append_batch(rows: DataFrame, table: str, batch_id: int) -> DataFrame:
-    """Store ``rows`` as the batch's partition of ``table``, in place of an earlier attempt's, and return them."""
+    """Store ``rows`` as the batch's partition of ``table``, in place of an earlier attempt's, and return them.
+
+    Earlier batches are folded together in tiers, so partitions grow with the logarithm of the batches.
+    """
     spark = rows.sparkSession
     _open_batches(rows, table)
     stored = [int(row.partition.rpartition("=")[2]) for row in spark.sql(f"SHOW PARTITIONS {table}").collect()]
@@ -60,6 +69,10 @@ def append_batch(rows: DataFrame, table: str, batch_id: int) -> DataFrame:
     if batch_id in stored:
         spark.sql(f"TRUNCATE TABLE {table} {partition}")
     spark.sql(f"INSERT INTO {table} {partition} SELECT * FROM {{rows}}", rows=rows)
+    tier = 1
+    while batch_id and batch_id % (tier * FOLD_EVERY) == 0:
+        tier *= FOLD_EVERY
+    _fold(spark, table, [earlier for earlier in stored if batch_id - tier <= earlier < batch_id])
     return spark.table(table).where(F.col(BATCH_ID) == batch_id).drop(BATCH_ID)
 
 
@@ -68,18 +81,31 @@ def earlier_batches(rows: DataFrame, table: str, batch_id: int) -> DataFrame:
     return _open_batches(rows, table).where(F.col(BATCH_ID) < batch_id).drop(BATCH_ID)
 
 
-def compact_batches(spark: SparkSession, table: str, order_by: str) -> None:
-    """Fold the partitions of all batches but the last into one, so that they do not pile up for ever.
+def compact_batches(spark: SparkSession, table: str, order_by: str | None = None) -> None:
+    """Fold the partitions of all batches but the last into one, sorted by ``order_by``.
 
-    Run it while the stream is stopped. The last batch stays apart, because it may be delivered again. Rows
-    are laid out by ``order_by``, which should be ``day`` for a table of :func:`append_unseen`.
+    Run it while the stream is stopped. The last batch stays apart, because it may be delivered again.
     """
     recover(spark, table)
-    rows = scan_table(spark, table)
-    settled = sorted(partition_values(rows, BATCH_ID))[:-1]
-    if len(settled) > 1:
-        folded = with_batch_id(rows.where(F.col(BATCH_ID) <= settled[-1]), settled[-1])
-        replace_partitions(folded.orderBy(order_by), table, BATCH_ID, clear=settled)
+    _fold(spark, table, sorted(partition_values(scan_table(spark, table), BATCH_ID))[:-1], order_by)
+
+
+def ledger_blocks(rows: DataFrame, ledger: str, layout: Layout) -> DataFrame:
+    """The blocks of a ledger in which ``rows`` would lie. Each of their rows names the batch that brought it."""
+    rows = layout.applied(with_batch_id(rows, None))
+    stored = open_target(rows, ledger, layout.column)
+    return in_partitions(stored, layout.column, partition_values(rows, layout.column))
+
+
+def extend_ledger(rows: DataFrame, ledger: str, layout: Layout, batch_id: int) -> None:
+    """Append a batch to a ledger once, and rewrite those of its blocks that have come to hold many files."""
+    if not holds_batch(ledger_blocks(rows, ledger, layout), batch_id):
+        append_with_defaults(layout.applied(with_batch_id(rows, batch_id)), ledger, {}, layout)
+    if batch_id % FOLD_EVERY == FOLD_EVERY - 1:
+        stored = scan_table(rows.sparkSession, ledger)
+        files = Counter(path.split("/")[-2].rpartition("=")[2] for path in stored.inputFiles())
+        scattered = [int(block) for block, count in files.items() if count > FOLD_EVERY // 2]
+        replace_partitions(in_partitions(stored, layout.column, scattered), ledger, layout.column)
 
 
 def append_unseen(rows: DataFrame, table: str, batch_id: int, time_column: str) -> DataFrame:
@@ -100,14 +126,14 @@ def mark_new(rows: DataFrame, seen: DataFrame) -> DataFrame:
 
 
 def keep_newest(
-    batch: DataFrame, target: str, keys: Sequence[str], order_by: str, ties: Sequence[str], partition_by: str
+    batch: DataFrame, target: str, keys: Sequence[str], order_by: str, ties: Sequence[str], layout: Layout
 ) -> None:
     """Merge versions into the target by their own values alone, so that their order of arrival is immaterial."""
 
     def newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         return latest_per_key(stored.unionByName(incoming), keys, order_by, ties)
 
-    merge_into(batch, target, keys, newest, partition_by)
+    merge_into(batch, target, keys, newest, layout)
 
 
 def holds_batch(table: DataFrame, batch_id: int) -> bool:
@@ -119,5 +145,11 @@ def with_batch_id(rows: DataFrame, batch_id: int | None) -> DataFrame:
     return rows.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
 
 
+def _fold(spark: SparkSession, table: str, batches: list[int], order_by: str | None = None) -> None:
+    if len(batches) > 1:
+        folded = with_batch_id(in_partitions(scan_table(spark, table), BATCH_ID, batches), max(batches))
+        replace_partitions(folded.orderBy(order_by) if order_by else folded, table, BATCH_ID, clear=batches)
+
+
 def _open_batches(rows: DataFrame, table: str) -> DataFrame:
     return open_target(with_batch_id(rows, None), table, partition_by=BATCH_ID)

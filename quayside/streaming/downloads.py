@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.forecasts.jobs import slim_replies
+from quayside.forecasts.jobs import HISTORY_LAYOUT, slim_replies
 from quayside.forecasts.replies import FORECAST_KEY, as_versions, unusable, usable
 from quayside.names.lists import FIELDS, bad_lines, good_lines, is_downloaded
 from quayside.session import cached
@@ -22,7 +22,7 @@ def maintain_forecasts(responses: DataFrame, target: str, quarantine: str, sched
         with cached(slim_replies(batch)) as replies:
             append_batch(unusable(replies), quarantine, batch_id)
             versions = as_versions(usable(replies), also=ties)
-            keep_newest(versions, target, FORECAST_KEY, "created_date", ties, partition_by="forecast_date")
+            keep_newest(versions, target, FORECAST_KEY, "created_date", ties, HISTORY_LAYOUT)
 
     return schedule.start(responses, publish)
 

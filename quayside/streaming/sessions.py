@@ -6,56 +6,65 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.channels.summary import merge_channel_summary
+from quayside.channels.summary import SUMMARY_LAYOUT, merge_channel_summary
 from quayside.channels.touches import touches
 from quayside.channels.visits import QUIET, fuse_pieces, visit_pieces
+from quayside.functions.layout import Layout, by_hash
 from quayside.functions.times import period_of
 from quayside.operators.columns import without_nulls
-from quayside.operators.merge import keep_matching
-from quayside.plans.staging import partition_values, scratch_table
+from quayside.operators.joins import lookup_join, spread_join
+from quayside.operators.merge import delete_matching, keep_matching
+from quayside.plans.staging import in_partitions, partition_values
 from quayside.plans.writes import open_target, replace_partitions
+from quayside.session import checkpoint
 from quayside.streaming.batches import (
     BATCH_ID,
     Schedule,
     append_batch,
     append_unseen,
-    earlier_batches,
+    extend_ledger,
     holds_batch,
+    ledger_blocks,
     mark_new,
     with_batch_id,
 )
 
 
-def match_sessions(sessions: DataFrame, times: DataFrame, target: str, schedule: Schedule) -> StreamingQuery:
+def match_sessions(
+    sessions: DataFrame, times: DataFrame, target: str, schedule: Schedule, blocks: int = 16
+) -> StreamingQuery:
     """Append each match of a session row and a time once, whichever comes first and by however long.
 
-    Both sides are kept in ``<target>_seen``. A batch scans that table for its own session ids, and joins
-    only their rows. Spark's stream-stream join would hold all history in executor state, and a session id
-    that very many rows share in one task.
+    Both sides are kept in ``<target>_seen``, in ``blocks`` partitions by session id, a number that must stay
+    as it is for the life of the table. A batch scans the blocks of its own ids, and joins only their rows.
+    Spark's stream-stream join would hold all history in executor state, and a session id that very many rows
+    share in one task.
     """
+    ledger, layout = f"{target}_seen", by_hash("sessionid", blocks)
     is_time = F.col("ts").isNotNull()
     arrivals = without_nulls(sessions, "sessionid").unionByName(without_nulls(times), allowMissingColumns=True)
 
     def matches(left: DataFrame, right: DataFrame) -> DataFrame:
-        pairs = left.where(~is_time).drop("ts").join(right.where(is_time).select("sessionid", "ts"), "sessionid")
-        return pairs.select(*arrivals.columns)
+        timed = right.where(is_time).select("sessionid", "ts")
+        return spread_join(left.where(~is_time).drop("ts"), timed, ["sessionid"]).select(*arrivals.columns)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        ledger = f"{target}_seen"
-        related = keep_matching(earlier_batches(batch, ledger, batch_id), batch, ["sessionid"])
-        with scratch_table(mark_new(batch, related), f"{target}_batch") as known:
-            new, old = known.where(F.col("is_new")), known.where(~F.col("is_new"))
-            append_batch(matches(new, known).unionByName(matches(old, new)), target, batch_id)
-            append_batch(new.drop("is_new"), ledger, batch_id)
+        earlier = ledger_blocks(batch, ledger, layout).where(F.col(BATCH_ID) < batch_id).select(*batch.columns)
+        known = checkpoint(mark_new(batch, keep_matching(earlier, batch, ["sessionid"])))
+        new, old = known.where(F.col("is_new")), known.where(~F.col("is_new"))
+        append_batch(matches(new, known).unionByName(matches(old, new)), target, batch_id)
+        extend_ledger(new.drop("is_new"), ledger, layout, batch_id)
 
     return schedule.start(arrivals, publish)
 
 
-def maintain_channel_summary(sessions: DataFrame, times: DataFrame, target: str, schedule: Schedule) -> StreamingQuery:
+def maintain_channel_summary(
+    sessions: DataFrame, times: DataFrame, target: str, schedule: Schedule, layout: Layout = SUMMARY_LAYOUT
+) -> StreamingQuery:
     """Keep each user's first and last touch current. ``times`` is a stream, ``sessions`` a standing table."""
 
     def publish(batch: DataFrame, _: int) -> None:
-        merge_channel_summary(sessions, batch, target)
+        merge_channel_summary(sessions, batch, target, layout)
 
     return schedule.start(times, publish)
 
@@ -71,22 +80,27 @@ def maintain_visits(
     """Keep the table of visits current. ``times`` is a stream, ``sessions`` a standing table.
 
     A late touch may lengthen a visit or fuse two. Visits are stored by the ``week`` or ``month`` in which
-    they end, and a batch rewrites only the periods from its earliest touch on. The times seen so far are
-    kept in ``<target>_seen``.
+    they end. A batch fuses only its own users' visits around its touches, and rewrites only the periods
+    in which those end, before or after. The times seen so far are kept in ``<target>_seen``.
     """
     end_period = period_of(F.col("last_ts"), grain)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         new = append_unseen(without_nulls(batch), f"{target}_seen", batch_id, "ts").drop("day")
         pieces = visit_pieces(touches(keep_matching(sessions, new, ["sessionid"]), new), quiet)
-        pieces = with_batch_id(pieces, batch_id).withColumn("end_period", end_period)
-        visits = open_target(pieces, target, "end_period")
-        if holds_batch(visits, batch_id):
+        pieces = checkpoint(with_batch_id(pieces, batch_id).withColumn("end_period", end_period))
+        since, until = F.min("first_ts") - F.lit(quiet), F.max("last_ts") + F.lit(quiet)
+        earliest = pieces.agg(period_of(since, grain)).first()[0]
+        visits = open_target(pieces, target, "end_period").where(F.col("end_period") >= F.lit(earliest))
+        if earliest is None or holds_batch(visits, batch_id):
             return
-        reach = new.agg(period_of(F.min("ts") - F.lit(quiet), grain)).first()[0]
-        in_reach = visits.where(F.col("end_period") >= F.lit(reach))
-        fused = fuse_pieces(in_reach.unionByName(pieces), quiet, F.max(BATCH_ID).alias(BATCH_ID))
-        periods = partition_values(in_reach, "end_period")
-        replace_partitions(fused.withColumn("end_period", end_period), target, "end_period", clear=periods)
+        reach = pieces.groupBy("userid").agg(since.alias("since"), until.alias("until"))
+        near = lookup_join(visits, reach, ["userid"]).where("last_ts >= since AND first_ts <= until")
+        near = checkpoint(near.drop("since", "until"))
+        fused = fuse_pieces(near.unionByName(pieces), quiet, F.max(BATCH_ID).alias(BATCH_ID))
+        fused = checkpoint(fused.withColumn("end_period", end_period))
+        periods = partition_values(near.unionByName(fused), "end_period")
+        others = delete_matching(in_partitions(visits, "end_period", periods), near, ["userid", "first_ts"])
+        replace_partitions(others.unionByName(fused), target, "end_period", clear=periods)
 
     return schedule.start(times, publish)

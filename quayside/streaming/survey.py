@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.functions.layout import id_block
+from quayside.functions.layout import Layout
 from quayside.functions.scores import pooled_nps, vote
 from quayside.functions.times import hour_of
 from quayside.nps.daily import SUMMARY_KEY, daily_nps, dated
-from quayside.nps.replica import ANSWER_KEY, VERSION, VERSION_TIES
+from quayside.nps.replica import ANSWER_KEY, REPLICA_LAYOUT, VERSION, VERSION_TIES
 from quayside.operators.merge import keep_matching
 from quayside.plans.writes import merge_into, open_target, upsert
 from quayside.session import setting
@@ -41,7 +41,9 @@ def maintain_daily_nps(responses: DataFrame, target: str, schedule: Schedule) ->
         return schedule.start(daily_nps(responses), publish, mode="update")
 
 
-def maintain_replica(copies: DataFrame, source: DataFrame, target: str, schedule: Schedule) -> StreamingQuery:
+def maintain_replica(
+    copies: DataFrame, source: DataFrame, target: str, schedule: Schedule, layout: Layout = REPLICA_LAYOUT
+) -> StreamingQuery:
     """Keep the newest version of each answer from two streams; of equally new ones, that from ``source``.
 
     The replica records ``from_source``, so that the order in which the versions arrive does not matter. It is
@@ -50,10 +52,9 @@ def maintain_replica(copies: DataFrame, source: DataFrame, target: str, schedule
     versions = copies.withColumn("from_source", F.lit(False)).unionByName(source.withColumn("from_source", F.lit(True)))
 
     def publish(batch: DataFrame, _: int) -> None:
-        ties = ["from_source", *VERSION_TIES]
-        keep_newest(batch, target, [*ANSWER_KEY, "id_block"], VERSION, ties, partition_by="id_block")
+        keep_newest(batch, target, ANSWER_KEY, VERSION, ["from_source", *VERSION_TIES], layout)
 
-    return schedule.start(versions.withColumn("id_block", id_block(F.col("id"))), publish)
+    return schedule.start(versions, publish)
 
 
 def monitor_hourly_nps(

@@ -9,11 +9,12 @@ from quayside.channels import sql as channels_sql
 from quayside.channels.summary import SUMMARY_COLUMNS
 from quayside.channels.visits import visit_report
 from quayside.forecasts import sql as forecasts_sql
+from quayside.functions.layout import by_hash
 from quayside.names import sql as names_sql
 from quayside.nps import sql as nps_sql
 from quayside.sources.datasets import SCHEMAS, read_dataset
 from quayside.sources.tables import literal_rows, scan_table
-from quayside.streaming import downloads, sessions, sql, survey
+from quayside.streaming import batches, downloads, sessions, sql, survey
 from quayside.streaming.batches import BATCH_ID, Schedule, append_batch, compact_batches, read_landing
 from tests.support import assert_matches_sql, at, bag
 
@@ -153,3 +154,37 @@ def test_a_running_stream_sees_its_own_earlier_batches(spark, workspace, target)
     query.processAllAvailable()
     query.stop()
     assert bag(scan_table(spark, target).select("on_time_rows", "nps", BATCH_ID)) == bag([(3, -1 / 3, 3)])
+
+
+def test_batches_and_ledgers_are_folded_as_they_grow(spark, workspace, target, monkeypatch):
+    monkeypatch.setattr(batches, "FOLD_EVERY", 2)
+    ledger, layout = workspace.table("ledger"), by_hash("id", 1)
+    for batch_id in [0, 1, 2, 3, 3, 4, 4]:
+        append_batch(spark.range(batch_id, batch_id + 1), target, batch_id)
+        batches.extend_ledger(spark.range(batch_id, batch_id + 1), ledger, layout, batch_id)
+    assert bag(scan_table(spark, target)) == bag([(0, 3), (1, 3), (2, 3), (3, 3), (4, 4)])
+    assert bag(scan_table(spark, ledger)) == bag((number, number, 0) for number in range(5))
+    assert len(scan_table(spark, ledger).inputFiles()) == 2
+
+
+def test_a_one_row_batch_reads_one_block_of_a_ledger(spark, target):
+    batches.extend_ledger(spark.range(200), target, by_hash("id"), 0)
+    read = batches.ledger_blocks(spark.range(1), target, by_hash("id")).select("_metadata.file_path").distinct()
+    assert (read.count(), len(scan_table(spark, target).inputFiles())) == (1, 16)
+
+
+@pytest.mark.parametrize(("job", "files"), [(sessions.maintain_visits, 6), (sessions.maintain_channel_summary, 16)])
+def test_one_late_touch_rewrites_one_file(spark, workspace, target, job, files):
+    standing = spark.range(200).selectExpr("id AS userid", "string(id) AS sessionid", "'ads' AS channel")
+    landing, schema = workspace.path("times"), SCHEMAS["session_timestamp"]
+
+    def deliver(times):
+        spark.createDataFrame(times, schema).write.mode("append").parquet(landing)
+        job(standing, read_landing(spark, landing, schema), target, Schedule(workspace.path("run"))).awaitTermination()
+        return set(scan_table(spark, target).inputFiles())
+
+    before = deliver([(str(user), at(f"2024-{user % 6 + 1:02}-15")) for user in range(200)])
+    after = deliver([("0", at("2024-01-15 00:10"))])
+    assert (len(before), len(before - after), len(after - before)) == (files, 1, 1)
+    assert scan_table(spark, target).count() == 200
+    assert scan_table(spark, target).where("userid = 0").first().last_ts == at("2024-01-15 00:10")
