@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quayside.operators.columns import without_nulls
 from quayside.operators.joins import lookup_join
 from quayside.plans.writes import store
-from quayside.session import checkpoint
+from quayside.session import checkpoint, materialised, release
 
 # A profile moves only for a gain above rounding error, so that the passes must come to an end.
 _ROUNDING = 1e-12
@@ -25,10 +25,11 @@ def channel_shares(sessions: DataFrame) -> DataFrame:
     return lookup_join(counts, totals, ["userid"]).select("userid", "row_count", "channel", share.alias("share"))
 
 
-def segment_users(sessions: DataFrame, centres_table: str, segments: int = 5, unsettled: float = 0.01) -> DataFrame:
+@materialised
+def segment_users(sessions: DataFrame, centres_table: str, segments: int = 5, unsettled: float = 0) -> DataFrame:
     """Give each user a ``segment``, and the Euclidean ``distance`` of their profile from its centre.
 
-    The passes end when at most the share ``unsettled`` of users has a nearer centre. The centres, the exact
+    The passes end when no user has a nearer centre, or at most the share ``unsettled``. The centres, the exact
     means of their users' profiles, are stored as ``(segment, channel, mean_share)``.
     """
     shares = checkpoint(channel_shares(sessions))
@@ -38,9 +39,12 @@ def segment_users(sessions: DataFrame, centres_table: str, segments: int = 5, un
     members = lookup_join(shares, examples.withColumn("segment", _starting_segment(users, segments)), ["userid"])
     members = points = checkpoint(members.select("profile", "users", "channel", "share", "segment"))
 
+    last_pass = ()
     while True:
         centres = checkpoint(_centres(members))
         fit = checkpoint(_fit(members, centres, segments))
+        release(*last_pass)
+        last_pass = centres, fit
         moving = F.sum(F.when(F.col("nearest") != F.col("segment"), F.col("users"))) / F.sum("users")
         if (fit.agg(moving).first()[0] or 0) <= unsettled:
             break

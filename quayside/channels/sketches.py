@@ -10,6 +10,7 @@ from quayside.operators.sequences import in_slices, row_number, with_windows
 
 # A sketch has 2^14 registers or samples, for a standard error of about 0.8%.
 SKETCH_BITS = 14
+_CHANNELS_PER_BLOCK = 32
 
 
 def daily_user_sketches(spans: DataFrame) -> DataFrame:
@@ -27,8 +28,9 @@ def trailing_users(sketches: DataFrame, days: int = 28) -> DataFrame:
 def audience_overlap(sessions: DataFrame) -> DataFrame:
     """For every two channels, the users who came through either and through both, by theta sketches.
 
-    The pairs are the report itself, and are formed from one sketch per channel: each channel is matched
-    by number with those after it. A user's rows are never paired with each other.
+    The pairs are the report itself, and are formed from one sketch per channel. Channels are numbered into
+    blocks, and each block is matched with itself and those before it, so a sketch moves once per block and not
+    once per pair. A user's rows are never paired with each other.
     """
     audiences = (
         without_nulls(sessions, "userid", "channel")
@@ -36,10 +38,15 @@ def audience_overlap(sessions: DataFrame) -> DataFrame:
         .agg(F.theta_sketch_agg("userid", SKETCH_BITS).alias("sketch"))
     )
     numbered = with_windows(in_slices(audiences, [], ["channel"]), [], number=row_number())
-    numbered = numbered.select("number", "channel", "sketch")
-    earlier = F.explode(F.sequence(F.lit(1), F.col("number") - 1))
-    later = numbered.where(F.col("number") > 1).withColumn("number", earlier)
-    pairs = numbered.toDF("number", "channel_a", "a").join(later.toDF("number", "channel_b", "b"), "number")
+    block = F.expr(f"(number - 1) DIV {_CHANNELS_PER_BLOCK}").alias("block")
+    blocks = numbered.groupBy(block).agg(F.collect_list(F.struct("channel", "sketch")).alias("earlier"))
+    later = blocks.select(F.explode(F.sequence(F.lit(0), "block")).alias("block"), F.col("earlier").alias("later"))
+    pairs = (
+        blocks.join(later, "block")
+        .select(F.inline("earlier").alias("channel_a", "a"), "later")
+        .select("channel_a", "a", F.inline("later").alias("channel_b", "b"))
+        .where("channel_a < channel_b")
+    )
     either = F.theta_sketch_estimate(F.theta_union("a", "b", SKETCH_BITS))
     both = F.least(F.theta_sketch_estimate(F.theta_intersection("a", "b")), either)
     return pairs.select("channel_a", "channel_b", either.alias("either_users"), both.alias("both_users"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.times import day_of, period_of
 from quayside.operators.columns import without_nulls
-from quayside.operators.joins import lookup_join
+from quayside.operators.joins import lookup_join, spread_join
 
 TOUCH_ORDER = ["ts", "sessionid", "channel"]
 FIRST_TOUCH = [f"first_{name}" for name in TOUCH_ORDER]
@@ -21,12 +21,12 @@ LAST_TOUCH = [f"last_{name}" for name in TOUCH_ORDER]
 
 def touches(sessions: DataFrame, times: DataFrame) -> DataFrame:
     """All touches. Copies are removed before the join, so it emits no more rows than the result has."""
-    return without_nulls(sessions).distinct().join(without_nulls(times).distinct(), "sessionid")
+    return spread_join(without_nulls(sessions).distinct(), without_nulls(times).distinct(), ["sessionid"])
 
 
 def timed_sessions(sessions: DataFrame, times: DataFrame) -> DataFrame:
     """Like :func:`touches`, but rows with nulls stay, and so do sessions without a time."""
-    return sessions.distinct().join(times.distinct(), "sessionid", "left")
+    return spread_join(sessions.distinct(), times.distinct(), ["sessionid"], "left")
 
 
 def session_spans(sessions: DataFrame, times: DataFrame, *periods: Column) -> DataFrame:

@@ -88,7 +88,7 @@ def risk_quality(risks: DataFrame, later_responses: DataFrame) -> DataFrame:
     area = None
     if 0 < detracting < total:
         outcomes = F.stack(F.lit(2), F.lit(1.0), detractions, F.lit(0.0), answers - detractions)
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", weightCol="weight")
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", weightCol="weight", numBins=0)
         area = evaluator.evaluate(tested.select("risk", outcomes.alias("label", "weight")))
     return literal_rows(risks.sparkSession, [(total, area)], "answers BIGINT, area_under_roc DOUBLE")
 

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import lookup_join
-from quayside.session import checkpoint
+from quayside.session import checkpoint, materialised, release
 
 
+@materialised
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` that an edge ``(a, b)`` links to another node with its ``component``.
 
@@ -22,7 +23,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = _simple_graph(edges)
     while not edges.isEmpty():
         merges.append(checkpoint(_merge_targets(edges, seed=len(merges))))
-        edges = _simple_graph(_relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1]))
+        before, edges = edges, _simple_graph(_relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1]))
+        release(before)
 
     labels = merges.pop() if merges else edges.toDF("node", "component")
     while merges:

@@ -10,6 +10,10 @@ from quayside.operators.columns import without_nulls
 # A sieve has at most this many 64-bit words, whatever the size of the table that it is made from.
 _SIEVE_WORDS = 1 << 20
 
+# A crowded key is cut into parts of about so many rows. At most so many keys are, the most crowded ones.
+_ROWS_PER_PART = 64
+_MAX_CROWDED_KEYS = 100_000
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", null_safe: bool = False
@@ -32,6 +36,31 @@ def lookup_join(
     return rows.join(lookup.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An ``inner``, ``left`` or ``right`` equi-join whose tasks are balanced by the rows that they emit.
+
+    Adaptive execution splits by input bytes, and overlooks a key with ten thousand rows on each side, which
+    emits a hundred million. Here a crowded key's ``right`` rows are dealt into small parts and its ``left``
+    rows are copied to each, so that input follows output. Crowds are estimated from the rows with certain
+    hashes; the estimate decides only where rows meet, never whether. Copies of a row share a part.
+    """
+    key, row_hash = F.xxhash64(*keys).alias("_key"), F.xxhash64(*right.columns)
+    counted = without_nulls(right, *keys).where(row_hash % (_ROWS_PER_PART // 4) == 0).groupBy(key).count()
+    crowded = counted.where("count >= 8").orderBy(F.desc("count"), "_key").limit(_MAX_CROWDED_KEYS)
+    crowded = F.broadcast(crowded.selectExpr("_key", "count DIV 4 AS _parts"))
+
+    def with_parts(rows: DataFrame) -> DataFrame:
+        return rows.select("*", key).join(crowded, "_key", "left").drop("_key").fillna({"_parts": 1})
+
+    copied = with_parts(left).withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+    dealt = with_parts(right).withColumn("_part", F.pmod(F.shiftright(row_hash, 8), "_parts"))
+    joined = copied.join(dealt.withColumnRenamed("_parts", "_met").hint("merge"), [*keys, "_part"], how)
+    if how == "left":
+        # A crowded key has matches, even if one of its parts is empty.
+        joined = joined.where("_parts = 1 OR _met IS NOT NULL")
+    return joined.drop("_part", "_parts", "_met")
+
+
 def sparse_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """:func:`lookup_join` for wide ``rows`` of which few have a match: the others are not shuffled.
 

@@ -5,9 +5,13 @@ and ``x`` the chance of success from each state. A path enters state ``c`` with
 ``v[c] / N[c, c]``, so taking ``c`` out loses ``v[c] * x[c] / N[c, c]`` of the successes. One inverse thus
 answers for all states at once.
 
-Only a bounded core of the busiest states is inverted in memory. A long tail of rarer ones is folded into the
-core by joins, exactly (a Schur complement). A matrix is a DataFrame ``(source, dest, weight)``, in which a
-null ``dest`` stands for success.
+That inverse is never formed. Each state gets an extra node that leads into it and one that it leads to. The real
+states are then eliminated block by block, as in Gaussian elimination: one task inverts the chain inside a block,
+and joins replace all paths through the block by direct arcs. What remains, from each state's entrance, is
+``N[c, c]`` to its own exit and ``x[c]`` to success. Rare states go first, which keeps the new arcs few.
+
+Arcs are rows ``(source, dest, weight)``. States are numbered from 1, the entrance and exit of state ``c`` are both
+``-c``, and success is 0.
 """
 
 from functools import reduce
@@ -18,14 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import lookup_join
-from quayside.session import checkpoint
+from quayside.operators.sequences import in_slices, row_number, with_windows
+from quayside.session import checkpoint, materialised, release
 
-# The core's matrix takes 8 MB at this size.
-CORE_STATES = 1000
-_NEGLIGIBLE = 1e-13
+# A block's matrix takes 8 MB at this size.
+BLOCK_STATES = 1000
 
 
-def success_without_each(steps: DataFrame, core_states: int = CORE_STATES) -> DataFrame:
+@materialised
+def success_without_each(steps: DataFrame, block_states: int = BLOCK_STATES) -> DataFrame:
     """Per ``state``: the ``base_rate`` of success, and the ``rate_without`` ever entering the state.
 
     ``steps`` counts the steps of observed paths, one row per ``state`` and ``next_state``, which is null
@@ -33,76 +38,64 @@ def success_without_each(steps: DataFrame, core_states: int = CORE_STATES) -> Da
     """
     steps = checkpoint(steps)
     states = steps.groupBy("state").agg(F.sum("steps").alias("visits"))
-    taken = F.when(F.col("next_state").isNull(), F.col("successes")).otherwise(F.col("steps"))
-    chances = lookup_join(steps, states, ["state"]).select("state", "next_state", taken / F.col("visits"))
-    chances = chances.toDF("source", "dest", "weight")
-
+    states = with_windows(in_slices(states, [], ["visits", "state"]), [], source=row_number())
+    states = checkpoint(states.select("state", "visits", "source"))
     size, paths, successes = steps.agg(F.count_distinct("state"), F.sum("starts"), F.sum("successes")).first()
-    if size <= core_states:
-        inverse = _invert(chances)
-    else:
-        busiest = states.orderBy(F.desc("visits"), "state").take(core_states)
-        inverse = _invert_with_tail(checkpoint(chances), [row.state for row in busiest])
-
-    weight = F.col("weight")
-    solved = inverse.groupBy(F.col("source").alias("state")).agg(
-        F.zeroifnull(F.sum(F.when(F.col("dest").isNull(), weight))).alias("success"),
-        F.sum(F.when(F.col("dest") == F.col("source"), weight)).alias("returns"),
+
+    arcs = checkpoint(_arcs(steps, states))
+    for first in range(1, size + 1, block_states):
+        before, arcs = arcs, checkpoint(_eliminate(arcs, first, min(first + block_states - 1, size)))
+        release(before)
+
+    solved = arcs.groupBy((-F.col("source")).alias("source")).agg(
+        F.zeroifnull(F.sum(F.when(F.col("dest") == 0, F.col("weight")))).alias("success"),
+        F.sum(F.when(F.col("dest") < 0, F.col("weight"))).alias("returns"),
     )
     # A chain fitted to observed paths reproduces their share of successes and their visits per path.
     base_rate = F.lit(successes).cast("double") / paths
     lost = F.col("visits") / paths * F.col("success") / F.col("returns")
-    return states.join(solved, "state").select(
+    return states.join(solved, "source").select(
         "state", base_rate.alias("base_rate"), F.greatest(base_rate - lost, F.lit(0.0)).alias("rate_without")
     )
 
 
-def _invert(chances: DataFrame) -> DataFrame:
-    """``N``, with ``x`` as its success column, for a chain that fits in memory."""
-    moves = chances.toArrow().to_pydict()
-    states = sorted({*moves["source"], *moves["dest"]} - {None})
-    index = {state: position for position, state in enumerate([*states, None])}
-    system = np.eye(len(index))
-    system[[index[state] for state in moves["source"]], [index[state] for state in moves["dest"]]] -= moves["weight"]
-    inverse = {
-        "source": pa.array([state for state in states for _ in index], pa.string()),
-        "dest": pa.array([*index] * len(states), pa.string()),
-        "weight": np.linalg.inv(system)[:-1].ravel(),
-    }
-    return chances.sparkSession.createDataFrame(pa.table(inverse))
-
-
-def _invert_with_tail(chances: DataFrame, core: list[str]) -> DataFrame:
-    """Entries that add up to the diagonal and the success column of :func:`_invert`."""
-    from_tail, to_tail = (F.col(end).isNotNull() & ~F.col(end).isin(core) for end in ("source", "dest"))
-    itself = chances.select("source", F.col("source").alias("dest"), F.lit(1.0).alias("weight")).distinct()
-
-    within_tail = _all_powers(itself.where(from_tail), chances.where(from_tail & to_tail))
-    into_tail = chances.where(~from_tail & to_tail)
-    leaving = checkpoint(_product(within_tail, chances.where(from_tail & ~to_tail)))
-    # The zeros keep a core state in the matrix even if all its paths fail in the tail.
-    zeros = itself.where(~from_tail).withColumn("weight", F.lit(0.0))
-    in_core = _invert(_sum(chances.where(~from_tail & ~to_tail), _product(into_tail, leaving), zeros))
-
-    # A tail state is revisited by leaving for one core state, moving on to another and entering from there.
-    entering = _product(into_tail, within_tail).toDF("last", "source", "back")
-    tours = lookup_join(leaving.join(entering, "source"), in_core.toDF("dest", "last", "across"), ["dest", "last"])
-    returns = tours.selectExpr("source", "source AS dest", "weight * across * back AS weight")
-    successes = _product(leaving, in_core.where(F.col("dest").isNull()))
-    return _sum(in_core, within_tail, leaving, returns, successes)
-
-
-def _all_powers(identity: DataFrame, moves: DataFrame) -> DataFrame:
-    """``I + Q + Q^2 + ...`` as ``(I + Q)(I + Q^2)(I + Q^4)...``, until all paths have ended."""
-    total, power = identity, moves
-    while (power.agg(F.sum("weight")).first()[0] or 0) > _NEGLIGIBLE:
-        total, power = checkpoint(_sum(total, _product(total, power))), checkpoint(_product(power, power))
-    return total
-
-
-def _product(left: DataFrame, right: DataFrame) -> DataFrame:
+def _arcs(steps: DataFrame, states: DataFrame) -> DataFrame:
+    """The chain's chances, and for each state its entrance, its exit and a loop of no weight."""
+    destinations = states.selectExpr("state AS next_state", "source AS dest")
+    moves = lookup_join(lookup_join(steps, states, ["state"]), destinations, ["next_state"], "left")
+    chances = moves.selectExpr("source", "zeroifnull(dest)", "if(dest IS NULL, successes, steps) / visits")
+    extras = states.selectExpr("stack(3, -source, source, 1D, source, -source, 1D, source, source, 0D)")
+    return chances.union(extras).toDF("source", "dest", "weight")
+
+
+def _eliminate(arcs: DataFrame, first: int, last: int) -> DataFrame:
+    """The arcs between the other nodes, once all paths through the states ``first`` to ``last`` are arcs too."""
+
+    def invert(inner: pa.Table) -> pa.Table:
+        source, dest, weight = (column.to_numpy() for column in inner.columns[:3])
+        system = np.eye(last - first + 1)
+        np.subtract.at(system, (source - first, dest - first), weight)
+        visits = np.linalg.inv(system)
+        source, dest = np.nonzero(visits)
+        return pa.table({"source": source + first, "dest": dest + first, "weight": visits[source, dest]})
+
+    from_block, to_block = (F.col(end).between(first, last) for end in ("source", "dest"))
+    inner = arcs.where(from_block & to_block).withColumn("block", F.lit(first))
+    visits = inner.groupBy("block").applyInArrow(invert, "source BIGINT, dest BIGINT, weight DOUBLE")
+    arriving = _sum(_walks(arcs.where(~from_block & to_block), visits))
+    leaving = arcs.where(from_block & ~to_block)
+    return _sum(
+        arcs.where(~from_block & ~to_block),
+        _walks(arriving, leaving.where("dest >= 0")),
+        _walks(arriving.where("source > 0"), leaving.where("dest < 0")),
+        # An entrance is only ever followed to its own exit.
+        _walks(arriving.where("source < 0"), leaving).where("source = dest"),
+    )
+
+
+def _walks(left: DataFrame, right: DataFrame) -> DataFrame:
     walks = left.toDF("source", "via", "first").join(right.toDF("via", "dest", "second"), "via")
-    return _sum(walks.select("source", "dest", (F.col("first") * F.col("second")).alias("weight")))
+    return walks.select("source", "dest", (F.col("first") * F.col("second")).alias("weight"))
 
 
 def _sum(*matrices: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.joins import lookup_join
 from quayside.operators.sequences import in_slices, row_number, with_windows
-from quayside.session import checkpoint
+from quayside.session import checkpoint, release
 
 
 def keep_matching(target: DataFrame, stage: DataFrame, keys: Sequence[str], null_safe: bool = False) -> DataFrame:
@@ -45,6 +45,7 @@ def rank_by_recency(
     # Copies of a row are interchangeable. Telling them apart lets very many of them spread over slices.
     told_apart = checkpoint(rows.withColumn("_copy", F.monotonically_increasing_id()))
     ordered = in_slices(told_apart, keys, [*newest_first(order_by, ties), "_copy"])
+    release(told_apart)
     return with_windows(ordered, keys, recency=row_number()).select(*rows.columns, "recency")
 
 

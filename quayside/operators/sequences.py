@@ -73,8 +73,12 @@ def _one_slice_per_task(sliced: DataFrame) -> DataFrame:
 def _across_borders(sliced: DataFrame, keys: Sequence[str], functions: dict[str, SlicedFunction]) -> DataFrame:
     """One row per slice of each key that spans several. Only a slice's first and last key can."""
     slices = Window.partitionBy(*keys).orderBy(SLICE)
+    key = F.xxhash64(*keys, SLICE)
+    ends = sliced.groupBy(SLICE).agg(F.min_by(key, POSITION).alias("_first"), F.max_by(key, POSITION).alias("_last"))
     return (
-        sliced.groupBy(*keys, SLICE)
+        sliced.join(F.broadcast(ends), SLICE)
+        .where(key.isin(F.col("_first"), F.col("_last")))
+        .groupBy(*keys, SLICE)
         .agg(*[function.summary.alias(name) for name, function in functions.items()])
         .select(
             *keys,

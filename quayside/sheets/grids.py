@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.columns import with_column_once
-from quayside.operators.joins import lookup_join
+from quayside.operators.joins import lookup_join, spread_join
 from quayside.session import checkpoint
 
 
@@ -36,9 +36,9 @@ def headed_loads(loads: DataFrame, tabs: DataFrame) -> DataFrame:
     """Each load with the grid, shape and header of its tab, which is found by its exact title.
 
     ``reason`` is ``no_tab``, ``no_header`` or null. It follows from the shape, which is measured before the
-    join, so listing the failed loads shuffles no grids.
+    join, so listing the failed loads shuffles no grids. Very many loads of one tab are spread over tasks.
     """
-    joined = with_titles(loads, tabs).join(with_shape(tabs), ["sheet_id", "tab"], "left")
+    joined = spread_join(with_shape(tabs), with_titles(loads, tabs), ["sheet_id", "tab"], "right")
     reason = F.when(F.col("height").isNull(), "no_tab").when(~_has_header(), "no_header")
     return promote_header(joined, F.col("header_line")).withColumn("reason", reason)
 

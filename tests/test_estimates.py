@@ -127,9 +127,9 @@ def test_only_a_real_departure_is_unusual(spark, odd_score, unusual):
     assert [row.summary_date.day for row in flagged.collect()] == unusual
 
 
-@pytest.mark.parametrize("core_states", [4, 1000])
-def test_removal_effect_equals_solving_the_chain_without_each_channel(data, core_states, monkeypatch):
-    monkeypatch.setattr(attribution, "success_without_each", partial(success_without_each, core_states=core_states))
+@pytest.mark.parametrize("block_states", [4, 1000])
+def test_removal_effect_equals_solving_the_chain_without_each_channel(data, block_states, monkeypatch):
+    monkeypatch.setattr(attribution, "success_without_each", partial(success_without_each, block_states=block_states))
     paths = f"""
         SELECT list(channel ORDER BY touch_no), userid IN (SELECT userid FROM nps_responses WHERE score IN (9, 10))
         FROM ({TOUCHES}) GROUP BY userid"""
@@ -146,14 +146,14 @@ def test_removal_effect_equals_solving_the_chain_without_each_channel(data, core
     assert_close_rows(channels.channel_removal_effect(*data).collect(), exact)
 
 
-@pytest.mark.parametrize("core_states", [0, 1, 2, 3])
-def test_a_chain_is_solved_alike_whatever_part_of_it_fits_in_memory(spark, core_states):
+@pytest.mark.parametrize("block_states", [1, 2, 3, 4])
+def test_a_chain_is_solved_alike_whatever_the_size_of_its_blocks(spark, block_states):
     """The paths are a-a-b-success, b-a-failure and c-success."""
     steps = [("a", "a", 1, 1, 0), ("a", "b", 1, 0, 0), ("b", None, 1, 0, 1), ("b", "a", 1, 1, 0)]
     steps += [("a", None, 1, 0, 0), ("c", None, 1, 1, 1)]
     chain = spark.createDataFrame(steps, "state STRING, next_state STRING, steps LONG, starts LONG, successes LONG")
     expected = [("a", 2 / 3, 1 / 2), ("b", 2 / 3, 1 / 3), ("c", 2 / 3, 1 / 3)]
-    assert_close_rows(success_without_each(chain, core_states).collect(), expected)
+    assert_close_rows(success_without_each(chain, block_states).collect(), expected)
 
 
 def test_segments_are_a_settled_clustering_no_worse_than_by_commonest_channel(data, target):
@@ -176,7 +176,7 @@ def test_segments_are_a_settled_clustering_no_worse_than_by_commonest_channel(da
     assert [tuple(row[:2]) for row in result] == list(zip(users, rows.sum(axis=1)))
     to_all, to_own = distances(np.array([row.segment for row in result]))
     assert [row.distance for row in result] == pytest.approx(to_own, abs=1e-6)
-    assert np.mean(to_own <= to_all.min(axis=1) + 1e-9) >= 0.99
+    assert np.all(to_own <= to_all.min(axis=1) + 1e-9)
     assert {row.segment for row in scan_table(data[0], target).collect()} == set(range(5))
 
     commonest = profiles.argmax(axis=1)

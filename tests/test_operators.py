@@ -1,5 +1,6 @@
 """The generic operators against hand-worked cases and brute force."""
 
+import re
 from collections import Counter, defaultdict
 from random import Random
 
@@ -10,12 +11,13 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from quayside.operators import sequences
+from quayside.operators import joins, sequences
 from quayside.operators.components import connected_components
+from quayside.operators.joins import sparse_join, spread_join
 from quayside.operators.lines import data_lines, split_fields
 from quayside.operators.merge import merge_latest, upsert_by_key
 from quayside.sources.tables import literal_rows
-from tests.support import bag
+from tests.support import bag, final_plan
 
 SCHEMA = "key INT, value STRING, version INT"
 TARGET = [(1, "a", 1), (2, "b", 1), (3, "d", 5), (5, "z", 1), (None, "j", 1)]
@@ -119,3 +121,32 @@ def test_lines_keep_their_numbers_and_text(spark):
 def test_a_wrong_field_count_fails(spark, line):
     with pytest.raises(SparkRuntimeException, match="Expected 2 fields"):
         split_fields(spark.createDataFrame([(line,)], "line STRING"), ["name", "gender"]).collect()
+
+
+def test_only_the_keys_at_a_slices_ends_are_summarised(histories):
+    sliced = sequences.in_slices(histories, ["key"], ["step"])
+    plan = final_plan(sequences._across_borders(sliced, ["key"], {"number": sequences.row_number()}))
+    assert re.search(r"partial_count.*\n.*\n.*BroadcastHashJoin.* IN \(_first#\w+,_last", plan)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "right"])
+def test_a_spread_join_equals_a_plain_one(spark, how):
+    left = spark.range(30).selectExpr("nullif(id % 6, 5) AS key", "id AS a")
+    right = spark.range(900).selectExpr("CASE WHEN id < 800 THEN id % 2 ELSE nullif(id % 4 + 4, 5) END AS key", "id AS b")
+    right = right.union(spark.range(2000).selectExpr("2 AS key", "id % 20 AS b"))
+    assert bag(spread_join(left, right, ["key"], how)) == bag(left.join(right, "key", how))
+
+
+def test_a_key_with_many_rows_on_both_sides_is_spread_at_default_settings(spark):
+    left, right = (spark.range(10_000).selectExpr("id DIV 10000 AS key", f"xxhash64(id) AS {name}") for name in "ab")
+    joined = spread_join(left, right, ["key"]).groupBy(F.spark_partition_id())
+    tasks = [rows for _, rows, _ in joined.agg(F.count("*"), F.expr("max(a ^ b)")).collect()]
+    assert sum(tasks) == 10**8 and max(tasks) < 0.4 * sum(tasks)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_sparse_join_is_exact_although_its_sieve_leaks(spark, how, monkeypatch):
+    monkeypatch.setattr(joins, "_SIEVE_WORDS", 2)
+    rows = spark.range(500).selectExpr("nullif(id % 400, 7) AS key", "id")
+    lookup = spark.range(0, 300, 7).selectExpr("nullif(id, 0) AS key", "-id AS value")
+    assert bag(sparse_join(rows, lookup, "key", how)) == bag(rows.join(lookup, "key", how))
