@@ -5,14 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.functions.basics import with_value
+from quayside.functions.times import moment
 
 # Spellings that a load accepts. Spark's casts alone would also take "5d", "NaN" or "2024-1-2 junk".
 INTEGER = r"[+-]?[0-9]++"
 DECIMAL = r" *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+"
 DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 TIMESTAMP = DATE + r" [0-9]{2}:[0-9]{2}:[0-9]{2}"
+BOOLEAN = r"(?i:true|false|t|f|1|0)"
 
 _SPELLINGS = {
+    T.BooleanType: BOOLEAN,
     T.IntegralType: INTEGER,
     T.FractionalType: DECIMAL,
     T.DateType: DATE,
@@ -20,10 +23,22 @@ _SPELLINGS = {
 }
 
 
-def parse_cell(text: Column, data_type: T.DataType) -> Column:
-    """The value that ``text`` spells; null if it is empty, misspelt or out of the type's range."""
+def parse_cell(text: Column, data_type: T.DataType, time_format: str | None = None) -> Column:
+    """The value that ``text`` spells; null if it is empty, misspelt, or beyond the type's range or length.
+
+    ``time_format`` is a Spark datetime pattern without a zone, by default of whole seconds. A timestamp with
+    a zone may be followed by its offset, and is otherwise in UTC.
+    """
     if isinstance(data_type, T.StringType):
         return text
+    if isinstance(data_type, T.VarcharType | T.CharType):
+        return F.when(F.length(text) <= data_type.length, text)
+    if isinstance(data_type, T.TimestampType) or (time_format and isinstance(data_type, T.TimestampNTZType)):
+        with_offset = F.lit(f"{time_format or 'yyyy-MM-dd HH:mm:ss'}[XXXXX][X]")
+        in_utc = F.try_to_timestamp(F.concat(text, F.lit("Z")), with_offset)
+        if isinstance(data_type, T.TimestampType):
+            return F.coalesce(in_utc, F.try_to_timestamp(text, with_offset))
+        return moment("1970-01-01") + (F.unix_micros(in_utc).cast("decimal(19,0)") / 1_000_000).cast("interval second")
     for kind, spelling in _SPELLINGS.items():
         if isinstance(data_type, kind):
             return F.when(text.rlike(rf"\A{spelling}\z"), text.try_cast(data_type))

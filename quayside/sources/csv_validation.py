@@ -1,96 +1,130 @@
-"""Load CSV files from other systems, refusing each malformed file as a whole.
+"""Load CSV from other systems, refusing each malformed file as a whole.
 
-Spark's CSV reader guesses its way past broken quotes and cannot say which record of a file is at fault.
-Here a file's text is cut into numbered records and fields by regular expressions, on the JVM. Files are
-spread over tasks; one too large for a task belongs with :func:`quayside.sources.csv_files.load_csv`.
+Spark's CSV reader guesses its way past broken quotes and cannot say which record of a file is at fault. Here
+every record is numbered, and every field is checked against its type before anything is loaded.
 """
 
-from pyspark.sql import Column, DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.functions.cells import first_invalid, parse_cell
 from quayside.operators.columns import with_column_once
 from quayside.operators.merge import delete_matching
-from quayside.plans.writes import rejects_table, replace_keys, store
-from quayside.session import cached, checkpoint
-from quayside.sources.tables import as_schema
+from quayside.plans.staging import recover
+from quayside.plans.writes import append_with_defaults, own_schema, rejects_table, replace_keys, store
+from quayside.session import checkpoint, releasing_checkpoints
+from quayside.sources.csv_records import read_records, split_fields, split_records
+from quayside.sources.files import file_name, list_files
+from quayside.sources.tables import as_schema, declared_schema
+
+
+class Dialect(NamedTuple):
+    """How values are spelt. ``time_format`` is a Spark datetime pattern, by default of whole seconds.
+
+    An empty field is null. So is a quoted one, unless the dialect ``keeps_empty_text``.
+    """
+
+    time_format: str | None = None
+    keeps_empty_text: bool = False
 
-# All quantifiers are possessive, so matching takes linear time and constant stack on fields of any length.
-_OPEN_QUOTE = r'"(?:[^"]++|"")*+'
-_PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
-_ANY_FIELD = rf'(?:{_OPEN_QUOTE}"?+)?+{_PLAIN}'
-_GOOD_FIELD = rf'(?:{_OPEN_QUOTE}"|(?!"){_PLAIN})'
-_RECORD = rf"\G(?:\r?\n)*+(?!\z)({_ANY_FIELD}(?:,{_ANY_FIELD})*+)"
-_WELL_QUOTED = rf"\A{_GOOD_FIELD}(?:,{_GOOD_FIELD})*+\z"
 
+# What this library's own exports, and those of most databases, look like.
+EXPORT_DIALECT = Dialect("yyyy-MM-dd HH:mm:ss[.SSSSSS]", keeps_empty_text=True)
 
-def csv_records(files: DataFrame, schema: StructType | str) -> DataFrame:
+
+def csv_records(files: DataFrame, schema: StructType | str, dialect: Dialect = Dialect()) -> DataFrame:
     """One row per record of each file's ``body``, typed by position, with ``record_no`` and ``reason``.
 
     Empty lines are skipped, and so is the first record where ``has_header`` is true, unless its quoting is
-    broken. An empty field is null. ``reason`` is null for a good record; otherwise it is ``quoting``,
-    ``field_count`` or the name of the leftmost invalid field. Other columns of ``files`` are kept.
+    broken. ``reason`` is null for a good record; otherwise it is ``quoting``, ``field_count`` or the name of
+    the leftmost invalid field. Other columns of ``files`` are kept.
     """
-    schema = as_schema(schema)
-    kept = [name for name in files.columns if name not in ("body", "has_header")]
-    record, fields = F.col("_record"), F.col("_fields")
-    records = files.select(
-        *kept, "has_header", F.posexplode(F.regexp_extract_all("body", F.lit(_RECORD))).alias("_index", "_record")
-    )
-    is_header = F.col("has_header") & (F.col("_index") == 0)
-    values = {
-        field.name: parse_cell(F.nullif(F.get(fields, position), F.lit("")), field.dataType)
-        for position, field in enumerate(schema)
-    }
-    reason = (
-        F.when(fields.isNull(), "quoting")
-        .when(F.size(fields) != len(schema), "field_count")
-        .otherwise(first_invalid(fields, schema))
-    )
-    return (
-        with_column_once(records, "_fields", _split_fields(record))
-        .where(~is_header | fields.isNull())
-        .withColumns(values)
-        .select(*kept, *schema.names, (F.col("_index") + 1).alias("record_no"), reason.alias("reason"))
-    )
+    records = files.select("*", F.posexplode(split_records(F.col("body"))).alias("record_no", "record")).drop("body")
+    return _typed(records.withColumn("record_no", F.col("record_no") + 1), as_schema(schema), dialect)
 
 
-def first_errors(files: DataFrame, schema: StructType | str) -> DataFrame:
+def first_errors(files: DataFrame, schema: StructType | str, dialect: Dialect = Dialect()) -> DataFrame:
     """One row per file that cannot be loaded, with ``record_no`` and ``reason`` of its first bad record."""
-    return _first_errors(csv_records(files, schema), files.drop("body", "has_header").columns)
+    return _first_errors(csv_records(files, schema, dialect), files.drop("body", "has_header").columns)
+
+
+@releasing_checkpoints()
+def bulk_load(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    target: str,
+    header: Column | bool = False,
+    file_id: Column | str = "name",
+    dialect: Dialect = Dialect(),
+) -> DataFrame:
+    """Load the files under ``path``, of any size, beside their ``file_id``; store and return the refused ones.
+
+    ``header`` and ``file_id`` may be expressions of a file's ``name``. A file's records replace those that it
+    gave before, so loading it again changes nothing, and emptying it removes them. A refused file keeps its rows.
+    """
+    named = {"name": file_name(F.col("file"))}
+    identity = (F.col(file_id) if isinstance(file_id, str) else file_id).alias("file_id")
+    records = read_records(spark, path).withColumns(named)
+    records = records.select(identity, F.lit(header).alias("has_header"), "record_no", "record")
+    records = checkpoint(_typed(records, as_schema(schema), dialect))
+    refused = store(_first_errors(records, ["file_id"]), rejects_table(target))
+    accepted = delete_matching(list_files(spark, path).withColumns(named).select(identity), refused, ["file_id"])
+    replace_keys(delete_matching(records, refused, ["file_id"]).drop("record_no", "reason"), target, accepted)
+    return refused
 
 
-def bulk_load(files: DataFrame, schema: StructType | str, target: str) -> DataFrame:
-    """Load ``files`` (``file_id``, ``has_header``, ``body``), and store and return the refused ones.
+@releasing_checkpoints()
+def load_into(
+    spark: SparkSession, path: str, target: str, header: bool = False, dialect: Dialect = EXPORT_DIALECT
+) -> DataFrame:
+    """Append one export, a file or folder of any size, to an existing table, whose columns set the types.
 
-    A file's records replace those that it gave before, so loading it again changes nothing. A refused
-    file keeps its old rows. Each file is read and parsed once.
+    If any record is bad, nothing is loaded. The first bad record of each file is stored and returned.
     """
-    with cached(files.select("file_id", "has_header", "body")) as bodies:
-        records = checkpoint(csv_records(bodies, schema))
-        refused = store(_first_errors(records, ["file_id"]), rejects_table(target))
-        accepted = delete_matching(records, refused, ["file_id"]).drop("record_no", "reason")
-        replace_keys(accepted, target, delete_matching(bodies.select("file_id"), refused, ["file_id"]))
+    recover(spark, target)
+    declared = declared_schema(spark, target)
+    schema = StructType([declared[name] for name in own_schema(spark.table(target), target).names])
+    records = read_records(spark, path).withColumn("has_header", F.lit(header)).withColumnRenamed("file", "_file")
+    records = checkpoint(_typed(records, schema, dialect, "_record_no", "_reason"))
+    errors = records.select("_file", "_record_no", "_reason").toDF("file", "record_no", "reason")
+    refused = store(_first_errors(errors, ["file"]), rejects_table(target))
+    if refused.isEmpty():
+        append_with_defaults(records.select(*schema.names), target, {})
     return refused
 
 
+def _typed(
+    records: DataFrame, schema: StructType, dialect: Dialect, record_no: str = "record_no", reason: str = "reason"
+) -> DataFrame:
+    """Replace ``record`` and ``has_header`` by the columns of ``schema`` and a reason, under the given names."""
+    kept, fields = records.drop("record", "record_no", "has_header").columns, F.col("_fields")
+
+    def value(position: int) -> Column:
+        text = F.get(fields, position)
+        text = text if dialect.keeps_empty_text else F.nullif(text, F.lit(""))
+        return parse_cell(text, schema[position].dataType, dialect.time_format).alias(schema[position].name)
+
+    fault = (
+        F.when(fields.isNull(), "quoting")
+        .when(F.size(fields) != len(schema), "field_count")
+        .otherwise(first_invalid(fields, schema))
+    )
+    return (
+        with_column_once(records, "_fields", split_fields(F.col("record")))
+        .where(~(F.col("has_header") & (F.col("record_no") == 1)) | fields.isNull())
+        .select(*kept, *map(value, range(len(schema))), F.col("record_no").alias(record_no), fields)
+        .withColumn(reason, fault)
+        .drop("_fields")
+    )
+
+
 def _first_errors(records: DataFrame, file_columns: list[str]) -> DataFrame:
     return (
         records.where(F.col("reason").isNotNull())
         .groupBy(*file_columns)
         .agg(F.min("record_no").alias("record_no"), F.min_by("reason", "record_no").alias("reason"))
     )
-
-
-def _split_fields(record: Column) -> Column:
-    """The unquoted fields of a record; null if its quoting is broken."""
-
-    def unquoted(field: Column) -> Column:
-        inside = F.substring(field, 2, F.length(field) - 2)
-        return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
-
-    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_GOOD_FIELD})"))
-    return F.when(~record.contains('"'), F.split(record, ",")).when(
-        record.rlike(_WELL_QUOTED), F.transform(fields, unquoted)
-    )

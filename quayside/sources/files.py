@@ -8,7 +8,7 @@ from uuid import uuid4
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.session import qualified
@@ -43,10 +43,22 @@ def write_documents(documents: DataFrame, folder: str) -> int:
     return written.agg(F.sum("files")).first()[0] or 0
 
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The address of each ``file`` under ``path``, from Spark's own listing. Its scans skip the empty ones."""
+    return spark.createDataFrame(pa.table({"file": pa.array(spark.read.text(path).inputFiles(), pa.string())}))
+
+
+def file_name(address: Column) -> Column:
+    """The last part of an escaped address, as it stands in its folder."""
+    return F.url_decode(F.replace(F.substring_index(address, "/", -1), F.lit("+"), F.lit("%2B")))
+
+
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per non-empty file in ``folder``, with its ``name`` and its UTF-8 text as ``body``."""
-    files = spark.read.format("binaryFile").load(folder)
-    return files.select(F.substring_index("path", "/", -1).alias("name"), F.col("content").cast("string").alias("body"))
+    """One row per file in ``folder``, empty ones included, with its ``name`` and its UTF-8 text as ``body``."""
+    name, body = F.substring_index("path", "/", -1).alias("name"), F.col("content").cast("string").alias("body")
+    filled = spark.read.format("binaryFile").load(folder).select(name, body)
+    listed = list_files(spark, folder).select(file_name(F.col("file")).alias("name"), F.lit("").alias("body"))
+    return filled.unionByName(listed.join(filled, "name", "left_anti"))
 
 
 def _write_file(storage: FileSystem, root: str, name: str, content: pa.Buffer) -> None:

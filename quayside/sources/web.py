@@ -99,6 +99,11 @@ def fetch_text(requests: DataFrame, client: Client = Client(), tasks: int | None
     return urls.repartition(tasks, F.xxhash64("url")).mapInArrow(fetch, REPLY_SCHEMA)
 
 
+def with_replies(requests: DataFrame, client: Client = Client(), tasks: int | None = None) -> DataFrame:
+    """Each request beside its reply or failure, as lazily as :func:`fetch_text`."""
+    return lookup_join(requests, fetch_text(requests, client, tasks), ["url"], "left")
+
+
 def land_replies(requests: DataFrame, table: str, client: Client = Client(), tasks: int | None = None) -> DataFrame:
     """Store each request beside its reply or failure, and return the stored rows: nothing is fetched again."""
-    return store(lookup_join(requests, fetch_text(requests, client, tasks), ["url"], "left"), table)
+    return store(with_replies(requests, client, tasks), table)

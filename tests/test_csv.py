@@ -4,6 +4,8 @@ import csv
 import io
 from itertools import product
 from pathlib import Path
+from random import Random
+from uuid import uuid4
 
 import pytest
 from hypothesis import example, given, settings
@@ -12,12 +14,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException, SparkRuntimeException
 from pyspark.sql import functions as F
 
-from quayside.functions.layout import id_block
+from quayside.functions.layout import by_id_block
 from quayside.plans.replication import replicate_table
 from quayside.sources.csv_files import ExportExists, export_csv, load_csv, load_staged_csv, stage_csv
-from quayside.sources.csv_validation import bulk_load, csv_records, first_errors
+from quayside.sources.csv_records import read_records, split_records
+from quayside.sources.csv_validation import Dialect, bulk_load, csv_records, first_errors, load_into
 from quayside.sources.files import read_documents, write_documents
-from quayside.sources.tables import literal_rows, scan_table, table_folder
+from quayside.sources.tables import create_table, literal_rows, scan_table, table_folder
 from tests.hostile_tables import TEXTS
 from tests.support import at, bag, failing, local_path
 
@@ -27,17 +30,20 @@ few_examples = settings(max_examples=6, deadline=None, database=None, derandomiz
 
 
 @pytest.mark.parametrize("header", [False, True])
-def test_staged_text_comes_back_unchanged(hostile_spark, target, header):
+def test_staged_text_comes_back_unchanged(hostile_spark, workspace, target, header):
     schema = "first STRING, at TIMESTAMP_NTZ, last STRING"
 
     @few_examples
     @given(st.lists(st.none() | texts, min_size=20, max_size=60))
     @example([None, *TEXTS, "x" * 100_000])
     @example(["\ufeffstarts the file"])
+    @example(["first\rrecord", "a\r\nb"])
     def round_trip(values):
         rows = [(value, at("2024-03-10 02:30:00.000001"), value) for value in values]
         stage_csv(hostile_spark.createDataFrame(rows, schema), target, header, replace=True)
         assert bag(load_staged_csv(hostile_spark, target, schema, header)) == bag(rows)
+        export_csv(hostile_spark.createDataFrame(rows, schema), folder := workspace.path(uuid4().hex), header)
+        assert bag(load_csv(hostile_spark, folder, schema, header, multi_line=True)) == bag(rows)
 
     round_trip()
 
@@ -85,18 +91,78 @@ def test_replication_refuses_a_malformed_export_and_resumes_from_a_good_one(spar
     assert bag(scan_table(spark, target)) == bag([(1, 2)])
 
 
-def test_replication_into_id_blocks_leaves_old_blocks_alone(spark, workspace):
+def test_a_resume_never_loads_an_earlier_runs_export(spark, target):
+    def replicate(source, **options):
+        replicate_table(source.withColumn("version", F.lit(1)), target, ["id"], "version", **options)
+
+    replicate(spark.range(2))
+    with pytest.raises(SparkRuntimeException):
+        replicate(failing(spark.range(5)))
+    replicate(spark.range(5), resume=True)
+    assert scan_table(spark, target).count() == 5
+
+
+def test_replication_into_id_blocks_leaves_old_blocks_alone(spark, target):
     def orders(first_id, version):
-        rows = spark.range(first_id, 30).withColumn("version", F.lit(version))
-        return rows.withColumn("block", id_block(F.col("id"), ids_per_block=10))
+        return spark.range(first_id, 30).withColumn("version", F.lit(version))
 
-    target = workspace.copy_of(orders(0, 1), "orders", partition_by="block")
+    replicate_table(orders(0, 1), target, ["id"], "version", layout=by_id_block("id", ids_per_block=10))
     old_blocks = {path for path in scan_table(spark, target).inputFiles() if "block=2" not in path}
-    replicate_table(orders(25, 2), target, ["id", "block"], "version")
+    replicate_table(orders(25, 2), target, ["id"], "version")
     assert bag(scan_table(spark, target)) == bag((n, 2 if n >= 25 else 1, n // 10) for n in range(30))
     assert len(old_blocks) == 2 and old_blocks < set(scan_table(spark, target).inputFiles())
 
 
+def test_a_line_break_in_a_value_never_becomes_a_record(spark, workspace):
+    schema, folder = "number INT, text STRING", workspace.path("export")
+    export_csv(literal_rows(spark, [(1, "a\n7,b")], schema), folder)
+    with pytest.raises(SparkRuntimeException, match="multi_line"):
+        load_csv(spark, folder, schema).select("number").collect()
+
+
+def test_files_are_cut_into_the_same_records_whatever_the_byte_ranges(spark, tmp_path):
+    """Random quotes, commas and line ends, most of them corrupt on purpose, in ranges of 40 bytes."""
+    random, session = Random(1), spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 40)
+    session.conf.set("spark.sql.files.maxPartitionNum", 6)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    parts = ['"', ",", "é", "\n", "\r\n", "\r"]
+    bodies = {f"{n} +%.csv": "".join(random.choices(parts, [n % 5, 3, 3, 2, 1, 1], k=300)) + "." for n in range(40)}
+    for name, body in bodies.items():
+        (tmp_path / name).write_bytes(body.encode())
+
+    found = sorted(read_records(session, str(tmp_path)).collect())
+    for name, expected in spark.createDataFrame(bodies.items()).select("_1", split_records(F.col("_2"))).collect():
+        *whole, (number, last) = [row[1:] for row in found if local_path(row.file).name == name]
+        assert whole == list(enumerate(expected[:-1], 1))
+        assert number == len(expected) and expected[-1].startswith(last)
+
+
+def test_a_large_export_loads_in_several_tasks_or_not_at_all(hostile_spark, workspace, target):
+    session, schema = hostile_spark.newSession(), "flag BOOLEAN, plain TIMESTAMP_NTZ, zoned TIMESTAMP, reason {}"
+    session.conf.set("spark.sql.files.maxPartitionBytes", 2000)
+    session.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    create_table(session, target, schema.format("VARCHAR(100)"))
+    times = (at("2024-03-10 02:30:00.000001"), at("2024-07-01 00:00:00.5+02:00"))
+    rows = [(True, *times, text[:100]) for text in TEXTS] * 9 + [(None, None, None, None)]
+
+    def load(records):
+        folder = workspace.path(uuid4().hex)
+        export_csv(session.createDataFrame(records, schema.format("STRING")).coalesce(1), folder, header=True)
+        assert session.read.text(folder).rdd.getNumPartitions() > 3
+        return load_into(session, folder, target, header=True).select("record_no", "reason")
+
+    assert bag(load([*rows, (False, *times, "x" * 101)])) == bag([(len(rows) + 2, "reason")])
+    assert load(rows).isEmpty()
+    assert bag(scan_table(session, target)) == bag(session.createDataFrame(rows, schema.format("STRING")))
+
+
+def test_the_time_format_is_an_option(spark):
+    files = spark.createDataFrame([(1, False, "31.01.2024 09:30\n2024-01-31 09:30:00")], FILES)
+    parsed = csv_records(files, "at TIMESTAMP_NTZ", Dialect("dd.MM.yyyy HH:mm"))
+    assert bag(parsed.select("at", "reason")) == bag([(at("2024-01-31 09:30"), None), (None, "at")])
+
+
 @few_examples
 @given(records=st.lists(st.tuples(texts, texts), min_size=20, max_size=60))
 @example(records=[('"' * 50_000, "a,\n" * 50_000)])
@@ -140,22 +206,24 @@ def test_the_first_error_of_each_file(spark):
     assert bag(first_errors(files, "number INT, text STRING")) == bag(expected)
 
 
-def test_a_bulk_load_replaces_each_accepted_files_rows(spark, target):
-    def load(*files):
-        return bulk_load(spark.createDataFrame(files, FILES), "number INT", target)
+def test_a_bulk_load_replaces_each_accepted_files_rows(spark, target, tmp_path):
+    def load(*bodies):
+        for name, body in enumerate(bodies, 1):
+            (tmp_path / str(name)).write_text(body)
+        return bulk_load(spark, str(tmp_path), "number INT", target, F.col("name") == "3", F.col("name").cast("long"))
 
-    load((1, False, "1\n1"), (2, False, "2"), (3, False, "3"), (4, False, "4"))
-    refused = load((1, False, "1\n1"), (2, False, "20\nbad"), (3, True, "only a header"))
+    load("1\n1", "2", "header\n3", "4", "5")
+    refused = load("1\n1", "20\nbad", "only a header", "")
     assert bag(refused) == bag([(2, 2, "number")])
-    assert bag(scan_table(spark, target)) == bag([(1, 1), (1, 1), (2, 2), (4, 4)])
+    assert bag(scan_table(spark, target)) == bag([(1, 1), (1, 1), (2, 2), (5, 5)])
 
 
 def test_documents_are_written_whole_and_read_back(spark, tmp_path):
-    documents = [("a.txt", "\ufeffline\r\n검색"), ("b c.txt", "\n")]
+    documents = [("a.txt", "\ufeffline\r\n검색"), ("b c.txt", "\n"), ("d +.txt", "")]
     write_documents(spark.createDataFrame([("a.txt", "to be replaced")], "name STRING, body STRING"), str(tmp_path))
-    assert write_documents(spark.createDataFrame(documents, "name STRING, body STRING"), str(tmp_path)) == 2
+    assert write_documents(spark.createDataFrame(documents, "name STRING, body STRING"), str(tmp_path)) == 3
     assert bag(read_documents(spark, str(tmp_path))) == bag(documents)
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["a.txt", "b c.txt"]
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["a.txt", "b c.txt", "d +.txt"]
 
 
 @pytest.mark.parametrize("name", ["../outside.txt", "/outside.txt"])
