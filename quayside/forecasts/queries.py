@@ -29,9 +29,10 @@ def forecast_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after all usable replies have been merged into it: one row per location and date."""
-    target = Workspace.create(spark).copy_of(read_history(spark, data_dir), "forecast_history")
+    versions = read_history(spark, data_dir)
+    target = Workspace.create(spark).copy_of(versions, "forecast_history")
     jobs.merge_forecasts(read_replies(spark, data_dir), target)
-    return scan_table(spark, target)
+    return scan_table(spark, target).select(*versions.columns)
 
 
 def forecast_append_defaults(

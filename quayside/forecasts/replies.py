@@ -10,13 +10,12 @@ from zoneinfo import available_timezones
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.basics import with_value
-from quayside.functions.documents import json_integer, json_number, parse_object
+from quayside.functions.documents import parse_object, raw_elements
 from quayside.functions.times import MAX_EPOCH_SECONDS, MIN_EPOCH_SECONDS, epoch_to_date
 from quayside.operators.columns import with_column_once
 from quayside.sources.web import HTTP_OK
 
-DAY_SCHEMA = "STRUCT<dt: BIGINT, temp: STRUCT<day: DOUBLE, min: DOUBLE, max: DOUBLE>>"
+DAY_MEMBERS = "dt: BIGINT, temp: STRUCT<day: DOUBLE, min: DOUBLE, max: DOUBLE>"
 TEMPERATURES = ["day_temp", "min_temp", "max_temp"]
 FORECAST_KEY = ["location_id", "forecast_date"]
 
@@ -31,7 +30,7 @@ def parse_replies(responses: DataFrame) -> DataFrame:
     ``no_days`` (nothing after the current day), ``bad_day`` (a coming day is incomplete) and ``ok``.
     """
     body, daily = F.col("body"), F.col("_reply.daily")
-    reply = F.coalesce(parse_object(body, f"daily: ARRAY<{DAY_SCHEMA}>"), _parse_mistyped(body))
+    reply = F.coalesce(parse_object(body, f"daily: ARRAY<STRUCT<{DAY_MEMBERS}>>"), _parse_mistyped(body))
     verdict = (
         F.when(~F.col("http_status").eqNullSafe(HTTP_OK), "http_error")
         .when(F.col("_reply").isNull(), "not_json")
@@ -44,13 +43,17 @@ def parse_replies(responses: DataFrame) -> DataFrame:
     return parsed.withColumns({"daily": daily, "verdict": verdict}).drop("_reply")
 
 
+def has_usable_verdict() -> Column:
+    return F.col("verdict").isin(*_USABLE)
+
+
 def usable(replies: DataFrame) -> DataFrame:
-    return replies.where(F.col("verdict").isin(*_USABLE))
+    return replies.where(has_usable_verdict())
 
 
 def unusable(replies: DataFrame) -> DataFrame:
     """The replies that cannot be loaded, with body and verdict."""
-    return replies.where(~F.col("verdict").isin(*_USABLE)).drop("daily")
+    return replies.where(~has_usable_verdict()).drop("daily")
 
 
 def coming_days(daily: Column) -> Column:
@@ -117,15 +120,16 @@ def _parse_mistyped(body: Column) -> Column:
     This is several times slower than the declared schema, and runs only where that fails.
     """
 
-    def day(element: Column) -> Column:
-        temperatures = [json_number(element, f"$.temp.{name}").alias(name) for name in ("day", "min", "max")]
-        return F.struct(json_integer(element, "$.dt").alias("dt"), F.struct(*temperatures).alias("temp"))
+    def day(text: Column) -> Column:
+        def temperature(name: str) -> Column:
+            return parse_object(text, f"temp: STRUCT<{name}: DOUBLE>")["temp"][name].alias(name)
 
-    def typed(reply: Column) -> Column:
-        daily = F.transform(F.try_variant_get(reply["daily"], "$", "array<variant>"), day)
-        return F.when(reply.isNotNull(), F.struct(daily.alias("daily")))
+        temperatures = F.struct(*map(temperature, ("day", "min", "max"))).alias("temp")
+        one_by_one = F.struct(parse_object(text, "dt: BIGINT")["dt"].alias("dt"), temperatures)
+        return F.coalesce(parse_object(text, DAY_MEMBERS), one_by_one)
 
-    return with_value(parse_object(body, "daily: VARIANT"), typed)
+    daily = F.transform(raw_elements(body, "daily"), day)
+    return F.when(parse_object(body, "daily: STRING").isNotNull(), F.struct(daily.alias("daily")))
 
 
 def _is_complete(day: Column) -> Column:

@@ -1,12 +1,15 @@
 """Request a forecast for every location."""
 
 from dataclasses import replace
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.forecasts.replies import parse_replies
-from quayside.sources.web import Client, land_replies
+from quayside.plans.writes import append_with_defaults
+from quayside.session import checkpoint
+from quayside.sources.web import Client, with_replies
 
 # The service's query options for daily values only, in Celsius, and the name of its access key parameter.
 DAILY_METRIC = "exclude=current,minutely,hourly,alerts&units=metric"
@@ -23,20 +26,23 @@ def forecast_request(lat: Column, lon: Column) -> Column:
 def fetch_forecasts(
     locations: DataFrame, endpoint: Column | str, access_key: str, table: str, client: Client = Client()
 ) -> DataFrame:
-    """Land one reply per location in ``table``, and return its rows, which the forecast loads can take.
+    """Append one reply per location, with its ``verdict``, to ``table``, and return those new rows.
 
+    The table is what the forecast loads take. Earlier replies stay, so an outage leaves the last forecast in force.
     ``endpoint`` is the service's address, or a column that gives one per location. The access key is in no
     stored or returned column.
     """
     request = forecast_request(F.col("lat"), F.col("lon"))
     requests = locations.select(
-        F.col("location_id").alias("response_id"),
+        F.xxhash64("location_id", F.lit(uuid4().hex)).alias("response_id"),
         "location_id",
         request.alias("request"),
         F.concat(F.lit(endpoint), F.lit("?"), request).alias("url"),
     )
     client = replace(client, secret_params={**client.secret_params, KEY_PARAMETER: access_key})
-    return land_replies(requests, table, client)
+    landed = checkpoint(parse_replies(with_replies(requests, client)).drop("daily"))
+    append_with_defaults(landed, table, {})
+    return landed
 
 
 def fetch_outcomes(landed: DataFrame) -> DataFrame:

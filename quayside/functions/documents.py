@@ -1,5 +1,7 @@
 """Strict JSON parsing."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,36 +9,35 @@ from quayside.functions.basics import with_value
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
+# A member name that no document can know.
+_MARK = f"mark_{uuid4().hex}"
+
 
 def parse_object(text: Column, members: str) -> Column:
     """Parse one complete JSON object whose ``members`` have the declared types; anything else gives null.
 
     By itself ``from_json`` keeps partial results and ignores whatever follows the first value. The text is
-    therefore parsed inside an envelope that only closes properly around a single whole value.
+    therefore parsed as the first element of an array whose second and last must be a mark of our own.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')),
-        f"values ARRAY<STRUCT<{members}>>, closed BOOLEAN, error STRING",
+        F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":true}}]}}')),
+        f"{_MARK} ARRAY<STRUCT<{members}, {_MARK}: BOOLEAN>>, error STRING",
         _STRICT,
     )
 
     def content(parsed: Column) -> Column:
-        whole = parsed["closed"] & parsed["error"].isNull() & (F.size(parsed["values"]) == 1)
-        return F.when(whole, parsed["values"][0])
+        values = parsed[_MARK]
+        whole = parsed["error"].isNull() & (F.size(values) == 2) & F.get(values, 1)[_MARK]
+        return F.when(whole, F.get(values, 0).dropFields(_MARK))
 
     return with_value(envelope, content)
 
 
-def json_integer(document: Column, path: str) -> Column:
-    """The member of a variant at ``path`` if it is a JSON integer; ``"1"`` and ``1.5`` give null."""
-    return _typed_member(document, path, "^BIGINT", "bigint")
-
+def raw_elements(text: Column, member: str) -> Column:
+    """The JSON text of each element of a valid object's array ``member``; null if that is no array.
 
-def json_number(document: Column, path: str) -> Column:
-    """The member of a variant at ``path`` if it is a JSON number."""
-    return _typed_member(document, path, "^(BIGINT|DECIMAL|DOUBLE)", "double")
-
-
-def _typed_member(document: Column, path: str, kinds: str, data_type: str) -> Column:
-    member = F.try_variant_get(document, path, "variant")
-    return F.when(F.schema_of_variant(member).rlike(kinds), member.try_cast(data_type))
+    Spark unwraps an element that is a string. Quotes inside strings are therefore blanked first, so that no
+    string can pass for an object with members.
+    """
+    blanked = F.regexp_replace(text, r'\\(?:\\|"|u0022)', "_")
+    return parse_object(blanked, f"{member}: ARRAY<STRING>")[member]

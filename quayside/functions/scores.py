@@ -31,11 +31,12 @@ def is_detractor(score: Column) -> Column:
 
 
 def score_class(score: Column, bounded: bool = True) -> Column:
-    """``promoter``, ``detractor`` or ``passive``; null without a score."""
+    """``promoter``, ``detractor``, ``passive`` or, if ``bounded``, ``out_of_range`` above 10; null without a score."""
     return (
         F.when(is_promoter(score, bounded), "promoter")
         .when(is_detractor(score), "detractor")
-        .when(score.isNotNull(), "passive")
+        .when(score < LOWEST_PROMOTER, "passive")
+        .when(score.isNotNull(), "out_of_range")
     )
 
 

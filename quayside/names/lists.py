@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from quayside.functions.basics import ratio
 from quayside.operators.columns import with_column_once
 from quayside.operators.lines import data_lines, field_count, first_bad_line, split_fields
-from quayside.operators.merge import latest_per_key
+from quayside.operators.merge import keep_matching, latest_per_key
 from quayside.operators.sequences import following, in_slices, previous, with_windows
 from quayside.plans.writes import append_with_defaults, full_refresh, rejects_table, store
 from quayside.session import checkpoint
+from quayside.sources.jdbc import Database
+from quayside.sources.jdbc_writes import jdbc_refresh
 from quayside.sources.tables import scan_table
 from quayside.sources.web import HTTP_OK, Client, fetch_text
 
@@ -26,9 +28,13 @@ def is_downloaded() -> Column:
     return F.col("http_status").eqNullSafe(HTTP_OK) & F.col("body").isNotNull()
 
 
+def is_loadable(fields: Sequence[str] = FIELDS) -> Column:
+    """Whether a download succeeded, and every data line has the right number of fields."""
+    return is_downloaded() & (first_bad_line(F.col("body"), len(fields)) == 0)
+
+
 def loadable(files: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
-    """The downloads that succeeded and in which every data line has the right number of fields."""
-    return files.where(is_downloaded() & (first_bad_line(F.col("body"), len(fields)) == 0))
+    return files.where(is_loadable(fields))
 
 
 def refused(files: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
@@ -60,18 +66,39 @@ def current_lines(files: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame
     return split_fields(data_lines(newest.select("url", "body")), fields)
 
 
-def refresh_lists(files: DataFrame, target: str, fields: Sequence[str] = FIELDS) -> DataFrame:
-    """Replace the target's rows by the current lines, and store and return the refused files."""
-    rejects = store(refused(files, fields), rejects_table(target))
-    full_refresh(current_lines(files, fields), target)
-    return rejects
+def refresh_lists(
+    files: DataFrame,
+    target: str,
+    fields: Sequence[str] = FIELDS,
+    database: Database | None = None,
+    rejects: str | None = None,
+) -> DataFrame:
+    """Replace the rows of the target, in Spark's catalog or in ``database``, by the current lines.
+
+    The refused files are stored in Spark's table ``rejects``, by default ``<target>_rejects``, and returned.
+    """
+    report = store(refused(files, fields), rejects or rejects_table(target))
+    if database:
+        jdbc_refresh(current_lines(files, fields), database, target)
+    else:
+        full_refresh(current_lines(files, fields), target)
+    return report
+
 
+def download_lists(
+    addresses: DataFrame, downloads: str, client: Client = Client(), fields: Sequence[str] = FIELDS
+) -> DataFrame:
+    """Download each ``url`` once, and append the outcome and whether it is ``loadable`` to the table ``downloads``.
 
-def download_lists(addresses: DataFrame, downloads: str, client: Client = Client()) -> DataFrame:
-    """Download each ``url`` once, append the outcome to the table ``downloads``, and return all its rows."""
-    replies = fetch_text(addresses, client)
-    append_with_defaults(replies, downloads, {"file_id": F.xxhash64("url", "fetched_at")})
-    return scan_table(addresses.sparkSession, downloads)
+    Return what a refresh needs: for each of these addresses, and no retired one, its newest download and its
+    newest loadable one. Older bodies are not looked at again.
+    """
+    verdicts = {"file_id": F.xxhash64("url", "fetched_at"), "loadable": is_loadable(fields)}
+    append_with_defaults(fetch_text(addresses, client), downloads, verdicts)
+    history = scan_table(addresses.sparkSession, downloads)
+    own = keep_matching(history.select("file_id", "url", "fetched_at", "loadable"), addresses, ["url"])
+    newest, in_force = (latest_per_key(rows, ["url"], "fetched_at", ["file_id"]) for rows in (own, own.where("loadable")))
+    return keep_matching(history, newest.union(in_force), ["file_id"])
 
 
 def normalised(lines: DataFrame) -> DataFrame:

@@ -28,9 +28,9 @@ RESPONSE_DAYS = f"SELECT id, {DAY}, CAST(received_at AS DATE) AS received_date F
 RESPONSE_CLASSES = """
     SELECT id, score,
            CASE WHEN score IN (9, 10) THEN 'promoter' WHEN score < 7 THEN 'detractor'
-                WHEN score >= 7 THEN 'passive' END AS bounded_class,
+                WHEN score IN (7, 8) THEN 'passive' WHEN score > 10 THEN 'out_of_range' END AS bounded_class,
            CASE WHEN score >= 9 THEN 'promoter' WHEN score < 7 THEN 'detractor'
-                WHEN score >= 7 THEN 'passive' END AS open_class
+                WHEN score IN (7, 8) THEN 'passive' END AS open_class
     FROM nps_responses"""
 
 SCORE_HISTOGRAM = "SELECT score, count(*) AS responses FROM nps_responses GROUP BY 1"

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from quayside.forecasts import history, jobs
+from quayside.forecasts.replies import parse_replies
 from quayside.sources.datasets import SCHEMAS
 from quayside.sources.tables import scan_table
 from tests.support import at, bag
@@ -51,8 +52,26 @@ def test_merge_keeps_the_past_and_newer_corrections(spark, workspace, responses,
 
 def test_the_quarantine_keeps_body_and_verdict(spark, responses, target):
     jobs.audit_responses(responses, target)
-    expected = [(body(4)[:-1], "not_json"), (body(5), "http_error"), (body(), "no_days"), (body(7, None), "bad_day")]
+    expected = [(body(4)[:-1], "not_json"), (body(5), "http_error"), (body(7, None), "bad_day")]
     assert bag(scan_table(spark, target).select("body", "verdict")) == bag(expected)
+    assert bag(scan_table(spark, f"{target}_warnings").select("body", "verdict")) == bag([(body(), "no_days")])
+
+
+def test_verdicts_on_trailing_text_repeated_names_and_quoted_days(spark):
+    # Deliberately odd bodies, made up for the test.
+    day = '{"dt": 1, "temp": {"day": 1, "min": 1, "max": 1}}'
+    verdicts = {
+        body(1) + '],"x":[1': "not_json",
+        body(1) + '],"closed":true} <html>': "not_json",
+        body(1) + ',{}],"values":[' + body(1): "not_json",
+        body(1).replace('"the current day"', '{"dt":"x","a":1,"a":2}'): "ok",
+        body(1).replace("the current day", r'\\\" \\'): "ok",
+        json.dumps({"daily": [0, day]}): "bad_day",
+        json.dumps({"daily": f"[0, {day}]"}): "no_daily",
+        json.dumps({"daily": {"dt": 1}}): "no_daily",
+    }
+    replies = spark.createDataFrame([(200, text) for text in verdicts], "http_status INT, body STRING")
+    assert dict(parse_replies(replies).select("body", "verdict").collect()) == verdicts
 
 
 def test_a_fitted_correction_recovers_the_final_forecast(spark):

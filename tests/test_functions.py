@@ -77,3 +77,9 @@ def test_only_one_whole_well_typed_object_parses(spark):
     broken += ['{"a":1},{"a":2}', "{'a':1}", '{"a":"1"}']
     expected = {' {"b":[], "a":1}\n': (1,), "{}": (None,), **dict.fromkeys(broken)}
     assert evaluate(spark, lambda text: documents.parse_object(text, "a: INT"), expected) == expected
+
+
+def test_only_seven_and_eight_are_passive(spark):
+    expected = {"-1": "detractor", "6": "detractor", "7": "passive", "8": "passive", "10": "promoter", "none": None}
+    expected |= {"11": "out_of_range", "99": "out_of_range"}
+    assert evaluate(spark, lambda text: scores.score_class(text.try_cast("int")), expected) == expected

@@ -6,6 +6,7 @@ from urllib.error import HTTPError, URLError
 
 from pyspark.sql import functions as F
 
+from quayside.forecasts.jobs import refresh_forecasts
 from quayside.forecasts.service import fetch_forecasts, fetch_outcomes
 from quayside.names.lists import download_lists, refresh_lists
 from quayside.sheets.workbooks import SheetService, download_tabs
@@ -77,6 +78,18 @@ def test_forecasts_are_requested_for_places_on_the_globe(spark, target, tmp_path
     assert "made-up-key" not in str(landed.collect())
 
 
+def test_one_failed_location_keeps_its_forecast_while_the_others_move_on(spark, workspace, target, tmp_path):
+    places = literal_rows(spark, [(1, 0.0, 0.0), (2, 1.0, 1.0)], "location_id LONG, lat DOUBLE, lon DOUBLE")
+    for night, answering in [(1, [1, 2]), (2, [2])]:
+        day = {"dt": 0, "temp": {"day": night, "min": 0, "max": 9}}
+        for place in answering:
+            (tmp_path / f"{night}-{place}").write_text(json.dumps({"daily": [day, day]}))
+        endpoint = F.format_string(f"{tmp_path.as_uri()}/{night}-%d", "location_id")
+        fetch_forecasts(places, endpoint, "made-up-key", workspace.table("replies"), FILES)
+        refresh_forecasts(scan_table(spark, workspace.table("replies")), target)
+    assert bag(scan_table(spark, target).select("location_id", "day_temp")) == bag([(1, 1.0), (2, 2.0)])
+
+
 def test_a_bad_download_leaves_the_last_list_in_force(spark, workspace, target, tmp_path):
     published = tmp_path / "names.csv"
     addresses = literal_rows(spark, [(published.as_uri(),)], "url STRING")
