@@ -10,22 +10,28 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayside.channels.summary import rebuild_channel_summary
+from quayside.channels.summary import first_last_channels
 from quayside.daily_loads import LOADS, run_daily_loads
 from quayside.forecasts.jobs import merge_forecasts, refresh_forecasts
 from quayside.forecasts.service import fetch_forecasts, fetch_outcomes
+from quayside.functions.layout import Layout, by_hash, by_id_block, by_value
 from quayside.names.lists import FIELDS, download_lists, refresh_lists
 from quayside.nps.daily import MIN_RESPONSES, checked_nps_spec, publish_daily_nps
 from quayside.plans.checks import CheckFailed
 from quayside.plans.replication import replicate_table
 from quayside.plans.runs import SUCCEEDED
-from quayside.plans.summaries import SummarySpec, build_summaries, build_summary, check_report, rebuild_from_query
-from quayside.plans.writes import rejects_table, store
+from quayside.plans.summaries import SummarySpec, build_summaries, build_summary, check_report
+from quayside.plans.writes import full_refresh, merge_newest, rejects_table, replace_table, store, upsert
 from quayside.reports import all_reports, describe_reports
-from quayside.session import build_session
+from quayside.session import build_session, releasing_checkpoints
+from quayside.sheets.exports import export_tabs
 from quayside.sheets.loads import SheetTable, load_sheets
-from quayside.sources.jdbc import Database, jdbc_extract
-from quayside.sources.tables import checked_name, literal_rows, scan_table
+from quayside.sheets.workbooks import SheetService, download_tabs, sync_sheets
+from quayside.sources.csv_files import stage_csv, staging_area
+from quayside.sources.csv_validation import EXPORT_DIALECT, Dialect, bulk_load, load_into
+from quayside.sources.jdbc import Database, jdbc_extract, jdbc_query
+from quayside.sources.jdbc_writes import jdbc_merge, jdbc_refresh, jdbc_swap, jdbc_upsert
+from quayside.sources.tables import checked_name, literal_rows, scan_table, table_folder
 from quayside.sources.web import Client
 from quayside.workspace import discarding_workspaces
 
@@ -33,21 +39,34 @@ log = logging.getLogger(__name__)
 
 Command = Callable[[SparkSession, argparse.Namespace], bool]
 
+_LAYOUTS = {"value": by_value, "ids": by_id_block, "hash": by_hash}
+_CONNECTION = "a JSON file with the url and properties of a database"
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command, and return 0 if it did all that it was asked to, else 1."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("quayside").setLevel(logging.INFO)
-    # Tables must outlive the process, so the command line uses the metastore.
-    spark = spark or build_session(settings={"spark.sql.catalogImplementation": "hive"})
+    spark = spark or _session_with_metastore()
     try:
-        return 0 if arguments.command(spark, arguments) else 1
+        with releasing_checkpoints():
+            return 0 if arguments.command(spark, arguments) else 1
     except CheckFailed as failure:
         log.error("Nothing was published. %s", failure)
         return 1
 
 
+def _session_with_metastore() -> SparkSession:
+    """Tables must outlive the process, so the command line uses a metastore."""
+    spark = build_session(settings={"spark.sql.catalogImplementation": "hive"})
+    hadoop = spark._jsparkSession.sessionState().newHadoopConf()
+    if not (hadoop.get("hive.metastore.uris") or hadoop.get("javax.jdo.option.ConnectionURL")):
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        log.warning("No metastore is configured: the catalog lies in the working folder, and tables in %s", warehouse)
+    return spark
+
+
 def _daily_loads(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Run the daily loads, skipping those that have succeeded for the date."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {checked_name(arguments.database)}")
@@ -61,13 +80,65 @@ def _daily_loads(spark: SparkSession, arguments: argparse.Namespace) -> bool:
 def _replicate(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Copy a table into the warehouse through staged CSV, keeping the newest row per key."""
     if arguments.jdbc:
-        source = jdbc_extract(spark, Database(**_json(arguments.jdbc)), arguments.source, arguments.split_by)
+        source = jdbc_extract(spark, arguments.jdbc, arguments.source, arguments.split_by)
     else:
         source = _read(spark, arguments.source)
-    replicate_table(source, arguments.target, arguments.keys, arguments.order_by, resume=arguments.resume)
+    options = {"resume": arguments.resume, "layout": arguments.layout}
+    replicate_table(source, arguments.target, arguments.keys, arguments.order_by, **options)
     return True
 
 
+def _extract(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    """Stage the result of a database query as headerless CSV, in place of the last one."""
+    export = f"{staging_area(spark, arguments.staging_dir)}.{arguments.name}"
+    stage_csv(jdbc_query(spark, arguments.jdbc, arguments.query, arguments.split_by), export, replace=True)
+    log.info("The extract is in %s", table_folder(spark, export))
+    return True
+
+
+def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    """Replace all rows of a table, and keep its definition."""
+    if arguments.jdbc:
+        jdbc_refresh(_read(spark, arguments.source), arguments.jdbc, arguments.target)
+    else:
+        full_refresh(_read(spark, arguments.source), arguments.target)
+    return True
+
+
+def _upsert(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    """Replace a table's rows by the source's rows of the same key."""
+    if arguments.jdbc:
+        jdbc_upsert(_read(spark, arguments.source), arguments.jdbc, arguments.target, arguments.keys)
+    else:
+        upsert(_read(spark, arguments.source), arguments.target, arguments.keys, layout=arguments.layout)
+    return True
+
+
+def _merge(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    """Merge the source's rows into a table, keeping the newest row per key."""
+    rows = _read(spark, arguments.source)
+    if arguments.jdbc:
+        jdbc_merge(rows, arguments.jdbc, arguments.target, arguments.keys, arguments.order_by)
+    else:
+        merge_newest(rows, arguments.target, arguments.keys, arguments.order_by, layout=arguments.layout)
+    return True
+
+
+def _load_csv(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    """Append a CSV export of any size to an existing table, all or nothing."""
+    dialect = EXPORT_DIALECT._replace(time_format=arguments.time_format)
+    refused = load_into(spark, arguments.path, arguments.target, arguments.header, dialect).first()
+    if refused:
+        log.error("Nothing was loaded: %s, record %d: %s", *refused)
+    return not refused
+
+
+def _bulk_load(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    """Load a folder of CSV files, each in place of the rows that it gave before, and refuse malformed ones."""
+    options = {"header": arguments.header, "dialect": Dialect(arguments.time_format)}
+    return _loaded(bulk_load(spark, arguments.path, arguments.schema, arguments.target, **options), arguments)
+
+
 def _fetch_forecasts(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Request every location's forecast and land the replies."""
     locations, key = _read(spark, arguments.locations), arguments.key_file.read_text().strip()
@@ -80,22 +151,43 @@ def _fetch_forecasts(spark: SparkSession, arguments: argparse.Namespace) -> bool
 def _load_forecasts(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Refresh the forecast table from landed replies, or merge them into the history."""
     load = merge_forecasts if arguments.merge else refresh_forecasts
-    return _loaded(load(_read(spark, arguments.replies), arguments.target, arguments.zone), arguments.target)
+    replies = _read(spark, arguments.replies)
+    return _loaded(load(replies, arguments.target, arguments.zone, arguments.jdbc, arguments.rejects), arguments)
 
 
 def _load_lists(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Download comma-separated lists, and refresh a table from the newest good download of each."""
     addresses = literal_rows(spark, [(url,) for url in arguments.urls], "url STRING")
-    files = download_lists(addresses, f"{arguments.target}_downloads", _client(arguments.urls))
-    return _loaded(refresh_lists(files, arguments.target, arguments.fields), arguments.target)
+    downloads = arguments.downloads or f"{arguments.target}_downloads"
+    files = download_lists(addresses, downloads, _client(arguments.urls), arguments.fields)
+    refused = refresh_lists(files, arguments.target, arguments.fields, arguments.jdbc, arguments.rejects)
+    return _loaded(refused, arguments)
+
+
+def _sync_sheets(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    """Download the configured spreadsheet tabs, stage them as CSV and load them into a typed table."""
+    loads, table = _own_loads(spark, arguments)
+    failed = sync_sheets(loads, *_sheet_access(arguments), table, arguments.target, _client([arguments.service]))
+    return _loaded(failed, arguments)
+
+
+def _download_sheets(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    """Land the configured spreadsheet tabs as grids."""
+    loads, client = _read(spark, arguments.loads), _client([arguments.service])
+    download_tabs(loads, *_sheet_access(arguments), arguments.target, client)
+    return _loaded(spark.table(rejects_table(arguments.target)), arguments)
+
+
+def _export_sheets(spark: SparkSession, arguments: argparse.Namespace) -> bool:
+    """Write each configured tab, cleaned, as a CSV file."""
+    export_tabs(_read(spark, arguments.loads), _read(spark, arguments.tabs), arguments.folder, arguments.rejects)
+    return _loaded(spark.table(arguments.rejects), arguments)
 
 
 def _load_sheets(spark: SparkSession, arguments: argparse.Namespace) -> bool:
-    """Load the configured spreadsheet tabs into a typed table."""
-    table = SheetTable(arguments.schema, arguments.trim, arguments.strip_currency, tuple(arguments.percentages))
-    loads, tabs = _read(spark, arguments.loads), _read(spark, arguments.tabs)
-    own_loads = loads.where(loads.target_table == arguments.target.rpartition(".")[2])
-    return _loaded(load_sheets(own_loads, tabs, table, arguments.target), arguments.target)
+    """Load landed spreadsheet tabs into a typed table, through staged CSV."""
+    (loads, table), tabs = _own_loads(spark, arguments), _read(spark, arguments.tabs)
+    return _loaded(load_sheets(loads, tabs, table, arguments.target, f"{arguments.target}_export"), arguments)
 
 
 def _daily_nps(spark: SparkSession, arguments: argparse.Namespace) -> bool:
@@ -110,8 +202,7 @@ def _daily_nps(spark: SparkSession, arguments: argparse.Namespace) -> bool:
 
 def _channel_summary(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Rebuild the table of each user's first and last channel."""
-    rebuild_channel_summary(_read(spark, arguments.sessions), _read(spark, arguments.times), arguments.target)
-    return True
+    return _swap(first_last_channels(_read(spark, arguments.sessions), _read(spark, arguments.times)), arguments)
 
 
 def _summary(spark: SparkSession, arguments: argparse.Namespace) -> bool:
@@ -127,8 +218,7 @@ def _summary(spark: SparkSession, arguments: argparse.Namespace) -> bool:
 
 def _rebuild(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Replace a table by the result of a query, unless that is empty."""
-    rebuild_from_query(spark, arguments.query, arguments.target)
-    return True
+    return _swap(spark.sql(arguments.query), arguments)
 
 
 def _report(spark: SparkSession, arguments: argparse.Namespace) -> bool:
@@ -150,15 +240,45 @@ def _json(path: Path) -> dict:
     return json.loads(path.read_text(encoding="utf-8"))
 
 
+def _database(path: str) -> Database:
+    return Database(**_json(Path(path)))
+
+
+def _layout(text: str) -> Layout:
+    kind, key, *sizes = text.split(":")
+    if kind not in _LAYOUTS:
+        raise argparse.ArgumentTypeError(f"A layout is one of {', '.join(_LAYOUTS)}")
+    return _LAYOUTS[kind](key, *map(int, sizes))
+
+
+def _swap(rows: DataFrame, arguments: argparse.Namespace) -> bool:
+    if arguments.jdbc:
+        jdbc_swap(rows, arguments.jdbc, arguments.target)
+    else:
+        replace_table(rows, arguments.target)
+    return True
+
+
+def _own_loads(spark: SparkSession, arguments: argparse.Namespace) -> tuple[DataFrame, SheetTable]:
+    loads = _read(spark, arguments.loads)
+    table = SheetTable(arguments.schema, arguments.trim, arguments.strip_currency, tuple(arguments.percentages))
+    return loads.where(loads.target_table == arguments.target.rpartition(".")[2]), table
+
+
+def _sheet_access(arguments: argparse.Namespace) -> tuple[SheetService, str]:
+    service = SheetService(arguments.service, arguments.values) if arguments.values else SheetService.at(arguments.service)
+    return service, arguments.token_file.read_text().strip()
+
+
 def _client(urls: Sequence[str]) -> Client:
     """A client for addresses that the caller typed, and whose schemes are therefore wanted."""
     return Client(schemes=tuple(urlsplit(url).scheme for url in urls))
 
 
-def _loaded(rejects: DataFrame, target: str) -> bool:
+def _loaded(rejects: DataFrame, arguments: argparse.Namespace) -> bool:
     """Refused inputs are expected, and do not fail a load that published the rest."""
     if count := rejects.count():
-        log.warning("%d inputs were refused; see %s", count, rejects_table(target))
+        log.warning("%d inputs were refused; see %s", count, arguments.rejects or rejects_table(arguments.target))
     return True
 
 
@@ -168,7 +288,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(name: str, run: Command, *inputs: str, target: bool = True) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        subparser.set_defaults(command=run)
+        subparser.set_defaults(command=run, rejects=None)
         for option in inputs:
             subparser.add_argument(option, required=True, help="a table, or a path to Parquet files")
         if target:
@@ -183,11 +303,30 @@ def _parser() -> argparse.ArgumentParser:
     loads.add_argument("--retry-delay", type=float, default=180, help="seconds before the one retry")
 
     replicate = command("replicate", _replicate, "--source")
-    replicate.add_argument("--keys", required=True, nargs="+")
-    replicate.add_argument("--order-by", required=True, help="the column whose greatest value wins")
-    replicate.add_argument("--jdbc", type=Path, help="JSON file with the url and properties of the source's database")
-    replicate.add_argument("--split-by", help="indexed integer column by which to read that database in parallel")
-    replicate.add_argument("--resume", action="store_true", help="load the last finished export again")
+    replicate.add_argument("--resume", action="store_true", help="load an export that the last run finished")
+
+    extract = command("extract", _extract, target=False)
+    extract.add_argument("--query", required=True, help="in the database's own SQL")
+    extract.add_argument("--staging-dir", required=True, help="folder on shared storage")
+    extract.add_argument("--name", default="extract", help="of the extract's folder in there")
+    for reader in (replicate, extract):
+        reader.add_argument("--jdbc", type=_database, required=reader is extract, help=f"of the source: {_CONNECTION}")
+        reader.add_argument("--split-by", help="integer, time or text column by which to read the database in parallel")
+
+    refresh = command("refresh", _refresh, "--source")
+    upserts, merges = command("upsert", _upsert, "--source"), command("merge", _merge, "--source")
+    for keyed in (replicate, upserts, merges):
+        keyed.add_argument("--keys", required=True, nargs="+")
+        keyed.add_argument("--layout", type=_layout, help="partitions: value:KEY, ids:KEY[:PER_BLOCK] or hash:KEY[:BLOCKS]")
+    for versioned in (replicate, merges):
+        versioned.add_argument("--order-by", required=True, help="the column whose greatest value wins")
+
+    typed, bulk = command("load-csv", _load_csv), command("bulk-load", _bulk_load)
+    bulk.add_argument("--schema", required=True, help="the columns that the fields fill, such as 'day DATE, n INT'")
+    for loader, dialect in ((typed, EXPORT_DIALECT), (bulk, Dialect())):
+        loader.add_argument("path", help="a file or folder")
+        loader.add_argument("--header", action="store_true", help="skip each file's first record")
+        loader.add_argument("--time-format", default=dialect.time_format, help="a Spark datetime pattern")
 
     fetch = command("fetch-forecasts", _fetch_forecasts, "--locations")
     fetch.add_argument("--endpoint", required=True, help="address of the weather service")
@@ -200,19 +339,32 @@ def _parser() -> argparse.ArgumentParser:
     lists = command("load-lists", _load_lists)
     lists.add_argument("urls", nargs="+")
     lists.add_argument("--fields", nargs="+", default=FIELDS, help="names of the columns")
-
-    sheets = command("load-sheets", _load_sheets, "--loads", "--tabs")
-    sheets.add_argument("--schema", required=True, help="the columns that the cells fill, such as 'day DATE, n INT'")
-    sheets.add_argument("--trim", action="store_true", help="remove outer spaces")
-    sheets.add_argument("--strip-currency", action="store_true", help="remove dollar signs and commas")
-    sheets.add_argument("--percentages", nargs="+", default=(), help="columns that may hold percentages")
+    lists.add_argument("--downloads", help="table that keeps the downloads; <target>_downloads by default")
+    for load in (forecasts, lists):
+        load.add_argument("--rejects", help="table that lists the refused inputs; <target>_rejects by default")
+
+    sync = command("sync-sheets", _sync_sheets, "--loads")
+    for download in (sync, command("download-sheets", _download_sheets, "--loads")):
+        download.add_argument("--service", required=True, help="base address, or with --values that of a listing")
+        download.add_argument("--values", help="address of a tab's cells, with {sheet_id} and {range}")
+        download.add_argument("--token-file", required=True, type=Path, help="file that holds the access token")
+    for sheets in (sync, command("load-sheets", _load_sheets, "--loads", "--tabs")):
+        sheets.add_argument("--schema", required=True, help="the columns that the cells fill, such as 'day DATE, n INT'")
+        sheets.add_argument("--trim", action="store_true", help="remove outer spaces")
+        sheets.add_argument("--strip-currency", action="store_true", help="remove dollar signs and commas")
+        sheets.add_argument("--percentages", nargs="+", default=(), help="columns that may hold percentages")
+    exports = command("export-sheets", _export_sheets, "--loads", "--tabs", target=False)
+    exports.add_argument("--folder", required=True, help="where each load's file goes")
+    exports.add_argument("--rejects", required=True, help="table that lists the failed loads")
 
     nps = command("daily-nps", _daily_nps, "--source")
     nps.add_argument("--checked", action="store_true", help="use signed votes, and check row counts first")
     nps.add_argument("--min-responses", type=int, default=MIN_RESPONSES)
 
-    command("channel-summary", _channel_summary, "--sessions", "--times")
-    command("rebuild", _rebuild).add_argument("--query", required=True)
+    channels, rebuild = command("channel-summary", _channel_summary, "--sessions", "--times"), command("rebuild", _rebuild)
+    rebuild.add_argument("--query", required=True)
+    for writer in (refresh, upserts, merges, forecasts, lists, channels, rebuild):
+        writer.add_argument("--jdbc", type=_database, help=f"if the target is not Spark's: {_CONNECTION}")
 
     summary = command("summary", _summary, target=False)
     summary.add_argument("specs", nargs="+", type=Path)

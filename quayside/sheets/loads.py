@@ -1,5 +1,6 @@
 """Load tabs into typed tables, all loads of a table in one pass."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -49,16 +50,23 @@ CHANNEL_SPEND = SheetTable(
 
 
 def load_sheets(
-    loads: DataFrame, tabs: DataFrame, table: SheetTable, target: str, export: str | None = None
+    loads: DataFrame,
+    tabs: DataFrame,
+    table: SheetTable,
+    target: str,
+    export: str | None = None,
+    stamp: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Replace each load's rows in the target, and store and return the loads that failed.
 
     A load fails as a whole, keeps its old rows and stops no other. Its ``reason`` is ``no_tab``,
     ``no_header``, ``wrong_width``, or ``invalid_cell`` with the first such ``row_no`` and ``column_name``.
-    With ``export``, the cells are staged as CSV under that name and loaded from there.
+    A load that comes with a ``failure`` of an earlier stage has that reason. With ``export``, the cells are
+    staged as CSV under that name and loaded from there. ``stamp`` adds columns, such as the run, to each row.
     """
     columns = as_schema(table.schema).names
-    reason = F.coalesce("reason", F.when(F.col("width") != len(columns), "wrong_width"))
+    earlier = ["failure"] if "failure" in loads.columns else []
+    reason = F.coalesce(*earlier, "reason", F.when(F.col("width") != len(columns), "wrong_width"))
     headed = headed_loads(loads, tabs).withColumn("reason", reason)
     texts = data_rows(headed.where(F.col("reason").isNull())).select(
         "load_id", "row_no", *[F.get("cells", position).alias(name) for position, name in enumerate(columns)]
@@ -70,15 +78,19 @@ def load_sheets(
     with cached(_typed_rows(texts, table)) as rows:
         misshapen = headed.where(F.col("reason").isNotNull()).select("load_id", "reason")
         failed = store(misshapen.unionByName(_invalid_loads(rows), allowMissingColumns=True), rejects_table(target))
-        good_rows = delete_matching(rows, failed, ["load_id"]).drop("_invalid")
+        good_rows = delete_matching(rows, failed, ["load_id"]).drop("_invalid").withColumns(dict(stamp or {}))
         replace_keys(good_rows, target, delete_matching(loads.select("load_id"), failed, ["load_id"]))
     return failed
 
 
+def integer_loads(loads: DataFrame) -> DataFrame:
+    """The loads meant for ``sheet_ints``, whose header is always row 1."""
+    return loads.where(F.col("target_table") == "sheet_ints").withColumn("header_line", F.lit(1))
+
+
 def load_integer_sheets(loads: DataFrame, tabs: DataFrame, target: str) -> DataFrame:
-    """Run the loads meant for ``sheet_ints``, whose header is always row 1, through ``<target>_export``."""
-    own = loads.where(F.col("target_table") == "sheet_ints").withColumn("header_line", F.lit(1))
-    return load_sheets(own, tabs, FOUR_INTEGERS, target, export=f"{target}_export")
+    """Run the loads meant for ``sheet_ints`` through ``<target>_export``."""
+    return load_sheets(integer_loads(loads), tabs, FOUR_INTEGERS, target, export=f"{target}_export")
 
 
 def load_spend_sheets(loads: DataFrame, tabs: DataFrame, target: str) -> DataFrame:

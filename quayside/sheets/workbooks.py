@@ -1,5 +1,6 @@
 """Get tabs from a folder of exported workbooks or from a spreadsheet service."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -7,8 +8,10 @@ from pyspark.sql import functions as F
 
 from quayside.functions.documents import parse_object
 from quayside.operators.columns import with_column_once
+from quayside.operators.joins import lookup_join
 from quayside.plans.writes import rejects_table, store
 from quayside.sheets.grids import grid_rows, with_shape, with_titles
+from quayside.sheets.loads import SheetTable, load_sheets
 from quayside.sources.datasets import SCHEMAS
 from quayside.sources.web import Client, land_replies
 
@@ -53,6 +56,13 @@ class SheetService:
         """The usual layout of such a service under one base address."""
         return cls(f"{base}/{{sheet_id}}?fields=sheets.properties", f"{base}/{{sheet_id}}/values/{{range}}")
 
+    def listing_url(self, sheet_id: Column) -> Column:
+        return _filled(self.listing, sheet_id=sheet_id)
+
+    def values_url(self, sheet_id: Column, title: Column) -> Column:
+        quoted = F.format_string("'%s'", F.replace(title, F.lit("'"), F.lit("''")))
+        return _filled(self.values, sheet_id=sheet_id, range=quoted)
+
 
 def download_tabs(
     loads: DataFrame, service: SheetService, access_token: str, target: str, client: Client = Client()
@@ -62,6 +72,31 @@ def download_tabs(
     Each workbook and tab is requested once, however many loads name it. Failed requests are listed in
     ``<target>_rejects``.
     """
+    return _download(loads, service, access_token, target, client)[1]
+
+
+def sync_sheets(
+    loads: DataFrame,
+    service: SheetService,
+    access_token: str,
+    table: SheetTable,
+    target: str,
+    client: Client = Client(),
+    stamp: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """The whole sheet job: download each load's tab, stage it as CSV, and replace the load's rows in the target.
+
+    The failed loads are stored and returned as by :func:`quayside.sheets.loads.load_sheets`. One whose workbook
+    or tab could not be fetched has the reason ``download_failed``, keeps its old rows and reads no earlier file.
+    """
+    loads, tabs = _download(loads, service, access_token, f"{target}_tabs", client)
+    return load_sheets(loads, tabs, table, target, f"{target}_export", stamp)
+
+
+def _download(
+    loads: DataFrame, service: SheetService, access_token: str, target: str, client: Client
+) -> tuple[DataFrame, DataFrame]:
+    """The loads, with the titles that the service gives them and any ``failure``; and the landed tabs."""
     client = replace(client, secret_headers={**client.secret_headers, "Authorization": f"Bearer {access_token}"})
 
     def ask(requests: DataFrame, url: Column, members: str, table: str) -> DataFrame:
@@ -70,20 +105,23 @@ def download_tabs(
 
     def failures(replies: DataFrame) -> DataFrame:
         reason = F.coalesce("error", F.lit("MalformedReply")).alias("reason")
-        return replies.where(F.col("reply").isNull()).select("sheet_id", "url", "http_status", reason)
+        return replies.where(F.col("reply").isNull()).select("sheet_id", "tab", "url", "http_status", reason)
 
-    listing_url = _filled(service.listing, sheet_id=F.col("sheet_id"))
-    listings = ask(loads.select("sheet_id").distinct(), listing_url, _TAB_LIST, f"{target}_listings")
-    offered = listings.select("sheet_id", F.inline("reply.sheets.properties").alias("tab", "tab_index"))
-    wanted = offered.join(with_titles(loads, offered).select("sheet_id", "tab").distinct(), ["sheet_id", "tab"])
+    sheet_id, key = F.col("sheet_id"), ["sheet_id", "tab"]
+    listings = ask(loads.select(sheet_id).distinct(), service.listing_url(sheet_id), _TAB_LIST, f"{target}_listings")
+    offered = listings.select(sheet_id, F.inline("reply.sheets.properties").alias("tab", "tab_index"))
+    titled = with_titles(loads, offered)
+    wanted = offered.join(titled.select(*key).distinct(), key)
+    values = ask(wanted, service.values_url(sheet_id, F.col("tab")), _TAB_VALUES, f"{target}_values")
 
-    quoted_title = F.format_string("'%s'", F.replace("tab", F.lit("'"), F.lit("''")))
-    values_url = _filled(service.values, sheet_id=F.col("sheet_id"), range=quoted_title)
-    values = ask(wanted, values_url, _TAB_VALUES, f"{target}_values")
-
-    store(failures(listings).unionByName(failures(values)), rejects_table(target))
+    lost = store(failures(values).unionByName(failures(listings.withColumn("tab", F.lit(None)))), rejects_table(target))
     grid = F.coalesce("reply.values", F.array()).alias("grid")
-    return store(values.where(F.col("reply").isNotNull()).select("sheet_id", "tab", "tab_index", grid), target)
+    tabs = store(values.where(F.col("reply").isNotNull()).select(*key, "tab_index", grid), target)
+
+    failed = F.lit("download_failed")
+    titled = lookup_join(titled, lost.where("tab IS NULL").select(sheet_id, failed.alias("no_book")), key[:1], "left")
+    titled = lookup_join(titled, lost.select(*key, failed.alias("no_values")), key, "left")
+    return titled.withColumn("failure", F.coalesce("no_book", "no_values")).drop("no_book", "no_values"), tabs
 
 
 def _filled(template: str, **parts: Column) -> Column:

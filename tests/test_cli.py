@@ -11,11 +11,14 @@ from quayside.cli import main
 from quayside.forecasts.sql import MERGED_HISTORY, REFRESHED_FORECASTS
 from quayside.names.sql import CURRENT_LINES
 from quayside.nps.sql import DAILY_NPS_BY_SUM, REPLICA
+from quayside.session import shared_folder
 from quayside.sheets.loads import CHANNEL_SPEND
 from quayside.sheets.sql import INTEGER_TABLE, SPEND_TABLE
-from quayside.sources.jdbc import jdbc_create
-from quayside.sources.tables import literal_rows, scan_table
-from tests.support import assert_matches_sql, bag
+from quayside.sources.datasets import read_dataset
+from quayside.sources.jdbc import jdbc_extract
+from quayside.sources.jdbc_writes import jdbc_create
+from quayside.sources.tables import create_table, literal_rows, scan_table
+from tests.support import assert_matches_sql, bag, local_path
 
 
 @pytest.fixture
@@ -38,8 +41,10 @@ def test_daily_loads_fill_their_targets_once_per_date(spark, run, workspace, hos
         "sheet_ints": INTEGER_TABLE,
         "nps": REPLICA,
     }
+    partitioned = {"forecast_history": "forecast_versions", "nps": "nps_responses"}
     for table, sql in targets.items():
-        assert_matches_sql(scan_table(spark, workspace.table(table)), sql, hostile_dir)
+        columns = read_dataset(spark, hostile_dir, partitioned[table]).columns if table in partitioned else "*"
+        assert_matches_sql(scan_table(spark, workspace.table(table)).select(columns), sql, hostile_dir)
 
 
 def test_a_load_that_keeps_failing_fails_the_command(spark, run, workspace, tmp_path):
@@ -70,12 +75,78 @@ def test_fetching_and_loading_forecasts(spark, run, workspace, target, tmp_path)
     assert run("load-forecasts", replies=replies, target=target, zone="America/Lima") == 0
     assert bag(scan_table(spark, target)) == bag([(7, date(1969, 12, 31), 2.0, 1.0, 3.0)])
 
+    assert run("fetch-forecasts", endpoint=(tmp_path / "outage").as_uri(), **options) == 1
+    assert run("load-forecasts", replies=replies, target=target) == 0
+    assert bag(scan_table(spark, target)) == bag([(7, date(1970, 1, 1), 2.0, 1.0, 3.0)])
+
 
 def test_loading_a_list(spark, run, target, tmp_path):
     (tmp_path / "list.csv").write_text("name,gender\nO'Neil,M\n")
     assert run("load-lists", (tmp_path / "list.csv").as_uri(), target=target) == 0
     assert bag(scan_table(spark, target).drop("url")) == bag([(2, "O'Neil", "M")])
 
+    (tmp_path / "other.csv").write_text("name,gender\nAda,F\n")
+    assert run("load-lists", (tmp_path / "other.csv").as_uri(), target=target) == 0
+    assert bag(scan_table(spark, target).drop("url")) == bag([(2, "Ada", "F")])
+
+
+def test_publishing_to_a_database_and_extracting_from_it(spark, run, workspace, tmp_path, database):
+    (jdbc := tmp_path / "jdbc.json").write_text(json.dumps({"url": database.url, "connections": 2}))
+    source = workspace.copy_of(literal_rows(spark, [(1, 1), (2, 1)], "id INT, version INT"), "source")
+    commands = [
+        ("rebuild", {"query": "SELECT explode(array(1, 3)) AS id, 5 AS version"}, [(1, 5), (3, 5)]),
+        ("merge", {"source": source, "keys": "id", "order_by": "version"}, [(1, 5), (2, 1), (3, 5)]),
+        ("upsert", {"source": source, "keys": "id"}, [(1, 1), (2, 1), (3, 5)]),
+        ("refresh", {"source": source}, [(1, 1), (2, 1)]),
+    ]
+    for command, options, expected in commands:
+        assert run(command, jdbc=jdbc, target="orders", **options) == 0
+        assert bag(jdbc_extract(spark, database, "orders")) == bag(expected)
+    for factor in (10, 100):
+        assert run("extract", jdbc=jdbc, query=f'SELECT {factor} * "id" AS n FROM orders', staging_dir=tmp_path) == 0
+    assert sorted("".join(file.read_text() for file in tmp_path.glob("extract/*.csv")).split()) == ["100", "200"]
+
+
+def test_merging_into_a_layout(spark, run, workspace, target):
+    source = workspace.copy_of(literal_rows(spark, [(1, 1), (12, 1)], "id INT, version INT"), "source")
+    assert run("merge", source=source, target=target, keys="id", order_by="version", layout="ids:id:10") == 0
+    assert bag(scan_table(spark, target)) == bag([(1, 1, 0), (12, 1, 1)])
+
+
+def test_loading_csv(spark, run, workspace, target, tmp_path):
+    create_table(spark, target, "flag BOOLEAN")
+    for body, status in [("flag\ntrue\nmaybe\n", 1), ("flag\ntrue\n", 0)]:
+        (tmp_path / "flags.csv").write_text(body)
+        assert run("load-csv", tmp_path / "flags.csv", "--header", target=target) == status
+    assert bag(scan_table(spark, target)) == bag([(True,)])
+    assert run("bulk-load", tmp_path, "--header", schema="flag BOOLEAN", target=workspace.table("bulk")) == 0
+    assert bag(scan_table(spark, workspace.table("bulk"))) == bag([("flags.csv", True)])
+
+
+def test_a_sheet_whose_download_fails_keeps_its_rows(spark, run, workspace, target, tmp_path):
+    """Load 1 means the first tab, also while only the second can be downloaded."""
+    loads = [(1, "book", None, "target", None), (2, "book", "b", "target", None), (3, "gone", None, "target", None)]
+    loads = literal_rows(spark, loads, "load_id LONG, sheet_id STRING, tab STRING, target_table STRING, header_line INT")
+    listing = {"sheets": [{"properties": {"title": title, "index": index}} for index, title in enumerate("ab")]}
+    (tmp_path / "book").write_text(json.dumps(listing))
+    (tmp_path / "token").write_text("made-up")
+    options = {"loads": workspace.copy_of(loads, "loads"), "token_file": tmp_path / "token", "schema": "n INT"}
+    for run_no, titles in [(1, "ab"), (2, "b")]:
+        for title in titles:
+            (tmp_path / f"{run_no}'{title}'").write_text(json.dumps({"values": [["n"], [str(run_no)]]}))
+        addresses = {"service": f"{tmp_path.as_uri()}/{{sheet_id}}", "values": f"{tmp_path.as_uri()}/{run_no}{{range}}"}
+        assert run("sync-sheets", target=target, **addresses, **options) == 0
+    assert bag(scan_table(spark, target)) == bag([(1, 2, 1), (2, 2, 2)])
+    failed = scan_table(spark, f"{target}_rejects").select("load_id", "reason")
+    assert bag(failed) == bag([(1, "download_failed"), (3, "download_failed")])
+
+
+def test_a_report_leaves_no_checkpoint(spark, run, target, hostile_dir):
+    checkpoints = local_path(shared_folder(spark)) / "quayside_checkpoints"
+    before = set(checkpoints.glob("*"))
+    assert run("report", "channel_transitions", data_dir=hostile_dir, target=target) == 0
+    assert set(checkpoints.glob("*")) == before
+
 
 def test_loading_the_sheets_of_one_target(spark, run, workspace, hostile_dir):
     inputs = {"loads": f"{hostile_dir}/sheet_loads.parquet", "tabs": f"{hostile_dir}/sheet_tabs.parquet"}
