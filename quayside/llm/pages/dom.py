@@ -30,7 +30,7 @@ ROLES = {
     "unseen": "noscript template svg select button iframe object canvas video audio",
 }
 _ROLE_OF = {tag: number for number, tags in enumerate(ROLES.values()) for tag in tags.split()}
-_BOX, _UNSEEN = _ROLE_OF["div"], _ROLE_OF["template"]
+PAGE, _BOX, _UNSEEN = _ROLE_OF["html"], _ROLE_OF["div"], _ROLE_OF["template"]
 
 # The open elements that a start tag ends by implication, besides a paragraph or heading.
 _IMPLIED_ENDS = {
@@ -99,7 +99,7 @@ class _Page:
         self.open_counts = Counter()
         self.run: list[str] = []
         self.linked = self.link_depth = self.unseen = 0
-        nodes.append([len(nodes), 0, 0, 0, "", ""])
+        nodes.append([len(nodes), 0, PAGE, 0, "", ""])
 
     def read(self, html: str) -> None:
         parts = _MARKUP.split(html.removeprefix("\ufeff"))

@@ -7,7 +7,7 @@ from math import log
 
 import numpy as np
 
-from quayside.llm.pages.dom import ROLES, Forest
+from quayside.llm.pages.dom import PAGE, ROLES, Forest
 
 _NAMING = re.compile(
     r"""(?<![\w-])(?:(?:class|id|role|itemprop|aria-label)\s*=\s*("[^"]*"|'[^']*'|\S+)|(hidden\b(?!["';])|display:\s*none))""",
@@ -15,6 +15,7 @@ _NAMING = re.compile(
 )
 _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _MIN_TOKEN_COUNT = 4
+_GLUED_LENGTHS = range(4, 11)
 
 # Log-odds beyond which a token is taken to speak for or against its whole subtree.
 _TELLING = 2
@@ -27,10 +28,13 @@ def attribute_tokens(attributes: str) -> set[str]:
 
 
 def learn_token_odds(forest: Forest, is_main: np.ndarray) -> dict[str, float]:
-    """For each attribute token that is not rare, the log-odds that an element with it holds main text."""
+    """For each attribute token that is not rare, the log-odds that an element with it holds main text.
+
+    The names of a whole page, such as ``has-sidebar``, are left out: they describe what it has, not what it is.
+    """
     seen, main = Counter(), Counter()
-    for attributes, text, label in zip(forest.attributes, forest.text, is_main):
-        if attributes and not text:
+    for attributes, text, role, label in zip(forest.attributes, forest.text, forest.role, is_main):
+        if attributes and not text and role != PAGE:
             tokens = attribute_tokens(attributes)
             seen.update(tokens)
             main.update(tokens if label else ())
@@ -65,13 +69,16 @@ def node_features(forest: Forest, token_odds: Mapping[str, float]) -> np.ndarray
     density = [is_run, chars, runs, link_density, prose_share, share(chars, runs), share(sentences, runs)]
     density.append(share(prose, forest.end - nodes))
 
-    odds = {text: [token_odds[t] for t in attribute_tokens(text) if t in token_odds] for text in set(forest.attributes)}
-    extremes = {text: (min(known, default=0), max(known, default=0)) for text, known in odds.items()}
-    lowest, best = np.array([extremes[text] for text in forest.attributes]).T
-    disowned = (lowest < -_TELLING) & ~is_run | element["margin"] | element["form"]
-    in_margin = forest.above(disowned)
+    extremes = {attributes: _extreme_odds(attributes, token_odds) for attributes in set(forest.attributes)}
+    lowest, best = np.array([extremes[attributes] for attributes in forest.attributes]).T
+    # Whatever it is called, an element around the title and most of the prose is no margin.
+    has_title = forest.below(element["title"] & (link_density < 0.5)) > 0
+    frames = has_role["page"] | (forest.below(element["main"]) > 0) | has_title & (prose_share > 0.5)
+    lowest = np.where(frames, np.maximum(lowest, 0), lowest)
+    in_margin = forest.above(((lowest < -_TELLING) & ~is_run | element["margin"] | element["form"]) & ~frames)
     claimed = ((best > _TELLING / 2) & ~is_run | element["article"] | element["main"]) & (in_margin == 0)
-    tokens = [lowest, best, lowest[parent], best[parent], in_margin, forest.above(claimed), forest.below(claimed) > 0]
+    tokens = [lowest, best, lowest[parent], best[parent], frames, in_margin]
+    tokens += [forest.above(claimed), forest.below(claimed) > 0]
 
     # Text outside the margins, and the element whose children are the longest single blocks of it.
     body = forest.below((own - forest.links) * (in_margin == 0))
@@ -92,3 +99,12 @@ def node_features(forest: Forest, token_odds: Mapping[str, float]) -> np.ndarray
         family += [link_density[ancestor], prose_share[ancestor], share(flow[ancestor], body[page])]
 
     return np.array([*has_role.values(), *density, *tokens, *place, *family], np.float32)
+
+
+def _extreme_odds(attributes: str, token_odds: Mapping[str, float]) -> tuple[float, float]:
+    """The lowest and highest odds of an element's tokens. An unknown one may begin or end in a known one."""
+    known = []
+    for token in attribute_tokens(attributes):
+        ends = (end for length in _GLUED_LENGTHS for end in (token[:length], token[-length:]))
+        known += [token_odds[part] for part in ([token] if token in token_odds else ends) if part in token_odds]
+    return min(known, default=0), max(known, default=0)

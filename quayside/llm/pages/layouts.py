@@ -23,7 +23,7 @@ _PARTS = {
     "comments": ("section", "comments comment-list post-comments discussion replies responses thread reviews feedback"),
     "comment": ("article", "comment reply comment-body comment-content response review"),
     "share": ("div", "share social sharing tags meta post-meta byline author related more article-footer"),
-    "frame": ("div", "page wrapper wrap container layout row col grid inner outer site app has-sidebar with-nav"),
+    "frame": ("div", "page wrapper wrap container layout row col grid inner outer site app"),
 }
 _NEUTRAL_NAMES = "box block item module panel section row col inner left right wide small clearfix".split()
 _BLOCK_NAMES = "lead intro para text body note summary title headline subtitle".split()
@@ -55,12 +55,19 @@ class _Site:
             body = self.frame(before, body, after)
         before = self.some(0.55, self.header, self.menu) + self.some(0.25, self.notice, self.advert, self.sidebar)
         after = self.some(0.25, self.comments, self.sidebar, self.advert, self.form, self.notice)
+        if self.chance(0.04):
+            return body
         body = "" if self.chance(0.03 * self.names) else body
-        return f"<html><body>{before}{body}{after}{self.some(0.8, self.footer)}</body></html>" if self.chance(0.96) else body
+        body = before + body + after + self.some(0.8, self.footer)
+        if "<h1 " in body and self.chance(0.04):
+            body = f"<form>{body}</form>"
+        traits = f' class="has-{self.random.choice(list(_PARTS))}"' * self.chance(0.15)
+        return f"<html><body{traits}>{body}</body></html>"
 
     def frame(self, before: str, body: str, after: str) -> str:
-        if self.chance(0.15 * (1 - self.landmarks)):
-            return f"<table><tr><td>{before}</td><td>{body}</td><td>{after}</td></tr></table>"
+        if self.chance(0.2 * (1 - self.landmarks)):
+            top, bottom = (f"<tr><td>{edge}</td></tr>" * self.chance(0.5) for edge in (self.links(2), self.phrase(16)))
+            return f"<table>{top}<tr><td>{before}</td><td>{body}</td><td>{after}</td></tr>{bottom}</table>"
         if "<main" not in body and self.chance(0.5 * self.landmarks):
             return f"<main>{before}{body}{after}</main>"
         return self.part("frame", before + body + after)
@@ -144,8 +151,11 @@ class _Site:
     def comments(self) -> str:
         signed = self.random.choice(["", "<b>{}</b> ", "<div>{}</div>", "<h4><a href=#>{}</a></h4>"])
         count = self.random.randint(1, 6)
-        posts = "".join(self.part("comment", signed.format(self.phrase(2)) + self.remarks()) for _ in range(count))
-        return self.part("comments", self.heading() + posts)
+        posts = [signed.format(self.phrase(2)) + self.remarks() for _ in range(count)]
+        if self.chance(0.2 * self.names):
+            return f'<h3 id="comments">{self.phrase(3)}</h3><ol class="comments"><li>{"<li>".join(posts)}</ol>'
+        boxed = self.chance(0.8)
+        return self.part("comments", self.heading() + "".join(self.part("comment", p) if boxed else p for p in posts))
 
     def part(self, kind: str, content: str, attributes: str = "") -> str:
         landmark, names = _PARTS[kind]

@@ -27,6 +27,9 @@ PAGES = {
     "insets": f"""<article><h1>{TITLE}</h1><p>{FIRST}</p><div class="ad">{OTHER}</div><p>{SECOND}</p>
         <form><p>Get our letter.</p><input></form><section class="comments"><p>{OTHER}</p></section></article>""",
     "bare": ARTICLE,
+    "one form": f"<form>{MENU}<div class=content>{ARTICLE}</div><div class=foot>{OTHER}</div></form>",
+    "misleading names": f"<div class='layout sidebar-right'>{MENU}<article>{ARTICLE}</article><aside>{OTHER}</aside>",
+    "glued names": f"{MENU}<div class=maincontent>{ARTICLE}<div class=usercomments><p>{OTHER}</p></div></div>",
 }
 
 
