@@ -9,9 +9,9 @@ first, two sets can be similar only if their *prefixes* share a shingle.
 3. Groups are paired on prefix shingles, and filtered by size and position.
 4. The pairs that pass are expanded to their members, which are verified on their whole sets.
 
-Steps 3 and 4 run twice. First each group meets only the most central group of each of its shingles, which ties
-a crowd of near copies together with a link or two apiece. Then all pairs are made whose ends are still in
-different classes. No link that could change a class is missed, and the pairs inside a class are never listed.
+For classes, steps 3 and 4 run twice. First each group meets only the most central group of each of its shingles,
+which ties a crowd of near copies together with a link or two apiece. Then all pairs are made whose ends are still
+in different classes. No link that could change a class is missed, and the pairs inside a class are never listed.
 
 Shingles, sets and groups are identified by 64-bit hashes.
 """
@@ -27,6 +27,7 @@ from quayside.llm.arrays import bounds_of, from_lists, owners_of, run_bounds, sc
 from quayside.llm.frames import unwrapped, wrapped
 from quayside.llm.graphs import link_classes, relabel
 from quayside.llm.texts import shingle_sets, slices, text_of
+from quayside.operators.columns import with_column_once
 from quayside.operators.joins import lookup_join, sparse_join
 from quayside.session import checkpoint, materialised, release
 
@@ -52,8 +53,30 @@ def jaccard_classes(
     Rows with a null or repeated key link by their texts like any other, and a null key never names a class that
     has another. Other columns are ignored, and an empty table gives an empty result.
     """
-    classes = _classify(docs.select(F.col(key).alias("key"), text_of(text).alias("text")), width, percent)
-    return classes.select(F.col("key").alias(key), F.col("size").alias("n_shingles"), F.col("first.key").alias("component_id"))
+    classes = _classify(_keyed(docs, key, text), width, percent)
+    return classes.select("key", "size", "first.key").toDF(key, "n_shingles", "component_id")
+
+
+@materialised
+def jaccard_links(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 75) -> DataFrame:
+    """The links themselves, as keys ``a`` and ``b`` with the sizes of their ``intersection`` and ``union``.
+
+    Rows with equal sets are represented by their smallest key, to which each of the others has one link. All links
+    between representatives are listed, so a crowd of near copies gives many: ask for classes if those will do.
+    Odd rows are treated as by :func:`jaccard_classes`.
+    """
+    members, sets = _prepare(_keyed(docs, key, text), width, percent)
+    members = members.where("size > 0")
+    firsts = members.groupBy("set_id").agg(F.min("key").alias("a"))
+    copies = lookup_join(members, firsts, ["set_id"]).where("NOT key <=> a").select("a", "key", "size", "size")
+
+    groups = sets.withColumns({"cell": F.col("group"), "label": F.col("group")})
+    pairs = _remaining_pairs(groups, percent).union(sets.select("group", "group").distinct())
+    links = _verified(pairs, sets, "group", percent)
+    for end in ("a", "b"):
+        links = lookup_join(links, firsts.toDF(end, f"key_{end}"), [end])
+    ordered = [F.least("key_a", "key_b").alias("a"), F.greatest("key_a", "key_b").alias("b")]
+    return links.select(*ordered, "intersection", "union").union(copies)
 
 
 def drop_near_duplicates(
@@ -63,7 +86,7 @@ def drop_near_duplicates(
 
     Of rows that tie on key and text, one stays. Only rows that have a duplicate are shuffled.
     """
-    classes = _classify(docs.select(F.col(key).alias("key"), text_of(text).alias("text")), width, percent)
+    classes = _classify(_keyed(docs, key, text), width, percent)
     verdicts = classes.groupBy("row_hash").agg(F.any_value("first.row_hash").alias("kept"), F.count("*").alias("rows"))
     doubtful = checkpoint(verdicts.where("kept != row_hash OR rows > 1").drop("rows"))
     rows = wrapped(docs, row_hash=F.xxhash64(key, text_of(text)))
@@ -72,15 +95,23 @@ def drop_near_duplicates(
     return unwrapped(single.unionByName(repeated.dropDuplicates(["row_hash"])))
 
 
-@materialised
-def _classify(rows: DataFrame, width: int, percent: int) -> DataFrame:
-    """Each row's ``key``, ``row_hash`` and ``size``, beside the ``first`` row of its class."""
+def _keyed(docs: DataFrame, key: str, text: str) -> DataFrame:
+    rows = docs.select(F.col(key).alias("key"), text_of(text).alias("text"))
+    return rows.withColumn("row_hash", F.xxhash64("key", "text"))
+
+
+def _prepare(rows: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Each row with the id and size of its set; and the sets that may have a link, ordered and grouped."""
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("The width must be positive, and the percentage from 1 to 100")
-    rows = rows.withColumn("row_hash", F.xxhash64("key", "text"))
     members = checkpoint(_with_sets(rows, width, ["set_id", "size"]))
-    sets = _ordered_sets(_uncleared(rows, members, width, percent), percent)
+    return members, _ordered_sets(_uncleared(rows, members, width, percent), percent)
+
 
+@materialised
+def _classify(rows: DataFrame, width: int, percent: int) -> DataFrame:
+    """Each row's ``key``, ``row_hash`` and ``size``, beside the ``first`` row of its class."""
+    members, sets = _prepare(rows, width, percent)
     links = checkpoint(_verified(_central_pairs(sets, percent), sets, "set_id", percent))
     labelled = checkpoint(relabel(sets.withColumn("label", F.col("set_id")), "label", link_classes(links)))
     release(sets)
@@ -224,19 +255,23 @@ def _central_pairs(sets: DataFrame, percent: int) -> DataFrame:
 def _remaining_pairs(labelled: DataFrame, percent: int) -> DataFrame:
     """All pairs of cells in different classes that pass the filters. A cell is a group's part of one class.
 
-    A posting first meets one summary per class of its shingle, and only then the postings of other classes.
+    Of two similar sets the larger finds the smaller, which must then reach at least its own size. Only such
+    postings are looked up, and a passage that very many different documents share makes none. A posting first
+    meets one summary per class of its shingle, and only then the postings of the other classes.
     """
     postings = _postings(labelled.select("cell", "label", "size", "prefix").distinct(), percent)
-    contested = postings.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("mixed")).where("mixed")
-    postings = checkpoint(lookup_join(postings, contested, ["shingle"], "left_semi"))
-    others = postings.selectExpr(
-        "shingle", "cell AS b", "label AS other_label", "size AS other_size", "reach AS other_reach"
+    indexed = F.col("reach") >= F.col("size")
+    contested = postings.groupBy("shingle").agg(((F.min("label") < F.max("label")) & F.bool_or(indexed)).alias("open"))
+    postings = checkpoint(lookup_join(postings, contested.where("open"), ["shingle"], "left_semi"))
+    others = postings.where(indexed).selectExpr(
+        "shingle", "cell AS other", "label AS other_label", "size AS other_size", "reach AS other_reach"
     )
+    finds = _within_reach() & (F.col("other_size") <= F.col("size"))
     loosest = [F.min("other_size").alias("other_size"), F.max("other_reach").alias("other_reach")]
     classes = postings.join(others.groupBy("shingle", "other_label").agg(*loosest), "shingle")
-    classes = classes.where("label < other_label").where(_within_reach()).drop("other_size", "other_reach")
-    pairs = classes.join(others, ["shingle", "other_label"]).where(_within_reach())
-    return pairs.selectExpr("cell AS a", "b").distinct()
+    classes = classes.where("label != other_label").where(finds).drop("other_size", "other_reach")
+    pairs = classes.join(others, ["shingle", "other_label"]).where(finds)
+    return pairs.select(F.least("cell", "other").alias("a"), F.greatest("cell", "other").alias("b")).distinct()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, unit: str, percent: int) -> DataFrame:
@@ -245,7 +280,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, unit: str, percent: int) -> Dat
     def side(name: str) -> DataFrame:
         return sets.select(F.col(unit).alias(name), F.struct("set_id", "size", "shared").alias(f"set_{name}"))
 
-    overlap = F.size(F.array_intersect("set_a.shared", "set_b.shared")).cast("long")
-    similar = overlap * (100 + percent) >= (F.col("set_a.size") + F.col("set_b.size")) * percent
-    expanded = pairs.join(side("a"), "a").join(side("b"), "b")
-    return expanded.where(similar).selectExpr("set_a.set_id AS a", "set_b.set_id AS b")
+    expanded = pairs.join(side("a"), "a").join(side("b"), "b").where("a != b OR set_a.set_id < set_b.set_id")
+    shared = F.size(F.array_intersect("set_a.shared", "set_b.shared")).cast("long")
+    measured = with_column_once(expanded, "intersection", shared).selectExpr(
+        "set_a.set_id AS a", "set_b.set_id AS b", "intersection", "set_a.size + set_b.size - intersection AS union"
+    )
+    return measured.where(100 * F.col("intersection") >= percent * F.col("union"))

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from quayside.llm import jaccard
 from quayside.llm.graphs import link_classes
-from quayside.llm.jaccard import drop_near_duplicates, jaccard_classes
+from quayside.llm.jaccard import drop_near_duplicates, jaccard_classes, jaccard_links
 from quayside.llm.texts import shingle_sets
 from tests.llm.support import ODD_TEXTS, documents, prose, smallest_reachable, with_clutter
 from tests.support import bag
@@ -76,6 +76,25 @@ def test_a_crowd_of_near_copies_is_not_paired_up(spark, monkeypatch):
     assert sum(pairs) < 8 * len(texts)
 
 
+def test_a_long_shared_passage_makes_no_pairs(spark, monkeypatch):
+    """Four fifths of every text are the same, which puts the passage into every prefix but links nothing."""
+    texts = [f"{run_of(0, 84)} {run_of(start, start + 20)}" for start in range(100, 20_100, 20)]
+    write, postings = jaccard.checkpoint, []
+    monkeypatch.setattr(jaccard, "checkpoint", lambda rows: postings.append("reach" in rows.columns and rows.count()) or write(rows))
+    assert jaccard_classes(documents(spark, texts)).where("doc_id = component_id").count() == 1000
+    assert not any(postings)
+
+
+def test_all_links_between_different_sets_are_listed(spark):
+    random = Random(5)
+    texts = [None, *(" ".join(random.choices("abcdefghij", k=random.randint(2, 12))) for _ in range(150))]
+    sets = [shingles(text, 1) for text in texts]
+    firsts = [number for number, own in enumerate(sets) if own and sets.index(own) == number]
+    pairs = [*combinations(firsts, 2), *((sets.index(own), n) for n, own in enumerate(sets) if sets.index(own) < n)]
+    measured = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in pairs]
+    assert bag(jaccard_links(documents(spark, texts), width=1)) == bag(p for p in measured if 4 * p[2] >= 3 * p[3])
+
+
 def test_one_whole_row_of_each_class_stays(spark):
     long, other = run_of(0, 50), run_of(100, 150)
     rows = [(3, long), (2, f"{long} more"), (2, f"{long} more"), (None, long), (3, other), (None, "no key")]
