@@ -84,8 +84,8 @@ def build_graph(
     return nodes.join(pools.select("node", "near"), "node", "left")
 
 
-def fetch_for_blocks(wanted: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Join lists ``(block, near)`` to ``nodes``, so that a block gets a node once for many of its lists."""
+def _members(pools: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Join pools to the ``nodes`` in them, so that a block gets a node once for many of its pools."""
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -94,7 +94,7 @@ def fetch_for_blocks(wanted: DataFrame, nodes: DataFrame) -> DataFrame:
                 near = batch["near"].filter(blocks == block).flatten().unique()
                 yield pa.record_batch({"block": np.full(len(near), block), "node": near})
 
-    return wanted.select("block", "near").mapInArrow(distinct, "block BIGINT, node BIGINT").join(nodes, "node")
+    return pools.select("block", "near").mapInArrow(distinct, "block BIGINT, node BIGINT").join(nodes, "node")
 
 
 def _in_blocks(lists: DataFrame, blocks: int) -> DataFrame:
@@ -158,5 +158,5 @@ def _introductions(nodes: DataFrame, pools: DataFrame, blocks: int, width: int,
 
     radii = pools.select("node", F.get("distance", degree - 1).alias("radius"))
     pools = _in_blocks(pools.drop("distance"), blocks)
-    members = fetch_for_blocks(pools, nodes.join(radii, "node"))
+    members = _members(pools, nodes.join(radii, "node"))
     return pools.groupBy("block").cogroup(members.groupBy("block")).applyInArrow(introduce, _ARC_SCHEMA)

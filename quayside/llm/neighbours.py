@@ -1,9 +1,9 @@
 """Approximate nearest neighbours, by greedy search in an NN-descent graph.
 
-Each query keeps a *beam* of the nearest nodes that it has met. In one hop, all queries at once fetch the
-neighbours of the nodes that have just entered their beams, by a join, and keep the nearest again. A query is done
-when nothing enters. Neither the graph nor the queries are broadcast, and a task holds one block of queries with
-the nodes that it asked for.
+Each query keeps a *beam* of the nearest nodes that it has met. In one hop, all queries at once travel to the blocks
+that hold the neighbours of their newest nodes. A block answers only with the nodes that would enter the beam,
+and with their neighbours in turn. A query is done when nothing enters. Neither the graph nor the queries are
+broadcast, and a block that very many queries ask for is copied to several tasks.
 
 How wide a beam must be depends on the data. So recall is measured against brute force on a bounded sample of
 the queries, and the search goes on with twice the beam until the recall asked for is reached.
@@ -11,20 +11,31 @@ the queries, and the search goes on with twice the beam until the recall asked f
 
 import logging
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.neighbour_graph import build_graph, fetch_for_blocks
+from quayside.llm.arrays import bounds_of, from_lists, run_bounds, to_lists
+from quayside.llm.neighbour_graph import build_graph
 from quayside.llm.vectors import is_usable, to_matrix
 from quayside.session import checkpoint, materialised, release
 
 log = logging.getLogger(__name__)
 
-# Components and neighbours that a block of queries may fetch in one hop.
-_NUMBERS_PER_BLOCK = 1 << 24
+# What one call of a task may hold: numbers in its nodes or in the answers to its queries, and visiting queries.
+_NUMBERS_PER_NODE_BLOCK = 1 << 19
+_NUMBERS_PER_QUERY_BLOCK = 1 << 23
+_QUERIES_PER_VISIT = 1 << 16
+_MAX_CROWDED_BLOCKS = 10_000
+
+# A search begins with the neighbours of so many of its entry nodes.
+_FIRST_STEPS = 8
+
+_ANSWER_SCHEMA = "query BIGINT, nodes ARRAY<BIGINT>, distances ARRAY<DOUBLE>, near ARRAY<ARRAY<BIGINT>>"
 
 
 @materialised
@@ -73,22 +84,28 @@ def search_graph(
     """
     sizes = F.count("*"), F.zeroifnull(F.max(F.size("vector")))
     nodes, node_width, fanout = graph.agg(*sizes, F.zeroifnull(F.max(F.size("near")))).first()
-    own_node = F.xxhash64(F.col("vector").cast(graph.schema["vector"].dataType))
+    queries = queries.select("query_id", "vector", F.monotonically_increasing_id().alias("query"))
     blank = {"beam": F.array().cast("array<long>"), "distances": F.array().cast("array<double>")}
-    state = checkpoint(queries.select("query_id", "vector", F.array(own_node).alias("near")).withColumns(blank))
+    state = checkpoint(queries.withColumns(blank))
     count, query_width = state.agg(*sizes).first()
-    width, beam = max(node_width, query_width), max(beam, k)
+    width, beam, steps = max(node_width, query_width), max(beam, k), _FIRST_STEPS
+    node_blocks = nodes * (width + fanout) // _NUMBERS_PER_NODE_BLOCK + 1
 
     while nodes and count:
-        entries = [row.node for row in graph.select("node").orderBy("node").limit(beam).collect()]
-        blocks = count * beam * fanout * (width + fanout) // _NUMBERS_PER_BLOCK + 1
-        start = state.withColumn("near", F.concat("near", "beam", F.lit(np.array(entries)))).withColumns(blank)
-        state = _walk(start, graph, beam, blocks, width)
+        # Nodes are hashes, so the lowest are a random sample. A query that is a node itself starts there too.
+        entries = F.lit(np.array([row.node for row in graph.select("node").orderBy("node").limit(beam).collect()]))
+        own_node = F.xxhash64(F.col("vector").cast(graph.schema["vector"].dataType))
+        asks = F.transform(
+            F.array_union(F.array_append(entries, own_node), "beam"),
+            lambda node: F.struct(F.pmod(node, F.lit(node_blocks)).alias("block"), F.array(node).alias("nodes")),
+        )
+        search = _Search(beam, width, node_blocks, count * beam * fanout**2 // _NUMBERS_PER_QUERY_BLOCK + 1)
+        state = _walk(state.withColumn("asks", asks).withColumns(blank), graph, search, steps)
         recall = _recall(state, graph, k, probes, width)
         log.info("A beam of %d has a recall of %.3f", beam, recall)
         if recall >= min_recall or beam >= nodes:
             break
-        beam *= 2
+        beam, steps = 2 * beam, beam
 
     last = F.try_element_at("distances", F.lit(k))
     found = state.select("query_id", last.alias("last"), F.inline(F.arrays_zip("beam", "distances")))
@@ -105,36 +122,90 @@ def _distances(matrix: np.ndarray, query: np.ndarray) -> np.ndarray:
     return np.sqrt(np.einsum("ij,ij->i", differences, differences))
 
 
-@materialised
-def _walk(state: DataFrame, graph: DataFrame, beam: int, blocks: int, width: int) -> DataFrame:
-    """Hop until no query has nodes ``near`` its beam left to look at."""
-    columns = state.columns
-
-    def hop(block: pa.Table, fetched: pa.Table) -> pa.Table:
-        ids, rows = np.unique(fetched["node"].to_numpy(), return_index=True)
-        matrix, arcs = to_matrix(fetched["vector"], width), fetched["near"].combine_chunks()
-        moved = {"near": [], "beam": [], "distances": []}
-        for query, *lists in zip(to_matrix(block["vector"], width), *(block[name] for name in moved)):
-            wanted, held, held_distances = (one.values.to_numpy() for one in lists)
+class _Search(NamedTuple):
+    """The two halves of a hop, as they run in tasks."""
+
+    beam: int
+    width: int
+    node_blocks: int
+    query_blocks: int
+
+    def answer(self, asks: pa.Table, block: pa.Table) -> pa.Table:
+        """For each visiting query, those of the nodes asked for that lie within its ``radius``."""
+        block = block.sort_by("node")
+        ids, matrix = block["node"].to_numpy(), to_matrix(block["vector"], self.width)
+        rows, distances = [np.zeros(0, int)], [np.zeros(0)]
+        visitors = zip(to_matrix(asks["vector"], self.width), asks["nodes"].to_numpy(), asks["radius"].to_numpy())
+        for query, wanted, radius in visitors:
             places = np.searchsorted(ids, wanted)
-            places = np.unique(places[np.searchsorted(ids, wanted, "right") > places])
-            met = np.concatenate([held, ids[places]])
-            distances = np.concatenate([held_distances, _distances(matrix[rows[places]], query)])
-            best = np.lexsort((met, distances))[:beam]
-            entered = rows[places[best[best >= len(held)] - len(held)]]
-            moved["near"].append(np.setdiff1d(arcs.take(entered).flatten().to_numpy(), met))
+            places = np.sort(places[np.searchsorted(ids, wanted, "right") > places])
+            measured = _distances(matrix[places], query)
+            best = np.argsort(measured, kind="stable")[: min(self.beam, (measured <= radius).sum())]
+            rows.append(places[best])
+            distances.append(measured[best])
+        bounds, rows = bounds_of([len(own) for own in rows[1:]]), np.concatenate(rows)
+        found = {"nodes": ids[rows], "distances": np.concatenate(distances), "near": block["near"].combine_chunks().take(rows)}
+        return pa.table({"query": asks["query"], **{name: to_lists(values, bounds) for name, values in found.items()}})
+
+    def advance(self, queries: pa.Table, answers: pa.Table, steps: int) -> pa.Table:
+        """Merge the answers into the beams, and ask for the neighbours of the ``steps`` nearest newcomers."""
+        answers = answers.sort_by("query")
+        (nodes, counts), (distances, _) = from_lists(answers["nodes"]), from_lists(answers["distances"])
+        asker, near = np.repeat(answers["query"].to_numpy(), counts), pc.list_flatten(answers["near"]).combine_chunks()
+        moved = {"beam": [], "distances": [], "asks": []}
+        for query, held, held_distances in zip(*(queries[name].to_numpy() for name in ("query", "beam", "distances"))):
+            own = slice(*np.searchsorted(asker, [query, query + 1]))
+            met, measured = np.concatenate([held, nodes[own]]), np.concatenate([held_distances, distances[own]])
+            best = np.lexsort((met, measured))[: self.beam]
+            newcomers = best[best >= len(held)][:steps] - len(held) + own.start
+            wanted = np.setdiff1d(near.take(newcomers).flatten().to_numpy(), met)
+            wanted = wanted[np.argsort(wanted % self.node_blocks, kind="stable")]
+            by_block = np.split(wanted, run_bounds(wanted % self.node_blocks)[:-1])[1:]
             moved["beam"].append(met[best])
-            moved["distances"].append(distances[best])
-        changed = {name: pa.array(lists, block[name].type) for name, lists in moved.items()}
-        return pa.table({name: changed.get(name, block[name]) for name in columns})
+            moved["distances"].append(measured[best])
+            moved["asks"].append([(part[0] % self.node_blocks, part) for part in by_block])
+        changed = {name: pa.array(lists, queries[name].type) for name, lists in moved.items()}
+        return pa.table({name: changed.get(name, queries[name]) for name in queries.column_names})
+
 
+@materialised
+def _walk(state: DataFrame, graph: DataFrame, search: _Search, steps: int) -> DataFrame:
+    """Hop until no query has anything left to ask."""
+    state = checkpoint(state)
     while True:
-        blocked = state.withColumn("block", F.pmod(F.xxhash64("query_id", "vector"), F.lit(blocks)))
-        fetched = fetch_for_blocks(blocked, graph).groupBy("block")
-        before, state = state, checkpoint(blocked.groupBy("block").cogroup(fetched).applyInArrow(hop, state.schema))
-        release(before)
-        if not state.where(F.size("near") > 0).count():
+        loads = state.select(F.explode("asks.block").alias("block")).groupBy("block").count()
+        loads = loads.orderBy(F.desc("count"), "block").take(_MAX_CROWDED_BLOCKS)
+        if not loads:
             return state
+        copies = [(block, count // _QUERIES_PER_VISIT + 1) for block, count in loads if count > _QUERIES_PER_VISIT]
+        before, state = state, checkpoint(_hop(state, graph, search, steps, copies))
+        release(before)
+        steps = search.beam
+
+
+def _hop(state: DataFrame, graph: DataFrame, search: _Search, steps: int, copies: list[tuple[int, int]]) -> DataFrame:
+    def with_copies(rows: DataFrame) -> DataFrame:
+        if not copies:
+            return rows.withColumn("copies", F.lit(1).cast("long"))
+        crowded = F.broadcast(state.sparkSession.createDataFrame(copies, "block BIGINT, copies BIGINT"))
+        return rows.join(crowded, "block", "left").fillna({"copies": 1})
+
+    def answer(asks: pa.Table, block: pa.Table) -> pa.Table:
+        return search.answer(asks, block)
+
+    def advance(queries: pa.Table, answers: pa.Table) -> pa.Table:
+        return search.advance(queries.drop_columns("home"), answers, steps)
+
+    radius = F.coalesce(F.get("distances", search.beam - 1), F.lit(np.inf)).alias("radius")
+    asks = with_copies(state.select("query", "vector", radius, F.inline("asks")))
+    asks = asks.withColumn("copy", F.pmod(F.xxhash64("query"), "copies"))
+    blocks = with_copies(graph.withColumn("block", F.pmod("node", F.lit(search.node_blocks))))
+    blocks = blocks.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    answers = asks.groupBy("block", "copy").cogroup(blocks.groupBy("block", "copy")).applyInArrow(answer, _ANSWER_SCHEMA)
+
+    home = F.pmod(F.xxhash64("query"), F.lit(search.query_blocks))
+    queries, answers = (rows.withColumn("home", home).groupBy("home") for rows in (state, answers.where("size(nodes) > 0")))
+    return queries.cogroup(answers).applyInArrow(advance, state.schema)
 
 
 def _recall(state: DataFrame, graph: DataFrame, k: int, probes: int, width: int) -> float:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.llm import range_join
+from quayside.llm import neighbours, range_join
 from quayside.llm.neighbour_graph import build_graph
 from quayside.llm.neighbours import nearest_neighbours
 from quayside.llm.range_join import embedding_classes
@@ -61,7 +61,9 @@ def test_descent_finds_most_true_neighbours(spark):
     assert np.mean([np.isin(own, [place[node] for node in row.near]) for own, row in zip(true, graph)]) > 0.95
 
 
-def test_a_narrow_beam_is_widened_until_the_recall_is_reached(spark):
+def test_a_narrow_beam_is_widened_until_the_recall_is_reached(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_NUMBERS_PER_NODE_BLOCK", 10_000)
+    monkeypatch.setattr(neighbours, "_QUERIES_PER_VISIT", 40)
     matrix = clusters(1500, 1, 32, 1.0)
     matrix[1000:] = matrix[0]
     rows = table(spark, matrix.tolist())
