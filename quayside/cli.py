@@ -41,6 +41,7 @@ Command = Callable[[SparkSession, argparse.Namespace], bool]
 
 _LAYOUTS = {"value": by_value, "ids": by_id_block, "hash": by_hash}
 _CONNECTION = "a JSON file with the url and properties of a database"
+_SCHEMA = "the columns to fill, by position, such as 'day DATE, n INT'"
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -266,8 +267,10 @@ def _own_loads(spark: SparkSession, arguments: argparse.Namespace) -> tuple[Data
 
 
 def _sheet_access(arguments: argparse.Namespace) -> tuple[SheetService, str]:
-    service = SheetService(arguments.service, arguments.values) if arguments.values else SheetService.at(arguments.service)
-    return service, arguments.token_file.read_text().strip()
+    token = arguments.token_file.read_text().strip()
+    if arguments.values:
+        return SheetService(arguments.service, arguments.values), token
+    return SheetService.at(arguments.service), token
 
 
 def _client(urls: Sequence[str]) -> Client:
@@ -317,12 +320,12 @@ def _parser() -> argparse.ArgumentParser:
     upserts, merges = command("upsert", _upsert, "--source"), command("merge", _merge, "--source")
     for keyed in (replicate, upserts, merges):
         keyed.add_argument("--keys", required=True, nargs="+")
-        keyed.add_argument("--layout", type=_layout, help="partitions: value:KEY, ids:KEY[:PER_BLOCK] or hash:KEY[:BLOCKS]")
+        keyed.add_argument("--layout", type=_layout, help="value:KEY, ids:KEY[:PER_BLOCK] or hash:KEY[:BLOCKS]")
     for versioned in (replicate, merges):
         versioned.add_argument("--order-by", required=True, help="the column whose greatest value wins")
 
     typed, bulk = command("load-csv", _load_csv), command("bulk-load", _bulk_load)
-    bulk.add_argument("--schema", required=True, help="the columns that the fields fill, such as 'day DATE, n INT'")
+    bulk.add_argument("--schema", required=True, help=_SCHEMA)
     for loader, dialect in ((typed, EXPORT_DIALECT), (bulk, Dialect())):
         loader.add_argument("path", help="a file or folder")
         loader.add_argument("--header", action="store_true", help="skip each file's first record")
@@ -349,7 +352,7 @@ def _parser() -> argparse.ArgumentParser:
         download.add_argument("--values", help="address of a tab's cells, with {sheet_id} and {range}")
         download.add_argument("--token-file", required=True, type=Path, help="file that holds the access token")
     for sheets in (sync, command("load-sheets", _load_sheets, "--loads", "--tabs")):
-        sheets.add_argument("--schema", required=True, help="the columns that the cells fill, such as 'day DATE, n INT'")
+        sheets.add_argument("--schema", required=True, help=_SCHEMA)
         sheets.add_argument("--trim", action="store_true", help="remove outer spaces")
         sheets.add_argument("--strip-currency", action="store_true", help="remove dollar signs and commas")
         sheets.add_argument("--percentages", nargs="+", default=(), help="columns that may hold percentages")
@@ -361,7 +364,8 @@ def _parser() -> argparse.ArgumentParser:
     nps.add_argument("--checked", action="store_true", help="use signed votes, and check row counts first")
     nps.add_argument("--min-responses", type=int, default=MIN_RESPONSES)
 
-    channels, rebuild = command("channel-summary", _channel_summary, "--sessions", "--times"), command("rebuild", _rebuild)
+    channels = command("channel-summary", _channel_summary, "--sessions", "--times")
+    rebuild = command("rebuild", _rebuild)
     rebuild.add_argument("--query", required=True)
     for writer in (refresh, upserts, merges, forecasts, lists, channels, rebuild):
         writer.add_argument("--jdbc", type=_database, help=f"if the target is not Spark's: {_CONNECTION}")

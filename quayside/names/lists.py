@@ -97,7 +97,8 @@ def download_lists(
     append_with_defaults(fetch_text(addresses, client), downloads, verdicts)
     history = scan_table(addresses.sparkSession, downloads)
     own = keep_matching(history.select("file_id", "url", "fetched_at", "loadable"), addresses, ["url"])
-    newest, in_force = (latest_per_key(rows, ["url"], "fetched_at", ["file_id"]) for rows in (own, own.where("loadable")))
+    newest = latest_per_key(own, ["url"], "fetched_at", ["file_id"])
+    in_force = latest_per_key(own.where("loadable"), ["url"], "fetched_at", ["file_id"])
     return keep_matching(history, newest.union(in_force), ["file_id"])
 
 

@@ -6,7 +6,7 @@ from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, S3FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,26 @@ from quayside.session import qualified
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Hadoop's settings for an S3 store, and Arrow's names for them.
+_S3_OPTIONS = {
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+}
+
+
+def arrow_storage(spark: SparkSession, path: str) -> tuple[FileSystem, str]:
+    """A file system through which tasks reach the store that Spark means by ``path``, and the path in there."""
+    address = qualified(spark, path)
+    if not address.startswith("s3a://"):
+        return FileSystem.from_uri(quote(address, safe=":/@"))
+    hadoop, inside = spark._jsparkSession.sessionState().newHadoopConf(), address.removeprefix("s3a://")
+    scopes = ("fs.s3a", f"fs.s3a.bucket.{inside.partition('/')[0]}")
+    settings = [(option, hadoop.get(f"{scope}.{name}")) for scope in scopes for name, option in _S3_OPTIONS.items()]
+    return S3FileSystem(**{option: value for option, value in settings if value}), inside
+
 
 def arrow_address(spark: SparkSession, path: str) -> str:
     """The path as Arrow takes it. Arrow knows Hadoop's stores, but wants escapes and calls the s3a scheme s3."""
@@ -28,16 +48,14 @@ def write_documents(documents: DataFrame, folder: str) -> int:
     ``folder`` must be on shared storage, and names must be distinct. A file appears
     whole or not at all, and takes the place of an earlier one, so a repeated task does no harm.
     """
-    address = arrow_address(documents.sparkSession, folder)
+    storage, root = arrow_storage(documents.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = FileSystem.from_uri(address)
         for batch in batches:
             for name, body in zip(batch["name"].to_pylist(), batch["body"], strict=True):
                 _write_file(storage, root, name, body.as_buffer())
             yield pa.record_batch({"files": [batch.num_rows]})
 
-    storage, root = FileSystem.from_uri(address)
     storage.create_dir(root)
     written = documents.select("name", "body").mapInArrow(write, "files BIGINT")
     return written.agg(F.sum("files")).first()[0] or 0

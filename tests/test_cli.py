@@ -126,7 +126,8 @@ def test_loading_csv(spark, run, workspace, target, tmp_path):
 def test_a_sheet_whose_download_fails_keeps_its_rows(spark, run, workspace, target, tmp_path):
     """Load 1 means the first tab, also while only the second can be downloaded."""
     loads = [(1, "book", None, "target", None), (2, "book", "b", "target", None), (3, "gone", None, "target", None)]
-    loads = literal_rows(spark, loads, "load_id LONG, sheet_id STRING, tab STRING, target_table STRING, header_line INT")
+    schema = "load_id LONG, sheet_id STRING, tab STRING, target_table STRING, header_line INT"
+    loads = literal_rows(spark, loads, schema)
     listing = {"sheets": [{"properties": {"title": title, "index": index}} for index, title in enumerate("ab")]}
     (tmp_path / "book").write_text(json.dumps(listing))
     (tmp_path / "token").write_text("made-up")

@@ -19,7 +19,7 @@ from quayside.plans.replication import replicate_table
 from quayside.sources.csv_files import ExportExists, export_csv, load_csv, load_staged_csv, stage_csv
 from quayside.sources.csv_records import read_records, split_records
 from quayside.sources.csv_validation import Dialect, bulk_load, csv_records, first_errors, load_into
-from quayside.sources.files import read_documents, write_documents
+from quayside.sources.files import arrow_storage, read_documents, write_documents
 from quayside.sources.tables import create_table, literal_rows, scan_table, table_folder
 from tests.hostile_tables import TEXTS
 from tests.support import at, bag, failing, local_path
@@ -230,3 +230,14 @@ def test_documents_are_written_whole_and_read_back(spark, tmp_path):
 def test_a_document_cannot_leave_its_folder(spark, tmp_path, name):
     with pytest.raises(PySparkException, match="plain file name"):
         write_documents(literal_rows(spark, [(name, "")], "name STRING, body STRING"), str(tmp_path / "inside"))
+
+
+def test_tasks_get_the_object_store_settings_of_the_session(spark, monkeypatch):
+    # The keys are made up for the test, and nothing is connected to.
+    session = spark.newSession()
+    for name, value in {"access.key": "usual", "secret.key": "made-up", "bucket.exports.access.key": "own"}.items():
+        session.conf.set(f"fs.s3a.{name}", value)
+    monkeypatch.setattr("quayside.sources.files.qualified", lambda _, path: path)
+    monkeypatch.setattr("quayside.sources.files.S3FileSystem", dict)
+    expected = {"access_key": "own", "secret_key": "made-up"}
+    assert arrow_storage(session, "s3a://exports/sheets") == (expected, "exports/sheets")

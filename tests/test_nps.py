@@ -58,4 +58,5 @@ def test_one_changed_answer_rewrites_one_block_and_one_day(spark, workspace, tar
     before = set(scan_table(spark, copy).inputFiles())
     days = replica.merge_and_refresh(answers(spark, (15, 16, 0)), copy, target, layout)
     assert (len(before), len(before - set(scan_table(spark, copy).inputFiles()))) == (3, 1)
-    assert bag(days) == bag(scan_table(spark, target).where("nps < 1").select("summary_date")) == bag([(date(2024, 1, 16),)])
+    assert bag(days) == bag([(date(2024, 1, 16),)])
+    assert bag(scan_table(spark, target).where("nps < 1").select("summary_date")) == bag(days)

@@ -132,7 +132,7 @@ def test_only_the_keys_at_a_slices_ends_are_summarised(histories):
 @pytest.mark.parametrize("how", ["inner", "left", "right"])
 def test_a_spread_join_equals_a_plain_one(spark, how):
     left = spark.range(30).selectExpr("nullif(id % 6, 5) AS key", "id AS a")
-    right = spark.range(900).selectExpr("CASE WHEN id < 800 THEN id % 2 ELSE nullif(id % 4 + 4, 5) END AS key", "id AS b")
+    right = spark.range(900).selectExpr("if(id < 800, id % 2, nullif(id % 4 + 4, 5)) AS key", "id AS b")
     right = right.union(spark.range(2000).selectExpr("2 AS key", "id % 20 AS b"))
     assert bag(spread_join(left, right, ["key"], how)) == bag(left.join(right, "key", how))
 

@@ -1,6 +1,7 @@
 """Write modes: what they publish, and that errors and stops lose nothing."""
 
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
@@ -253,9 +254,7 @@ def test_repeats_collapse_in_untouched_partitions_of_a_table_made_elsewhere(spar
     assert values(spark, target) == ["a", "c", "x", "y"]
 
 
-@pytest.mark.parametrize(
-    "write", [writes.upsert, lambda rows, target, keys, **layout: writes.merge_newest(rows, target, keys, "value", **layout)]
-)
+@pytest.mark.parametrize("write", [writes.upsert, partial(writes.merge_newest, order_by="value")])
 def test_a_table_keeps_its_layout_and_one_row_rewrites_one_file(spark, filled, new, write):
     write(new, filled, ["key"], layout=by_id_block("key", 2))
     before = set(scan_table(spark, filled).inputFiles())
