@@ -9,7 +9,7 @@ of steps therefore follows from its posteriors and the list of those vectors. A
 all documents; rates are never collected, rewritten or joined back, and the texts are not shuffled.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -81,11 +81,11 @@ def fit_mixture(
     # Under these weights the loss has a curvature of at most 1, so a step of 1 is safe, and nearly exact.
     weights = np.linalg.pinv(overlap + _RIDGE * np.diag(overlap.sum(axis=1) + wanted))
 
-    before = np.inf
+    before, slack = np.inf, tolerance * wanted.sum()
     for step in range(max_steps + 1):
         expected, ahead = _token_sums(members, 2, len(shares), mixture.rates)
-        slack = tolerance * wanted.sum()
-        if step == max_steps or np.abs(expected - wanted).max() <= slack or np.abs(expected - before).max() <= slack / 10:
+        missed, moved = np.abs(expected - wanted).max(), np.abs(expected - before).max()
+        if step == max_steps or missed <= slack or moved <= slack / 10:
             break
         mixture, before = mixture._replace(residuals=(*mixture.residuals, weights @ (ahead - wanted))), expected
     return mixture._replace(wanted=tuple(wanted), expected=tuple(expected))
@@ -129,7 +129,7 @@ def _membership(mixture: Mixture, text: str) -> Column:
     return membership.asNondeterministic()(text_of(text))
 
 
-def _token_sums(members: DataFrame, rows: int, domains: int, factors) -> np.ndarray:
+def _token_sums(members: DataFrame, rows: int, domains: int, factors: Callable) -> np.ndarray:
     """Tokens per domain over all documents, under each of the ``rows`` weightings that ``factors`` gives."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -47,7 +47,8 @@ def boost(
         features = [feature for feature, _ in questions]
         thresholds = [np.append(edges[feature], np.full(_BINS, np.inf, np.float32))[cut] for feature, cut in questions]
         leaf = _leaf_of(matrix, features, thresholds)
-        values = rate * np.bincount(leaf, gradient, 1 << depth) / (np.bincount(leaf, curvature, 1 << depth) + _SMOOTHING)
+        sums, weights = (np.bincount(leaf, terms, 1 << depth) for terms in (gradient, curvature))
+        values = rate * sums / (weights + _SMOOTHING)
         logits += values[leaf]
         grown.append((features, thresholds, values))
     return Trees(*map(np.array, zip(*grown)))

@@ -90,7 +90,10 @@ def decode(forest: Forest, logits: np.ndarray) -> list[bool]:
 
     kept = [False] * len(parents)
     for node, parent in enumerate(parents):
-        kept[node] = gains[node] > 0 if parent == node else kept[parent] and (gains[node] > 0 or best_child[parent] == node)
+        if parent == node:
+            kept[node] = gains[node] > 0
+        elif kept[parent]:
+            kept[node] = gains[node] > 0 or best_child[parent] == node
     return kept
 
 

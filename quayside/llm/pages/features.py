@@ -10,7 +10,8 @@ import numpy as np
 from quayside.llm.pages.dom import PAGE, ROLES, Forest
 
 _NAMING = re.compile(
-    r"""(?<![\w-])(?:(?:class|id|role|itemprop|aria-label)\s*=\s*("[^"]*"|'[^']*'|\S+)|(hidden\b(?!["';])|display:\s*none))""",
+    r"""(?<![\w-])(?:(?:class|id|role|itemprop|aria-label)\s*=\s*("[^"]*"|'[^']*'|\S+)"""
+    r"""|(hidden\b(?!["';])|display:\s*none))""",
     re.IGNORECASE,
 )
 _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")

@@ -10,20 +10,24 @@ from random import Random
 
 MAIN_MARK = "data-main"
 
-# The landmark element of each part of a page, and the names that sites commonly give it.
+# The names that sites commonly give to each part of a page, and the landmark elements of those that have one.
 _PARTS = {
-    "article": ("article", "article content post entry story main main-content post-body entry-content articleBody text"),
-    "menu": ("nav", "nav navbar navigation menu main-nav topnav breadcrumbs crumbs pagination pager toolbar tabs links"),
-    "header": ("header", "header site-header masthead topbar top banner branding logo page-head hdr"),
-    "footer": ("footer", "footer site-footer foot bottom copyright legal colophon contentinfo imprint credits ftr"),
-    "sidebar": ("aside", "sidebar side aside widget rail complementary related-posts recommended popular trending teaser"),
-    "notice": ("div", "cookie cookie-banner consent gdpr notice alert popup modal overlay disclaimer privacy paywall"),
-    "advert": ("div", "ad ads advert advertisement ad-slot adsense adbox sponsor sponsored promo promotion banner"),
-    "form": ("form", "form search login signup newsletter subscribe contact comment-form"),
-    "comments": ("section", "comments comment-list post-comments discussion replies responses thread reviews feedback"),
-    "comment": ("article", "comment reply comment-body comment-content response review"),
-    "share": ("div", "share social sharing tags meta post-meta byline author related more article-footer"),
-    "frame": ("div", "page wrapper wrap container layout row col grid inner outer site app"),
+    "article": "article content post entry story main main-content post-body entry-content articleBody text",
+    "menu": "nav navbar navigation menu main-nav topnav breadcrumbs crumbs pagination pager toolbar tabs links",
+    "header": "header site-header masthead topbar top banner branding logo page-head hdr",
+    "footer": "footer site-footer foot bottom copyright legal colophon contentinfo imprint credits ftr",
+    "sidebar": "sidebar side aside widget rail complementary related-posts recommended popular trending teaser",
+    "notice": "cookie cookie-banner consent gdpr notice alert popup modal overlay disclaimer privacy paywall",
+    "advert": "ad ads advert advertisement ad-slot adsense adbox sponsor sponsored promo promotion banner",
+    "form": "form search login signup newsletter subscribe contact comment-form",
+    "comments": "comments comment-list post-comments discussion replies responses thread reviews feedback",
+    "comment": "comment reply comment-body comment-content response review",
+    "share": "share social sharing tags meta post-meta byline author related more article-footer",
+    "frame": "page wrapper wrap container layout row col grid inner outer site app",
+}
+_LANDMARKS = {
+    **{part: part for part in ("article", "header", "footer", "form")},
+    **{"menu": "nav", "sidebar": "aside", "comments": "section", "comment": "article"},
 }
 _NEUTRAL_NAMES = "box block item module panel section row col inner left right wide small clearfix".split()
 _BLOCK_NAMES = "lead intro para text body note summary title headline subtitle".split()
@@ -80,7 +84,8 @@ class _Site:
         tag = self.random.choice(["p"] * 9 + ["div"])
         blocks = [self.block(tag) for _ in range(self.random.choice([0 if title else 1, 1, 1, 2, 3, 4, 6, 9, 14, 30]))]
         for _ in range(self.random.choice([0, 0, 0, 1, 2])):
-            blocks.insert(self.random.randint(0, len(blocks)), self.inset(self.advert, self.sidebar, self.notice, self.form))
+            place = self.random.randint(0, len(blocks))
+            blocks.insert(place, self.inset(self.advert, self.sidebar, self.notice, self.form))
         if self.chance(0.25):
             step, box = self.random.choice([2, 4, 99]), self.random.choice(["section", "div", "div class=content"])
             groups = ("".join(blocks[start : start + step]) for start in range(0, len(blocks), step))
@@ -98,6 +103,9 @@ class _Site:
         def several(make) -> str:
             return "".join(make() for _ in range(self.random.randint(2, 4)))
 
+        def row() -> str:
+            return "<tr>" + several(lambda: self.main("td", self.phrase(3)))
+
         if self.chance(0.8):
             return self.main(tag, self.prose(self.linking))
         return self.random.choice(
@@ -107,7 +115,7 @@ class _Site:
                 lambda: f"<blockquote>{self.main('p', self.prose())}</blockquote>",
                 lambda: f"<figure><img>{self.main('figcaption', self.phrase(12))}</figure>",
                 lambda: "<ul>" + several(lambda: self.main("li", self.phrase(20))) + "</ul>",
-                lambda: "<table>" + several(lambda: "<tr>" + several(lambda: self.main("td", self.phrase(3)))) + "</table>",
+                lambda: "<table>" + several(row) + "</table>",
             ]
         )()
 
@@ -142,8 +150,8 @@ class _Site:
         return self.part("advert", f"<a href=#>{self.phrase(14)}</a>" if self.chance(0.3) else self.remarks())
 
     def form(self) -> str:
-        fields = self.remarks() * self.chance(0.5) + f"<label>{self.phrase(3)}</label><input>"
-        return self.part("form", self.heading() + f"<form>{fields}</form>") if self.chance(0.3) else f"<form>{fields}</form>"
+        form = f"<form>{self.remarks() * self.chance(0.5)}<label>{self.phrase(3)}</label><input></form>"
+        return self.part("form", self.heading() + form) if self.chance(0.3) else form
 
     def share(self) -> str:
         return self.part("share", self.heading() + self.links(4) if self.chance(0.7) else self.phrase(6))
@@ -158,15 +166,15 @@ class _Site:
         return self.part("comments", self.heading() + "".join(self.part("comment", p) if boxed else p for p in posts))
 
     def part(self, kind: str, content: str, attributes: str = "") -> str:
-        landmark, names = _PARTS[kind]
-        tag = landmark if self.chance(self.landmarks) else "div"
+        tag = _LANDMARKS.get(kind, "div") if self.chance(self.landmarks) else "div"
         speaks = tag in ("nav", "header", "footer", "aside", "form") or tag == kind
         if kind == "article" and tag == "article" and self.chance(0.2):
             tag = "main"
         elif kind in ("advert", "notice", "share") and "<" not in content and self.chance(0.2):
             tag = "p"
         if self.chance(self.names * (0.3 if speaks else 1)):
-            name = self.random.choice(names.split()) + f" {self.random.choice(_NEUTRAL_NAMES)}" * self.chance(0.15)
+            name = self.random.choice(_PARTS[kind].split())
+            name += f" {self.random.choice(_NEUTRAL_NAMES)}" * self.chance(0.15)
             attributes += f' {self.random.choice(["class", "class", "id"])}="{name}"'
         elif self.chance(0.25):
             attributes += f' class="{self.random.choice(_NEUTRAL_NAMES)}"'

@@ -59,7 +59,8 @@ def embedding_classes(
 
 @materialised
 def _classify(rows: DataFrame, min_cosine: float, cell_size: int, max_pivots: int) -> DataFrame:
-    points = rows.dropna(subset="vector").groupBy("vector").agg(F.count("*").alias("copies"), F.min("key").alias("first"))
+    copies = rows.dropna(subset="vector").groupBy("vector")
+    points = copies.agg(F.count("*").alias("copies"), F.min("key").alias("first"))
     points = checkpoint(points.withColumn("point", F.monotonically_increasing_id()))
     count, width = points.agg(F.count("*"), F.max(F.size("vector"))).first()
     if not count:

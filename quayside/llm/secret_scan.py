@@ -88,7 +88,9 @@ def find_secrets(docs: DataFrame, text: str = "text", scanner: Scanner = Scanner
     return docs.withColumn("secrets", scan.asNondeterministic()(text_of(text)))
 
 
-def redact_secrets(docs: DataFrame, text: str = "text", mask: str = "[SECRET]", scanner: Scanner = Scanner()) -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, text: str = "text", mask: str = "[SECRET]", scanner: Scanner = Scanner()
+) -> DataFrame:
     """Replace each stretch of overlapping spans of :func:`find_secrets` by ``mask``.
 
     All rows and other columns stay as they are, and so do texts without secrets, null and empty ones included.

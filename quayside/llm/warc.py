@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from quayside.operators.joins import sparse_join
 from quayside.session import checkpoint, releasing_checkpoints
-from quayside.sources.files import arrow_address
+from quayside.sources.files import arrow_storage
 from quayside.sources.tables import as_schema
 
 INDEX_SCHEMA = (
@@ -56,13 +56,12 @@ def write_warc(
     An archive appears whole or not at all and is named after its content, so a repeated task does no harm.
     """
     spark = pages.sparkSession
-    address = arrow_address(spark, f"{folder}/archives")
+    storage, root = arrow_storage(spark, f"{folder}/archives")
+    storage.create_dir(root)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     schema = to_arrow_schema(as_schema(INDEX_SCHEMA))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = FileSystem.from_uri(address)
-        storage.create_dir(root)
         members = ((page, zlib.compress(_record(page, date), compression, _GZIP)) for page in _rows(batches))
         for first in members:
             entries = _write_archive(storage, root, chain([first], members), archive_bytes)
@@ -84,11 +83,10 @@ def read_records(selection: DataFrame, folder: str, max_gap: int = 1 << 16, read
     longer. A revisit has a null payload, and ``refers_to`` names the page that holds it. A damaged record
     fails the read. Rows without a location select nothing; a repeated row gives its record again.
     """
-    address = arrow_address(selection.sparkSession, f"{folder}/archives")
+    storage, root = arrow_storage(selection.sparkSession, f"{folder}/archives")
     schema = to_arrow_schema(as_schema(RECORD_SCHEMA))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = FileSystem.from_uri(address)
         for entries in coalesce_ranges(_rows(batches), max_gap, read_bytes):
             start, last = entries[0]["offset"], entries[-1]
             with storage.open_input_file(f"{root}/{last['file']}") as archive:

@@ -15,7 +15,7 @@ SYLLABLES = {
 }
 
 # Texts that every operator must take: missing, blank, tiny, unusual and very long.
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "\x00", "검색 😀 İ ß", "x" * 300_000, "many words " * 100_000]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "\x00", "검색 😀\u00a0İ ß", "x" * 300_000, "many words " * 100_000]
 
 
 def prose(random: Random, words: int, language: str = "en") -> str:

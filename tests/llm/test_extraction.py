@@ -60,7 +60,8 @@ def test_held_out_layouts(extractor):
         forest = parse_pages([page])
         main = {block for block, attributes in zip(forest.text, forest.attributes) if MAIN_MARK in attributes}
         lines = set(text.split("\n"))
-        right, found, wanted = right + len("".join(main & lines)), found + len("".join(lines)), wanted + len("".join(main))
+        right += len("".join(main & lines))
+        found, wanted = found + len("".join(lines)), wanted + len("".join(main))
     assert right / found > 0.95 and right / wanted > 0.95
 
 
@@ -71,7 +72,7 @@ def test_held_out_layouts(extractor):
         ('<title>t</title><script>x="</p>"</script><style>p{}</style><!-- <p>c --><p title="a>b">1 < 2', ["1 < 2"]),
         ("<P>one<p>two<ul><li>three<li>four</ul>five</p>six</div>", ["one", "two", "three", "four", "five", "six"]),
         ("<p>a <button><div>no</div></button>b<svg/> c<noscript><p>no</noscript></p>", ["a b c"]),
-        (f"<p>&#{'9' * 5000}; &#{'0' * 5000}65;<a href='cut off", ["� A"]),
+        (f"<p>&#{'9' * 5000}; &#{'0' * 5000}65;<a href='cut off", ["\ufffd A"]),
     ],
 )
 def test_blocks_of_broken_markup(html, expected):

@@ -80,9 +80,14 @@ def test_a_long_shared_passage_makes_no_pairs(spark, monkeypatch):
     """Four fifths of every text are the same, which puts the passage into every prefix but links nothing."""
     texts = [f"{run_of(0, 84)} {run_of(start, start + 20)}" for start in range(100, 20_100, 20)]
     write, postings = jaccard.checkpoint, []
-    monkeypatch.setattr(jaccard, "checkpoint", lambda rows: postings.append("reach" in rows.columns and rows.count()) or write(rows))
+
+    def counting(rows):
+        postings.extend([rows.count()] if "reach" in rows.columns else [])
+        return write(rows)
+
+    monkeypatch.setattr(jaccard, "checkpoint", counting)
     assert jaccard_classes(documents(spark, texts)).where("doc_id = component_id").count() == 1000
-    assert not any(postings)
+    assert postings == [0]
 
 
 def test_all_links_between_different_sets_are_listed(spark):

@@ -13,6 +13,7 @@ from tests.support import bag
 
 LABELS = "doc_id LONG, domain STRING"
 LANGUAGES = ["en"] * 7 + ["de"] * 2 + ["fr"]
+DOMAINS = ("de", "en", "fr")
 
 
 @pytest.fixture(scope="module")
@@ -27,8 +28,7 @@ def corpus(spark):
 
 
 def totals(plan, weight):
-    rows = plan.collect()
-    return np.array([sum(row[weight] * row.tokens * row.posteriors[name] for row in rows) for name in ("de", "en", "fr")])
+    return sum(row[weight] * row.tokens * np.array([*map(row.posteriors.get, DOMAINS)]) for row in plan.collect())
 
 
 def test_posteriors_are_right_on_held_out_texts_and_soft_on_mixed_ones(corpus):
@@ -41,7 +41,7 @@ def test_posteriors_are_right_on_held_out_texts_and_soft_on_mixed_ones(corpus):
 @pytest.mark.parametrize(("targets", "volume"), [((2, 1, 1), 1.0), ((6, 0.5, 3.5), 0.5)])
 def test_expected_and_drawn_tokens_match_the_targets(corpus, targets, volume):
     docs, model = corpus
-    mixture = fit_mixture(docs, model, dict(zip(("de", "en", "fr", "unknown"), (*targets, 9))), volume=volume)
+    mixture = fit_mixture(docs, model, dict(zip((*DOMAINS, "unknown"), (*targets, 9))), volume=volume)
     plan = mixing_plan(docs, mixture)
     wanted = np.array(targets) / sum(targets) * volume * sum(len(row.text.split()) for row in docs.collect())
     assert totals(plan, "rate") == pytest.approx(mixture.expected)
@@ -68,7 +68,8 @@ def test_resampling_repeats_whole_rows_as_planned(spark, corpus):
     plan, drawn = mixing_plan(docs, mixture).collect(), resample(docs.repartition(3), mixture)
     assert [row.tokens for row in plan] == [0, 0, 0, 1, 1, 3, 1, 200_000, 3, 2, 2]
     assert drawn.columns == docs.columns
-    assert bag(drawn.select("doc_id", "rate")) == bag((row.doc_id, "clutter") for row in plan for _ in range(row.copies))
+    planned = [(row.doc_id, "clutter") for row in plan for _ in range(row.copies)]
+    assert bag(drawn.select("doc_id", "rate")) == bag(planned)
 
 
 def test_without_labels_or_documents_nothing_changes(spark, corpus):

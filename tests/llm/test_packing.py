@@ -21,12 +21,12 @@ def vocabulary(name="word_bpe_49k.json"):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_pieces_add_up_to_the_ids_of_the_whole_text(spark, name):
     random, tokenizer = Random(1), Tokenizer.from_file(vocabulary(name))
-    texts = [*ODD_TEXTS, "It's  Á ́ΟΔΟΣ 12,5% we 'll a<|endoftext|>b\x1c c"]
+    texts = [*ODD_TEXTS, "It's  A\u0301 \u0301ΟΔΟΣ 12,5% we 'll a<|endoftext|>b\x1c c"]
     texts += [prose(random, 200, language) for language in ("en", "fr", "de") * 5]
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
-    found = defaultdict(list)
-    for piece in sorted(token_pieces(with_clutter(documents(session, texts), "ids"), vocabulary(name), 2, 100).collect()):
+    docs, found = with_clutter(documents(session, texts), "ids"), defaultdict(list)
+    for piece in sorted(token_pieces(docs, vocabulary(name), 2, 100).collect()):
         assert piece.start == len(found[piece.doc_id]) and 0 < piece.length == piece.loss_tokens <= 100
         found[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
     assert list(found.values()) == [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for text in texts]
@@ -66,10 +66,12 @@ def test_odd_examples(spark):
 
 def test_only_answers_bear_loss_in_assembled_sequences(spark):
     # The instructions are made up for the test.
-    turns = spark.createDataFrame([(1, "say two words", "red car"), (None, None, "yes")], "id INT, ask STRING, say STRING")
+    rows = [(1, "say two words", "red car"), (None, None, "yes")]
+    turns = spark.createDataFrame(rows, "id INT, ask STRING, say STRING")
     limits, tokenizer = Limits(10, 4, 10), Tokenizer.from_file(vocabulary())
     pieces = token_pieces(turns, vocabulary(), 2, limits.tokens, key="id", text="say", prompt="ask")
     [sequence] = assemble_sequences(pack_examples(pieces, limits), limits, pad_id=7).collect()
-    assert sequence.input_ids == [*tokenizer.encode("say two words red car").ids, 2, *tokenizer.encode("yes").ids, 2, 7, 7]
+    first, second = (tokenizer.encode(text).ids for text in ("say two words red car", "yes"))
+    assert sequence.input_ids == [*first, 2, *second, 2, 7, 7]
     assert sequence.segment_ids == [1] * 6 + [2] * 2 + [0] * 2
     assert sequence.loss_mask == [False] * 3 + [True] * 5 + [False] * 2

@@ -39,7 +39,8 @@ def test_every_stage_takes_effect(spark, workspace):
     ordinary = [row.doc_id for row in distinct if row.source]
     assert sorted(ordinary) == sorted(set(range(500)) - junk)
     changed = [row for row in redacted if row not in distinct and row.source]
-    assert [(row.text, row.n_chars) for row in changed] == [(texts[2].replace("therendonan", "[SECRET]"), len(texts[2]) - 3)]
+    masked = texts[2].replace("therendonan", "[SECRET]")
+    assert [(row.text, row.n_chars) for row in changed] == [(masked, len(masked))]
     before, after = (Counter(row.lang for row in stage) for stage in (redacted, mixed))
     assert after["en"] / after["es"] < 0.6 * before["en"] / before["es"]
     assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == Counter(row.doc_id for row in mixed)

@@ -61,7 +61,8 @@ def test_without_labels_every_text_scores_a_half(spark):
 def test_the_gradient_equals_finite_differences():
     random = np.random.default_rng(3)
     weights = {name: random.normal(0, 0.2, value.shape) for name, value in quality._first_weights(random).items()}
-    features, counts, labels = random.normal(size=(8, len(weights["encoder"]))), np.array([1, 3, 4]), np.array([1, 0, 1])
+    features = random.normal(size=(8, len(weights["encoder"])))
+    counts, labels = np.array([1, 3, 4]), np.array([1, 0, 1])
 
     def loss(changed):
         logit = quality._forward(weights | changed, features, counts).logit

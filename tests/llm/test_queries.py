@@ -2,6 +2,7 @@
 
 import re
 from hashlib import sha256
+from html import unescape
 from zlib import crc32
 
 import duckdb
@@ -9,6 +10,7 @@ import numpy as np
 import pytest
 
 from quayside.llm import queries, sql
+from quayside.llm.__main__ import main
 from tests.support import bag
 
 
@@ -50,7 +52,8 @@ def test_plain_secrets_equal_a_search_of_each_text(spark, sample_dir, texts):
 
 def test_equal_texts_share_a_shard(spark, sample_dir, texts):
     rows = queries.document_shards(spark, sample_dir).collect()
-    assert bag(row[:3] for row in rows) == bag((key, len(t.encode()) + 16, crc32(t.encode())) for key, t in texts.items())
+    expected = [(key, len(text.encode()) + 16, crc32(text.encode())) for key, text in texts.items()]
+    assert bag(row[:3] for row in rows) == bag(expected)
     assert len({(texts[row.doc_id], row.shard) for row in rows}) == len(set(texts.values()))
     assert {row.shard for row in rows} == set(range(40))
 
@@ -74,4 +77,14 @@ def test_languages_reach_their_target_shares(spark, sample_dir):
     rows = queries.mixed_documents(spark, sample_dir).join(languages, "doc_id").collect()
     total = sum(row.tokens for row in rows)
     for language, share in queries.LANGUAGE_TARGETS.items():
-        assert sum(row.rate * row.tokens for row in rows if row.lang == language) / total == pytest.approx(share, abs=0.02)
+        expected = sum(row.rate * row.tokens for row in rows if row.lang == language)
+        assert expected / total == pytest.approx(share, abs=0.02)
+
+
+def test_the_command_line_writes_each_pages_article(spark, workspace, sample_dir):
+    main(["page-texts", "--data-dir", sample_dir, "--output", workspace.path("texts")], spark)
+    pages = queries.read_table(spark, sample_dir, "pages")
+    for row in pages.join(spark.read.parquet(workspace.path("texts")), ["page_id", "url"], "left").collect():
+        blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", row.html, re.DOTALL)[1])
+        assert row.text == "\n".join(" ".join(unescape(block).split()) for block in blocks if block.strip())
+        assert row.n_chars == len(row.text)

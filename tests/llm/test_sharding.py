@@ -21,7 +21,7 @@ def least_largest_shard(sizes, shards):
     before = np.cumsum([0, *sizes])
     best = before
     for _ in range(shards - 1):
-        best = np.array([np.maximum(best[: end + 1], before[end] - before[: end + 1]).min() for end in range(len(best))])
+        best = [np.maximum(best[: end + 1], before[end] - before[: end + 1]).min() for end in range(len(best))]
     return best[-1]
 
 
