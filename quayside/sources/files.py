@@ -37,11 +37,6 @@ def arrow_storage(spark: SparkSession, path: str) -> tuple[FileSystem, str]:
     return S3FileSystem(**{option: value for option, value in settings if value}), inside
 
 
-def arrow_address(spark: SparkSession, path: str) -> str:
-    """The path as Arrow takes it. Arrow knows Hadoop's stores, but wants escapes and calls the s3a scheme s3."""
-    return quote(qualified(spark, path), safe=":/@").replace("s3a://", "s3://", 1)
-
-
 def write_documents(documents: DataFrame, folder: str) -> int:
     """Write each row's ``body`` as UTF-8 to ``<folder>/<name>``, and return the number of files.
 
