@@ -69,7 +69,8 @@ def nearest_neighbours(
     # Of any number of equal vectors, only the smallest keys can be among the nearest.
     ids = usable(rows, "id").select("id", F.xxhash64("vector").alias("node")).distinct()
     ids = _first(ids, Window.partitionBy("node").orderBy("id"), k + 1).drop("rank")
-    hits = found.join(ids, "node").where("id != query_id").groupBy("query_id", "id").agg(F.min("distance").alias("score"))
+    hits = found.join(ids, "node").where("id != query_id")
+    hits = hits.groupBy("query_id", "id").agg(F.min("distance").alias("score"))
     ranked = _first(hits, Window.partitionBy("query_id").orderBy("score", "id"), k)
     return ranked.select("query_id", "rank", F.col("id").alias(key), "score")
 
@@ -144,7 +145,8 @@ class _Search(NamedTuple):
             rows.append(places[best])
             distances.append(measured[best])
         bounds, rows = bounds_of([len(own) for own in rows[1:]]), np.concatenate(rows)
-        found = {"nodes": ids[rows], "distances": np.concatenate(distances), "near": block["near"].combine_chunks().take(rows)}
+        near = block["near"].combine_chunks().take(rows)
+        found = {"nodes": ids[rows], "distances": np.concatenate(distances), "near": near}
         return pa.table({"query": asks["query"], **{name: to_lists(values, bounds) for name, values in found.items()}})
 
     def advance(self, queries: pa.Table, answers: pa.Table, steps: int) -> pa.Table:
@@ -201,10 +203,11 @@ def _hop(state: DataFrame, graph: DataFrame, search: _Search, steps: int, copies
     asks = asks.withColumn("copy", F.pmod(F.xxhash64("query"), "copies"))
     blocks = with_copies(graph.withColumn("block", F.pmod("node", F.lit(search.node_blocks))))
     blocks = blocks.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-    answers = asks.groupBy("block", "copy").cogroup(blocks.groupBy("block", "copy")).applyInArrow(answer, _ANSWER_SCHEMA)
+    visits = asks.groupBy("block", "copy").cogroup(blocks.groupBy("block", "copy"))
+    answers = visits.applyInArrow(answer, _ANSWER_SCHEMA).where("size(nodes) > 0")
 
     home = F.pmod(F.xxhash64("query"), F.lit(search.query_blocks))
-    queries, answers = (rows.withColumn("home", home).groupBy("home") for rows in (state, answers.where("size(nodes) > 0")))
+    queries, answers = (rows.withColumn("home", home).groupBy("home") for rows in (state, answers))
     return queries.cogroup(answers).applyInArrow(advance, state.schema)
 
 

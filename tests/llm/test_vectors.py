@@ -21,7 +21,8 @@ def table(spark, vectors):
 
 def clusters(count, centres, width, spread):
     random = np.random.default_rng(1)
-    return random.normal(size=(centres, width))[np.arange(count) % centres] + spread * random.normal(size=(count, width))
+    means = random.normal(size=(centres, width))
+    return means[np.arange(count) % centres] + spread * random.normal(size=(count, width))
 
 
 @pytest.mark.parametrize(("width", "spread"), [(7, 3.0), (32, 0.35)])
