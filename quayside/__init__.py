@@ -1,3 +1,3 @@
-"""Load, check, publish and summarise warehouse tables with PySpark."""
+"""Load, check, publish and summarise warehouse tables, and prepare training data, with PySpark."""
 
 __version__ = "0.1.0"
