@@ -31,7 +31,7 @@ from quayside.operators.columns import with_column_once
 from quayside.operators.joins import lookup_join, sparse_join
 from quayside.session import checkpoint, materialised, release
 
-# Shingles are counted in buckets, one per call of a task, and combined over this much text before the shuffle.
+# Shingles are counted in buckets, one per task, and combined over this much text before the shuffle.
 _SHINGLES_PER_BUCKET = 1 << 21
 _MIN_BUCKETS = 64
 _COMBINED_BYTES = 1 << 22
@@ -182,7 +182,7 @@ def _private_counts(rows: DataFrame, width: int, buckets: int) -> DataFrame:
             parcels = run_bounds(bucket)
             yield pa.record_batch(
                 {
-                    "bucket": bucket[parcels[:-1]],
+                    "bucket": bucket[parcels[:-1]].astype(np.int32),
                     "shingles": to_lists(shingles[order].astype(np.int32), runs[parcels]),
                     "owners": to_lists(names[owner], parcels),
                     "counts": to_lists(np.diff(runs).astype(np.int32), parcels),
@@ -195,8 +195,8 @@ def _private_counts(rows: DataFrame, width: int, buckets: int) -> DataFrame:
         ids, private = np.unique(owners[owners != _NO_SET], return_counts=True)
         return pa.table({"set_id": ids, "private": private})
 
-    schema = "bucket BIGINT, shingles ARRAY<INT>, owners ARRAY<BIGINT>, counts ARRAY<INT>"
-    parcels = rows.select("text").mapInArrow(deal, schema)
+    schema = "bucket INT, shingles ARRAY<INT>, owners ARRAY<BIGINT>, counts ARRAY<INT>"
+    parcels = rows.select("text").mapInArrow(deal, schema).repartitionById(buckets, "bucket")
     return parcels.groupBy("bucket").applyInArrow(count, "set_id BIGINT, private BIGINT")
 
 
