@@ -33,7 +33,7 @@ _ENDS_OPEN = rf'\A(?:{_ANY_FIELD},)*+"{_INSIDE}\z'
 # How a line stands if its range starts outside quotes, or inside: whether it begins and ends inside them, and how
 # many records have begun in the range.
 _STANDING = "STRUCT<continues: BOOLEAN, open: BOOLEAN, records: BIGINT>"
-_LINES = f"file STRING, block BIGINT, line STRING, line_no BIGINT, outside {_STANDING}, inside {_STANDING}"
+_LINES = f"file STRING, size LONG, block LONG, line STRING, line_no LONG, outside {_STANDING}, inside {_STANDING}"
 
 
 def split_records(text: Column) -> Column:
@@ -58,15 +58,17 @@ def split_fields(record: Column) -> Column:
     return F.transform(fields, unquoted)
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str, skip_mark: bool = False) -> DataFrame:
     """One row per record of each file under ``path``: its ``file``, ``record_no`` from 1, and ``record``.
 
-    Lines end in LF or CRLF. Empty lines and a leading byte order mark are skipped. Of a record whose quotes never
-    close, only the first line is returned, which is enough to refuse it.
+    Lines end in LF or CRLF, and empty ones are skipped. A leading byte order mark is part of the first record,
+    unless ``skip_mark``. Of a record whose quotes never close, only the first line is returned, which is enough
+    to refuse it.
     """
     line = F.col("value")
     scanned = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_size").alias("size"),
         F.col("_metadata.file_block_start").alias("block"),
         line.alias("line"),
         ends_inside_quotes(line).alias("opens"),
@@ -78,6 +80,10 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     standing = F.when(F.col("starts_inside"), F.col("inside")).otherwise(F.col("outside"))
     lines = lookup_join(lines, checkpoint(_settle_ranges(lines)), ["file", "block"]).withColumn("standing", standing)
     lines = lines.select("*", "standing.*").withColumn("record_no", F.col("earlier") + F.col("records"))
+    if not skip_mark:
+        # The line reader drops the mark, which shows as three bytes of the file that no line accounts for.
+        marked = F.expr("unread IN (2, 3) AND record_no = 1 AND NOT continues") & ~F.col("line").isin("", "\r")
+        lines = lines.withColumn("line", F.when(marked, F.concat(F.lit("\ufeff"), "line")).otherwise(F.col("line")))
     whole = lines.where("NOT continues AND NOT open").where(~F.col("line").isin("", "\r"))
     parts = lines.where("continues OR open").where("NOT (continues AND record_no <=> never_closed)")
     in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))["line"]
@@ -88,8 +94,12 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _settle_ranges(lines: DataFrame) -> DataFrame:
-    """Per range: whether it ``starts_inside`` quotes, the ``earlier`` records, and one that is ``never_closed``."""
-    ranges = lines.groupBy("file", "block").agg(
+    """Per range: whether it ``starts_inside`` quotes, and the number of ``earlier`` records.
+
+    Per file: a record that is ``never_closed``, and the bytes left ``unread`` if every line had its line end.
+    """
+    ranges = lines.groupBy("file", "size", "block").agg(
+        F.sum(F.octet_length("line") + 1).alias("bytes"),
         *(F.max_by(f"{side}.open", "line_no").alias(f"{side}_open") for side in ("outside", "inside")),
         *(F.max(f"{side}.records").alias(f"{side}_records") for side in ("outside", "inside")),
     )
@@ -109,6 +119,7 @@ def _settle_ranges(lines: DataFrame) -> DataFrame:
             "starts_inside",
             (F.sum(own).over(so_far) - own).alias("earlier"),
             F.when(F.last("ends_open").over(whole), F.sum(own).over(whole)).alias("never_closed"),
+            (F.col("size") - F.sum("bytes").over(whole)).alias("unread"),
         )
     )
 
@@ -123,7 +134,7 @@ def _number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             if any(lines[name][0].as_py() != last.get(name) for name in ("file", "block")):
                 last = {"line_no": 0, "outside": {"open": False, "records": 0}, "inside": {"open": True, "records": 0}}
             flags = [lines[name].to_numpy(zero_copy_only=False) for name in ("opens", "stays_open", "blank")]
-            numbered = {name: lines[name] for name in ("file", "block", "line")}
+            numbered = {name: lines[name] for name in ("file", "size", "block", "line")}
             numbered["line_no"] = last["line_no"] + 1 + np.arange(end - start)
             numbered |= {side: _standings(*flags, last[side]) for side in ("outside", "inside")}
             numbered = pa.record_batch(numbered)

@@ -29,10 +29,11 @@ class Dialect(NamedTuple):
 
     time_format: str | None = None
     keeps_empty_text: bool = False
+    skips_byte_order_mark: bool = False
 
 
 # What this library's own exports, and those of most databases, look like.
-EXPORT_DIALECT = Dialect("yyyy-MM-dd HH:mm:ss[.SSSSSS]", keeps_empty_text=True)
+EXPORT_DIALECT = Dialect("yyyy-MM-dd HH:mm:ss[.SSSSSS]", keeps_empty_text=True, skips_byte_order_mark=True)
 
 
 def csv_records(files: DataFrame, schema: StructType | str, dialect: Dialect = Dialect()) -> DataFrame:
@@ -42,7 +43,8 @@ def csv_records(files: DataFrame, schema: StructType | str, dialect: Dialect = D
     broken. ``reason`` is null for a good record; otherwise it is ``quoting``, ``field_count`` or the name of
     the leftmost invalid field. Other columns of ``files`` are kept.
     """
-    records = files.select("*", F.posexplode(split_records(F.col("body"))).alias("record_no", "record")).drop("body")
+    body = F.regexp_replace("body", "\\A\ufeff", "") if dialect.skips_byte_order_mark else F.col("body")
+    records = files.select("*", F.posexplode(split_records(body)).alias("record_no", "record")).drop("body")
     return _typed(records.withColumn("record_no", F.col("record_no") + 1), as_schema(schema), dialect)
 
 
@@ -68,7 +70,7 @@ def bulk_load(
     """
     named = {"name": file_name(F.col("file"))}
     identity = (F.col(file_id) if isinstance(file_id, str) else file_id).alias("file_id")
-    records = read_records(spark, path).withColumns(named)
+    records = read_records(spark, path, dialect.skips_byte_order_mark).withColumns(named)
     records = records.select(identity, F.lit(header).alias("has_header"), "record_no", "record")
     records = checkpoint(_typed(records, as_schema(schema), dialect))
     refused = store(_first_errors(records, ["file_id"]), rejects_table(target))
@@ -88,8 +90,8 @@ def load_into(
     recover(spark, target)
     declared = declared_schema(spark, target)
     schema = StructType([declared[name] for name in own_schema(spark.table(target), target).names])
-    records = read_records(spark, path).withColumn("has_header", F.lit(header)).withColumnRenamed("file", "_file")
-    records = checkpoint(_typed(records, schema, dialect, "_record_no", "_reason"))
+    records = read_records(spark, path, dialect.skips_byte_order_mark).withColumn("has_header", F.lit(header))
+    records = checkpoint(_typed(records.withColumnRenamed("file", "_file"), schema, dialect, "_record_no", "_reason"))
     errors = records.select("_file", "_record_no", "_reason").toDF("file", "record_no", "reason")
     refused = store(_first_errors(errors, ["file"]), rejects_table(target))
     if refused.isEmpty():

@@ -213,8 +213,8 @@ def test_a_bulk_load_replaces_each_accepted_files_rows(spark, target, tmp_path):
         return bulk_load(spark, str(tmp_path), "number INT", target, F.col("name") == "3", F.col("name").cast("long"))
 
     load("1\n1", "2", "header\n3", "4", "5")
-    refused = load("1\n1", "20\nbad", "only a header", "")
-    assert bag(refused) == bag([(2, 2, "number")])
+    refused = load("1\n1", "20\nbad", "only a header", "", "\ufeff50")
+    assert bag(refused) == bag([(2, 2, "number"), (5, 1, "number")])
     assert bag(scan_table(spark, target)) == bag([(1, 1), (1, 1), (2, 2), (5, 5)])
 
 
