@@ -23,6 +23,8 @@ DEFAULT_SETTINGS = {
     # Jobs and micro-batches repeat the same stages. Let them share compiled code, across sessions too.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python line behind every expression takes longer than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 # The checkpoints that the innermost ``releasing_checkpoints`` block has written, by their folders.
