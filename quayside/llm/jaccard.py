@@ -58,7 +58,9 @@ def jaccard_classes(
 
 
 @materialised
-def jaccard_links(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 75) -> DataFrame:
+def jaccard_links(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 75
+) -> DataFrame:
     """The links themselves, as keys ``a`` and ``b`` with the sizes of their ``intersection`` and ``union``.
 
     Rows with equal sets are represented by their smallest key, to which each of the others has one link. All links
@@ -156,9 +158,10 @@ def _uncleared(rows: DataFrame, members: DataFrame, width: int, percent: int) ->
     """The distinct sets, with their shingles, whose prefix holds a shingle that another set may have."""
     total = members.agg(F.sum("size")).first()[0] or 0
     private = _private_counts(rows, width, max(_MIN_BUCKETS, total // _SHINGLES_PER_BUCKET))
-    counted = members.drop("key").where("size > 0").unionByName(private, allowMissingColumns=True).groupBy("set_id")
-    counted = counted.agg(F.min("row_hash").alias("row_hash"), F.max("size").alias("size"), F.sum("private").alias("own"))
-    wanted = checkpoint(counted.where(F.col("size") - F.zeroifnull("own") >= _least_overlap(percent)).select("row_hash"))
+    pooled = members.drop("key").where("size > 0").unionByName(private, allowMissingColumns=True)
+    totals = F.min("row_hash").alias("row_hash"), F.max("size").alias("size"), F.sum("private").alias("private")
+    may_link = F.col("size") - F.zeroifnull("private") >= _least_overlap(percent)
+    wanted = checkpoint(pooled.groupBy("set_id").agg(*totals).where(may_link).select("row_hash"))
     texts = sparse_join(rows, wanted, "row_hash", "left_semi").select("text")
     return _with_sets(texts, width, ["set_id", "size", "shingles"]).dropDuplicates(["set_id"])
 
@@ -225,15 +228,16 @@ def _ordered_sets(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _postings(groups: DataFrame, percent: int) -> DataFrame:
-    """One row per group and prefix ``shingle``, with its ``reach``.
+    """One row per group and prefix ``shingle``, with the one ``before`` it and its ``reach``.
 
     If this is the first shingle that two sets share, their overlap is at most the rest of either. The reach is
     the size of the largest set for which that could be enough.
     """
     rest = _least_overlap(percent) + F.size("prefix") - 1
-    postings = groups.select("*", rest.alias("rest")).select("*", F.posexplode("prefix").alias("place", "shingle"))
-    reach = F.expr(f"(rest - place) * {100 + percent:d} DIV {percent:d} - size")
-    return postings.withColumn("reach", reach).drop("prefix", "rest", "place")
+    steps = F.transform("prefix", lambda shingle, place: F.struct(shingle, F.get("prefix", place - 1), rest - place))
+    postings = groups.select("*", F.inline(steps).alias("shingle", "before", "rest"))
+    reach = F.expr(f"rest * {100 + percent:d} DIV {percent:d} - size")
+    return postings.withColumn("reach", reach).drop("prefix", "rest")
 
 
 def _within_reach() -> Column:
@@ -263,14 +267,14 @@ def _remaining_pairs(labelled: DataFrame, percent: int) -> DataFrame:
     indexed = F.col("reach") >= F.col("size")
     contested = postings.groupBy("shingle").agg(((F.min("label") < F.max("label")) & F.bool_or(indexed)).alias("open"))
     postings = checkpoint(lookup_join(postings, contested.where("open"), ["shingle"], "left_semi"))
-    others = postings.where(indexed).selectExpr(
-        "shingle", "cell AS other", "label AS other_label", "size AS other_size", "reach AS other_reach"
-    )
-    finds = _within_reach() & (F.col("other_size") <= F.col("size"))
+    others = postings.where(indexed).select("shingle", "cell", "label", "size", "reach", "before")
+    others = others.toDF("shingle", "other", "other_label", "other_size", "other_reach", "other_before")
+    finds = _within_reach() & F.expr("other_size < size OR other_size = size AND other_label < label")
     loosest = [F.min("other_size").alias("other_size"), F.max("other_reach").alias("other_reach")]
     classes = postings.join(others.groupBy("shingle", "other_label").agg(*loosest), "shingle")
     classes = classes.where("label != other_label").where(finds).drop("other_size", "other_reach")
-    pairs = classes.join(others, ["shingle", "other_label"]).where(finds)
+    # Two cells that also share the shingle before this one have been paired there.
+    pairs = classes.join(others, ["shingle", "other_label"]).where(finds).where("(before = other_before) IS NOT TRUE")
     return pairs.select(F.least("cell", "other").alias("a"), F.greatest("cell", "other").alias("b")).distinct()
 
 
