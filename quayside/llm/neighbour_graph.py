@@ -6,7 +6,8 @@ nearest known nodes and of the nearest nodes that chose it in turn. A pass joins
 vectors, compares the members of each pool with each other, and offers every node those that beat its worst
 neighbour. Pools have a fixed size, so a hub costs no more than any other node.
 
-Arcs travel as one row of lists per node, and tasks handle blocks of a few thousand nodes.
+Tasks handle blocks of a few thousand nodes. Arcs travel as one row of lists per node, and vectors as one row per
+pair of blocks.
 """
 
 from collections.abc import Iterator
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.arrays import from_lists, owners_of, places_of, run_bounds, to_lists
+from quayside.llm.arrays import bounds_of, from_lists, owners_of, places_of, run_bounds, to_lists
 from quayside.llm.vectors import is_usable, squared_distances, to_matrix
 from quayside.session import checkpoint, materialised, release
 
@@ -84,19 +85,6 @@ def build_graph(
     return nodes.join(pools.select("node", "near"), "node", "left")
 
 
-def _members(pools: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Join pools to the ``nodes`` in them, so that a block gets a node once for many of its pools."""
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            blocks = batch["block"].to_numpy()
-            for block in np.unique(blocks):
-                near = batch["near"].filter(blocks == block).flatten().unique()
-                yield pa.record_batch({"block": np.full(len(near), block), "node": near})
-
-    return pools.select("block", "near").mapInArrow(distinct, "block BIGINT, node BIGINT").join(nodes, "node")
-
-
 def _in_blocks(lists: DataFrame, blocks: int) -> DataFrame:
     return lists.withColumn("block", F.pmod("node", F.lit(blocks)))
 
@@ -130,13 +118,45 @@ def _pools(offers: DataFrame, blocks: int, degree: int) -> DataFrame:
     return _in_blocks(chosen, blocks).groupBy("block").applyInArrow(gather, _ARC_SCHEMA)
 
 
+def _members(pools: DataFrame, nodes: DataFrame, blocks: int, width: int) -> DataFrame:
+    """Join each block of pools to the nodes in them. It gets one parcel from each block that is home to some."""
+
+    def order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            senders = batch["block"].to_numpy()
+            for sender in np.unique(senders):
+                wanted = batch["near"].filter(senders == sender).flatten().unique().to_numpy()
+                wanted = wanted[np.argsort(wanted % blocks)]
+                bounds = run_bounds(wanted % blocks)
+                homes = wanted[bounds[:-1]] % blocks
+                lists = to_lists(wanted, bounds)
+                yield pa.record_batch({"sender": np.full(len(homes), sender), "block": homes, "wanted": lists})
+
+    def deliver(orders: pa.Table, home: pa.Table) -> pa.Table:
+        home, (wanted, counts) = home.sort_by("node"), from_lists(orders["wanted"])
+        rows, bounds = np.searchsorted(home["node"].to_numpy(), wanted), bounds_of(counts)
+        radii, matrix = home["radius"].fill_null(np.inf).to_numpy(), to_matrix(home["vector"], width, np.float32)
+        return pa.table(
+            {
+                "block": orders["sender"],
+                "ids": to_lists(wanted, bounds),
+                "radii": to_lists(radii[rows], bounds),
+                "vectors": to_lists(matrix[rows].ravel(), bounds * width),
+            }
+        )
+
+    orders = pools.select("block", "near").mapInArrow(order, "sender BIGINT, block BIGINT, wanted ARRAY<BIGINT>")
+    joined = orders.groupBy("block").cogroup(_in_blocks(nodes, blocks).groupBy("block"))
+    return joined.applyInArrow(deliver, "block BIGINT, ids ARRAY<BIGINT>, radii ARRAY<FLOAT>, vectors ARRAY<FLOAT>")
+
+
 def _introductions(nodes: DataFrame, pools: DataFrame, blocks: int, width: int, degree: int) -> DataFrame:
     """The arcs between two members of a pool that are shorter than the first one's worst neighbour."""
 
-    def introduce(block: pa.Table, members: pa.Table) -> pa.Table:
-        members = members.sort_by("node")
-        ids, radius = members["node"].to_numpy(), members["radius"].fill_null(np.inf).to_numpy()
-        matrix = to_matrix(members["vector"], width, np.float32)
+    def introduce(block: pa.Table, parcels: pa.Table) -> pa.Table:
+        ids, radius, matrix = (from_lists(parcels[name])[0] for name in ("ids", "radii", "vectors"))
+        ids, rows = np.unique(ids, return_index=True)
+        radius, matrix = radius[rows], matrix.reshape(-1, width)[rows]
         (near, counts), (fresh, _) = from_lists(block["near"]), from_lists(block["fresh"])
         seats = owners_of(counts), places_of(counts)
         seated, is_fresh = np.full((len(counts), counts.max()), -1), np.zeros((len(counts), counts.max()), bool)
@@ -158,5 +178,5 @@ def _introductions(nodes: DataFrame, pools: DataFrame, blocks: int, width: int,
 
     radii = pools.select("node", F.get("distance", degree - 1).alias("radius"))
     pools = _in_blocks(pools.drop("distance"), blocks)
-    members = _members(pools, nodes.join(radii, "node"))
+    members = _members(pools, nodes.join(radii, "node"), blocks, width)
     return pools.groupBy("block").cogroup(members.groupBy("block")).applyInArrow(introduce, _ARC_SCHEMA)
