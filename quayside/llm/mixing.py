@@ -2,7 +2,7 @@
 
 A document with ``t`` tokens and domain posteriors ``p``, drawn at rate ``r``, adds ``r * t * p`` to the domains'
 expected totals. Projected gradient descent fits one rate per document, between 0 and a ceiling, to minimise the
-weighted squared difference between those totals and the targets.
+squared difference between those totals and the targets. A domain's error is weighed against its supply of tokens.
 
 A document's gradient is its posteriors times one small vector, the weighted residual. Its rate after any number
 of steps therefore follows from its posteriors and the list of those vectors. A step is one distributed sum over

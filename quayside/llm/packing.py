@@ -69,16 +69,18 @@ def fill_sequences(lengths: np.ndarray, loss_tokens: np.ndarray, limits: Limits)
     demands = np.stack([lengths, np.ones(len(lengths)), loss_tokens])
     shares = demands / capacity[:, None]
     waiting = (shares <= 1).all(axis=0)
-    # Each limit counts by how scarce it is in this pool.
-    scarcity = shares[:, waiting].sum(axis=1) + 1e-9
-    weighted = shares * (scarcity / capacity)[:, None] / np.sqrt(scarcity @ shares**2) ** _SIZE_DAMPING
+
+    def weighted_demands() -> np.ndarray:
+        """The limit that the waiting examples strain most counts most by far."""
+        scarcity = (shares @ waiting) ** 3
+        return shares * (scarcity / capacity)[:, None] / (scarcity @ shares**2) ** (_SIZE_DAMPING / 2)
 
     sequences, offsets = np.full(len(lengths), -1), np.full(len(lengths), -1)
-    sequence, room = -1, np.zeros(3)
+    sequence, room, weighted = -1, np.zeros(3), None
     for _ in range(waiting.sum()):
         fitting = waiting & (demands[0] <= room[0]) & (demands[2] <= room[2])
         if room[1] < 1 or not fitting.any():
-            sequence, room, fitting = sequence + 1, capacity, waiting
+            sequence, room, fitting, weighted = sequence + 1, capacity, waiting, weighted_demands()
         best = np.where(fitting, room @ weighted, -1).argmax()
         sequences[best], offsets[best], waiting[best] = sequence, limits.tokens - room[0], False
         room = room - demands[:, best]

@@ -56,8 +56,9 @@ def test_an_unreachable_target_is_met_as_nearly_as_the_ceiling_allows(corpus):
     plan = mixing_plan(docs, mixture)
     assert {row.rate for row in plan.where("doc_id < 1500 AND doc_id % 10 = 9").collect()} == {2}
     only_french = totals(plan.selectExpr("*", "if(doc_id < 1500 AND doc_id % 10 = 9, 2, 0) AS plain"), "plain")
-    assert mixture.expected == pytest.approx(only_french, abs=0.01 * sum(mixture.wanted))
-    assert mixture.expected[2] >= only_french[2]
+    supply = totals(plan.selectExpr("*", "1 AS once"), "once")
+    fitted, plain = (sum(np.subtract(mixture.wanted, got) ** 2 / supply) for got in (mixture.expected, only_french))
+    assert fitted <= plain
     assert mixture.expected[2] < 0.3 * mixture.wanted[2]
 
 
