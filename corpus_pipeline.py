@@ -54,13 +54,12 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is kept as Parquet until the next stage has been written."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        before, docs = docs, _written(docs, stage, sf_dir)
-        release(before)
-    return docs
+    return _apply_stages(read_table(spark, sf_dir, "documents"), sf_dir)
 
 
 @materialised
-def _written(docs: DataFrame, stage, sf_dir: str) -> DataFrame:
-    return checkpoint(stage(docs.sparkSession, docs, sf_dir))
+def _apply_stages(docs: DataFrame, sf_dir: str) -> DataFrame:
+    for _, stage in STAGES:
+        before, docs = docs, checkpoint(stage(docs.sparkSession, docs, sf_dir))
+        release(before)
+    return docs
