@@ -1,4 +1,4 @@
-"""Each operator with its production settings, on a folder of ``documents``, ``labels``, ``pages`` and ``embeddings``."""
+"""Each operator with its production settings, on a folder of documents, labels, pages and embeddings."""
 
 import os
 from uuid import uuid4
@@ -21,6 +21,7 @@ from quayside.llm.warc import read_records, write_warc
 from quayside.operators.joins import lookup_join
 from quayside.session import checkpoint, shared_folder
 
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
 QUALITY_THRESHOLD = 0.3
 LANGUAGE_TARGETS = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
 SHARDS = 40
@@ -31,7 +32,9 @@ SEQUENCE_LIMITS = Limits(tokens=4096, segments=256, loss_tokens=4096)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the folder's tables."""
+    """One of the folder's tables. Unless the session has its own limit, Python gets its long rows in small batches."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

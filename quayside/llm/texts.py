@@ -34,6 +34,8 @@ def slices(texts: pa.Array, size: int = 1 << 19) -> Iterator[pa.Array]:
     bounds = run_bounds(before // size)
     for start, end in zip(bounds, bounds[1:]):
         yield texts[start:end]
+    # Workers outlive their tasks, and Arrow would let each sit on the most memory that it ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
