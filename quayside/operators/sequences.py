@@ -110,6 +110,16 @@ def row_number_from_end() -> SlicedFunction:
     )
 
 
+def total_before(value: Column | str) -> SlicedFunction:
+    """The sum of ``value`` over the key's earlier rows; 0 if there are none."""
+    return SlicedFunction(
+        within=lambda rows: F.zeroifnull(F.sum(value).over(_earlier(rows))),
+        summary=F.sum(value),
+        across=lambda total, slices: F.sum(total).over(_earlier(slices)),
+        combine=_add_offset,
+    )
+
+
 def previous(value: Column | str) -> SlicedFunction:
     """The latest non-null ``value`` among the key's earlier rows: a lag, or the match of an as-of join."""
     return SlicedFunction(

@@ -65,6 +65,7 @@ def test_sliced_windows_equal_plain_ones(histories):
         ["key"],
         number=sequences.row_number(),
         from_end=sequences.row_number_from_end(),
+        total=sequences.total_before("step"),
         before=sequences.previous("value"),
         after=sequences.following("value"),
         first=sequences.first_value("value"),
@@ -76,6 +77,7 @@ def test_sliced_windows_equal_plain_ones(histories):
         {
             "number": F.row_number().over(window),
             "from_end": F.row_number().over(Window.partitionBy("key").orderBy(F.desc("step"))),
+            "total": F.zeroifnull(F.sum("step").over(window.rowsBetween(Window.unboundedPreceding, -1))),
             "before": F.last("value", ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1)),
             "after": F.lead("value").over(window),
             "first": F.first("value").over(whole),
