@@ -10,6 +10,11 @@ from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import zstandard
+
+# Characters that hide ASCII from a pattern but not from a reader: those without width, and the full-width forms.
+_INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
+_PLAIN_FORMS = dict.fromkeys(map(ord, _INVISIBLE)) | {code + 0xFEE0: code for code in range(0x21, 0x7F)}
 
 # What each encoding looks like. The patterns mean the same to Python and to Arrow's RE2.
 _PERCENT = r"%[0-9A-Fa-f]{2}"
@@ -18,15 +23,19 @@ _ESCAPE = (
     r"|&#[xX]([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});"
 )
 _UTF16 = r"(?:[\x09-\x7e]\x00){6,}[\x09-\x7e]?"
+_DISGUISED = f"[ -~][{_INVISIBLE}]+[ -~]|[\uff01-\uff5e]"
 _BASE64_START = r"[A-Za-z0-9+/_-]{16}"
-ENCODED = "|".join([_PERCENT, _ESCAPE, _UTF16, _BASE64_START])
+ENCODED = "|".join([_PERCENT, _ESCAPE, _UTF16, _DISGUISED, _BASE64_START])
 
 _BASE64 = re.compile(rf"{_BASE64_START}[A-Za-z0-9+/_-]*={{0,2}}")
 _WRAPPED_BASE64 = re.compile(r"(?<![A-Za-z0-9+/])(?:[A-Za-z0-9+/]{60,76}\r?\n)+[A-Za-z0-9+/]+={0,2}")
 _LEGIBLE = re.compile(r"[\x00\x09-\x7e]{12}")
 
-# The first bytes of gzip, zlib (at its four levels), bzip2 and xz streams.
-_COMPRESSED = re.compile(r"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>^x\^|x[\x01\x9c\xda])|(?P<bzip2>BZh[1-9])|(?P<xz>\xfd7zXZ)")
+# The first bytes of gzip, zlib (at its four levels), bzip2, xz and Zstandard streams.
+_COMPRESSED = re.compile(
+    r"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>^x\^|x[\x01\x9c\xda])|(?P<bzip2>BZh[1-9])|(?P<xz>\xfd7zXZ)"
+    r"|(?P<zstd>\x28\xb5\x2f\xfd)"
+)
 _INFLATE_STEP = 64
 
 
@@ -78,6 +87,8 @@ def _decode(layer: Layer, room: Callable[[], int]) -> Iterator[Layer]:
     if "+" in layer.text:
         yield from _unescape(layer, "url", _PERCENT, rf"{_PERCENT}|\+", _percent_character)
     yield from _unescape(layer, "unicode", _ESCAPE, rf"""{_ESCAPE}|\\[\\/"']""", _escaped_character)
+    if not layer.text.isascii():
+        yield from _undisguise(layer)
     for run in re.finditer(_UTF16, layer.text) if "\x00" in layer.text else ():
         starts = np.arange(*run.span(), 2)
         yield layer.inner(run[0][::2], "utf-16", starts, starts + 1)
@@ -86,13 +97,28 @@ def _decode(layer: Layer, room: Callable[[], int]) -> Iterator[Layer]:
         yield from _decompress(layer, room)
 
 
+def _lines_showing(sign: str, text: str) -> Iterator[tuple[int, str]]:
+    """The start and content of each line in which the pattern ``sign`` occurs."""
+    sign, end = re.compile(sign), 0
+    while found := sign.search(text, end):
+        start = text.rfind("\n", 0, found.start()) + 1
+        end = len(text) if (line_break := text.find("\n", found.end())) < 0 else line_break
+        yield start, text[start:end]
+
+
+def _undisguise(layer: Layer) -> Iterator[Layer]:
+    """Each line with invisible characters or full-width forms, as a reader sees it."""
+    for start, line in _lines_showing(_DISGUISED, layer.text):
+        visible = np.ones(len(line), bool)
+        visible[[hidden.start() for hidden in re.finditer(f"[{_INVISIBLE}]", line)]] = False
+        places = start + np.flatnonzero(visible).astype(np.int32)
+        yield layer.inner(line.translate(_PLAIN_FORMS), "unicode", places, places + 1)
+
+
 def _unescape(layer: Layer, encoding: str, sign: str, escapes: str, character: Callable) -> Iterator[Layer]:
     """Each line that shows the ``sign`` of an encoding, with every escape replaced by its one character."""
-    sign, escapes, end = re.compile(sign), re.compile(escapes), 0
-    while found := sign.search(layer.text, end):
-        start = layer.text.rfind("\n", 0, found.start()) + 1
-        end = len(layer.text) if (line_break := layer.text.find("\n", found.end())) < 0 else line_break
-        line = layer.text[start:end]
+    escapes = re.compile(escapes)
+    for start, line in _lines_showing(sign, layer.text):
         begins = np.ones(len(line) + 1, bool)
         for escape in escapes.finditer(line):
             begins[escape.start() + 1 : escape.end()] = False
@@ -127,10 +153,25 @@ def _unbase64(layer: Layer) -> Iterator[Layer]:
                 yield layer.inner(decoded, "base64", places[first_digits], ends)
 
 
+class _ZstdDecompressor:
+    """Zstandard with the interface of the standard decompressors. A step may exceed ``max_length`` by 2 MB."""
+
+    def __init__(self):
+        self.frame, self.eof, self.unused_data = zstandard.ZstdDecompressor().decompressobj(), False, b""
+
+    def decompress(self, step: bytes, max_length: int) -> bytes:
+        content = self.frame.decompress(step)
+        self.eof, self.unused_data = self.frame.eof, self.frame.unused_data
+        return content
+
+
+_DECOMPRESSORS = {"bzip2": bz2.BZ2Decompressor, "xz": lzma.LZMADecompressor, "zstd": _ZstdDecompressor}
+
+
 def _decompress(layer: Layer, room: Callable[[], int]) -> Iterator[Layer]:
     """Each compressed stream, as far as it is intact. All its characters map to the whole stream."""
     for found in _COMPRESSED.finditer(layer.text):
-        opener = {"bzip2": bz2.BZ2Decompressor, "xz": lzma.LZMADecompressor}.get(found.lastgroup)
+        opener = _DECOMPRESSORS.get(found.lastgroup)
         stream = opener() if opener else zlib.decompressobj(zlib.MAX_WBITS | 32)
         content, end, limit = bytearray(), found.start(), room()
         while not stream.eof and end < len(layer.text) and len(content) < limit:
@@ -138,7 +179,7 @@ def _decompress(layer: Layer, room: Callable[[], int]) -> Iterator[Layer]:
             end += len(step)
             try:
                 content += stream.decompress(step, limit - len(content))
-            except (zlib.error, lzma.LZMAError, OSError):
+            except (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
                 break
         if content:
             end = end - len(stream.unused_data) if stream.eof else len(layer.text)

@@ -9,6 +9,7 @@ from urllib.parse import quote, quote_plus
 
 import pyarrow as pa
 import pytest
+import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -36,7 +37,11 @@ def escaped(text, form):
         (quote(quote(quote(SECRET))), ["url"] * 3),
         (escaped(SECRET, "\\u{:04x}"), ["unicode"]),
         (escaped(SECRET, "&#{};"), ["unicode"]),
+        ("\u200b".join(SECRET), ["unicode"]),
+        (f"ｔｏｋｅｎ：{VALUE}", ["unicode"]),
+        (f"pass&#8203;word={VALUE}", ["unicode"] * 2),
         (base64(SECRET), ["base64"]),
+        (base64(zstandard.compress(f"{VALUE} password {SECRET}{' ' * 99}".encode())), ["base64", "zstd"]),
         ("path/" + urlsafe_b64encode(f"???>>>{SECRET}".encode()).decode().rstrip("="), ["base64"]),
         (encodebytes(f"{'.' * 48}{SECRET}".encode()).decode().strip(), ["base64"]),
         (base64(SECRET.encode("utf-16-le")), ["base64", "utf-16"]),
@@ -77,12 +82,23 @@ def test_a_compression_bomb_is_reported_and_not_unpacked():
     assert Scanner(allowance=99_000).spans(f"x {bomb}") == [(UNFINISHED, 2, 2 + len(bomb), ("base64", "gzip", "gzip"))]
 
 
+def test_a_zstandard_bomb_is_reported_too():
+    bomb = base64(zstandard.compress(b" " * 50_000_000))
+    assert Scanner(allowance=99_000).spans(bomb) == [(UNFINISHED, 0, len(bomb), ("base64", "zstd"))]
+
+
+def test_harmless_unicode_adds_no_spans():
+    assert Scanner().spans("\ufeffsoft\u00adly\n\u200b\n你好，世界！") == []
+    assert Scanner().spans(f"a\u200b {SECRET}！") == [("assign", 15, 29, ())]
+
+
 def test_a_layer_that_decodes_to_itself_ends_the_worklist(monkeypatch):
     monkeypatch.setattr(decoding, "_decode", lambda layer, _: [layer.inner(layer.text[::-1], "mirror", 0, 3)])
     assert [layer.text for layer, _ in decoding.unwrap("abc", budget=1000)] == ["abc", "cba", "abc"]
 
 
 FRAGMENTS = ["%", "25", "41", "\\u", "d800", "&#", "9999999;", "+", "\n", "=", "token", "A" * 16, "H4sI", "eJ", "a\x00"]
+FRAGMENTS += ["KLUv/Q", "\u200b", "％"]
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
