@@ -3,13 +3,14 @@
 Every record is a gzip member of its own, so it can be read without its neighbours. The index is a Parquet table
 of each record's file, offset, length, URL and payload digest. A reader filters the index like any table; the
 byte ranges that remain are sorted, joined where they lie close together, and fetched with one read each.
+Archives from a crawler get their index by one scan.
 """
 
 import zlib
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from hashlib import sha256
-from itertools import chain
+from itertools import chain, islice
 from urllib.parse import quote
 from uuid import NAMESPACE_URL, uuid4, uuid5
 
@@ -21,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from quayside.operators.joins import sparse_join
 from quayside.session import checkpoint, releasing_checkpoints
-from quayside.sources.files import arrow_storage
+from quayside.sources.files import arrow_storage, file_name, list_files
 from quayside.sources.tables import as_schema
 
 INDEX_SCHEMA = (
@@ -34,6 +35,7 @@ _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nCont
 _BLANK_LINE = b"\r\n\r\n"
 _URI_PUNCTUATION = ":/?#[]@!$&'()*+,;=%"
 _GZIP = zlib.MAX_WBITS | 16
+_SCAN_STEP = 1 << 14
 
 
 @releasing_checkpoints()
@@ -71,6 +73,33 @@ def write_warc(
     return read_index(spark, folder)
 
 
+def index_warc(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return the index of the archives that someone else put in ``<folder>/archives``.
+
+    Each archive is streamed by a task of its own, one record at a time, and must have one gzip member per record;
+    any other file, and one that breaks off, fails the job. Records of all types are listed, with null for what
+    their headers lack. A digest other than SHA-256 keeps its label. An empty archive has no records.
+    """
+    storage, root = arrow_storage(spark, f"{folder}/archives")
+    schema = to_arrow_schema(as_schema(INDEX_SCHEMA))
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for listed in _rows(batches):
+            with storage.open_input_stream(f"{root}/{listed['file']}", None, buffer_size=1 << 22) as archive:
+                for offset, length, record in _members(archive):
+                    yield {**_parse(record), **listed, "offset": offset, "length": length, "payload": None}
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = entries(batches)
+        while some := list(islice(found, 4096)):
+            yield pa.RecordBatch.from_pylist(some, schema)
+
+    files = list_files(spark, f"{folder}/archives").select(file_name(F.col("file")).alias("file"))
+    files = files.repartitionByRange(max(files.count(), 1), "file")
+    files.mapInArrow(scan, INDEX_SCHEMA).write.parquet(f"{folder}/index")
+    return read_index(spark, folder)
+
+
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """The index of the archives under ``folder``."""
     return spark.read.schema(INDEX_SCHEMA).parquet(f"{folder}/index")
@@ -155,6 +184,22 @@ def _write_archive(storage: FileSystem, root: str, members: Iterator[tuple[dict,
     return [{**entry, "file": name} for entry in entries]
 
 
+def _members(archive: pa.NativeFile) -> Iterator[tuple[int, int, bytes]]:
+    """The offset, length and content of each gzip member."""
+    offset, unread = 0, b""
+    while unread := unread or archive.read(_SCAN_STEP):
+        member, length = zlib.decompressobj(_GZIP), len(unread)
+        content = [member.decompress(unread)]
+        while not member.eof:
+            if not (step := archive.read(_SCAN_STEP)):
+                raise ValueError(f"An archive breaks off in the record at byte {offset}")
+            length += len(step)
+            content.append(member.decompress(step))
+        unread = member.unused_data
+        yield offset, length - len(unread), b"".join(content)
+        offset += length - len(unread)
+
+
 def _type_of(page: dict) -> str:
     return "revisit" if page["original"] else "response"
 
@@ -192,20 +237,23 @@ def _record(page: dict, date: str) -> bytes:
 
 def _parse(record: bytes) -> dict:
     head, _, rest = record.partition(_BLANK_LINE)
-    version, *lines = head.decode().split("\r\n")
-    fields = dict(line.split(": ", 1) for line in lines)
-    length = int(fields["Content-Length"])
+    version, *lines = head.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ").split("\r\n")
+    fields = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+    length = int(fields.get("content-length", 0))
     if not version.startswith("WARC/") or rest[length:] != _BLANK_LINE:
-        raise ValueError("An index entry does not point at one whole WARC record")
+        raise ValueError("A gzip member does not hold one whole WARC record")
+    payload = rest[:length]
+    if fields.get("content-type", "").startswith("application/http"):
+        payload = payload.partition(_BLANK_LINE)[2]
 
     def number(name: str) -> int | None:
         return int(fields[name]) if name in fields else None
 
     return {
-        "page_id": number("Page-ID"),
-        "url": fields["WARC-Target-URI"],
-        "digest": fields["WARC-Payload-Digest"].removeprefix("sha256:"),
-        "record_type": fields["WARC-Type"],
-        "refers_to": number("Refers-To-Page-ID"),
-        "payload": rest[:length].partition(_BLANK_LINE)[2] if fields["WARC-Type"] == "response" else None,
+        "page_id": number("page-id"),
+        "url": fields.get("warc-target-uri", "").strip("<>") or None,
+        "digest": fields.get("warc-payload-digest", "").removeprefix("sha256:") or None,
+        "record_type": fields["warc-type"],
+        "refers_to": number("refers-to-page-id"),
+        "payload": None if fields["warc-type"] == "revisit" else payload,
     }

@@ -4,11 +4,13 @@ import gzip
 import re
 from datetime import UTC, datetime
 from hashlib import sha256
+from random import Random
+from shutil import copytree
 
 import pytest
 from pyspark.errors import PythonException
 
-from quayside.llm.warc import coalesce_ranges, read_index, read_records, write_warc
+from quayside.llm.warc import coalesce_ranges, index_warc, read_index, read_records, write_warc
 from tests.llm.support import ODD_TEXTS, with_clutter
 from tests.support import bag, local_path
 
@@ -68,6 +70,45 @@ def test_a_selection_reads_nothing_but_its_own_ranges(spark, folder):
         read_records(index, folder).collect()
 
 
+def test_a_scan_finds_the_index_that_the_writer_made(spark, folder):
+    rows = [(page, f"https://example.org/{page}", Random(page % 7).randbytes(page * 999).hex()) for page in range(30)]
+    pages = spark.createDataFrame([*rows, (99, "https://example.org/copy", rows[-1][2])], SCHEMA).coalesce(2)
+    written = write_warc(pages, folder, archive_bytes=100_000)
+    copytree(local_path(f"{folder}/archives"), local_path(f"{folder}_copy/archives"))
+    assert bag(index_warc(spark, f"{folder}_copy")) == bag(written)
+
+
+def crawled(kind, headers, block):
+    """A record as a crawler might write it, made up for the tests."""
+    head = "\r\n".join(["WARC/1.0", f"warc-type:{kind}", *headers, f"Content-Length: {len(block)}"])
+    return gzip.compress(b"\r\n\r\n".join([head.encode(), block, b""]))
+
+
+def test_a_crawlers_archives_are_indexed_and_read(spark, folder):
+    http = ["WARC-Target-URI: <https://example.org/>", "Content-Type:\r\n application/http"]
+    members = [
+        crawled("warcinfo", [], b"software: made-up"),
+        crawled("request", http, b"GET / HTTP/1.1\r\n\r\n"),
+        crawled("response", [*http, "WARC-Payload-Digest: sha1:MADEUP"], b"HTTP/1.1 200 OK\r\n\r\n\xff<p>"),
+    ]
+    local_path(f"{folder}/archives").mkdir(parents=True)
+    local_path(f"{folder}/archives").joinpath("a b+c.warc.gz").write_bytes(b"".join(members))
+    local_path(f"{folder}/archives").joinpath("empty.warc.gz").touch()
+    records = read_records(index_warc(spark, folder), folder).collect()
+    assert {record.record_type: (record.url, record.digest, record.payload) for record in records} == {
+        "warcinfo": (None, None, b"software: made-up"),
+        "request": ("https://example.org/", None, b""),
+        "response": ("https://example.org/", "sha1:MADEUP", b"\xff<p>"),
+    }
+
+
+def test_an_archive_that_breaks_off_is_refused(spark, folder):
+    local_path(f"{folder}/archives").mkdir(parents=True)
+    local_path(f"{folder}/archives/cut.warc.gz").write_bytes(crawled("resource", [], b"text")[:-5])
+    with pytest.raises(PythonException, match="breaks off"):
+        index_warc(spark, folder)
+
+
 def test_close_ranges_of_one_file_share_a_read():
     ranges = [("a", 0, 10), ("a", 10, 10), ("a", 25, 10), ("a", 41, 10), ("a", 51, 45), ("b", 96, 1), ("b", 96, 1)]
     entries = [dict(zip(("file", "offset", "length"), entry)) for entry in ranges]
