@@ -16,6 +16,7 @@ JOBS = (
     queries.document_shards,
     queries.mixed_documents,
     queries.packed_documents,
+    queries.packed_conversations,
     queries.nearest_vectors,
     queries.document_quality,
     queries.archived_pages,

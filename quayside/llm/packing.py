@@ -87,10 +87,13 @@ def fill_sequences(lengths: np.ndarray, loss_tokens: np.ndarray, limits: Limits)
     return sequences, offsets
 
 
-def assemble_sequences(packed: DataFrame, limits: Limits = Limits(), pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    packed: DataFrame, limits: Limits = Limits(), pad_id: int = 0, mask: str | None = None
+) -> DataFrame:
     """One row per sequence of packed token pieces, with ``input_ids``, ``segment_ids`` and ``loss_mask``.
 
     All three are ``limits.tokens`` long. Segments count from 1; padding is segment 0 and bears no loss.
+    A piece's last ``loss_tokens`` ids bear loss, unless ``mask`` names a column that marks them, one byte per id.
     """
 
     def assemble(pieces: pa.Table) -> pa.Table:
@@ -102,15 +105,19 @@ def assemble_sequences(packed: DataFrame, limits: Limits = Limits(), pad_id: int
             return to_lists(row, bounds_of([limits.tokens]))
 
         ids = np.frombuffer(b"".join(pieces["ids"].to_pylist()), ID_TYPE)
+        if mask:
+            bears_loss = np.frombuffer(b"".join(pieces[mask].to_pylist()), bool)
+        else:
+            bears_loss = places_of(lengths) >= np.repeat(lengths - loss_tokens, lengths)
         return pa.table(
             {
                 "sequence_id": pieces["sequence_id"][:1],
                 "input_ids": padded(ids.astype(np.int32), pad_id),
                 "segment_ids": padded(owners_of(lengths).astype(np.int32) + 1, 0),
-                "loss_mask": padded(places_of(lengths) >= np.repeat(lengths - loss_tokens, lengths), False),
+                "loss_mask": padded(bears_loss, False),
             }
         )
 
-    placed = packed.select("sequence_id", "offset", "length", "loss_tokens", "ids").dropna()
+    placed = packed.select("sequence_id", "offset", "length", "loss_tokens", "ids", *([mask] if mask else [])).dropna()
     schema = "sequence_id BIGINT, input_ids ARRAY<INT>, segment_ids ARRAY<INT>, loss_mask ARRAY<BOOLEAN>"
     return placed.groupBy("sequence_id").applyInArrow(assemble, schema)

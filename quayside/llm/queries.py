@@ -1,4 +1,4 @@
-"""Each operator with its production settings, on a folder of documents, labels, pages and embeddings."""
+"""Each operator with its production settings, on a folder of documents, labels, pages, embeddings and conversations."""
 
 import os
 from uuid import uuid4
@@ -6,11 +6,12 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.llm.conversations import conversation_pieces
 from quayside.llm.domains import train_domain_model
 from quayside.llm.jaccard import jaccard_classes
 from quayside.llm.mixing import Mixture, fit_mixture, mixing_plan
 from quayside.llm.neighbours import nearest_neighbours
-from quayside.llm.packing import Limits, pack_examples
+from quayside.llm.packing import Limits, assemble_sequences, pack_examples
 from quayside.llm.pages.extraction import bootstrap_extractor, extract_main_text
 from quayside.llm.quality import QualityModel, score_quality, train_quality_model
 from quayside.llm.range_join import embedding_classes
@@ -29,6 +30,7 @@ RECORD_OVERHEAD_BYTES = 16
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 SEQUENCE_LIMITS = Limits(tokens=4096, segments=256, loss_tokens=4096)
+INSTRUCTION_LIMITS = Limits(tokens=4096, segments=32, loss_tokens=3072)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -113,10 +115,14 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "source", "tokens", *shares, "rate", "copies")
 
 
+def tokenizer_path(folder: str | None = None) -> str:
+    """The vocabulary's file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document goes, with a checksum in place of its token ids."""
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = token_pieces(docs, tokenizer, END_OF_DOCUMENT, SEQUENCE_LIMITS.tokens)
+    pieces = token_pieces(docs, tokenizer_path(tokenizer_dir), END_OF_DOCUMENT, SEQUENCE_LIMITS.tokens)
     packed = pack_examples(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LIMITS)
     return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "loss_tokens")
 
@@ -126,6 +132,13 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_plan(read_table(spark, data_dir, "documents"))
 
 
+def packed_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All conversations as sequences of 4,096 tokens, in which only the assistant's turns bear loss."""
+    turns = read_table(spark, data_dir, "conversations")
+    pieces = conversation_pieces(turns, tokenizer_path(), END_OF_DOCUMENT, INSTRUCTION_LIMITS.loss_tokens)
+    return assemble_sequences(pack_examples(pieces, INSTRUCTION_LIMITS), INSTRUCTION_LIMITS, mask="mask")
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest embeddings, among all, of each one whose id is divisible by 100."""
     embeddings = read_table(spark, data_dir, "embeddings")

@@ -1,5 +1,6 @@
 """Invented prose and small tables for the corpus tests."""
 
+import os
 from collections.abc import Iterable
 from random import Random
 
@@ -25,6 +26,10 @@ def prose(random: Random, words: int, language: str = "en") -> str:
     return " ".join(word() for _ in range(words))
 
 
+def vocabulary(name: str = "word_bpe_49k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     return spark.createDataFrame(list(enumerate(texts)), "doc_id LONG, text STRING").coalesce(3)
 

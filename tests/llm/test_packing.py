@@ -1,6 +1,5 @@
 """Token pieces equal the tokenizer's own ids, and sequences keep all three limits."""
 
-import os
 from collections import defaultdict
 from random import Random
 
@@ -10,14 +9,10 @@ from tokenizers import Tokenizer
 
 from quayside.llm.packing import Limits, assemble_sequences, fill_sequences, pack_examples
 from quayside.llm.tokens import token_pieces
-from tests.llm.support import ODD_TEXTS, documents, prose, with_clutter
+from tests.llm.support import ODD_TEXTS, documents, prose, vocabulary, with_clutter
 from tests.support import bag
 
 
-def vocabulary(name="word_bpe_49k.json"):
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
-
-
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_pieces_add_up_to_the_ids_of_the_whole_text(spark, name):
     random, tokenizer = Random(1), Tokenizer.from_file(vocabulary(name))

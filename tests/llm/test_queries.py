@@ -65,6 +65,13 @@ def test_documents_are_packed_with_little_padding(spark, sample_dir, texts):
     assert sum(totals.values()) > 0.99 * 4096 * len({piece.sequence_id for piece in pieces})
 
 
+def test_conversations_are_packed_close_to_their_tightest_limit(spark, sample_dir):
+    sequences = queries.packed_conversations(spark, sample_dir).collect()
+    loads = [(np.count_nonzero(row.segment_ids), max(row.segment_ids), sum(row.loss_mask)) for row in sequences]
+    used = np.array(loads) / queries.INSTRUCTION_LIMITS
+    assert used.max() <= 1 and used.mean(axis=0).max() > 0.9
+
+
 def test_quality_is_predicted_for_held_out_documents(spark, sample_dir):
     labels = queries.read_table(spark, sample_dir, "labels")
     rows = queries.document_quality(spark, sample_dir).join(labels, "doc_id").collect()
