@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.channels.summary import first_last_channels
 from quayside.daily_loads import LOADS, run_daily_loads
-from quayside.forecasts.jobs import merge_forecasts, refresh_forecasts
+from quayside.forecasts.jobs import merge_forecasts, merge_new_forecasts, refresh_forecasts
 from quayside.forecasts.service import fetch_forecasts, fetch_outcomes
 from quayside.functions.layout import Layout, by_hash, by_id_block, by_value
 from quayside.names.lists import FIELDS, download_lists, refresh_lists
@@ -151,9 +151,11 @@ def _fetch_forecasts(spark: SparkSession, arguments: argparse.Namespace) -> bool
 
 def _load_forecasts(spark: SparkSession, arguments: argparse.Namespace) -> bool:
     """Refresh the forecast table from landed replies, or merge them into the history."""
+    replies, options = _read(spark, arguments.replies), (arguments.zone, arguments.jdbc, arguments.rejects)
+    if arguments.ledger:
+        return _loaded(merge_new_forecasts(replies, arguments.target, arguments.ledger, *options), arguments)
     load = merge_forecasts if arguments.merge else refresh_forecasts
-    replies = _read(spark, arguments.replies)
-    return _loaded(load(replies, arguments.target, arguments.zone, arguments.jdbc, arguments.rejects), arguments)
+    return _loaded(load(replies, arguments.target, *options), arguments)
 
 
 def _load_lists(spark: SparkSession, arguments: argparse.Namespace) -> bool:
@@ -337,6 +339,7 @@ def _parser() -> argparse.ArgumentParser:
 
     forecasts = command("load-forecasts", _load_forecasts, "--replies")
     forecasts.add_argument("--merge", action="store_true", help="keep the dates that the replies do not cover")
+    forecasts.add_argument("--ledger", help="table of the replies merged so far, which are skipped; implies --merge")
     forecasts.add_argument("--zone", default="UTC", help="time zone in which to date the days")
 
     lists = command("load-lists", _load_lists)

@@ -79,6 +79,10 @@ def test_fetching_and_loading_forecasts(spark, run, workspace, target, tmp_path)
     assert run("load-forecasts", replies=replies, target=target) == 0
     assert bag(scan_table(spark, target)) == bag([(7, date(1970, 1, 1), 2.0, 1.0, 3.0)])
 
+    history, ledger = workspace.table("history"), workspace.table("ledger")
+    assert run("load-forecasts", replies=replies, target=history, ledger=ledger) == 0
+    assert (scan_table(spark, history).count(), scan_table(spark, ledger).count()) == (1, 3)
+
 
 def test_loading_a_list(spark, run, target, tmp_path):
     (tmp_path / "list.csv").write_text("name,gender\nO'Neil,M\n")

@@ -40,6 +40,22 @@ def test_refresh_takes_the_newest_usable_reply_and_reports_the_unusable(spark, r
     assert bag(rejects.select("response_id", "verdict")) == bag([(2, "not_json"), (3, "http_error"), (6, "bad_day")])
 
 
+def test_a_ledger_skips_merged_replies_but_not_late_ones_or_those_of_a_stopped_run(spark, responses, target):
+    def merged(replies, zone="UTC"):
+        return sorted(row.response_id for row in jobs.merge_new_forecasts(replies, target, ledger, zone).collect())
+
+    ledger = f"{target}_merged"
+    assert merged(responses.where("response_id IN (1, 2)")) == [2]
+    with pytest.raises(Exception, match="Nowhere"):
+        merged(responses, zone="Nowhere")
+    assert merged(responses) == [3, 6]
+    assert temperatures(spark, target) == bag([(1, 7, 3.0), (1, 8, 2.0), (2, 7, 6.0)])
+    files = sorted(scan_table(spark, target).inputFiles())
+    assert merged(responses) == []
+    assert sorted(scan_table(spark, target).inputFiles()) == files
+    assert scan_table(spark, ledger).count() == responses.count()
+
+
 @pytest.mark.parametrize("layout", [None, "forecast_date"])
 def test_merge_keeps_the_past_and_newer_corrections(spark, workspace, responses, layout):
     old = [(1, date(2023, 2, 1), -1.0, 0.0, 9.0, at("2023-01-31"))]
