@@ -154,18 +154,23 @@ def _tiles(placed: DataFrame, side: int) -> DataFrame:
 
 
 def _join_tile(tile: pa.Table, width: int, min_cosine: float) -> pa.Table:
-    """For each linked point, the rows that it links to in this tile, and the root of its tree."""
+    """For each linked point, the rows that it links to in this tile, and the root of its tree.
+
+    Single precision clears the points that have no partner even allowing for its worst rounding error. The
+    others are measured again in double precision, which alone decides.
+    """
     matrix, norms = _scaled(tile["vector"], width)
     points, copies, is_host, resident = (tile[name].to_numpy() for name in ("point", "copies", "host", "resident"))
     hosts, guests = np.flatnonzero(is_host), np.flatnonzero(~is_host)
-    host_matrix = matrix[hosts].T
+    units = (matrix / norms[:, None]).astype(np.float32)
+    host_units, least = units[hosts].T, min_cosine - (width + 4) * float(np.finfo(np.float32).eps)
     links, roots = np.zeros(len(points), np.int64), np.arange(len(points))
     for start in range(0, len(guests), _ROWS_AT_ONCE):
         some = guests[start : start + _ROWS_AT_ONCE]
-        products = matrix[some] @ host_matrix
-        products /= np.outer(norms[some], norms[hosts])
-        a, b = np.divmod(np.flatnonzero(products >= min_cosine), len(hosts))
-        a, b = some[a], hosts[b]
+        possible = units[some] @ host_units >= least
+        some, met = some[possible.any(axis=1)], hosts[possible.any(axis=0)]
+        a, b = np.nonzero(matrix[some] @ matrix[met].T / np.outer(norms[some], norms[met]) >= min_cosine)
+        a, b = some[a], met[b]
         # Two residents meet twice, once in each role.
         once = ~resident[a] | (points[a] < points[b])
         a, b = a[once], b[once]

@@ -47,6 +47,16 @@ def test_the_threshold_itself_links_and_every_row_is_returned(spark):
     assert bag(found) == bag([*expected, (5, 0, 5, True), (6, 0, 6, True)])
 
 
+def test_pairs_closer_to_the_threshold_than_single_precision_are_told_apart(spark):
+    random, vectors = np.random.default_rng(2), []
+    for cosine in [0.9 + 1e-11, 0.9 - 1e-11] * 40:
+        along, across = np.linalg.qr(random.normal(size=(256, 2)))[0].T
+        vectors += [along.tolist(), (cosine * along + np.sqrt(1 - cosine**2) * across).tolist()]
+    vectors += [[0.0, 1.0], [-0.0, 1.0]]
+    found = sorted(embedding_classes(table(spark, vectors)).collect())
+    assert [row.n_links for row in found] == [1, 1, 0, 0] * 40 + [1, 1]
+
+
 def test_vectors_far_from_every_border_are_not_replicated(spark):
     points = table(spark, [[1.0, 0.05], [0.05, 1.0], [1.0, 0.95], [0.95, 1.0]]).toDF("point", "vector")
     placed = range_join._place(points, np.eye(2), radius=np.sqrt(0.2))
