@@ -26,6 +26,7 @@ from quayside.session import checkpoint, materialised, release
 _SAMPLE_PER_PIVOT = 16
 _PIVOT_PASSES = 3
 _ROWS_AT_ONCE = 256
+_FINGERPRINT = ("high", "low")
 
 # Bounds are widened by more than rounding can narrow them. The final test of a pair is not.
 _SLACK = 1e-6
@@ -77,16 +78,22 @@ def _classify(rows: DataFrame, min_cosine: float, cell_size: int, max_pivots: in
     release(placed)
 
     labels = link_classes(found.selectExpr("point AS a", "root AS b").where("a != b"))
-    labelled = relabel(points.withColumn("label", F.col("point")), "label", labels)
+    labelled = relabel(_fingerprinted(points).withColumn("label", F.col("point")), "label", labels)
     labelled = lookup_join(labelled, labelled.groupBy("label").agg(F.min("first").alias("component")), ["label"])
     labelled = labelled.join(found.groupBy("point").agg(F.sum("links").alias("links")), "point", "left")
-    return lookup_join(rows, labelled, ["vector"], "left").select(
+    return lookup_join(_fingerprinted(rows), labelled, _FINGERPRINT, "left").select(
         "key",
         F.zeroifnull(F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "key").alias("component_id"),
     )
 
 
+def _fingerprinted(rows: DataFrame) -> DataFrame:
+    """Replace ``vector`` by 128 bits of hash, by which a row finds its point without moving the vector."""
+    halves = {half: F.when(F.col("vector").isNotNull(), F.xxhash64(F.lit(half), "vector")) for half in _FINGERPRINT}
+    return rows.withColumns(halves).drop("vector")
+
+
 def _scaled(vectors: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The vectors, each scaled exactly, by a power of two, so that its square cannot overflow; and their norms."""
     matrix = to_matrix(vectors, width)
