@@ -3,7 +3,8 @@
 Each query keeps a *beam* of the nearest nodes that it has met. In one hop, all queries at once travel to the blocks
 that hold the neighbours of their newest nodes. A block answers only with the nodes that would enter the beam,
 and with their neighbours in turn. A query is done when nothing enters. Neither the graph nor the queries are
-broadcast, and a block that very many queries ask for is copied to several tasks.
+broadcast, and a block that very many queries ask for is copied to several tasks. Most hops serve only the last
+few queries, and move only the nodes that those ask for.
 
 How wide a beam must be depends on the data. So recall is measured against brute force on a bounded sample of
 the queries, and the search goes on with twice the beam until the recall asked for is reached.
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from quayside.llm.arrays import bounds_of, from_lists, run_bounds, to_lists
 from quayside.llm.neighbour_graph import build_graph
 from quayside.llm.vectors import is_usable, to_matrix
+from quayside.operators.joins import sparse_join
 from quayside.session import checkpoint, materialised, release
 
 log = logging.getLogger(__name__)
@@ -101,7 +103,7 @@ def search_graph(
             lambda node: F.struct(F.pmod(node, F.lit(node_blocks)).alias("block"), F.array(node).alias("nodes")),
         )
         search = _Search(beam, width, node_blocks, count * beam * fanout**2 // _NUMBERS_PER_QUERY_BLOCK + 1)
-        state = _walk(state.withColumn("asks", asks).withColumns(blank), graph, search, steps)
+        state = _walk(state.withColumn("asks", asks).withColumns(blank), graph, nodes, search, steps)
         recall = _recall(state, graph, k, probes, width)
         log.info("A beam of %d has a recall of %.3f", beam, recall)
         if recall >= min_recall or beam >= nodes:
@@ -171,7 +173,7 @@ class _Search(NamedTuple):
 
 
 @materialised
-def _walk(state: DataFrame, graph: DataFrame, search: _Search, steps: int) -> DataFrame:
+def _walk(state: DataFrame, graph: DataFrame, nodes: int, search: _Search, steps: int) -> DataFrame:
     """Hop until no query has anything left to ask."""
     state = checkpoint(state)
     while True:
@@ -180,11 +182,19 @@ def _walk(state: DataFrame, graph: DataFrame, search: _Search, steps: int) -> Da
         if not loads:
             return state
         copies = [(block, count // _QUERIES_PER_VISIT + 1) for block, count in loads if count > _QUERIES_PER_VISIT]
-        before, state = state, checkpoint(_hop(state, graph, search, steps, copies))
+        before, state = state, checkpoint(_hop(state, _asked_part(state, graph, nodes), search, steps, copies))
         release(before)
         steps = search.beam
 
 
+def _asked_part(state: DataFrame, graph: DataFrame, nodes: int) -> DataFrame:
+    """The part of a graph of so many ``nodes`` that a hop needs. It never has more rows than were asked for."""
+    wanted = F.flatten("asks.nodes")
+    if state.agg(F.sum(F.size(wanted))).first()[0] >= nodes:
+        return graph
+    return sparse_join(graph, state.select(F.explode(wanted).alias("node")).distinct(), "node", "left_semi")
+
+
 def _hop(state: DataFrame, graph: DataFrame, search: _Search, steps: int, copies: list[tuple[int, int]]) -> DataFrame:
     def with_copies(rows: DataFrame) -> DataFrame:
         if not copies:

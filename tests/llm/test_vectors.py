@@ -91,6 +91,24 @@ def test_a_narrow_beam_is_widened_until_the_recall_is_reached(spark, monkeypatch
     assert hits >= 0.9 * 600
 
 
+def test_a_hop_moves_no_more_nodes_than_its_queries_ask_for(spark, monkeypatch):
+    hop, loads = neighbours._hop, []
+
+    def counted(state, graph, *settings):
+        loads.append((graph.count(), sum(len(ask.nodes) for row in state.collect() for ask in row.asks)))
+        return hop(state, graph, *settings)
+
+    monkeypatch.setattr(neighbours, "_hop", counted)
+    monkeypatch.setattr(neighbours, "_NUMBERS_PER_NODE_BLOCK", 20)
+    matrix = clusters(601, 1, 4, 1.0)
+    rows = table(spark, matrix.tolist())
+    others = rows.where("vec_id > 0")
+    found = nearest_neighbours(others, rows.where("vec_id = 0"), graph=build_graph(others, degree=8, max_passes=1))
+    true = np.argsort(np.linalg.norm(matrix - matrix[0], axis=1))[1:11]
+    assert [row.vec_id for row in sorted(found.collect())] == true.tolist()
+    assert loads and all(moved <= asked for moved, asked in loads)
+
+
 def test_a_small_table_with_ties_repeats_and_unusable_rows(hostile_spark):
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (5, [1.0, 1.0]), (4, [1.0, -1.0]), (3, [1.0]), (None, [1.0, 0.0])]
     rows += [(6, [4.0, 4.0]), (6, [9.0, 9.0]), *((100 * number, odd) for number, odd in enumerate(UNUSABLE, 1))]
