@@ -5,11 +5,16 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.channels.touches import merge_spans, single_spans
+from quayside.channels.touches import TOUCH_ORDER, merge_spans, single_spans
 from quayside.functions.times import epoch_seconds
+from quayside.operators.columns import without_nulls
+from quayside.operators.joins import spread_join
 
 QUIET = timedelta(minutes=30)
 
+# A burst of one user's touches is dealt to at most so many tasks.
+_PIECES_PER_INTERVAL = 32
+
 
 def visit_pieces(touched: DataFrame, quiet: timedelta = QUIET) -> DataFrame:
     """One span, with its ``touch_count``, per user and clock interval of length ``quiet``.
@@ -17,11 +22,22 @@ def visit_pieces(touched: DataFrame, quiet: timedelta = QUIET) -> DataFrame:
     Touches in one interval always belong to one visit. Reducing them first leaves even the busiest account
     with a fixed number of rows per day, which makes the per-user window of :func:`fuse_pieces` safe.
     """
-    interval = F.floor(epoch_seconds(F.col("ts")) / quiet.total_seconds()).alias("_interval")
+    interval = _interval(quiet).alias("_interval")
     pieces = merge_spans(single_spans(touched), ["userid", interval], F.count("*").alias("touch_count"))
     return pieces.drop("_interval")
 
 
+def matched_pieces(sessions: DataFrame, distinct_times: DataFrame, quiet: timedelta = QUIET) -> DataFrame:
+    """Like :func:`visit_pieces`, straight from the two tables, with a bounded number of spans per interval.
+
+    Copies of a touch fall into the same piece, so one shuffle both removes them and reduces the touches.
+    """
+    matched = spread_join(without_nulls(sessions), without_nulls(distinct_times), ["sessionid"], thin_copies=True)
+    piece = _interval(quiet) * _PIECES_PER_INTERVAL + F.pmod(F.xxhash64(*TOUCH_ORDER), F.lit(_PIECES_PER_INTERVAL))
+    touched = matched.withColumn("_piece", piece).repartition("userid", "_piece").distinct()
+    return merge_spans(single_spans(touched), ["userid", "_piece"], F.count("*").alias("touch_count")).drop("_piece")
+
+
 def fuse_pieces(pieces: DataFrame, quiet: timedelta = QUIET, *aggregates: Column) -> DataFrame:
     """Fuse a user's pieces, or whole earlier visits, that overlap or lie at most ``quiet`` apart."""
     in_order = Window.partitionBy("userid").orderBy("first_ts", "last_ts")
@@ -43,3 +59,7 @@ def visit_report(visits: DataFrame) -> DataFrame:
         "first_channel",
         "last_channel",
     )
+
+
+def _interval(quiet: timedelta) -> Column:
+    return F.floor(epoch_seconds(F.col("ts")) / quiet.total_seconds())

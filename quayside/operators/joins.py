@@ -36,13 +36,18 @@ def lookup_join(
     return rows.join(lookup.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def spread_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", thin_copies: bool = False
+) -> DataFrame:
     """An ``inner``, ``left`` or ``right`` equi-join whose tasks are balanced by the rows that they emit.
 
     Adaptive execution splits by input bytes, and overlooks a key with ten thousand rows on each side, which
     emits a hundred million. Here a crowded key's ``right`` rows are dealt into small parts and its ``left``
     rows are copied to each, so that input follows output. Crowds are estimated from the rows with certain
     hashes; the estimate decides only where rows meet, never whether. Copies of a row share a part.
+
+    A caller who removes copies afterwards can ask to ``thin_copies``. Those of ``left`` rows are then dropped
+    where a crowded key would multiply them, and the other rows are spared that shuffle.
     """
     key, row_hash = F.xxhash64(*keys).alias("_key"), F.xxhash64(*right.columns)
     counted = without_nulls(right, *keys).where(row_hash % (_ROWS_PER_PART // 4) == 0).groupBy(key).count()
@@ -52,7 +57,10 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     def with_parts(rows: DataFrame) -> DataFrame:
         return rows.select("*", key).join(crowded, "_key", "left").drop("_key").fillna({"_parts": 1})
 
-    copied = with_parts(left).withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+    parted = with_parts(left)
+    if thin_copies:
+        parted = parted.where("_parts = 1").unionByName(parted.where("_parts > 1").distinct())
+    copied = parted.withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
     dealt = with_parts(right).withColumn("_part", F.pmod(F.shiftright(row_hash, 8), "_parts"))
     joined = copied.join(dealt.withColumnRenamed("_parts", "_met").hint("merge"), [*keys, "_part"], how)
     if how == "left":

@@ -23,14 +23,19 @@ log = logging.getLogger(__name__)
 
 STAGE, BACKUP, PENDING, ARRIVING = "__stage_", "__backup", "__pending", "__arriving"
 _WORK_FOLDER = "mapreduce.job.application.attempt.id"
-_EMPTIED = "quayside.emptied_partitions"
+_EMPTIED, _EXCHANGED = "quayside.emptied_partitions", "quayside.exchanged_partitions"
 
 
 @contextmanager
-def staged(rows: DataFrame, target: str, create: Callable[[str], object] | None = None) -> Iterator[str]:
+def staged(
+    rows: DataFrame,
+    target: str,
+    create: Callable[[str], object] | None = None,
+    insert: Callable[[DataFrame, str], None] | None = None,
+) -> Iterator[str]:
     """Write ``rows`` to a new stage of ``target``, yield its name, and drop it unless it was published.
 
-    ``create`` makes the empty stage from its name, and the rows fill it by position. By default the stage
+    ``create`` makes the empty stage from its name, and ``insert`` fills it by position. By default the stage
     takes the rows' own schema. It is in the catalog before it has files, so a stop leaves no orphans.
     """
     spark = rows.sparkSession
@@ -40,7 +45,7 @@ def staged(rows: DataFrame, target: str, create: Callable[[str], object] | None
     else:
         tables.create_table(spark, stage, rows.schema)
     try:
-        tables.insert_rows(rows, stage)
+        (insert or tables.insert_rows)(rows, stage)
         yield stage
     finally:
         tables.drop_table(spark, stage)
@@ -88,6 +93,17 @@ def swap_partitions(spark: SparkSession, stage: str, target: str, clear: Collect
     _apply_pending(spark, target)
 
 
+def exchange_files(spark: SparkSession, stage: str, target: str, values: Collection[object]) -> None:
+    """Drop the listed partitions of a managed target, and move in the files of ``stage``, which is shaped like it.
+
+    The stage is first marked as pending: after a stop, :func:`recover` finishes the exchange.
+    """
+    exchanged = json.dumps([None if value is None else str(value) for value in values])
+    tables.set_properties(spark, stage, {_EXCHANGED: exchanged})
+    tables.rename_table(spark, stage, target + PENDING)
+    _apply_pending(spark, target)
+
+
 def add_files(spark: SparkSession, stage: str, target: str) -> None:
     """Move the files of ``stage``, which is shaped like the target, into the target. No old file is touched.
 
@@ -176,6 +192,11 @@ def _move_arrivals(spark: SparkSession, target: str) -> None:
 
 def _apply_pending(spark: SparkSession, target: str) -> None:
     pending = target + PENDING
+    properties = tables.describe(spark, pending).properties
+    if _EXCHANGED in properties:
+        _drop_partitions(spark, target, json.loads(properties[_EXCHANGED]))
+        add_files(spark, pending, target)
+        return
     # A session of its own keeps the overwrite mode from reaching, or being reset by, other work.
     writer = spark.newSession()
     for setting, value in spark.conf.getAll.items():
@@ -185,8 +206,13 @@ def _apply_pending(spark: SparkSession, target: str) -> None:
     writer.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     tables.insert_rows(writer.table(pending), target, overwrite=True)
 
-    for value in json.loads(tables.describe(spark, pending).properties.get(_EMPTIED, "[]")):
-        [column] = tables.partition_columns(spark, target)
-        spark.sql(f"ALTER TABLE {target} DROP IF EXISTS PARTITION (`{column}` = {{value}})", value=value)
+    _drop_partitions(spark, target, json.loads(properties.get(_EMPTIED, "[]")))
     tables.drop_table(spark, pending)
     spark.catalog.refreshTable(target)
+
+
+def _drop_partitions(spark: SparkSession, target: str, values: Collection[str | None]) -> None:
+    for value in values:
+        [column] = tables.partition_columns(spark, target)
+        literal = "NULL" if value is None else "{value}"
+        spark.sql(f"ALTER TABLE {target} DROP IF EXISTS PARTITION (`{column}` = {literal})", value=value)

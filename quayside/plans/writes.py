@@ -105,6 +105,23 @@ def replace_partitions(rows: DataFrame, target: str, partition_by: str, clear: C
     opened.rewrite_partitions(opened.laid_out(rows).select(*opened.rows.columns), clear)
 
 
+def exchange_partitions(rows: DataFrame, target: str, partition_by: str, values: Collection[object]) -> None:
+    """Replace the listed partitions, by column name, with ``rows``, which must all lie in them.
+
+    Unlike :func:`replace_partitions`, this writes the rows once and does not shuffle them, at the price of one
+    file per task and partition. An external table keeps the files of a dropped partition, so it is overwritten.
+    """
+    spark, opened = rows.sparkSession, _Target.open(rows, target, partition_by=partition_by)
+    if opened.described.is_external or opened.described.partition_columns != [partition_by]:
+        replace_partitions(rows, target, partition_by, clear=values)
+        return
+    create = partial(tables.create_table_like, spark, model=target)
+    insert = partial(tables.insert_rows, rebalance=False)
+    with staging.staged(opened.laid_out(rows).select(*opened.rows.columns), target, create, insert) as stage:
+        opened.allow_repeats()
+        staging.exchange_files(spark, stage, target, values)
+
+
 def append_with_defaults(
     rows: DataFrame, target: str, defaults: Mapping[str, Column], layout: Layout | None = None
 ) -> None:

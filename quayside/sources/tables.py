@@ -108,15 +108,16 @@ def in_table_order(rows: DataFrame, table: str) -> DataFrame:
     return _last(rows, partition_columns(rows.sparkSession, table))
 
 
-def insert_rows(rows: DataFrame, table: str, overwrite: bool = False) -> None:
+def insert_rows(rows: DataFrame, table: str, overwrite: bool = False, rebalance: bool = True) -> None:
     """Insert by position.
 
     Rows for a partitioned table are rebalanced first, so that a small partition gets one file and a
-    large one is written by many tasks.
+    large one is written by many tasks. Without ``rebalance``, each task writes a file to each of its partitions.
     """
     spark = rows.sparkSession
     if layout := partition_columns(spark, table):
-        rows = _last(rows, layout).toDF(*spark.table(table).columns).hint("rebalance", *layout)
+        rows = _last(rows, layout).toDF(*spark.table(table).columns)
+        rows = rows.hint("rebalance", *layout) if rebalance else rows
     rows.write.insertInto(table, overwrite)
 
 

@@ -1,21 +1,20 @@
 """Streams of sessions and their times."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.channels.summary import SUMMARY_LAYOUT, merge_channel_summary
-from quayside.channels.touches import touches
-from quayside.channels.visits import QUIET, fuse_pieces, visit_pieces
+from quayside.channels.visits import QUIET, fuse_pieces, matched_pieces
 from quayside.functions.layout import Layout, by_hash
-from quayside.functions.times import period_of
+from quayside.functions.times import epoch_seconds, period_of
 from quayside.operators.columns import without_nulls
-from quayside.operators.joins import lookup_join, spread_join
-from quayside.operators.merge import delete_matching, keep_matching
-from quayside.plans.staging import in_partitions, partition_values
-from quayside.plans.writes import open_target, replace_partitions
+from quayside.operators.joins import spread_join
+from quayside.operators.merge import keep_matching
+from quayside.plans.staging import in_partitions
+from quayside.plans.writes import exchange_partitions, open_target
 from quayside.session import checkpoint
 from quayside.streaming.batches import (
     BATCH_ID,
@@ -29,6 +28,9 @@ from quayside.streaming.batches import (
     with_batch_id,
 )
 
+# A batch of at most so many times first picks its own sessions out of the standing table.
+_SMALL_BATCH = 50_000
+
 
 def match_sessions(
     sessions: DataFrame, times: DataFrame, target: str, schedule: Schedule, blocks: int = 16
@@ -80,27 +82,35 @@ def maintain_visits(
     """Keep the table of visits current. ``times`` is a stream, ``sessions`` a standing table.
 
     A late touch may lengthen a visit or fuse two. Visits are stored by the ``week`` or ``month`` in which
-    they end. A batch fuses only its own users' visits around its touches, and rewrites only the periods
-    in which those end, before or after. The times seen so far are kept in ``<target>_seen``.
+    they end. A batch fuses its touches with the visits of the periods that its times can reach, and writes
+    those periods once. The times seen so far are kept in ``<target>_seen``.
     """
     end_period = period_of(F.col("last_ts"), grain)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         new = append_unseen(without_nulls(batch), f"{target}_seen", batch_id, "ts").drop("day")
-        pieces = visit_pieces(touches(keep_matching(sessions, new, ["sessionid"]), new), quiet)
-        pieces = checkpoint(with_batch_id(pieces, batch_id).withColumn("end_period", end_period))
-        since, until = F.min("first_ts") - F.lit(quiet), F.max("last_ts") + F.lit(quiet)
-        earliest = pieces.agg(period_of(since, grain)).first()[0]
-        visits = open_target(pieces, target, "end_period").where(F.col("end_period") >= F.lit(earliest))
-        if earliest is None or holds_batch(visits, batch_id):
+        standing = keep_matching(sessions, new, ["sessionid"]) if new.count() <= _SMALL_BATCH else sessions
+        pieces = with_batch_id(matched_pieces(standing, new, quiet), batch_id).withColumn("end_period", end_period)
+        visits = open_target(pieces, target, "end_period")
+        periods = _periods_in_reach(new, visits, quiet, grain)
+        visits = in_partitions(visits, "end_period", periods)
+        if not periods or holds_batch(visits, batch_id):
             return
-        reach = pieces.groupBy("userid").agg(since.alias("since"), until.alias("until"))
-        near = lookup_join(visits, reach, ["userid"]).where("last_ts >= since AND first_ts <= until")
-        near = checkpoint(near.drop("since", "until"))
-        fused = fuse_pieces(near.unionByName(pieces), quiet, F.max(BATCH_ID).alias(BATCH_ID))
-        fused = checkpoint(fused.withColumn("end_period", end_period))
-        periods = partition_values(near.unionByName(fused), "end_period")
-        others = delete_matching(in_partitions(visits, "end_period", periods), near, ["userid", "first_ts"])
-        replace_partitions(others.unionByName(fused), target, "end_period", clear=periods)
+        fused = fuse_pieces(visits.unionByName(pieces), quiet, F.max(BATCH_ID).alias(BATCH_ID))
+        exchange_partitions(fused.withColumn("end_period", end_period), target, "end_period", periods)
 
     return schedule.start(times, publish)
+
+
+def _periods_in_reach(times: DataFrame, visits: DataFrame, quiet: timedelta, grain: str) -> set[date]:
+    """The periods of ``times``, and those whose visits come within ``quiet`` of them, from one row per period."""
+
+    def extents(rows: DataFrame, period: Column, start: Column, end: Column) -> list[Row]:
+        return rows.groupBy(period).agg(epoch_seconds(F.min(start)), epoch_seconds(F.max(end))).collect()
+
+    ts, end_period = F.col("ts"), F.col("end_period")
+    reach = extents(times, period_of(ts, grain), ts - F.lit(quiet), ts + F.lit(quiet))
+    earliest = times.agg(period_of(F.min(ts) - F.lit(quiet), grain)).first()[0]
+    stored = extents(visits.where(end_period >= F.lit(earliest)), end_period, F.col("first_ts"), F.col("last_ts"))
+    reached = {period for period, start, end in stored for _, since, until in reach if since <= end and start <= until}
+    return reached | {period for period, _, _ in reach}

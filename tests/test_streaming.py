@@ -7,11 +7,12 @@ from pyspark.errors import StreamingQueryException
 
 from quayside.channels import sql as channels_sql
 from quayside.channels.summary import SUMMARY_COLUMNS
-from quayside.channels.visits import visit_report
+from quayside.channels.visits import fuse_pieces, matched_pieces, visit_report
 from quayside.forecasts import sql as forecasts_sql
 from quayside.functions.layout import by_hash
 from quayside.names import sql as names_sql
 from quayside.nps import sql as nps_sql
+from quayside.sources import tables as catalog
 from quayside.sources.datasets import SCHEMAS, read_dataset
 from quayside.sources.tables import literal_rows, scan_table
 from quayside.streaming import batches, downloads, sessions, sql, survey
@@ -125,6 +126,32 @@ def test_a_late_touch_fuses_visits_across_the_end_of_a_month(spark, workspace, t
     assert deliver(("b", between)) == bag([(1, before, after, 3, "a", "c")])
 
 
+def test_a_batch_writes_its_visits_once(spark, workspace, target, monkeypatch):
+    standing = spark.createDataFrame([(1, "a", "ads")], SCHEMAS["user_session_channel"])
+    landing, schema = workspace.path("times"), SCHEMAS["session_timestamp"]
+    insert, written = catalog.insert_rows, []
+
+    def counted(rows, table, **options):
+        written.append(table)
+        insert(rows, table, **options)
+
+    monkeypatch.setattr(catalog, "insert_rows", counted)
+    times = [at("2024-01-31 23:50"), at("2024-02-01 00:20")]
+    for time in times:
+        spark.createDataFrame([("a", time)], schema).write.mode("append").parquet(landing)
+        schedule = Schedule(workspace.path("progress"))
+        sessions.maintain_visits(standing, read_landing(spark, landing, schema), target, schedule).awaitTermination()
+    assert bag(visit_report(scan_table(spark, target))) == bag([(1, *times, 2, "ads", "ads")])
+    assert len(written) == len(times)
+
+
+def test_copies_of_crowded_and_lone_sessions_count_once(spark):
+    standing = spark.createDataFrame([(1, "busy", "ads"), (2, "lone", "mail")] * 3, SCHEMAS["user_session_channel"])
+    second = "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(0, 0, 0, id) AS ts"
+    times = spark.range(601).selectExpr("if(id = 0, 'lone', 'busy') AS sessionid", second)
+    assert bag(fuse_pieces(matched_pieces(standing, times)).select("userid", "touch_count")) == bag([(1, 600), (2, 1)])
+
+
 def test_compaction_keeps_all_rows_and_the_last_batch_repeatable(spark, target):
     for batch_id in range(4):
         append_batch(spark.range(batch_id + 1), target, batch_id)

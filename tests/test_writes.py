@@ -210,6 +210,19 @@ def test_an_unqualified_name_means_the_current_database(spark, workspace, by_day
     assert values(spark, by_day) == ["new", "one", "three", "undated"]
 
 
+@pytest.mark.parametrize("step", ["_drop_partitions", "add_files", "_move_arrivals"])
+def test_a_stopped_partition_exchange_is_finished_by_the_next_run(spark, workspace, monkeypatch, step):
+    def stop(*_):
+        raise Stopped
+
+    target = workspace.copy_of(literal_rows(spark, OLD, SCHEMA), "by_key", "key")
+    with pytest.raises(Stopped), monkeypatch.context() as patched:
+        patched.setattr(staging, step, stop)
+        writes.exchange_partitions(literal_rows(spark, NEW, SCHEMA), target, "key", [2, 3, None])
+    staging.recover(spark, target)
+    assert bag(scan_table(spark, target).select("key", "value")) == bag([*OLD[:2], *NEW])
+
+
 def test_a_stopped_partition_swap_is_finished_by_the_next_run(spark, workspace, by_day, monkeypatch):
     insert = tables.insert_rows
 
