@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import lookup_join
-from quayside.session import checkpoint
+from quayside.session import checkpoint, setting
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -35,6 +35,9 @@ _ENDS_OPEN = rf'\A(?:{_ANY_FIELD},)*+"{_INSIDE}\z'
 _STANDING = "STRUCT<continues: BOOLEAN, open: BOOLEAN, records: BIGINT>"
 _LINES = f"file STRING, size LONG, block LONG, line STRING, line_no LONG, outside {_STANDING}, inside {_STANDING}"
 
+# Spark counts each file as 4 MB more than it holds, which would start a task for every few small files.
+_OPEN_COST_SETTING, _OPEN_COST = "spark.sql.files.openCostInBytes", 1 << 15
+
 
 def split_records(text: Column) -> Column:
     """The records of a CSV text, without line ends and empty lines."""
@@ -75,7 +78,8 @@ def read_records(spark: SparkSession, path: str, skip_mark: bool = False) -> Dat
         (~line.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), line))).alias("stays_open"),
         line.isin("", "\r").alias("blank"),
     )
-    lines = checkpoint(scanned.mapInArrow(_number_lines, _LINES))
+    with setting(spark, _OPEN_COST_SETTING, _OPEN_COST):
+        lines = checkpoint(scanned.mapInArrow(_number_lines, _LINES))
 
     standing = F.when(F.col("starts_inside"), F.col("inside")).otherwise(F.col("outside"))
     lines = lookup_join(lines, checkpoint(_settle_ranges(lines)), ["file", "block"]).withColumn("standing", standing)
@@ -125,28 +129,41 @@ def _settle_ranges(lines: DataFrame) -> DataFrame:
 
 
 def _number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the lines of all ranges in a batch at once. Only the first can go on from the batch before."""
+    fresh = {"line_no": 0, "outside": {"open": False, "records": 0}, "inside": {"open": True, "records": 0}}
     last = {}
-    for batch in batches:
+    for batch in filter(len, batches):
+        if any(batch[name][0].as_py() != last.get(name) for name in ("file", "block")):
+            last = fresh
         ends = (pc.run_end_encode(batch[name]).run_ends.to_numpy() for name in ("file", "block"))
-        bounds = [0, *np.union1d(*ends)]
-        for start, end in zip(bounds, bounds[1:]):
-            lines = batch[start:end]
-            if any(lines[name][0].as_py() != last.get(name) for name in ("file", "block")):
-                last = {"line_no": 0, "outside": {"open": False, "records": 0}, "inside": {"open": True, "records": 0}}
-            flags = [lines[name].to_numpy(zero_copy_only=False) for name in ("opens", "stays_open", "blank")]
-            numbered = {name: lines[name] for name in ("file", "size", "block", "line")}
-            numbered["line_no"] = last["line_no"] + 1 + np.arange(end - start)
-            numbered |= {side: _standings(*flags, last[side]) for side in ("outside", "inside")}
-            numbered = pa.record_batch(numbered)
-            [last] = numbered.drop_columns("line")[-1:].to_pylist()
-            yield numbered
-
-
-def _standings(opens: np.ndarray, stays_open: np.ndarray, blank: np.ndarray, before: dict) -> pa.StructArray:
-    """As a range does, a line keeps, flips or fixes the state: count the flips since the last line that fixed it."""
-    flipped = np.cumsum(opens & ~stays_open) % 2 == 1
-    last_fixed = np.maximum.accumulate(np.where(opens == stays_open, np.arange(len(opens)), -1))
-    is_open = np.where(last_fixed >= 0, (opens ^ flipped)[last_fixed], before["open"]) ^ flipped
-    continues = np.append(before["open"], is_open[:-1])
-    records = before["records"] + np.cumsum(~continues & ~blank)
+        bounds = np.append(0, np.union1d(*ends))
+        first = np.repeat(bounds[:-1], np.diff(bounds))
+        flags = [batch[name].to_numpy(zero_copy_only=False) for name in ("opens", "stays_open", "blank")]
+        numbered = {name: batch[name] for name in ("file", "size", "block", "line")}
+        numbered["line_no"] = np.where(first == 0, last["line_no"], 0) + 1 + np.arange(len(first)) - first
+        for side in ("outside", "inside"):
+            before = {name: np.where(first == 0, last[side][name], value) for name, value in fresh[side].items()}
+            numbered[side] = _standings(*flags, first, before)
+        numbered = pa.record_batch(numbered)
+        [last] = numbered.drop_columns("line")[-1:].to_pylist()
+        yield numbered
+
+
+def _standings(
+    opens: np.ndarray, stays_open: np.ndarray, blank: np.ndarray, first: np.ndarray, before: dict
+) -> pa.StructArray:
+    """As a range does, a line keeps, flips or fixes the state: count the flips since the last line that fixed it.
+
+    Each line comes with the ``first`` line of its range in this batch, and with how things stood ``before`` that.
+    """
+
+    def count(marks: np.ndarray) -> np.ndarray:
+        total = np.cumsum(marks)
+        return total - (total - marks)[first]
+
+    place, flipped = np.arange(len(opens)), count(opens & ~stays_open) % 2 == 1
+    last_fixed = np.maximum.accumulate(np.where(opens == stays_open, place, -1))
+    is_open = np.where(last_fixed >= first, (opens ^ flipped)[last_fixed], before["open"]) ^ flipped
+    continues = np.where(place == first, before["open"], np.roll(is_open, 1))
+    records = before["records"] + count(~continues & ~blank)
     return pa.record_batch({"continues": continues, "open": is_open, "records": records}).to_struct_array()

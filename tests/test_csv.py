@@ -138,6 +138,24 @@ def test_files_are_cut_into_the_same_records_whatever_the_byte_ranges(spark, tmp
         assert number == len(expected) and expected[-1].startswith(last)
 
 
+def test_small_files_share_tasks_and_are_numbered_apart(spark, tmp_path):
+    session, context = spark.newSession(), spark.sparkContext
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8m")
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    for number in range(100):
+        (tmp_path / str(number)).write_text(f'{number}\n"a\nb"\n')
+    context.setLocalProperty("spark.jobGroup.id", group := uuid4().hex)
+    try:
+        records = read_records(session, str(tmp_path))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    [scan] = tracker.getJobInfo(min(tracker.getJobIdsForGroup(group))).stageIds
+    assert tracker.getStageInfo(scan).numTasks == 1
+    expected = [(str(number), *record) for number in range(100) for record in [(1, str(number)), (2, '"a\nb"')]]
+    assert bag((local_path(row.file).name, *row[1:]) for row in records.collect()) == bag(expected)
+
+
 def test_a_large_export_loads_in_several_tasks_or_not_at_all(hostile_spark, workspace, target):
     session, schema = hostile_spark.newSession(), "flag BOOLEAN, plain TIMESTAMP_NTZ, zoned TIMESTAMP, reason {}"
     session.conf.set("spark.sql.files.maxPartitionBytes", 2000)
