@@ -22,6 +22,13 @@ _SPELLINGS = {
     T.TimestampNTZType: TIMESTAMP,
 }
 
+# Time formats, and those of their spellings that a cast reads to the same value in a fraction of the time.
+_CASTABLE_TIMES = {
+    "yyyy-MM-dd HH:mm:ss": TIMESTAMP,
+    "yyyy-MM-dd HH:mm:ss.SSSSSS": TIMESTAMP + r"\.[0-9]{6}",
+    "yyyy-MM-dd HH:mm:ss[.SSSSSS]": TIMESTAMP + r"(?:\.[0-9]{6})?",
+}
+
 
 def parse_cell(text: Column, data_type: T.DataType, time_format: str | None = None) -> Column:
     """The value that ``text`` spells; null if it is empty, misspelt, or beyond the type's range or length.
@@ -38,10 +45,14 @@ def parse_cell(text: Column, data_type: T.DataType, time_format: str | None = No
         in_utc = F.try_to_timestamp(F.concat(text, F.lit("Z")), with_offset)
         if isinstance(data_type, T.TimestampType):
             return F.coalesce(in_utc, F.try_to_timestamp(text, with_offset))
-        return moment("1970-01-01") + (F.unix_micros(in_utc).cast("decimal(19,0)") / 1_000_000).cast("interval second")
+        seconds = F.unix_micros(in_utc).cast("decimal(19,0)") / 1_000_000
+        formatted = moment("1970-01-01") + seconds.cast("interval second")
+        if time_format in _CASTABLE_TIMES:
+            return F.coalesce(_cast_if_spelt(text, _CASTABLE_TIMES[time_format], data_type), formatted)
+        return formatted
     for kind, spelling in _SPELLINGS.items():
         if isinstance(data_type, kind):
-            return F.when(text.rlike(rf"\A{spelling}\z"), text.try_cast(data_type))
+            return _cast_if_spelt(text, spelling, data_type)
     raise TypeError(f"Cannot load text cells as {data_type.simpleString()}")
 
 
@@ -81,3 +92,7 @@ def csv_line(cells: Column) -> Column:
         return F.concat(F.when(record == "", '""').otherwise(record), F.lit("\n"))
 
     return with_value(F.array_join(F.transform(cells, quoted), ","), ended)
+
+
+def _cast_if_spelt(text: Column, spelling: str, data_type: T.DataType) -> Column:
+    return F.when(text.rlike(rf"\A{spelling}\z"), text.try_cast(data_type))

@@ -4,19 +4,20 @@ Spark's CSV reader guesses its way past broken quotes and cannot say which recor
 every record is numbered, and every field is checked against its type before anything is loaded.
 """
 
+from itertools import starmap
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from quayside.functions.cells import first_invalid, parse_cell
+from quayside.functions.cells import parse_cell
 from quayside.operators.columns import with_column_once
 from quayside.operators.merge import delete_matching
 from quayside.plans.staging import recover
 from quayside.plans.writes import append_with_defaults, own_schema, rejects_table, replace_keys, store
 from quayside.session import checkpoint, releasing_checkpoints
-from quayside.sources.csv_records import read_records, split_fields, split_records
+from quayside.sources.csv_records import read_records, split_fields, split_records, unquoted
 from quayside.sources.files import file_name, list_files
 from quayside.sources.tables import as_schema, declared_schema
 
@@ -104,23 +105,27 @@ def _typed(
 ) -> DataFrame:
     """Replace ``record`` and ``has_header`` by the columns of ``schema`` and a reason, under the given names."""
     kept, fields = records.drop("record", "record_no", "has_header").columns, F.col("_fields")
+    # One column per field, because Spark compiles no code for a lambda over an array.
+    texts = {f"_text_{position}": unquoted(F.get(fields, position)) for position in range(len(schema))}
+    cells = [(F.col(name), column) for name, column in zip(texts, schema)]
 
-    def value(position: int) -> Column:
-        text = F.get(fields, position)
+    def value(text: Column, column: StructField) -> Column:
         text = text if dialect.keeps_empty_text else F.nullif(text, F.lit(""))
-        return parse_cell(text, schema[position].dataType, dialect.time_format).alias(schema[position].name)
+        return parse_cell(text, column.dataType, dialect.time_format).alias(column.name)
 
+    invalid = (F.when((text != "") & F.col(column.name).isNull(), column.name) for text, column in cells)
     fault = (
         F.when(fields.isNull(), "quoting")
         .when(F.size(fields) != len(schema), "field_count")
-        .otherwise(first_invalid(fields, schema))
+        .otherwise(F.coalesce(*invalid))
     )
     return (
         with_column_once(records, "_fields", split_fields(F.col("record")))
         .where(~(F.col("has_header") & (F.col("record_no") == 1)) | fields.isNull())
-        .select(*kept, *map(value, range(len(schema))), F.col("record_no").alias(record_no), fields)
+        .withColumns(texts)
+        .select(*kept, *starmap(value, cells), F.col("record_no").alias(record_no), fields, *texts)
         .withColumn(reason, fault)
-        .drop("_fields")
+        .drop("_fields", *texts)
     )
 
 

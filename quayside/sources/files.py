@@ -1,12 +1,14 @@
 """Documents as individual files, one per row, written and read by the executors."""
 
+import shutil
 import sys
 from collections.abc import Iterator
+from itertools import accumulate
 from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, S3FileSystem
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem, S3FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +27,8 @@ _S3_OPTIONS = {
     "endpoint.region": "region",
 }
 
+_COPY_BYTES = 1 << 22
+
 
 def arrow_storage(spark: SparkSession, path: str) -> tuple[FileSystem, str]:
     """A file system through which tasks reach the store that Spark means by ``path``, and the path in there."""
@@ -56,6 +60,35 @@ def write_documents(documents: DataFrame, folder: str) -> int:
     return written.agg(F.sum("files")).first()[0] or 0
 
 
+def join_parts(spark: SparkSession, folder: str, file: str) -> None:
+    """Put the part files that Spark wrote to ``folder`` end to end, in the order of their partitions.
+
+    On a mounted file system, tasks copy the parts side by side, each to its own place. Other stores take a file
+    only as one stream, which one task feeds. The ``file`` appears whole or not at all.
+    """
+    (source, root), (storage, path) = arrow_storage(spark, folder), arrow_storage(spark, file)
+    parts = [part for part in source.get_file_info(FileSelector(root)) if part.base_name.startswith("part-")]
+    parts.sort(key=lambda part: (int(part.base_name.split("-")[1]), part.base_name))
+    paths, offsets = [part.path for part in parts], [0, *accumulate(part.size for part in parts)]
+    home, mounted = path.rpartition("/")[0], isinstance(storage, LocalFileSystem)
+    unfinished = f"{home}/.{uuid4().hex}.part"
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with open(unfinished, "r+b") if mounted else storage.open_output_stream(unfinished) as whole:
+            for batch in batches:
+                for number in batch["id"].to_pylist():
+                    if mounted:
+                        whole.seek(offsets[number])
+                    with source.open_input_file(paths[number]) as part:
+                        shutil.copyfileobj(part, whole, _COPY_BYTES)
+                yield batch
+
+    storage.create_dir(home)
+    storage.open_output_stream(unfinished).close()
+    spark.range(len(paths), numPartitions=None if mounted else 1).mapInArrow(copy, "id BIGINT").collect()
+    storage.move(unfinished, path)
+
+
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """The address of each ``file`` under ``path``, from Spark's own listing. Its scans skip the empty ones."""
     return spark.createDataFrame(pa.table({"file": pa.array(spark.read.text(path).inputFiles(), pa.string())}))

@@ -11,12 +11,13 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
+from pyarrow.fs import SubTreeFileSystem
 from pyspark.errors import AnalysisException, PySparkException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from quayside.functions.layout import by_id_block
 from quayside.plans.replication import replicate_table
-from quayside.sources.csv_files import ExportExists, export_csv, load_csv, load_staged_csv, stage_csv
+from quayside.sources.csv_files import ExportExists, export_csv, export_csv_file, load_csv, load_staged_csv, stage_csv
 from quayside.sources.csv_records import read_records, split_records
 from quayside.sources.csv_validation import Dialect, bulk_load, csv_records, first_errors, load_into
 from quayside.sources.files import arrow_storage, read_documents, write_documents
@@ -71,6 +72,25 @@ def test_a_plain_export_never_overwrites_a_folder(spark, tmp_path):
         export_csv(spark.range(3), str(tmp_path))
 
 
+@pytest.mark.parametrize("mounted", [True, False])
+def test_many_tasks_write_one_file_in_order(spark, tmp_path, monkeypatch, mounted):
+    def streams_only(session, path):
+        storage, inside = arrow_storage(session, path)
+        return SubTreeFileSystem("/", storage), inside.lstrip("/")
+
+    if not mounted:
+        monkeypatch.setattr("quayside.sources.files.arrow_storage", streams_only)
+    file = tmp_path / "export.csv"
+    rows = spark.range(120, numPartitions=12).select("id", F.spark_partition_id().alias("task"), F.lit("é\n"))
+    export_csv_file(rows, str(file))
+    with pytest.raises(ExportExists):
+        export_csv_file(rows.limit(1), str(file))
+    assert file.read_bytes().decode() == "".join(f'{number},{number // 10},"é\n"\n' for number in range(120))
+    assert list(tmp_path.iterdir()) == [file]
+    export_csv_file(rows.limit(0), str(tmp_path / "empty.csv"))
+    assert (tmp_path / "empty.csv").read_bytes() == b""
+
+
 def test_loading_binds_by_position_and_reads_plain_timestamps(spark, tmp_path):
     Path(tmp_path, "part.csv").write_bytes(b"b,a\r\n1,2024-01-02 03:04:05\r\n2,\r\n")
     loaded = load_csv(spark, str(tmp_path), "a INT, b TIMESTAMP_NTZ", header=True)

@@ -46,6 +46,18 @@ def test_cells_parse_strictly(spark, data_type, valid, invalid):
     assert evaluate(spark, lambda text: cells.parse_cell(text, data_type), expected) == expected
 
 
+@pytest.mark.parametrize("fraction", ["", ".SSSSSS", "[.SSSSSS]"])
+def test_cast_times_equal_formatted_ones(hostile_spark, fraction):
+    def parsed(time_format):
+        return evaluate(hostile_spark, lambda text: cells.parse_cell(text, T.TimestampNTZType(), time_format), texts)
+
+    days = ["0001-01-02", "1582-10-10", "1969-12-31", "2023-02-29", "2024-03-10", "2024-13-01", "9999-12-30"]
+    clocks = [" 02:30:00", " 23:59:59", " 23:59:60", " 24:00:00", "T02:30:00", " 2:30:00", ""]
+    ends = ["", ".000001", ".999999", ".5", ".1234567", "Z", " "]
+    texts = [day + clock + end for day in days for clock in clocks for end in ends]
+    assert parsed(f"yyyy-MM-dd HH:mm:ss{fraction}") == parsed(f"yyyy-MM-dd' 'HH:mm:ss{fraction}")
+
+
 def test_an_unsupported_cell_type_is_refused(spark):
     with pytest.raises(TypeError, match="binary"):
         cells.parse_cell(F.lit("x"), T.BinaryType())
