@@ -50,6 +50,26 @@ def test_plain_secrets_equal_a_search_of_each_text(spark, sample_dir, texts):
         assert row.n_assign + row.n_access + row.n_hex == len(spans)
 
 
+def test_plain_secrets_of_odd_texts_are_counted_and_digested(spark, tmp_path):
+    # The credentials are made up for the test.
+    expected = {
+        None: [],
+        "": [],
+        f"token=abcde AKIA{'X' * 15} {'f' * 23}": [],
+        "😀İ\0API_KEY' : 'a.b.c.": ["assign:15:21"],
+        f"passwd=AKIA{'X' * 16}\n{'f' * 24}": ["assign:7:27", "access:7:27", "hex:28:52"],
+        f"AKIAAKIA{'1' * 24}": ["access:0:32", "hex:8:32"],
+        "token=token: abcdef secret\t=abcdef": [],
+        "token%3Dhidden secret=visible": ["assign:22:29"],
+    }
+    docs = spark.createDataFrame(list(enumerate(expected)), "doc_id LONG, text STRING")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = sorted(queries.document_secrets(spark, str(tmp_path)).collect())
+    for row, spans in zip(found, expected.values(), strict=True):
+        counts = [sum(span.startswith(kind) for span in spans) for kind in ("assign", "access", "hex")]
+        assert row[1:5] == (*counts, sha256(",".join(spans).encode()).hexdigest())
+
+
 def test_equal_texts_share_a_shard(spark, sample_dir, texts):
     rows = queries.document_shards(spark, sample_dir).collect()
     expected = [(key, len(text.encode()) + 16, crc32(text.encode())) for key, text in texts.items()]
