@@ -15,7 +15,7 @@ from quayside.llm.packing import Limits, assemble_sequences, pack_examples
 from quayside.llm.pages.extraction import bootstrap_extractor, extract_main_text
 from quayside.llm.quality import QualityModel, score_quality, train_quality_model
 from quayside.llm.range_join import embedding_classes
-from quayside.llm.secret_scan import RULES, find_secrets
+from quayside.llm.secret_scan import RULES, Scanner, find_secrets
 from quayside.llm.sharding import assign_shards
 from quayside.llm.tokens import token_pieces
 from quayside.llm.warc import read_records, write_warc
@@ -58,7 +58,10 @@ def vector_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of those in plain sight, and the spans of all."""
+    """Each document's secrets: counts and a digest of those in plain sight, and the spans of all.
+
+    A span is a whole match, so that of an assignment runs from its name to the end of its value.
+    """
 
     def plain(span: Column) -> Column:
         return F.size(span["encodings"]) == 0
@@ -73,8 +76,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    found = find_secrets(read_table(spark, data_dir, "documents")).withColumn("base", F.filter("secrets", plain))
-    return found.select(
+    found = find_secrets(read_table(spark, data_dir, "documents"), scanner=Scanner(whole_matches=True))
+    return found.withColumn("base", F.filter("secrets", plain)).select(
         "doc_id",
         *(count(rule.kind) for rule in RULES),
         F.sha2(listed(F.col("base")), 256).alias("base_sha256"),

@@ -43,11 +43,15 @@ RULES = (
 
 
 class Scanner(NamedTuple):
-    """What to look for, and how much to decode: ``expansion`` times a text's length, plus ``allowance``."""
+    """What to look for, and how much to decode: ``expansion`` times a text's length, plus ``allowance``.
+
+    A span covers just the secret, or with ``whole_matches`` all that its rule matched, such as the name before it.
+    """
 
     rules: Sequence[Rule] = RULES
     expansion: int = 8
     allowance: int = 1 << 22
+    whole_matches: bool = False
 
     def spans(self, text: str) -> list[tuple[str, int, int, tuple[str, ...]]]:
         """The secrets of one text as ``(kind, start, end, encodings)``, by start and then in the order of rules."""
@@ -55,8 +59,9 @@ class Scanner(NamedTuple):
         for layer, finished in unwrap(text, self.expansion * len(text) + self.allowance):
             hits = [] if finished else [(len(self.rules), UNFINISHED, (0, len(layer.text)))]
             for rank, rule in enumerate(self.rules):
-                spans = (match.span(rule.group) for match in re.finditer(rule.pattern, layer.text, re.ASCII))
-                hits += [(rank, rule.kind, span) for span in spans if span[1] - span[0] >= rule.min_length]
+                for match in re.finditer(rule.pattern, layer.text, re.ASCII):
+                    if match.end(rule.group) - match.start(rule.group) >= rule.min_length:
+                        hits.append((rank, rule.kind, match.span(0 if self.whole_matches else rule.group)))
             for rank, kind, span in hits:
                 start, end = map(int, layer.origin(*span))
                 found.setdefault((start, rank, end), (kind, start, end, layer.encodings))

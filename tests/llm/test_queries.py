@@ -44,7 +44,7 @@ def test_plain_secrets_equal_a_search_of_each_text(spark, sample_dir, texts):
     assert len(found) == len(texts) and any(row.spans for row in found)
     for row in found:
         hits = [(hit, kind, least) for kind, rule, least in rules for hit in re.finditer(rule, texts[row.doc_id])]
-        spans = sorted(((kind, *hit.span(1)) for hit, kind, least in hits if len(hit[1]) >= least), key=lambda s: s[1])
+        spans = sorted(((kind, *hit.span()) for hit, kind, least in hits if len(hit[1]) >= least), key=lambda s: s[1])
         assert row.spans == ",".join(":".join(map(str, span)) for span in spans)
         assert row.base_sha256 == sha256(row.spans.encode()).hexdigest()
         assert row.n_assign + row.n_access + row.n_hex == len(spans)
@@ -56,11 +56,11 @@ def test_plain_secrets_of_odd_texts_are_counted_and_digested(spark, tmp_path):
         None: [],
         "": [],
         f"token=abcde AKIA{'X' * 15} {'f' * 23}": [],
-        "😀İ\0API_KEY' : 'a.b.c.": ["assign:15:21"],
-        f"passwd=AKIA{'X' * 16}\n{'f' * 24}": ["assign:7:27", "access:7:27", "hex:28:52"],
+        "😀İ\0API_KEY' : 'a.b.c.": ["assign:3:21"],
+        f"passwd=AKIA{'X' * 16}\n{'f' * 24}": ["assign:0:27", "access:7:27", "hex:28:52"],
         f"AKIAAKIA{'1' * 24}": ["access:0:32", "hex:8:32"],
         "token=token: abcdef secret\t=abcdef": [],
-        "token%3Dhidden secret=visible": ["assign:22:29"],
+        "token%3Dhidden secret=visible": ["assign:15:29"],
     }
     docs = spark.createDataFrame(list(enumerate(expected)), "doc_id LONG, text STRING")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
@@ -70,6 +70,15 @@ def test_plain_secrets_of_odd_texts_are_counted_and_digested(spark, tmp_path):
         assert row[1:5] == (*counts, sha256(",".join(spans).encode()).hexdigest())
 
 
+def test_an_assignment_is_reported_from_its_name_but_judged_by_its_value(spark, tmp_path):
+    # The credentials are made up for the test.
+    text = f"password=short token = '{'a1' * 12}' secret%3Dhidden"
+    spark.createDataFrame([(1, text)], "doc_id LONG, text STRING").write.parquet(f"{tmp_path}/documents.parquet")
+    [row] = queries.document_secrets(spark, str(tmp_path)).collect()
+    plain = "assign:15:48,hex:24:48"
+    assert row[1:] == (1, 0, 1, sha256(plain.encode()).hexdigest(), f"{plain},encoded_assign:50:65")
+
+
 def test_equal_texts_share_a_shard(spark, sample_dir, texts):
     rows = queries.document_shards(spark, sample_dir).collect()
     expected = [(key, len(text.encode()) + 16, crc32(text.encode())) for key, text in texts.items()]
