stream_session_join: join each batch once and read less

Symptom: Every batch scanned its own intermediate rows up to eight times, so 3.6 million input rows cost 63.5 million rows read.
Evidence: Two joins each scanned the whole checkpoint for crowds, sessions and times, and the ledger's blocks were listed twice: 53 scans in 76 stages at ten times sf0.1.
Fix: One join forms the new pairs from a checkpoint kept in a folder per side; the blocks are listed once, and not at all for an empty ledger.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1104 -> 1115 s, shuffle 6.25 -> 5.92 GB, spill 0.00 -> 0.00 GB, read 12.15 -> 7.40 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4249 -> 4201 s, shuffle 37.67 -> 35.63 GB, spill 0.00 -> 0.00 GB, read 72.49 -> 44.25 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 436 -> 604 MB; with hot keys, at 1 GB of input CPU 1171 -> 864 s, shuffle 6.22 -> 5.89 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 7.37 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# A task that may keep a file open for each folder of a checkpoint need not sort its rows by folder.
+_OPEN_FILES_SETTING, _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters", 8
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -67,18 +70,25 @@ def qualified(spark: SparkSession, path: str) -> str:
     return storage.makeQualified(parsed).toString()
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
+def checkpoint(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once and keep them as Parquet in the shared folder, where they outlive any executor.
 
     Readers prune columns and plan with the real size. ``DataFrame.checkpoint`` would keep the plan's
     estimate instead, which multiplies with every join of a loop until planning itself takes minutes.
     The files last until the enclosing :func:`releasing_checkpoints` block ends.
+
+    ``split_by`` names a column with a handful of values. Each gets a folder, so a reader that filters on the
+    column scans only its own rows. The column comes last in the result.
     """
     spark = rows.sparkSession
     path = f"{shared_folder(spark)}/quayside_checkpoints/{uuid4().hex}"
     held = _held.get({})
     held[path] = rows
-    rows.write.parquet(path)
+    if split_by:
+        with setting(spark, _OPEN_FILES_SETTING, _OPEN_FILES):
+            rows.write.partitionBy(split_by).parquet(path)
+    else:
+        rows.write.parquet(path)
     held[path] = spark.read.schema(rows.schema).parquet(path)
     return held[path]
 

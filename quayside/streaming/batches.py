@@ -94,12 +94,15 @@ def ledger_blocks(rows: DataFrame, ledger: str, layout: Layout) -> DataFrame:
     """The blocks of a ledger in which ``rows`` would lie. Each of their rows names the batch that brought it."""
     rows = layout.applied(with_batch_id(rows, None))
     stored = open_target(rows, ledger, layout.column)
-    return in_partitions(stored, layout.column, partition_values(rows, layout.column))
+    return in_partitions(stored, layout.column, partition_values(rows, layout.column) if stored.inputFiles() else [])
 
 
-def extend_ledger(rows: DataFrame, ledger: str, layout: Layout, batch_id: int) -> None:
-    """Append a batch to a ledger once, and rewrite those of its blocks that have come to hold many files."""
-    if not holds_batch(ledger_blocks(rows, ledger, layout), batch_id):
+def extend_ledger(rows: DataFrame, ledger: str, layout: Layout, batch_id: int, blocks: DataFrame | None = None) -> None:
+    """Append a batch to a ledger once, and rewrite those of its blocks that have come to hold many files.
+
+    A caller who has the batch's :func:`ledger_blocks` already can pass them, which saves a scan of ``rows``.
+    """
+    if not holds_batch(ledger_blocks(rows, ledger, layout) if blocks is None else blocks, batch_id):
         append_with_defaults(layout.applied(with_batch_id(rows, batch_id)), ledger, {}, layout)
     if batch_id % FOLD_EVERY == FOLD_EVERY - 1:
         stored = scan_table(rows.sparkSession, ledger)

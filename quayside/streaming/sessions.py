@@ -15,7 +15,7 @@ from quayside.operators.joins import spread_join
 from quayside.operators.merge import keep_matching
 from quayside.plans.staging import in_partitions
 from quayside.plans.writes import exchange_partitions, open_target
-from quayside.session import checkpoint
+from quayside.session import checkpoint, setting
 from quayside.streaming.batches import (
     BATCH_ID,
     Schedule,
@@ -31,6 +31,8 @@ from quayside.streaming.batches import (
 # A batch of at most so many times first picks its own sessions out of the standing table.
 _SMALL_BATCH = 50_000
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 def match_sessions(
     sessions: DataFrame, times: DataFrame, target: str, schedule: Schedule, blocks: int = 16
@@ -43,19 +45,18 @@ def match_sessions(
     share in one task.
     """
     ledger, layout = f"{target}_seen", by_hash("sessionid", blocks)
-    is_time = F.col("ts").isNotNull()
     arrivals = without_nulls(sessions, "sessionid").unionByName(without_nulls(times), allowMissingColumns=True)
 
-    def matches(left: DataFrame, right: DataFrame) -> DataFrame:
-        timed = right.where(is_time).select("sessionid", "ts")
-        return spread_join(left.where(~is_time).drop("ts"), timed, ["sessionid"]).select(*arrivals.columns)
-
     def publish(batch: DataFrame, batch_id: int) -> None:
-        earlier = ledger_blocks(batch, ledger, layout).where(F.col(BATCH_ID) < batch_id).select(*batch.columns)
-        known = checkpoint(mark_new(batch, keep_matching(earlier, batch, ["sessionid"])))
-        new, old = known.where(F.col("is_new")), known.where(~F.col("is_new"))
-        append_batch(matches(new, known).unionByName(matches(old, new)), target, batch_id)
-        extend_ledger(new.drop("is_new"), ledger, layout, batch_id)
+        spark, all_new = batch.sparkSession, batch_id == 0
+        stored = ledger_blocks(batch, ledger, layout)
+        earlier = stored.where(F.col(BATCH_ID) < batch_id).select(*batch.columns)
+        known = mark_new(batch, keep_matching(earlier, batch, ["sessionid"]))
+        known = checkpoint(known.withColumn("_is_time", F.col("ts").isNotNull()), split_by="_is_time")
+        # New times enter the join twice once there are old rows. Twice the partitions keep its tasks as small.
+        with setting(spark, _PARTITIONS_SETTING, int(spark.conf.get(_PARTITIONS_SETTING)) * (1 if all_new else 2)):
+            append_batch(_new_matches(known, all_new).select(*batch.columns), target, batch_id)
+        extend_ledger(known.where(F.col("is_new")).select(*batch.columns), ledger, layout, batch_id, stored)
 
     return schedule.start(arrivals, publish)
 
@@ -102,6 +103,18 @@ def maintain_visits(
     return schedule.start(times, publish)
 
 
+def _new_matches(known: DataFrame, all_new: bool) -> DataFrame:
+    """The pairs of a session row and a time of which at least one ``is_new``.
+
+    A new time is offered to new and to old session rows, an old time only to new ones. With that in the join's
+    key, a busy session's old pairs are never formed; a filter would go through them all again in every batch.
+    """
+    is_time = F.col("_is_time")
+    partner_is_new = F.when(F.col("is_new") & F.lit(not all_new), F.lit([True, False])).otherwise(F.lit([True]))
+    times = known.where(is_time).select("sessionid", "ts", F.explode(partner_is_new).alias("is_new"))
+    return spread_join(known.where(~is_time).drop("ts"), times, ["sessionid", "is_new"])
+
+
 def _periods_in_reach(times: DataFrame, visits: DataFrame, quiet: timedelta, grain: str) -> set[date]:
     """The periods of ``times``, and those whose visits come within ``quiet`` of them, from one row per period."""
 

@@ -5,7 +5,7 @@ from unittest.mock import Mock
 import pytest
 
 from quayside.session import checkpoint, materialised, release, releasing_checkpoints, shared_folder
-from tests.support import local_path
+from tests.support import bag, local_path
 
 
 def test_checkpoints_and_workspaces_lie_in_the_shared_folder(spark, workspace):
@@ -23,6 +23,14 @@ def test_a_cluster_gets_no_machine_local_folder(master):
         shared_folder(spark)
 
 
+def test_a_split_checkpoint_keeps_all_rows_in_a_folder_per_value(spark):
+    rows = [(1, True), (1, True), (None, False), (3, None)]
+    flagged = spark.createDataFrame(rows, "id INT, flag BOOLEAN")
+    stored, empty = checkpoint(flagged, split_by="flag"), checkpoint(flagged.limit(0), split_by="flag")
+    assert bag(stored) == bag(rows) and empty.isEmpty() and stored.dtypes == empty.dtypes == flagged.dtypes
+    assert len({local_path(file).parent for file in stored.inputFiles()}) == 3
+
+
 def test_checkpoints_last_as_long_as_their_block(spark):
     folders = []
 

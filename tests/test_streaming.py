@@ -17,7 +17,7 @@ from quayside.sources.datasets import SCHEMAS, read_dataset
 from quayside.sources.tables import literal_rows, scan_table
 from quayside.streaming import batches, downloads, sessions, sql, survey
 from quayside.streaming.batches import BATCH_ID, Schedule, append_batch, compact_batches, read_landing
-from tests.support import assert_matches_sql, at, bag
+from tests.support import assert_matches_sql, at, bag, rows_read
 
 
 class StopsBeforeCommit(Schedule):
@@ -59,6 +59,22 @@ def standing(hostile_spark, hostile_dir):
     return read_dataset(hostile_spark, hostile_dir, "user_session_channel")
 
 
+@pytest.fixture
+def match(spark, workspace, target):
+    """Deliver session rows and times, match them, and return the finished stream."""
+
+    def deliver(session_rows, times):
+        streams = []
+        for feed, rows in {"user_session_channel": session_rows, "session_timestamp": times}.items():
+            spark.createDataFrame(rows, SCHEMAS[feed]).write.mode("append").parquet(workspace.path(feed))
+            streams.append(read_landing(spark, workspace.path(feed), SCHEMAS[feed]))
+        query = sessions.match_sessions(*streams, target, Schedule(workspace.path("progress")))
+        query.awaitTermination()
+        return query
+
+    return deliver
+
+
 def test_daily_nps(replay, hostile_dir):
     [days] = replay(survey.maintain_daily_nps, ["nps_responses"])
     assert_matches_sql(days, nps_sql.DAILY_NPS_BY_COUNTS, hostile_dir)
@@ -100,6 +116,29 @@ def test_session_matches(replay, hostile_dir):
     assert_matches_sql(matches, sql.MATCHED_SESSIONS, hostile_dir)
 
 
+def test_old_and_new_rows_match_once_despite_nulls_copies_and_empty_batches(spark, target, match):
+    early, late = at("2024-01-01 09:00"), at("2024-01-01 10:00")
+    old, new = [(None, "a", None), (1, "", "ads")], [(2, "a", "mail"), (3, "b", None)]
+    match([(1, None, "ads")], [(None, early), ("a", None)])
+    assert scan_table(spark, target).isEmpty()
+    match(old * 2, [("a", early), ("b", early)] * 2)
+    match(old + new, [("a", early), ("a", late), (None, late)])
+    match([], [("", late)])
+    expected = [(*row, time) for row in (old[0], new[0]) for time in (early, late)]
+    assert bag(scan_table(spark, target).drop(BATCH_ID)) == bag([*expected, (*new[1], early), (*old[1], late)])
+
+
+def test_matching_reads_each_side_of_a_batch_only_where_it_is_needed(spark, match):
+    def reads_per_session(users):
+        times = [(str(user), at("2024-01-01")) for user in users]
+        return rows_read(spark, match([(user, str(user), "ads") for user in users], times).runId) / len(users)
+
+    # Both rows of a session are marked, joined and stored, and its time is counted for crowds.
+    assert 0 < reads_per_session(range(100)) <= 7
+    # A ledger adds its own two rows, and a pass over the batch for its blocks and one for its ids.
+    assert reads_per_session(range(100, 200)) <= 13
+
+
 def test_channel_summary(replay, standing, hostile_dir):
     [summary] = replay(partial(sessions.maintain_channel_summary, standing), ["session_timestamp"])
     assert_matches_sql(summary.select(*SUMMARY_COLUMNS), channels_sql.FIRST_LAST_TOUCHES, hostile_dir)
