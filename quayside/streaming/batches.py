@@ -117,7 +117,8 @@ def append_unseen(rows: DataFrame, table: str, batch_id: int, time_column: str)
     Copies share their time, so only the batch's days are looked up. Parquet's statistics skip the rest.
     """
     rows = rows.withColumn("day", F.col(time_column).cast("date"))
-    seen = in_partitions(earlier_batches(rows, table, batch_id), "day", partition_values(rows, "day"))
+    earlier = earlier_batches(rows, table, batch_id)
+    seen = in_partitions(earlier, "day", partition_values(rows, "day") if batch_id > 0 else [])
     new = mark_new(rows, seen).where(F.col("is_new")).drop("is_new")
     return append_batch(new.sortWithinPartitions("day"), table, batch_id)
 

@@ -90,10 +90,12 @@ def maintain_visits(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         new = append_unseen(without_nulls(batch), f"{target}_seen", batch_id, "ts").drop("day")
-        standing = keep_matching(sessions, new, ["sessionid"]) if new.count() <= _SMALL_BATCH else sessions
+        reach = _reach(new, quiet, grain)
+        is_small = sum(own.times for own in reach) <= _SMALL_BATCH
+        standing = keep_matching(sessions, new, ["sessionid"]) if is_small else sessions
         pieces = with_batch_id(matched_pieces(standing, new, quiet), batch_id).withColumn("end_period", end_period)
         visits = open_target(pieces, target, "end_period")
-        periods = _periods_in_reach(new, visits, quiet, grain)
+        periods = _periods_in_reach(reach, visits)
         visits = in_partitions(visits, "end_period", periods)
         if not periods or holds_batch(visits, batch_id):
             return
@@ -115,15 +117,26 @@ def _new_matches(known: DataFrame, all_new: bool) -> DataFrame:
     return spread_join(known.where(~is_time).drop("ts"), times, ["sessionid", "is_new"])
 
 
-def _periods_in_reach(times: DataFrame, visits: DataFrame, quiet: timedelta, grain: str) -> set[date]:
-    """The periods of ``times``, and those whose visits come within ``quiet`` of them, from one row per period."""
+def _reach(times: DataFrame, quiet: timedelta, grain: str) -> list[Row]:
+    """Per period: the number of its ``times``, their extent widened by ``quiet``, and the ``earliest`` period in it."""
+    ts = F.col("ts")
+    since, until = ts - F.lit(quiet), ts + F.lit(quiet)
+    earliest = period_of(F.min(since), grain).alias("earliest")
+    return _extents(times, period_of(ts, grain), since, until, earliest, F.count("*").alias("times"))
 
-    def extents(rows: DataFrame, period: Column, start: Column, end: Column) -> list[Row]:
-        return rows.groupBy(period).agg(epoch_seconds(F.min(start)), epoch_seconds(F.max(end))).collect()
 
-    ts, end_period = F.col("ts"), F.col("end_period")
-    reach = extents(times, period_of(ts, grain), ts - F.lit(quiet), ts + F.lit(quiet))
-    earliest = times.agg(period_of(F.min(ts) - F.lit(quiet), grain)).first()[0]
-    stored = extents(visits.where(end_period >= F.lit(earliest)), end_period, F.col("first_ts"), F.col("last_ts"))
-    reached = {period for period, start, end in stored for _, since, until in reach if since <= end and start <= until}
-    return reached | {period for period, _, _ in reach}
+def _periods_in_reach(reach: list[Row], visits: DataFrame) -> set[date]:
+    """The batch's own periods, and the others whose visits lie in its ``reach``. Only the others are scanned."""
+    periods, end_period = {own.period for own in reach}, F.col("end_period")
+    if not periods:
+        return periods
+    others = visits.where((end_period >= min(own.earliest for own in reach)) & ~end_period.isin(periods))
+    stored = _extents(others, end_period, F.col("first_ts"), F.col("last_ts"))
+    reached = {other.period for other in stored for own in reach if own.start <= other.end and other.start <= own.end}
+    return periods | reached
+
+
+def _extents(rows: DataFrame, period: Column, start: Column, end: Column, *aggregates: Column) -> list[Row]:
+    """One row per ``period``, from its first ``start`` to its last ``end`` in epoch seconds."""
+    bounds = [epoch_seconds(F.min(start)).alias("start"), epoch_seconds(F.max(end)).alias("end")]
+    return rows.groupBy(period.alias("period")).agg(*bounds, *aggregates).collect()

@@ -75,6 +75,22 @@ def match(spark, workspace, target):
     return deliver
 
 
+@pytest.fixture
+def visit(spark, workspace, target):
+    """Deliver times, fuse them into the visits of the given session rows, and return the finished stream."""
+
+    def deliver(session_rows, times):
+        landing, schema = workspace.path("times"), SCHEMAS["session_timestamp"]
+        standing = spark.createDataFrame(session_rows, SCHEMAS["user_session_channel"])
+        spark.createDataFrame(times, schema).write.mode("append").parquet(landing)
+        schedule = Schedule(workspace.path("progress"))
+        query = sessions.maintain_visits(standing, read_landing(spark, landing, schema), target, schedule)
+        query.awaitTermination()
+        return query
+
+    return deliver
+
+
 def test_daily_nps(replay, hostile_dir):
     [days] = replay(survey.maintain_daily_nps, ["nps_responses"])
     assert_matches_sql(days, nps_sql.DAILY_NPS_BY_COUNTS, hostile_dir)
@@ -184,6 +200,31 @@ def test_a_batch_writes_its_visits_once(spark, workspace, target, monkeypatch):
     assert len(written) == len(times)
 
 
+def test_a_batch_finds_its_periods_in_one_pass_and_reads_their_visits_once(spark, visit):
+    def reads_per_time(time):
+        users = range(100)
+        query = visit([(user, str(user), "ads") for user in users], [(str(user), time) for user in users])
+        return rows_read(spark, query.runId) / len(users)
+
+    # A time is stored, summed up by period, counted for crowds, used to pick its sessions, and joined.
+    assert 0 < reads_per_time(at("2024-01-15 09:00")) <= 5
+    # History adds a pass over the batch for its days, the times seen on those, and the stored visits.
+    assert reads_per_time(at("2024-01-15 09:10")) <= 8
+
+
+def test_nulls_and_copies_change_no_visit_but_a_late_touch_reaches_the_next_month(spark, target, visit):
+    standing = [(1, "a", "ads"), (1, "a", "ads"), (None, "a", "ads"), (2, "a", None), (3, None, "ads")]
+    before, after = at("2024-01-31 23:40"), at("2024-02-01 00:10")
+    visit(standing, [(None, after), ("a", None)])
+    assert scan_table(spark, target).isEmpty()
+    visit(standing, [("a", after), ("a", after), ("unknown", after)])
+    files = scan_table(spark, target).inputFiles()
+    visit(standing, [("a", after)])
+    assert scan_table(spark, target).inputFiles() == files
+    visit(standing, [("a", before)])
+    assert bag(visit_report(scan_table(spark, target))) == bag([(1, before, after, 2, "ads", "ads")])
+
+
 def test_copies_of_crowded_and_lone_sessions_count_once(spark):
     standing = spark.createDataFrame([(1, "busy", "ads"), (2, "lone", "mail")] * 3, SCHEMAS["user_session_channel"])
     second = "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(0, 0, 0, id) AS ts"
