@@ -33,7 +33,10 @@ _ENDS_OPEN = rf'\A(?:{_ANY_FIELD},)*+"{_INSIDE}\z'
 # How a line stands if its range starts outside quotes, or inside: whether it begins and ends inside them, and how
 # many records have begun in the range.
 _STANDING = "STRUCT<continues: BOOLEAN, open: BOOLEAN, records: BIGINT>"
-_LINES = f"file STRING, size LONG, block LONG, line STRING, line_no LONG, outside {_STANDING}, inside {_STANDING}"
+_LINES = (
+    f"file STRING, size LONG, block LONG, line STRING, line_no LONG, outside {_STANDING}, inside {_STANDING}, "
+    "bytes LONG"
+)
 
 # Spark counts each file as 4 MB more than it holds, which would start a task for every few small files.
 _OPEN_COST_SETTING, _OPEN_COST = "spark.sql.files.openCostInBytes", 1 << 15
@@ -79,17 +82,18 @@ def read_records(spark: SparkSession, path: str, skip_mark: bool = False) -> Dat
         line.isin("", "\r").alias("blank"),
     )
     with setting(spark, _OPEN_COST_SETTING, _OPEN_COST):
-        lines = checkpoint(scanned.mapInArrow(_number_lines, _LINES))
+        lines = checkpoint(scanned.mapInArrow(_number_lines, _LINES).withColumn("kind", _line_kind()), split_by="kind")
 
+    ranges = checkpoint(_settle_ranges(lines.where("kind = 'totals'")))
     standing = F.when(F.col("starts_inside"), F.col("inside")).otherwise(F.col("outside"))
-    lines = lookup_join(lines, checkpoint(_settle_ranges(lines)), ["file", "block"]).withColumn("standing", standing)
+    lines = lookup_join(lines, ranges, ["file", "block"]).withColumn("standing", standing)
     lines = lines.select("*", "standing.*").withColumn("record_no", F.col("earlier") + F.col("records"))
     if not skip_mark:
         # The line reader drops the mark, which shows as three bytes of the file that no line accounts for.
         marked = F.expr("unread IN (2, 3) AND record_no = 1 AND NOT continues") & ~F.col("line").isin("", "\r")
         lines = lines.withColumn("line", F.when(marked, F.concat(F.lit("\ufeff"), "line")).otherwise(F.col("line")))
     whole = lines.where("NOT continues AND NOT open").where(~F.col("line").isin("", "\r"))
-    parts = lines.where("continues OR open").where("NOT (continues AND record_no <=> never_closed)")
+    parts = lines.where("kind != 'single' AND (continues OR open) AND NOT (continues AND record_no <=> never_closed)")
     in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))["line"]
     joined = parts.groupBy("file", "record_no").agg(F.array_join(in_order, "\n").alias("line"))
     records = joined.unionByName(whole.select(*joined.columns))
@@ -97,13 +101,23 @@ def read_records(spark: SparkSession, path: str, skip_mark: bool = False) -> Dat
     return records.select("file", "record_no", record.alias("record"))
 
 
-def _settle_ranges(lines: DataFrame) -> DataFrame:
+def _line_kind() -> Column:
+    """Which steps need a line, so that each can leave the other lines unread.
+
+    Lines with ``totals`` are enough to settle the ranges. A ``single`` line is no part of a longer record, however
+    its range starts, and any other ``may_span``. The first range of a file always starts outside quotes.
+    """
+    spans = F.expr("outside.continues OR outside.open OR (block > 0 AND (inside.continues OR inside.open))")
+    return F.when(F.isnotnull("bytes"), "totals").when(spans, "may_span").otherwise("single")
+
+
+def _settle_ranges(totals: DataFrame) -> DataFrame:
     """Per range: whether it ``starts_inside`` quotes, and the number of ``earlier`` records.
 
     Per file: a record that is ``never_closed``, and the bytes left ``unread`` if every line had its line end.
     """
-    ranges = lines.groupBy("file", "size", "block").agg(
-        F.sum(F.octet_length("line") + 1).alias("bytes"),
+    ranges = totals.groupBy("file", "size", "block").agg(
+        F.sum("bytes").alias("bytes"),
         *(F.max_by(f"{side}.open", "line_no").alias(f"{side}_open") for side in ("outside", "inside")),
         *(F.max(f"{side}.records").alias(f"{side}_records") for side in ("outside", "inside")),
     )
@@ -129,7 +143,10 @@ def _settle_ranges(lines: DataFrame) -> DataFrame:
 
 
 def _number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number the lines of all ranges in a batch at once. Only the first can go on from the batch before."""
+    """Number the lines of all ranges in a batch at once. Only the first can go on from the batch before.
+
+    The last line of each range in a batch also gets the ``bytes`` of that range's lines in the batch.
+    """
     fresh = {"line_no": 0, "outside": {"open": False, "records": 0}, "inside": {"open": True, "records": 0}}
     last = {}
     for batch in filter(len, batches):
@@ -144,11 +161,19 @@ def _number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for side in ("outside", "inside"):
             before = {name: np.where(first == 0, last[side][name], value) for name, value in fresh[side].items()}
             numbered[side] = _standings(*flags, first, before)
+        numbered["bytes"] = _range_bytes(batch["line"], bounds)
         numbered = pa.record_batch(numbered)
         [last] = numbered.drop_columns("line")[-1:].to_pylist()
         yield numbered
 
 
+def _range_bytes(lines: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """The bytes, line ends included, between each two ``bounds``, on the last line there; null on the others."""
+    totals = np.zeros(len(lines), np.int64)
+    totals[bounds[1:] - 1] = np.add.reduceat(pc.binary_length(lines).to_numpy() + 1, bounds[:-1], dtype=np.int64)
+    return pa.array(totals, mask=totals == 0)
+
+
 def _standings(
     opens: np.ndarray, stays_open: np.ndarray, blank: np.ndarray, first: np.ndarray, before: dict
 ) -> pa.StructArray:

@@ -23,7 +23,7 @@ from quayside.sources.csv_validation import Dialect, bulk_load, csv_records, fir
 from quayside.sources.files import arrow_storage, read_documents, write_documents
 from quayside.sources.tables import create_table, literal_rows, scan_table, table_folder
 from tests.hostile_tables import TEXTS
-from tests.support import at, bag, failing, local_path
+from tests.support import at, bag, failing, local_path, rows_read
 
 FILES = "file_id LONG, has_header BOOLEAN, body STRING"
 texts = st.text(st.sampled_from(',"\\\r\n \t#Na\0é\ufeff'), max_size=6)
@@ -176,6 +176,44 @@ def test_small_files_share_tasks_and_are_numbered_apart(spark, tmp_path):
     assert bag((local_path(row.file).name, *row[1:]) for row in records.collect()) == bag(expected)
 
 
+@pytest.mark.parametrize(("text", "passes"), [('"a,b"', 2), ("plain", 3)])
+def test_ranges_are_settled_and_records_joined_without_reading_all_lines(spark, tmp_path, text, passes):
+    session, context = spark.newSession(), spark.sparkContext
+    session.conf.set("spark.sql.files.maxPartitionBytes", 2000)
+    records = [f'{number},"a\nb"' if number % 500 == 0 else f"{number},{text}" for number in range(2000)]
+    (tmp_path / "export.csv").write_text("\n".join(records))
+    context.setLocalProperty("spark.jobGroup.id", group := uuid4().hex)
+    try:
+        assert bag(read_records(session, str(tmp_path)).drop("file")) == bag(enumerate(records, 1))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < rows_read(spark, group) / len(records) < passes + 0.1
+
+
+@pytest.mark.parametrize("skip_mark", [False, True])
+def test_marks_blank_lines_and_repeats_survive_the_cut_into_ranges(spark, tmp_path, skip_mark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 30)
+    session.conf.set("spark.sql.files.maxPartitionNum", 4)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    records = ["1,é", "1,é", ",", '2,""', '3,"' + "long\n\n" * 20 + '"', "4,검색"] * 2
+    (tmp_path / "empty").write_bytes(b"")
+    (tmp_path / "blank").write_bytes(b"\n\r\n")
+    expected = []
+    for name, (mark, between, end) in enumerate(product(["", "\ufeff"], ["\n", "\r\n\n"], ["", "\n"])):
+        (tmp_path / str(name)).write_bytes((mark + between.join(records) + end).encode())
+        first = records[0] if skip_mark else mark + records[0]
+        expected += [(str(name), *record) for record in enumerate([first, *records[1:]], 1)]
+    found = read_records(session, str(tmp_path), skip_mark).collect()
+    assert bag((local_path(row.file).name, *row[1:]) for row in found) == bag(expected)
+
+
+def test_an_empty_export_loads_nothing_and_is_not_refused(spark, tmp_path, target):
+    create_table(spark, target, "id INT, kind STRING")
+    (tmp_path / "export.csv").write_bytes(b"")
+    assert load_into(spark, str(tmp_path), target).isEmpty() and scan_table(spark, target).isEmpty()
+
+
 def test_a_large_export_loads_in_several_tasks_or_not_at_all(hostile_spark, workspace, target):
     session, schema = hostile_spark.newSession(), "flag BOOLEAN, plain TIMESTAMP_NTZ, zoned TIMESTAMP, reason {}"
     session.conf.set("spark.sql.files.maxPartitionBytes", 2000)
